@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NAME_PARTS = ("last_name", "first_name", "patronymic")
+# The full name of someone of whom nothing is known: three empty parts with their two spaces.
+NO_NAME = "  "
+
 
 def unpadded_card() -> Column:
     """The card number as transactions carry it; the source system pads it with spaces."""
@@ -13,8 +17,7 @@ def unpadded_card() -> Column:
 
 def full_name() -> Column:
     """Last name, first name and patronymic. A missing part is empty but keeps its space."""
-    parts = ("last_name", "first_name", "patronymic")
-    return F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in parts)).alias("fio")
+    return F.concat_ws(" ", *(F.coalesce(part, F.lit("")) for part in NAME_PARTS)).alias("fio")
 
 
 def digits_of(column: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +19,21 @@ def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def day_literal(day: date | None) -> Column:
+    """A constant day. Unlike ``lit``, this takes the years before 1000 that bad input can hold."""
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)")
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of a time."""
     return _as_column(time).cast("date")
 
 
+def is_at_night(time: Column | str) -> Column:
+    """Whether a time lies between midnight and six in the morning."""
+    return F.hour(time) < 6
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """The whole seconds from one time to a later one."""
     return (_as_column(later) - _as_column(earlier)).cast("long")

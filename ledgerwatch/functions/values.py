@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this is pushed into the scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def is_rejected(result: str = "oper_result") -> Column:
     """Whether an operation's result is exactly a rejection."""
     return F.col(result).eqNullSafe(REJECT)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.times import day_literal
 from ledgerwatch.model import OPEN_END
 
 
@@ -13,6 +16,12 @@ def change_date() -> Column:
     return F.coalesce("update_dt", "create_dt")
 
 
+def changed_after(mark: date) -> Column:
+    """Whether the change date is later than a day, in a form that files and databases can test."""
+    updated, created, day = F.col("update_dt"), F.col("create_dt"), day_literal(mark)
+    return (updated > day) | (updated.isNull() & (created > day))
+
+
 def is_open() -> Column:
     """Whether a version has not ended."""
     return F.col("effective_to") == F.lit(OPEN_END)

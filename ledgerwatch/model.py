@@ -12,13 +12,21 @@ OPEN_END = date(5999, 12, 1)
 # The watermark of a feed from which nothing has been loaded.
 NEVER_LOADED = date(1900, 1, 1)
 
+# The business dates that jobs assume when they are given none. The command line always asks.
+DEFAULT_RUN_DATE = date(2024, 4, 7)
+DEFAULT_REPORT_DATE = date(2024, 3, 31)
+
+# The results and the types of an operation.
 SUCCESS = "SUCCESS"
 REJECT = "REJECT"
+WITHDRAW = "WITHDRAW"
+OPERATION_TYPES = ("PAYMENT", WITHDRAW, "DEPOSIT", "TRANSFER")
 
 TEXT = T.StringType()
 DAY = T.DateType()
 TIME = T.TimestampNTZType()
 MONEY = T.DecimalType(10, 2)
+COUNT = T.LongType()
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -78,6 +86,9 @@ WAREHOUSE_SCHEMAS = {
 
 SCHEMAS = FEED_SCHEMAS | WAREHOUSE_SCHEMAS
 
+# The tables that are stored by day, and the column that gives a row its day.
+SPLIT_BY_DAY = {"fact_transactions": "trans_date", "rep_fraud": "report_dt"}
+
 TRANSACTION_COLUMNS = tuple(SCHEMAS["fact_transactions"].names)
 
 

@@ -10,15 +10,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import day_of
+from ledgerwatch.functions.times import day_literal, day_of
 
 # The most copies of one row that are made in one place.
 COPIES_PER_BLOCK = 20_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same columns."""
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """All rows of several frames, matched by column name. A column that one lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def greatest_value(rows: DataFrame, value: Column | str) -> Any:
@@ -32,9 +32,15 @@ def distinct_days(rows: DataFrame, time: Column | str) -> list[date | None]:
     return sorted(days, key=lambda day: (day is None, day))
 
 
+def with_adjacent_days(days: Iterable[date | None]) -> set[date]:
+    """The given days together with the day before and the day after each."""
+    numbers = {day.toordinal() + step for day in days if day for step in (-1, 0, 1)}
+    return {date.fromordinal(number) for number in numbers if 0 < number <= date.max.toordinal()}
+
+
 def latest_sheet(sheets: DataFrame) -> DataFrame:
     """The rows of the most recent of several daily sheets."""
-    return sheets.where(F.col("file_dt") == F.lit(greatest_value(sheets, "file_dt")))
+    return sheets.where(F.col("file_dt") == day_literal(greatest_value(sheets, "file_dt")))
 
 
 def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:

@@ -14,7 +14,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.skew import hot_keys
+from ledgerwatch.functions.values import all_present
+from ledgerwatch.operators.skew import Likeness, hot_keys
 from ledgerwatch.sources.scratch import materialize
 
 
@@ -25,6 +26,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= settings.autoBroadcastJoinThreshold()
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Store a frame that Spark cannot tell to be small, so that its real size decides the join."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -32,7 +38,7 @@ def lookup(
     how: str = "left",
     *,
     where: Column | None = None,
-    like: DataFrame | None = None,
+    like: Likeness | None = None,
     costly: bool = False,
     fan_out: bool = False,
 ) -> DataFrame:
@@ -41,8 +47,8 @@ def lookup(
     Args:
         how: 'left', 'inner', 'semi' or 'anti'.
         where: a further condition on a match. Apart from ``on``, the column names must differ.
-        like: a cheaper frame whose keys are distributed like those of ``rows``, in which to look
-            for hot keys.
+        like: a cheaper frame, or a sample, whose keys are distributed like those of ``rows``, in
+            which to look for hot keys.
         costly: store ``rows`` before looking for hot keys, instead of computing it again.
         fan_out: ``table`` may have hot keys too. A left join then cannot take ``where``.
     """
@@ -53,12 +59,13 @@ def lookup(
     helpers = list(table_keys)
     conditions = [F.col(own) == F.col(other) for own, other in zip(keys, table_keys)]
     conditions += [] if where is None else [where]
+    small = fits_broadcast(table)
     table = table.withColumnsRenamed(dict(zip(keys, table_keys)))
-    if fits_broadcast(table):
+    if small:
         return rows.join(F.broadcast(table), reduce(and_, conditions), how).drop(*helpers)
 
     rows = materialize(rows) if costly else rows
-    table = table.dropna(subset=table_keys)
+    table = table.where(all_present(*table_keys))
     hot_in_rows = hot_keys(rows if like is None else like, keys)
     hot_in_table = fan_out and hot_keys(table, table_keys)
     if hot_in_rows:
@@ -78,14 +85,25 @@ def lookup(
     return joined.drop(*helpers)
 
 
-def flag_known(rows: DataFrame, known: DataFrame, on: str, flag: str) -> DataFrame:
+def flag_known(
+    rows: DataFrame, known: DataFrame, on: str, flag: str, costly: bool = False
+) -> DataFrame:
     """Add a column that says whether any row of ``known`` has the row's key. Null is unknown."""
     keys = known.select(on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, keys, on).withColumn(flag, F.isnotnull(flag))
+    return lookup(rows, keys, on, costly=costly).withColumn(flag, F.isnotnull(flag))
+
 
+def unknown_to(rows: DataFrame, known: DataFrame, on: str) -> DataFrame:
+    """The rows whose key is null or in no row of ``known``."""
+    return lookup(rows, known.select(on).distinct(), on, "anti")
 
-def outer_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """A full outer join, as a left join and the unmatched rest, since only those can be salted."""
-    matched = lookup(rows, table, on, fan_out=True)
-    unmatched = lookup(table, rows.select(on).distinct(), on, "anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal none of ``others`` in its columns, where null equals null.
+
+    Neither side may repeat a row. No join key is then hot, so nothing needs salting.
+    """
+    names = others.columns
+    others = others.toDF(*(f"_other_{name}" for name in names))
+    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in names]
+    return rows.join(others, same, "anti")

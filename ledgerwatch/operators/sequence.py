@@ -11,109 +11,122 @@ both sides of it, where they serve as context. Rows find their cell by binary se
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerwatch.functions.values import sort_key
+from ledgerwatch.model import schema_of
 from ledgerwatch.operators.frames import count_copies, repeat_rows
-from ledgerwatch.operators.skew import sample_slices
+from ledgerwatch.operators.joins import fits_broadcast, lookup
+from ledgerwatch.operators.skew import SliceSample, sample_slices
+from ledgerwatch.session import small_frame
 from ledgerwatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """One row per hot key, with the marks next to its cuts and its most repeated rows.
+    """Where the hot keys of a table are cut.
 
+    ``by_key`` has one row per hot key: the ``_marks`` next to its cuts, the ``_routes`` of the rows
+    from each of those marks on, and its ``_repeated`` rows, which fill a slice with their copies.
     There are a few entries per slice and no more than ``skew.MAX_SLICES`` slices, whatever the
     size of the table, so the frame can be broadcast.
     """
 
+    key: str
+    order: Sequence[str]
     by_key: DataFrame
     most_marks: int
     has_repeated_rows: bool
 
-
-def _find_cuts(
-    rows: DataFrame, key: str, order: Sequence[str], behind: int, ahead: int
-) -> _Cuts | None:
-    sample = sample_slices(rows.select(key, *order))
-    if sample is None:
-        return None
-    in_order = Window.partitionBy(key).orderBy("at")
-    repeated = F.col("count") >= sample.per_slice
-    own = F.col("own")
-    slices = F.struct(
-        F.min(own).over(in_order.rowsBetween(-ahead, 0)).alias("first"),
-        own,
-        F.max(own).over(in_order.rowsBetween(0, behind)).alias("last"),
-    )
-    drawn_so_far = F.sum(F.when(repeated, 1).otherwise(F.col("count"))).over(in_order)
-    cuts = (
-        sample.rows.repartition(key)
-        .groupBy(key, sort_key(order).alias("at"))
-        .count()
-        .withColumn("drawn", F.sum("count").over(Window.partitionBy(key)))
-        .where(F.col("drawn") >= sample.per_slice)
-        .withColumn("own", (drawn_so_far / sample.per_slice).cast("int"))
-        .withColumn("slices", slices)
-        .withColumn("differs", ~F.col("slices").eqNullSafe(F.lag("slices").over(in_order)))
-        .groupBy(key)
-        .agg(
-            F.collect_list(F.when(F.col("differs"), F.struct("at", "slices"))).alias("_marks"),
-            F.collect_list(F.when(repeated, F.col("at"))).alias("_repeated"),
+    def into_slices(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``_slice`` that needs it. It belongs to the slice ``_own``."""
+        searched = rows.join(F.broadcast(self.by_key), self.key, "left").withColumns(
+            {"_at": F.when(F.isnotnull("_marks"), sort_key(self.order)), "_cell": F.lit(0)}
+        )
+        for bit in reversed(range((self.most_marks - 1).bit_length())):
+            probe = f"_cell + {1 << bit}"
+            further = F.expr(f"IF(get(_marks, {probe}) <= _at, {probe}, _cell)")
+            searched = searched.withColumn("_cell", further)
+        route = F.expr("coalesce(get(_routes, _cell), array(0, 0, 0))")
+        return searched.withColumn("_route", route).select(
+            *rows.columns,
+            F.expr("_route[1] AS _own"),
+            F.expr("explode(sequence(_route[0], _route[2])) AS _slice"),
         )
-        .withColumn("_marks", F.sort_array("_marks"))
-    )
-    # Fixing the marks here makes every task, and every attempt of a task, cut at the same rows.
-    fixed = cuts.toArrow()
-    if not fixed.num_rows:
-        return None
-    most_marks, most_repeated = (
-        pc.max(pc.list_value_length(fixed[name])).as_py() for name in ("_marks", "_repeated")
-    )
-    by_key = rows.sparkSession.createDataFrame(fixed, cuts.schema)
-    return _Cuts(by_key, most_marks, most_repeated > 0)
 
+    def for_every_slice(self, table: DataFrame) -> DataFrame:
+        """Each row of another table once for every ``_slice`` of its key."""
+        slices = "explode(sequence(0, coalesce(element_at(_routes, -1)[2], 0))) AS _slice"
+        with_routes = table.join(F.broadcast(self.by_key), self.key, "left")
+        return with_routes.select(*table.columns, F.expr(slices))
 
-def _into_slices(rows: DataFrame, key: str, order: Sequence[str], cuts: _Cuts) -> DataFrame:
-    """Each row once for every ``_slice`` that needs it. It belongs to the slice ``_own``."""
-    searched = rows.join(F.broadcast(cuts.by_key.select(key, "_marks")), key, "left").withColumns(
-        {"_at": F.when(F.isnotnull("_marks"), sort_key(order)), "_cell": F.lit(0)}
-    )
-    for bit in reversed(range((cuts.most_marks - 1).bit_length())):
-        probe = F.col("_cell") + (1 << bit)
-        reached = F.get("_marks", probe)["at"] <= F.col("_at")
-        searched = searched.withColumn("_cell", F.when(reached, probe).otherwise(F.col("_cell")))
-    slices = F.get("_marks", F.col("_cell"))["slices"]
-    first, own, last = (F.coalesce(slices[name], F.lit(0)) for name in ("first", "own", "last"))
-    placed = searched.select(
-        *rows.columns, own.alias("_own"), first.alias("_first"), last.alias("_last")
-    )
-    needed_by = F.explode(F.sequence("_first", "_last"))
-    return placed.select(*rows.columns, "_own", needed_by.alias("_slice"))
+    def thin_copies(self, rows: DataFrame, keep: int) -> tuple[DataFrame, DataFrame]:
+        """Part the rows into those to be sorted and the surplus copies of the repeated rows.
 
+        No cut can fall between exact copies. But all except ``keep`` of them have nothing but
+        other copies for neighbours, so they need no sorting.
+        """
+        repeated = F.broadcast(
+            self.by_key.select(F.col(self.key).alias("_key"), F.explode("_repeated").alias("_at"))
+        )
+        is_copy = (F.col(self.key) == F.col("_key")) & (sort_key(self.order) == F.col("_at"))
+        counted = materialize(count_copies(rows.join(repeated, is_copy, "semi"), "_copies"))
+        kept = counted.withColumn("_copies", F.least("_copies", F.lit(keep)))
+        surplus = counted.withColumn("_copies", F.col("_copies") - keep)
+        others = rows.join(repeated, is_copy, "anti")
+        return others.unionByName(repeat_rows(kept, "_copies")), repeat_rows(surplus, "_copies")
 
-def _thin_copies(
-    rows: DataFrame, key: str, order: Sequence[str], cuts: _Cuts, keep: int
-) -> tuple[DataFrame, DataFrame]:
-    """Part the rows into those to be sorted and the surplus copies of the most repeated rows.
 
-    No cut can fall between exact copies. But all except ``keep`` of them have nothing but other
-    copies for neighbours, so they need no sorting.
-    """
-    repeated = F.broadcast(
-        cuts.by_key.select(F.col(key).alias("_key"), F.explode("_repeated").alias("_at"))
+def _routes(drawn: Sequence[int], per_slice: int, behind: int, ahead: int) -> list[list[int]]:
+    """For each mark, the first slice that needs its cell, the cell's own slice, and the last."""
+    weights = (1 if times >= per_slice else times for times in drawn)
+    own = [so_far // per_slice for so_far in accumulate(weights)]
+    end = len(own) - 1
+    return [[own[max(at - ahead, 0)], own[at], own[min(at + behind, end)]] for at in range(end + 1)]
+
+
+def _find_cuts(
+    sample: SliceSample, key: str, order: Sequence[str], behind: int = 0, ahead: int = 0
+) -> _Cuts | None:
+    """Fix the cuts before the work starts, so that every attempt of a task uses the same ones."""
+    if not sample:
+        return None
+    positions = sample.rows.select(key, sort_key(order).alias("at"))
+    drawn = Counter(positions.collect())
+    hot = []
+    for value, of_key in groupby(sorted(drawn), itemgetter(0)):
+        marks = list(of_key)
+        times = [drawn[mark] for mark in marks]
+        if sum(times) >= sample.per_slice:
+            routes = _routes(times, sample.per_slice, behind, ahead)
+            turns = [at for at, route in enumerate(routes) if at == 0 or route != routes[at - 1]]
+            repeated = [mark.at.asDict() for mark in marks if drawn[mark] >= sample.per_slice]
+            at_turns = [marks[at].at.asDict() for at in turns]
+            hot.append((value, at_turns, [routes[at] for at in turns], repeated))
+    if not hot:
+        return None
+    key_type, position_type = (column.dataType for column in positions.schema)
+    schema = schema_of(
+        **{key: key_type},
+        _marks=T.ArrayType(position_type),
+        _routes=T.ArrayType(T.ArrayType(T.IntegerType())),
+        _repeated=T.ArrayType(position_type),
+    )
+    return _Cuts(
+        key,
+        order,
+        by_key=small_frame(positions.sparkSession, hot, schema),
+        most_marks=max(len(marks) for _, marks, _, _ in hot),
+        has_repeated_rows=any(repeated for *_, repeated in hot),
     )
-    is_copy = (F.col(key) == F.col("_key")) & (sort_key(order) == F.col("_at"))
-    counted = materialize(count_copies(rows.join(repeated, is_copy, "semi"), "_copies"))
-    kept = counted.withColumn("_copies", F.least("_copies", F.lit(keep)))
-    surplus = counted.withColumn("_copies", F.col("_copies") - keep)
-    others = rows.join(repeated, is_copy, "anti")
-    return others.unionByName(repeat_rows(kept, "_copies")), repeat_rows(surplus, "_copies")
 
 
 def with_neighbours(
@@ -121,7 +134,8 @@ def with_neighbours(
     key: str,
     order: Sequence[str],
     neighbours: Mapping[str, tuple[str, int]],
-    like: DataFrame | None = None,
+    sample: SliceSample | None = None,
+    attach: tuple[DataFrame, Column] | None = None,
 ) -> DataFrame:
     """Add values from earlier and later rows of the same key, as ``lag`` and ``lead`` would.
 
@@ -129,29 +143,41 @@ def with_neighbours(
         key: a column without nulls.
         order: columns that sort ascending, nulls last. Rows that tie must be exact copies.
         neighbours: for each new column, its source column and the distance, negative for earlier.
-        like: a cheaper frame with the very same rows in ``key`` and ``order``, to find cuts in.
+        sample: a sample of the rows, if one can be had more cheaply than from ``rows``.
+        attach: a table with few rows per key and a condition, to be left-joined on the key. The
+            join reuses the shuffle of the rows.
     """
     distances = [distance for _, distance in neighbours.values()]
     behind, ahead = max(0, -min(distances)), max(0, max(distances))
+    sample = sample_slices(rows) if sample is None else sample
+    cuts = _find_cuts(sample, key, order, behind, ahead)
 
-    def looked_up(frame: DataFrame, *partition: str) -> DataFrame:
+    def along(frame: DataFrame, *partition: str) -> DataFrame:
         in_order = Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, order))
         return frame.withColumns(
             {name: F.lead(*source).over(in_order) for name, source in neighbours.items()}
         )
 
-    def looked_up_in_slices(frame: DataFrame) -> DataFrame:
-        with_context = looked_up(_into_slices(frame, key, order, cuts), key, "_slice")
-        return with_context.where(F.col("_own") == F.col("_slice")).drop("_own", "_slice")
+    def along_slices(frame: DataFrame) -> DataFrame:
+        return along(cuts.into_slices(frame), key, "_slice").where("_own = _slice").drop("_own")
 
-    cuts = _find_cuts(rows if like is None else like, key, order, behind, ahead)
     if cuts is None:
-        return looked_up(rows, key)
-    if not cuts.has_repeated_rows:
-        return looked_up_in_slices(rows)
-    thinned, surplus = _thin_copies(rows, key, order, cuts, keep=behind + ahead)
-    own_values = {name: F.col(source) for name, (source, _) in neighbours.items()}
-    return looked_up_in_slices(thinned).unionByName(surplus.withColumns(own_values))
+        result = along(rows, key)
+    elif cuts.has_repeated_rows:
+        thinned, surplus = cuts.thin_copies(rows, keep=behind + ahead)
+        own_values = {name: F.col(source) for name, (source, _) in neighbours.items()}
+        result = along_slices(thinned).drop("_slice").unionByName(surplus.withColumns(own_values))
+    elif attach and not fits_broadcast(attach[0]):
+        return _join_by_slice(along_slices(rows), cuts, *attach)
+    else:
+        result = along_slices(rows).drop("_slice")
+    return lookup(result, attach[0], key, where=attach[1], like=sample) if attach else result
+
+
+def _join_by_slice(sliced: DataFrame, cuts: _Cuts, table: DataFrame, where: Column) -> DataFrame:
+    spread = cuts.for_every_slice(table).withColumnsRenamed({cuts.key: "_key", "_slice": "_for"})
+    same_slice = (F.col(cuts.key) == F.col("_key")) & (F.col("_slice") == F.col("_for"))
+    return sliced.join(spread, same_slice & where, "left").drop("_slice", "_key", "_for")
 
 
 def with_next_marked(
@@ -168,10 +194,10 @@ def with_next_marked(
         backwards = Window.partitionBy(*partition).orderBy(*map(F.desc_nulls_first, order))
         return F.min(candidate).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
 
-    cuts = _find_cuts(rows, key, order, behind=0, ahead=0)
+    cuts = _find_cuts(sample_slices(rows), key, order)
     if cuts is None:
         return rows.withColumn(name, nearest(key))
-    sliced = _into_slices(rows, key, order, cuts)
+    sliced = cuts.into_slices(rows)
     later_slices = Window.partitionBy(key).orderBy(F.desc("_slice"))
     # One row per cut: the first marked row beyond it, addressed to the slice before it.
     beyond_cuts = (

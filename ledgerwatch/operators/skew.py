@@ -9,7 +9,7 @@ processed, and no result depends on which rows were drawn.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,30 +17,47 @@ from pyspark.sql import functions as F
 
 # The session setting for the number of rows below which a key is never split.
 MIN_SLICE_SETTING = "spark.ledgerwatch.minSliceRows"
-MIN_SLICE_ROWS = 5_000
+MIN_SLICE_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
-SAMPLED_PER_SLICE = 64
+SAMPLED_PER_SLICE = 32
+
+
+def min_slice_rows(rows: DataFrame) -> int:
+    """The number of rows of one key that a single task may always be given."""
+    return int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
 
 
 @dataclass(frozen=True)
 class SliceSample:
-    """Rows drawn so that ``per_slice`` of them stand for one slice of the table."""
+    """Rows drawn so that ``per_slice`` of them stand for one slice of the table.
+
+    The sample of a table that is a single slice has no rows and counts as false.
+    """
+
+    rows: DataFrame | None = None
+    per_slice: int = 1
+
+    def __bool__(self) -> bool:
+        return self.rows is not None
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> SliceSample:
+        """The sample of the table after a row-by-row step, without running it on the table."""
+        return SliceSample(step(self.rows), self.per_slice) if self else self
+
 
-    rows: DataFrame
-    per_slice: int
+# Where to look for a table's hot keys: in a frame with the same keys, or in a sample.
+Likeness = DataFrame | SliceSample
 
 
-def sample_slices(rows: DataFrame) -> SliceSample | None:
-    """Draw about ``SAMPLED_PER_SLICE`` rows per slice; None if the table is a single slice."""
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+def sample_slices(rows: DataFrame) -> SliceSample:
+    """Draw about ``SAMPLED_PER_SLICE`` rows for each slice of a table."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     total = rows.count()
-    least = int(settings.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(least, math.ceil(total / slices))
+    slice_rows = max(min_slice_rows(rows), math.ceil(total / slices))
     if total <= slice_rows:
-        return None
+        return SliceSample()
     per_slice = min(SAMPLED_PER_SLICE, slice_rows)
     return SliceSample(rows.sample(per_slice / slice_rows, seed=0), per_slice)
 
@@ -74,10 +91,10 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), last))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys, null included, that fill a slice of the table or more."""
-    sample = sample_slices(rows.select(*keys))
-    if sample is None:
+def hot_keys(rows: Likeness, keys: Sequence[str]) -> HotKeys:
+    """The keys, null included, that fill a slice or more of a table, given it or its sample."""
+    sample = rows if isinstance(rows, SliceSample) else sample_slices(rows.select(*keys))
+    if not sample:
         return HotKeys()
     sizes = sample.rows.groupBy(F.xxhash64(*keys)).count()
     hot = dict(sizes.where(F.col("count") >= sample.per_slice).collect())

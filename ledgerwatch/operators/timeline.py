@@ -8,16 +8,27 @@ means that a fact row matches exactly one period and is never multiplied and ran
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import day_of
+from ledgerwatch.functions.times import day_literal, day_of
+from ledgerwatch.functions.values import all_present
 from ledgerwatch.functions.versions import is_present
 from ledgerwatch.model import NEVER_LOADED, Dimension
 from ledgerwatch.operators.joins import lookup
 
+# From a key's versions, best first, and the days on which one starts or stops: the stretches
+# between those days, each with the best version that covers it.
+_PERIODS = """
+    inline(transform(slice(borders, 1, size(borders) - 1), (day, place) -> struct(
+        day AS start,
+        borders[place + 1] AS stop,
+        get(filter(versions, one -> one.start <= day AND day < one.stop), 0).version AS version
+    )))
+"""
+
 
 @dataclass(frozen=True)
 class DaySpan:
@@ -29,51 +40,53 @@ class DaySpan:
     @classmethod
     def of(cls, rows: DataFrame, time: str = "trans_date") -> DaySpan:
         """The span of a table's times; a single day long ago if it has none."""
-        first, last = rows.agg(day_of(F.min(time)), day_of(F.max(time))).collect()[0]
+        first, last = rows.agg(day_of(F.min(time)), day_of(F.max(time))).first()
         return cls(first or NEVER_LOADED, last or NEVER_LOADED)
 
     def covers(self, other: DaySpan) -> bool:
         return self.first <= other.first and other.last <= self.last
 
+    def widened(self, days: int) -> DaySpan:
+        """The span with more days at either end, as far as the calendar goes."""
+        first = max(self.first.toordinal() - days, date.min.toordinal())
+        last = min(self.last.toordinal() + days, date.max.toordinal())
+        return DaySpan(date.fromordinal(first), date.fromordinal(last))
+
+    def days(self) -> list[date]:
+        return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
+
 
 def periods_in_force(history: DataFrame, dimension: Dimension, span: DaySpan) -> DataFrame:
     """Cut the span, for each key, into periods during which one version or none is in force.
 
     Gives the key, the attributes, ``in_force``, and the period from the day ``start`` up to but
-    not including ``stop``. Versions with equal periods are reduced to one on the map side, so what
-    a task does for a key depends on the number of days in the span and not on the key's rows.
+    not including ``stop``. Versions are clipped to the span, and those with equal periods are
+    reduced to one on the map side. The list that is then gathered for a key is bounded by the
+    days in the span, however many rows the key has.
     """
     key = dimension.key
-    first, beyond = F.lit(span.first), F.date_add(F.lit(span.last), 1)
-    start, stop, day = F.col("start"), F.col("stop"), F.col("day")
-    of_key = Window.partitionBy(key)
-    candidates = (
-        history.where(is_present() & F.isnotnull(key) & F.isnotnull("effective_from"))
-        .withColumn("start", F.greatest("effective_from", first))
-        .withColumn("stop", F.least(F.date_add("effective_to", 1), beyond))
-        .where(start < stop)
+    first, beyond = day_literal(span.first), F.date_add(day_literal(span.last), 1)
+    clipped = {
+        "start": F.greatest("effective_from", first),
+        "stop": F.least(F.date_add("effective_to", 1), beyond),
+    }
+    borders = F.concat(F.array(first, beyond), "versions.start", "versions.stop")
+    return (
+        history.where(is_present() & all_present(key, "effective_from", "effective_to"))
+        .withColumns(clipped)
+        .where("start < stop")
         .groupBy(key, "start", "stop")
         .agg(F.max(F.struct("effective_from", *dimension.attributes)).alias("version"))
-    )
-    # A version is hidden for good once a later one with the same end has begun.
-    superseded = F.lead("start").over(Window.partitionBy(key, "stop").orderBy("start"))
-    borders = F.concat(
-        F.array(first), F.collect_set("start").over(of_key), F.collect_set("stop").over(of_key)
-    )
-    own_borders = F.filter("borders", lambda border: border.between(start, stop) | (border == first))
-    return (
-        candidates.withColumn("borders", F.array_distinct(borders))
-        .withColumn("stop", F.coalesce(superseded, stop))
-        .withColumn("day", F.explode_outer(own_borders))
-        .where(day < beyond)
-        .groupBy(key, "day")
-        .agg(F.max(F.when((start <= day) & (day < stop), F.col("version"))).alias("version"))
-        .select(
+        .groupBy(key)
+        .agg(F.expr("sort_array(collect_list(struct(version, start, stop)), false) AS versions"))
+        .withColumn("borders", F.sort_array(F.array_distinct(borders)))
+        .selectExpr(key, _PERIODS)
+        .selectExpr(
             key,
-            *(F.col("version")[name].alias(name) for name in dimension.attributes),
-            F.isnotnull("version").alias("in_force"),
-            day.alias("start"),
-            F.coalesce(F.lead(day).over(of_key.orderBy(day)), beyond).alias("stop"),
+            *(f"version.{name}" for name in dimension.attributes),
+            "version IS NOT NULL AS in_force",
+            "start",
+            "stop",
         )
     )
 
@@ -89,7 +102,7 @@ def refine_periods(periods: DataFrame, details: DataFrame, on: str) -> DataFrame
     ``details`` must cover the whole span for each key it has, as :func:`periods_in_force` does.
     """
     details = details.withColumnsRenamed({"start": "_start", "stop": "_stop"})
-    overlap = (F.col("_start") < F.col("stop")) & (F.col("start") < F.col("_stop"))
+    overlap = F.expr("_start < stop AND start < _stop")
     common = {"start": F.greatest("start", "_start"), "stop": F.least("stop", "_stop")}
     refined = lookup(periods, details, on, where=overlap, costly=True)
     return refined.withColumns(common).drop("_start", "_stop")

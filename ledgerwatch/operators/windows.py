@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import MICROSECOND, microseconds_of, slot_of
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.skew import hot_keys
+from ledgerwatch.operators.skew import Likeness, hot_keys
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,16 @@ def _add_totals(
     return prepared.withColumns(differences).drop("_instant")
 
 
-def with_totals(rows: DataFrame, key: str, time: str, totals: Mapping[str, Total]) -> DataFrame:
+def with_totals(
+    rows: DataFrame, key: str, time: str, totals: Mapping[str, Total], like: Likeness | None = None
+) -> DataFrame:
     """Add one column per total; it is 0 where no value is present.
 
     Ordinary keys take one shuffle. The rows of a hot key are first summed per instant; those sums
     are totalled in blocks of time, each with the margin it needs, and joined back to the rows.
     ``key``, ``time`` and the ``within`` columns must not be null.
     """
-    hot = hot_keys(rows, [key])
+    hot = hot_keys(rows if like is None else like, [key])
     if not hot:
         return _add_totals(rows, [key], time, totals)
     busy = rows.where(hot.contain([key]))

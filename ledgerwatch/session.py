@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +43,11 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list
     return [future.result() for future in futures]
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send a module's functions along with their tasks, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A frame of a few rows of bookkeeping, whose size Spark knows and which needs no worker."""
     records = [dict(zip(schema.names, row)) for row in rows]

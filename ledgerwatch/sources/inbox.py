@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
@@ -13,7 +13,7 @@ from itertools import chain, count
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.sources.files import Files
+from ledgerwatch.sources.files import Files, literal_path
 
 # The names of each feed's files, and what an archived file has added to its name.
 TRANSACTION_FILES = "transactions*.csv"
@@ -21,79 +21,76 @@ TERMINAL_FILES = "terminals*"
 BLACKLIST_FILES = "passport_blacklist*"
 ARCHIVE_SUFFIX = ".backup"
 
-# A file's day is that of the dated folder it lies in, or else the first day in its name.
-DAY_FORM = r"\d{4}-\d{2}-\d{2}"
-DAY_IN_PATH = rf"({DAY_FORM})/?[^/]*$"
+DAY_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+SECONDS_PER_DAY = 86_400
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Delivery:
     """A waiting file. Size and time tell it from a later file of the same name."""
 
-    relative_path: str
+    name: str
     size: int
     modified: int
 
-    @property
-    def name(self) -> str:
-        return self.relative_path.rpartition("/")[2]
-
     @property
     def day(self) -> date:
-        """The day of delivery: the one in the path, or else the day the file was written."""
-        if found := re.search(DAY_IN_PATH, self.relative_path):
+        """The day of delivery: the one in the name, or else the day the file was written."""
+        if found := re.search(DAY_IN_NAME, self.name):
             with suppress(ValueError):
-                return date.fromisoformat(found[1])
+                return date.fromisoformat(found[0])
         return datetime.fromtimestamp(self.modified / 1000, timezone.utc).date()
 
 
-def scanned_path() -> Column:
-    """The path of the file that a scanned row comes from, written as listings write it."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+def delivery_day(name: Column, modified: Column) -> Column:
+    """:attr:`Delivery.day` for a scanned row, from its file's name and time."""
+    named = F.regexp_extract(name, DAY_IN_NAME, 0).try_cast("date")
+    written = F.date_from_unix_date(F.floor(F.unix_seconds(modified) / SECONDS_PER_DAY).cast("int"))
+    return F.coalesce(named, written)
+
+
+def of_latest_day(deliveries: Sequence[Delivery]) -> list[Delivery]:
+    """The files of the most recent day. A full list makes those of earlier days obsolete."""
+    latest = max((delivery.day for delivery in deliveries), default=None)
+    return [delivery for delivery in deliveries if delivery.day == latest]
 
 
 class Inbox:
-    """A folder of waiting files, which lie in it directly or in folders named for their day."""
+    """A folder of waiting files. Senders must rename a file into it once it is complete."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._files = Files(spark)
         self.folder = self._files.absolute(str(folder))
-
-    def path(self, delivery: Delivery) -> str:
-        return f"{self.folder}/{delivery.relative_path}"
+        if not self._files.exists(self.folder):
+            raise FileNotFoundError(f"there is no inbox at {self.folder}")
 
     def waiting(self, pattern: str = "*") -> list[Delivery]:
-        """The files whose name matches a case-sensitive wildcard pattern, sorted by path."""
-        found = []
-        for entry in self._files.entries(self.folder):
-            if not entry.is_folder:
-                found.append((entry.name, entry))
-            elif re.fullmatch(DAY_FORM, entry.name):
-                inside = self._files.entries(f"{self.folder}/{entry.name}")
-                found += [(f"{entry.name}/{one.name}", one) for one in inside if not one.is_folder]
-        return [
-            Delivery(path, entry.size, entry.modified)
-            for path, entry in sorted(found, key=lambda pair: pair[0])
-            if fnmatchcase(entry.name, pattern)
-        ]
-
-    def archive(self, deliveries: Iterable[Delivery], archive_dir: str) -> dict[Delivery, str]:
-        """Move files to the archive and return the name that each has there.
+        """The files whose name matches a case-sensitive wildcard pattern, sorted by name."""
+        return sorted(
+            Delivery(entry.name, entry.size, entry.modified)
+            for entry in self._files.entries(self.folder)
+            if not entry.is_folder and fnmatchcase(entry.name, pattern)
+        )
+
+    def paths(self, deliveries: Iterable[Delivery]) -> list[str]:
+        """The paths by which Spark's readers find exactly these files."""
+        return [literal_path(f"{self.folder}/{delivery.name}") for delivery in deliveries]
+
+    def archive(self, deliveries: Iterable[Delivery], archive_dir: str) -> dict[str, str]:
+        """Move files to the archive and return, by their names, the name that each has there.
 
         Files that have left the inbox already are skipped, so an interrupted move can be repeated.
         If a name was delivered before, the new file is numbered and the old one stays.
         """
-        still_waiting = set(self.waiting())
         archived = {}
-        for delivery in deliveries:
-            if delivery in still_waiting:
-                target = self._unused(f"{archive_dir}/{delivery.relative_path}")
-                self._files.move(self.path(delivery), target)
-                archived[delivery] = target.rpartition("/")[2]
+        for delivery in sorted(set(deliveries) & set(self.waiting())):
+            new_name = self._unused_name(delivery.name, archive_dir)
+            self._files.move(f"{self.folder}/{delivery.name}", f"{archive_dir}/{new_name}")
+            archived[delivery.name] = new_name
         return archived
 
-    def _unused(self, stem: str) -> str:
-        stems = chain([stem], (f"{stem}.{number}" for number in count(1)))
-        paths = (f"{candidate}{ARCHIVE_SUFFIX}" for candidate in stems)
-        return next(path for path in paths if not self._files.exists(path))
+    def _unused_name(self, name: str, archive_dir: str) -> str:
+        stems = chain([name], (f"{name}.{number}" for number in count(1)))
+        names = (f"{stem}{ARCHIVE_SUFFIX}" for stem in stems)
+        return next(name for name in names if not self._files.exists(f"{archive_dir}/{name}"))

@@ -33,9 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for output that should stay after the run."""
-    return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
+def temporary_path(spark: SparkSession) -> str:
+    """A new, empty folder in the shared folder that lasts as long as the application."""
+    return Files(spark).temporary_folder(shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -13,29 +13,30 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import chain
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerwatch.functions.times import day_of
+from ledgerwatch.functions.times import day_literal, day_of
 from ledgerwatch.model import SCHEMAS
 from ledgerwatch.session import small_frame
 from ledgerwatch.sources.files import Files, literal_path
-from ledgerwatch.sources.scratch import new_folder
+from ledgerwatch.sources.scratch import scratch_scope, temporary_path
 
 Days = Collection[date | None]
+Folders = dict[str, list[str]]
 
 # The partition of folders that may hold rows of any day, and Spark's name for the undated one.
 ANY_DAY = "*"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
-# A write to no more days than this goes out without first gathering the rows of each day.
-FEW_DAYS = 4
 
 
 @dataclass
@@ -44,7 +45,7 @@ class _Table:
 
     schema: dict
     by_day: str | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
 
 
 def _partition(day: date | None) -> str:
@@ -52,7 +53,7 @@ def _partition(day: date | None) -> str:
 
 
 def _falls_on(column: str, days: Days) -> Column:
-    dated = day_of(column).isin([day for day in days if day])
+    dated = day_of(column).isin([day_literal(day) for day in days if day])
     return F.when(F.isnull(column), None in days).otherwise(dated)
 
 
@@ -85,16 +86,17 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         """All rows of a table."""
         table = self._require(name)
-        return self._scan(table, table.folders)
+        return self._scan(StructType.fromJson(table.schema), table.folders.values())
 
     def read_days(self, name: str, days: Days) -> DataFrame:
         """The rows of some days of a table that is split by day. Other days are not opened."""
         table = self._require(name)
         if table.by_day is None:
             raise ValueError(f"{name} is not split by day")
-        rows = self._scan(table, {_partition(day) for day in days})
-        if ANY_DAY in table.folders:
-            rows = rows.union(self._scan(table, [ANY_DAY]).where(_falls_on(table.by_day, days)))
+        schema = StructType.fromJson(table.schema)
+        rows = self._scan(schema, (table.folders.get(_partition(day), []) for day in set(days)))
+        if unsplit := table.folders.get(ANY_DAY):
+            rows = rows.union(self._scan(schema, [unsplit]).where(_falls_on(table.by_day, days)))
         return rows
 
     def days(self, name: str) -> list[date]:
@@ -112,32 +114,37 @@ class Warehouse:
         self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
-        """Add rows without touching the stored ones. Returns the added rows as stored."""
-        self.declare(name, rows.schema, by_day)
-        table = self._tables[name]
-        written = self._write(name, rows)
+        """Add rows without touching the stored ones. Returns the added rows as stored.
+
+        Columns that the table lacks, such as a row's origin, show only in the returned rows.
+        """
+        written, schema = self._write(name, rows, by_day)
         for partition, folders in written.items():
-            table.folders.setdefault(partition, []).extend(folders)
-        return self._scan(_Table(table.schema, folders=written), written)
+            self._tables[name].folders.setdefault(partition, []).extend(folders)
+        return self._scan(schema, written.values())
 
     def replace(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
-        """Put rows, which may derive from the table, in its place. Returns the new table."""
-        self.declare(name, rows.schema, by_day)
-        self._tables[name].folders = self._write(name, rows)
-        return self[name]
+        """Put rows, which may derive from the table, in its place. Returns them as stored."""
+        written, schema = self._write(name, rows, by_day)
+        self._tables[name].folders = written
+        return self._scan(schema, written.values())
 
     def replace_days(self, name: str, rows: DataFrame, by_day: str, days: Days) -> None:
         """Put rows in the place of some whole days. The rows must all lie on those days."""
         self.declare(name, rows.schema, by_day)
-        table = self._tables[name]
-        replaced = {_partition(day) for day in days}
-        written = self._write(name, rows, gather=len(replaced) > FEW_DAYS)
+        self.split_by_day(name, by_day)
+        table, replaced = self._tables[name], {_partition(day) for day in days}
+        written, _ = self._write(name, rows, by_day, gather=len(replaced) > 1)
         if stray := written.keys() - replaced:
             raise ValueError(f"rows for {name} lie outside the replaced days: {sorted(stray)}")
-        if ANY_DAY in table.folders:
-            self.append(name, self._scan(table, [ANY_DAY]).where(~_falls_on(by_day, days)))
-        kept = table.folders.keys() - replaced - {ANY_DAY}
-        table.folders = {partition: table.folders[partition] for partition in kept} | written
+        kept = {day: folders for day, folders in table.folders.items() if day not in replaced}
+        table.folders = kept | written
+
+    def split_by_day(self, name: str, by_day: str) -> None:
+        """File those rows of a table under their days that are not filed by day yet."""
+        table = self._tables[name] = self._require(name)
+        if unsplit := table.folders.pop(ANY_DAY, None):
+            self.append(name, self._scan(StructType.fromJson(table.schema), [unsplit]), by_day)
 
     def publish(self) -> None:
         """Show all writes and the state to readers, in one step.
@@ -171,34 +178,45 @@ class Warehouse:
             return table
         raise KeyError(f"there is no table {name} in {self.root}")
 
-    def _scan(self, table: _Table, partitions: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        folders = [folder for day in sorted(partitions) for folder in table.folders.get(day, [])]
-        if not folders:
+    def _scan(self, schema: StructType, folders: Iterable[list[str]]) -> DataFrame:
+        paths = sorted(literal_path(self._path(folder)) for folder in chain(*folders))
+        if not paths:
             return small_frame(self.spark, [], schema)
-        paths = [literal_path(self._path(folder)) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, name: str, rows: DataFrame, gather: bool = True) -> dict[str, list[str]]:
+    def _write(
+        self, name: str, rows: DataFrame, by_day: str | None, gather: bool = True
+    ) -> tuple[Folders, StructType]:
+        self.declare(name, SCHEMAS.get(name, rows.schema), by_day)
         table = self._tables[name]
-        rows = rows.to(StructType.fromJson(table.schema))
+        declared = StructType.fromJson(table.schema)
+        further = [column for column in rows.schema if column.name not in declared.names]
+        schema = StructType([*declared, *further]).toNullable()
         folder = f"{name}/{uuid4().hex}"
         if table.by_day is None:
-            rows.write.parquet(self._path(folder))
-            return {ANY_DAY: [folder]}
-        rows = rows.withColumn("day", day_of(table.by_day))
+            rows.to(schema).write.parquet(self._path(folder))
+            return {ANY_DAY: [folder]}, schema
+        dated = rows.to(schema).withColumn("day", day_of(table.by_day))
         # Rebalancing gives small days one file each and spreads a large day over many tasks.
-        rows = rows.hint("rebalance", "day") if gather else rows
-        rows.write.partitionBy("day").parquet(self._path(folder))
+        dated = dated.hint("rebalance", "day") if gather else dated
+        dated.write.partitionBy("day").parquet(self._path(folder))
         parts = [part for part in self._files.names(self._path(folder)) if part.startswith("day=")]
-        return {part.removeprefix("day="): [f"{folder}/{part}"] for part in parts}
+        return {part.removeprefix("day="): [f"{folder}/{part}"] for part in parts}, schema
 
 
 def open_target(spark: SparkSession, data_dir: str, target_dir: str | None) -> Warehouse:
     """The warehouse that a job writes to, on top of the tables in ``data_dir``.
 
-    Without ``target_dir`` the job is a trial: it writes to a new folder in the shared folder.
-    With ``target_dir`` equal to ``data_dir`` it changes that warehouse itself.
+    With ``target_dir`` equal to ``data_dir`` the job changes that warehouse itself. Without
+    ``target_dir`` it is a trial, whose tables are gone when the application ends.
     """
-    target = target_dir or new_folder(spark, "warehouse")
-    return Warehouse(spark, target, base=Warehouse(spark, data_dir))
+    return Warehouse(spark, target_dir or temporary_path(spark), base=Warehouse(spark, data_dir))
+
+
+@contextmanager
+def writing(spark: SparkSession, data_dir: str, target_dir: str | None) -> Iterator[Warehouse]:
+    """Open a job's target, and publish what the block wrote unless it fails."""
+    warehouse = open_target(spark, data_dir, target_dir)
+    with scratch_scope():
+        yield warehouse
+    warehouse.publish()
