@@ -17,7 +17,8 @@ from ledgerwatch.operators.skew import sample_slices
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
-FLAGS = ("has_transaction", "has_card", "has_account", "has_client", "has_blacklist", "has_terminal")
+SIDES = ("transaction", "card", "account", "client", "blacklist", "terminal")
+FLAGS = [f"has_{side}" for side in SIDES]
 
 
 def _weights(links: DataFrame, further: DataFrame, flag: str) -> DataFrame:

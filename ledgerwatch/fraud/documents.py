@@ -42,12 +42,13 @@ def rule_invalid_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     invalid = with_barring(holders, tables["fact_blacklist"]).where(
         passport_barred(at_last) | passport_expired(at_last)
     )
-    stored = store_periods(invalid, "client_id", "passport_num", "passport_valid_to", "barred_since")
+    dates = ("passport_valid_to", "barred_since")
+    stored = store_periods(invalid, "client_id", "passport_num", *dates)
     return (
         on_its_day(transactions, stored, "inner")
         .withColumns({"blacklisted": passport_barred(day), "expired": passport_expired(day)})
         .where("blacklisted OR expired")
-        .drop("passport_valid_to", "barred_since")
+        .drop(*dates)
     )
 
 

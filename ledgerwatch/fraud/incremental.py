@@ -7,9 +7,8 @@ Transactions and alerts are both stored by day, so only the days concerned are o
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +16,17 @@ from pyspark.sql import functions as F
 from ledgerwatch.fraud.screening import Screening
 from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.functions.rules import PROBING_LIMIT, TRAVEL_LIMIT
-from ledgerwatch.functions.times import day_of
-from ledgerwatch.loads.transactions import FACT, append_lines, valid_transactions
-from ledgerwatch.operators.frames import distinct_days, union_all, with_adjacent_days
-from ledgerwatch.operators.joins import lookup, measured
+from ledgerwatch.functions.times import day_of, time_literal
+from ledgerwatch.functions.values import holds
+from ledgerwatch.loads.transactions import FACT, append_lines
+from ledgerwatch.model import SCHEMAS
+from ledgerwatch.operators.frames import (
+    distinct_days,
+    greatest_value,
+    union_all,
+    with_adjacent_days,
+)
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse, writing
@@ -32,56 +38,54 @@ ALERT_CHANGES = "fraud_alert_changes"
 
 
 @dataclass(frozen=True)
-class Revision:
-    """The alerts of the days that were revised, as they were and as they are now."""
+class Neighbourhood:
+    """New transactions, and the earlier ones whose alerts they can change.
 
-    before: DataFrame
-    after: DataFrame
+    ``stretches`` has, for a card and a day, the first and the last new transaction that matters to
+    that day. Those that come well after ``horizon``, the latest earlier one, matter to none.
+    """
+
+    days: set[date]
+    horizon: datetime | None
+    stretches: DataFrame
+    transactions: DataFrame
+
+    @classmethod
+    def of(cls, added: DataFrame, before: Warehouse, table: str) -> Neighbourhood:
+        """Find it in a table that is split by day and does not hold the ``added`` rows yet."""
+        days = with_adjacent_days(distinct_days(added, "trans_date"))
+        earlier = before.read_days(table, days)
+        horizon = greatest_value(earlier, "trans_date")
+        time, margin = F.col("trans_date"), F.lit(2 * REACH)
+        days_reached = F.array_distinct(F.array(day_of(time - margin), day_of(time + margin)))
+        stretches = materialize(
+            on_a_card(added)
+            .where(time <= time_literal(horizon) + F.lit(REACH))
+            .select("card_num", time, F.explode(days_reached).alias("_day"))
+            .groupBy("card_num", "_day")
+            .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        )
+        context = materialize(_near(earlier, "trans_date", stretches, 2 * REACH, "semi"))
+        return cls(days, horizon, stretches, added.unionByName(context))
 
+    def revise(self, warehouse: Warehouse, table: str, time: str, alerts: DataFrame) -> None:
+        """Put the alerts found in ``transactions`` in the place of the stored ones within reach.
 
-def _stretches(added: DataFrame) -> DataFrame:
-    """For each card and day, the first and last new transaction that matters to that day."""
-    time, margin = F.col("trans_date"), F.lit(2 * REACH)
-    days = F.array_distinct(F.array(day_of(time - margin), day_of(time + margin)))
-    return (
-        added.select("card_num", time, F.explode(days).alias("_day"))
-        .groupBy("card_num", "_day")
-        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-    )
+        An alert has the ``card_num`` of its transaction, and its time in the column ``time``.
+        """
+        warehouse.declare(table, alerts.schema, by_day=time)
+        kept = _near(warehouse.read_days(table, self.days), time, self.stretches, REACH, "anti")
+        in_reach = F.isnotnull("_first") | ~holds(F.col(time) <= time_literal(self.horizon))
+        fresh = _near(alerts, time, self.stretches, REACH, "left", costly=True).where(in_reach)
+        warehouse.replace_days(table, kept.union(fresh.select(kept.columns)), time, self.days)
 
 
-def _near(rows: DataFrame, time: str, stretches: DataFrame, reach: timedelta, how: str) -> DataFrame:
+def _near(
+    rows: DataFrame, time: str, stretches: DataFrame, reach: timedelta, how: str, **options
+) -> DataFrame:
     within = F.col(time).between(F.col("_first") - F.lit(reach), F.col("_last") + F.lit(reach))
     dated = rows.withColumn("_day", day_of(time))
-    return lookup(dated, stretches, ["card_num", "_day"], how, where=within).drop("_day")
-
-
-def revise_alerts(
-    warehouse: Warehouse,
-    transactions: str,
-    alerts: str,
-    time: str,
-    added: DataFrame,
-    detect: Callable[[DataFrame], DataFrame],
-) -> Revision:
-    """Work out again the alerts that new transactions can have changed, and store them.
-
-    Args:
-        transactions: a table split by day that already holds the ``added`` rows.
-        alerts: the table of alerts, which has ``card_num`` and the transaction's ``time``.
-        detect: turns transactions into alerts, looking no further than ``REACH``.
-    """
-    added = on_a_card(added)
-    days = with_adjacent_days(distinct_days(added, "trans_date"))
-    stretches = measured(_stretches(added))
-    stored = warehouse.read_days(transactions, days)
-    context = materialize(_near(stored, "trans_date", stretches, 2 * REACH, "semi"))
-    fresh = _near(detect(context), time, stretches, REACH, "semi")
-    warehouse.declare(alerts, fresh.schema, by_day=time)
-    old = warehouse.read_days(alerts, days)
-    untouched = _near(old, time, stretches, REACH, "anti")
-    warehouse.replace_days(alerts, untouched.unionByName(fresh), time, days)
-    return Revision(before=old, after=warehouse.read_days(alerts, days))
+    return lookup(dated, stretches, ["card_num", "_day"], how, where=within, **options).drop("_day")
 
 
 def fraud_report_delta(
@@ -94,19 +98,22 @@ def fraud_report_delta(
     ``fraud_alert_changes``, each alert whose count differs, with the counts before and after.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
-        loaded, lines = warehouse[FACT], warehouse["transaction_lines"]
-        span = DaySpan.of(loaded.unionByName(valid_transactions(lines)))
-        screening = Screening.over(warehouse, span, contacts=False)
-
-        def detect(transactions: DataFrame) -> DataFrame:
+        warehouse.declare(FACT, SCHEMAS[FACT], by_day="trans_date")
+        loaded = warehouse.snapshot()
+        added = append_lines(warehouse, warehouse["transaction_lines"])
+        nearby = Neighbourhood.of(added, loaded, FACT)
+        screened = nearby.transactions if ALERTS in warehouse else warehouse[FACT]
+        screening = Screening.over(warehouse, DaySpan.of(screened), contacts=False)
+
+        def alerts_in(transactions: DataFrame) -> DataFrame:
             found = screening.alerts(transactions)
             return found.selectExpr("trans_id", "card_num", "trans_date AS event_dt", "event_type")
 
         if ALERTS not in warehouse:
-            warehouse.replace(ALERTS, detect(loaded), by_day="event_dt")
-        added = append_lines(warehouse, lines)
-        revision = revise_alerts(warehouse, FACT, ALERTS, "event_dt", added, detect)
-        before, after = revision.before, revision.after
+            warehouse.replace(ALERTS, alerts_in(loaded[FACT]), by_day="event_dt")
+        before = warehouse.read_days(ALERTS, nearby.days)
+        nearby.revise(warehouse, ALERTS, "event_dt", alerts_in(nearby.transactions))
+        after = warehouse.read_days(ALERTS, nearby.days)
         changes = (
             union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])
             .groupBy(*before.columns)

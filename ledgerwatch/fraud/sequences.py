@@ -60,10 +60,15 @@ def on_a_card(transactions: DataFrame) -> DataFrame:
     return transactions.where(all_present("card_num", "trans_date"))
 
 
+def card_sample(transactions: DataFrame) -> SliceSample:
+    """A sample of :func:`on_a_card`. Filtering last lets Parquet count from its footers alone."""
+    return sample_slices(transactions).transform(on_a_card)
+
+
 def along_card(
     rows: DataFrame,
     wanted: Sequence[str],
-    sample: SliceSample | None = None,
+    sample: SliceSample,
     attach: tuple[DataFrame, Column] | None = None,
 ) -> DataFrame:
     """Add the wanted columns of ``NEIGHBOURS`` to transactions that have a card and a time."""
@@ -73,9 +78,8 @@ def along_card(
 
 def along_card_with_city(transactions: DataFrame, cities: DataFrame, *wanted: str) -> DataFrame:
     """Add each transaction's ``city`` and the wanted columns of ``NEIGHBOURS``."""
-    rows = on_a_card(transactions)
-    sample = sample_slices(rows)
-    return along_card(with_city(rows, cities, sample), wanted, sample)
+    sample = card_sample(transactions)
+    return along_card(with_city(on_a_card(transactions), cities, sample), wanted, sample)
 
 
 def city_changes(
@@ -94,7 +98,7 @@ def amount_probes(transactions: DataFrame, limit: timedelta = PROBING_LIMIT) ->
     """The successes that directly follow two rejections with falling amounts, within the limit."""
     span = seconds_between("prevprev_date", "trans_date").alias("span_seconds")
     return (
-        along_card(on_a_card(transactions), FOR_PROBING)
+        along_card(on_a_card(transactions), FOR_PROBING, card_sample(transactions))
         .where(probes_amount(limit))
         .select("trans_id", "card_num", "trans_date", "amt", "prev_amt", "prevprev_amt", span)
     )
@@ -172,14 +176,15 @@ def amount_probing_runs(
     A rejection *leads on* if the card's next amount is lower. Following those links forward brings
     every rejection to the end of its chain, and a chain that ends in a success is an attack.
     """
-    transactions = on_a_card(Warehouse(spark, data_dir)["fact_transactions"])
+    transactions = Warehouse(spark, data_dir)["fact_transactions"]
+    wanted = ("next_date", "next_amt", "prev_date", "prev_amt", "prev_result")
     amount, time = F.col("amt"), F.col("trans_date")
     soon = F.col("next_date") - time < F.lit(limit)
     leads_on = holds(is_rejected() & (F.col("next_amt") < amount) & soon)
     recent = time - F.col("prev_date") < F.lit(limit)
     led_to = is_rejected("prev_result") & (amount < F.col("prev_amt")) & recent
     chains = materialize(
-        along_card(transactions, ["next_date", "next_amt", "prev_date", "prev_amt", "prev_result"])
+        along_card(on_a_card(transactions), wanted, card_sample(transactions))
         .where(leads_on | led_to)
         .select(*transactions.columns, leads_on.alias("leads_on"))
     )
@@ -210,7 +215,7 @@ def client_different_cities(
     A transaction belongs to the client who held its card on its day.
     """
     tables = Warehouse(spark, data_dir)
-    transactions = on_a_card(tables["fact_transactions"])
+    transactions = tables["fact_transactions"]
     periods = holder_periods(tables, DaySpan.of(transactions))
     clients = store_periods(periods.where(F.isnotnull("client_id")), "client_id")
     sample = sample_slices(transactions)

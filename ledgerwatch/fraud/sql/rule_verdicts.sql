@@ -7,7 +7,8 @@ SELECT *, CASE WHEN different_cities THEN 'different cities'
                WHEN selection_amount THEN 'selection amount' END AS event_type
 FROM (SELECT *, moves AND gap_seconds < 3600 AS different_cities,
              coalesce(passport_valid_to < day, false) OR EXISTS (
-                 FROM fact_blacklist WHERE passport_num = held.passport_num AND entry_dt <= listed_by
+                 FROM fact_blacklist
+                 WHERE passport_num = held.passport_num AND entry_dt <= listed_by
              ) AS invalid_passport,
              coalesce(valid_to < day, false) AS invalid_account,
              falls AND span_seconds < 1200 AS selection_amount

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +24,11 @@ def day_literal(day: date | None) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS DATE)")
 
 
+def time_literal(time: datetime | None) -> Column:
+    """A constant time without a zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day of a time."""
     return _as_column(time).cast("date")

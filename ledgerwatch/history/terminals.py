@@ -15,6 +15,7 @@ from ledgerwatch.operators.joins import lookup, measured, without_rows
 from ledgerwatch.operators.skew import Likeness
 from ledgerwatch.operators.timeline import DaySpan, periods_in_force
 from ledgerwatch.session import small_frame
+from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse, writing
 
 
@@ -31,10 +32,10 @@ def with_city(rows: DataFrame, cities: DataFrame, like: Likeness | None = None)
 
 
 def city_periods(tables: Warehouse, span: DaySpan) -> DataFrame:
-    """The periods in which each ``terminal`` is in force and has a ``city``."""
+    """The stored periods in which each ``terminal`` is in force and has a ``city``."""
     periods = periods_in_force(tables["terminal_hist"], TERMINALS, span)
     placed = periods.selectExpr("terminal_id AS terminal", "terminal_city AS city", "start", "stop")
-    return measured(placed.where(F.isnotnull("city")))
+    return materialize(placed.where(F.isnotnull("city")))
 
 
 def terminal_history_from_snapshots(

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.lines import is_data_line, line_fault, line_fields
 from ledgerwatch.functions.times import day_of
+from ledgerwatch.loads.transactions import checked_lines
 from ledgerwatch.model import TEXT, schema_of
 from ledgerwatch.operators.frames import union_all
 from ledgerwatch.session import in_parallel, small_frame
@@ -20,10 +20,9 @@ from ledgerwatch.sources.warehouse import open_target, writing
 
 
 def _file_totals(lines: DataFrame) -> DataFrame:
-    text, valid = F.col("line_text"), F.col("valid")
+    valid = F.isnull("reason")
     return (
-        lines.where(is_data_line())
-        .select("file_name", line_fault(text).isNull().alias("valid"), *line_fields(text))
+        checked_lines(lines)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("data_lines"),

@@ -12,12 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.lines import SEPARATOR, is_data_line, line_fault, line_fields
+from ledgerwatch.functions.lines import is_data_line, line_fault, split_line, typed_fields
 from ledgerwatch.functions.times import day_of
 from ledgerwatch.loads.watermarks import set_watermark
 from ledgerwatch.model import TRANSACTION_COLUMNS
-from ledgerwatch.operators.frames import greatest_value
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.frames import distinct_days, greatest_value
+from ledgerwatch.operators.joins import lookup, measured
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.inbox import TRANSACTION_FILES, Inbox
 from ledgerwatch.sources.line_files import read_lines
@@ -30,20 +30,22 @@ QUARANTINE = "quarantined_lines"
 DELIVERY_ORDER = ("file_dt", "file_name", "line_no")
 
 
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """The lines after the headers, with their typed fields and the ``reason`` for any fault."""
+    split = lines.where(is_data_line()).select("*", split_line())
+    return split.select(*lines.columns, *typed_fields(), line_fault().alias("reason"))
+
+
 def valid_transactions(lines: DataFrame, *keep: str) -> DataFrame:
     """The typed fields of every valid line, after the line's own columns named in ``keep``."""
-    text = F.col("line_text")
-    return lines.where(is_data_line() & line_fault(text).isNull()).select(*keep, *line_fields(text))
+    return checked_lines(lines).where(F.isnull("reason")).select(*keep, *TRANSACTION_COLUMNS)
 
 
 def faulty_lines(lines: DataFrame, need_id: bool = False) -> DataFrame:
     """The lines that cannot be loaded, each with its place and the first reason that applies."""
-    text = F.col("line_text")
-    reason = line_fault(text)
-    if need_id:
-        reason = reason.when(text.startswith(SEPARATOR), "missing id")
+    reason = F.coalesce("reason", F.when(F.isnull("trans_id") & need_id, "missing id"))
     return (
-        lines.where(is_data_line())
+        checked_lines(lines)
         .select("file_name", "line_no", "line_text", reason.alias("reason"))
         .where(F.isnotnull("reason"))
     )
@@ -58,17 +60,28 @@ def loaded_ids(fact: DataFrame, incoming: DataFrame) -> DataFrame:
     return fact.select("trans_id").distinct().join(wanted, "trans_id", "semi")
 
 
-def _one_per_id(lines: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:
-    """For each id, the valid line that ``pick`` takes in the order of delivery."""
-    line = F.struct(*DELIVERY_ORDER, *TRANSACTION_COLUMNS[1:])
-    return (
+def _one_per_id(warehouse: Warehouse, pick: Callable[[Column], Column]) -> DataFrame:
+    """For each id, the staged line that ``pick`` takes in the order of delivery.
+
+    Lines that are invalid or have no id are quarantined on the way.
+    """
+    lines = warehouse["transaction_lines"]
+    picked = (
         valid_transactions(lines, *DELIVERY_ORDER)
         .where(F.isnotnull("trans_id"))
         .groupBy("trans_id")
-        .agg(pick(line).alias("line"))
+        .agg(pick(F.struct(*DELIVERY_ORDER, *TRANSACTION_COLUMNS[1:])).alias("line"))
         .select("trans_id", "line.*")
         .select(*TRANSACTION_COLUMNS, "file_name")
     )
+    stored, _ = in_parallel(
+        warehouse.spark,
+        [
+            lambda: materialize(picked),
+            lambda: warehouse.append(QUARANTINE, faulty_lines(lines, need_id=True)),
+        ],
+    )
+    return stored
 
 
 def append_transactions(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -113,17 +126,9 @@ def load_new_transactions_only(
     each with the file it came from.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
-        lines = warehouse["transaction_lines"]
-        first = _one_per_id(lines, F.min)
-        unseen = first.join(loaded_ids(warehouse[FACT], first), "trans_id", "anti")
-        added, _ = in_parallel(
-            spark,
-            [
-                lambda: append_transactions(warehouse, unseen),
-                lambda: warehouse.append(QUARANTINE, faulty_lines(lines, need_id=True)),
-            ],
-        )
-        return added
+        first = _one_per_id(warehouse, F.min)
+        loaded = measured(loaded_ids(warehouse[FACT], first))
+        return append_transactions(warehouse, first.join(loaded, "trans_id", "anti"))
 
 
 def upsert_transactions(
@@ -131,23 +136,31 @@ def upsert_transactions(
 ) -> DataFrame:
     """Merge the staged lines into the fact table by id, so that corrections replace what they fix.
 
-    The last delivered line of an id takes the place of all stored rows with that id. Returns the
-    whole table, with ``action`` saying whether a row was 'kept', 'replaced' or 'inserted'.
+    The last delivered line of an id takes the place of all stored rows with that id. Of a table
+    that is split by day, only the days concerned are rewritten. Returns the whole table, with
+    ``action`` saying whether a row was 'kept', 'replaced' or 'inserted'.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
-        lines, fact = warehouse["transaction_lines"], warehouse[FACT]
-        latest, _ = in_parallel(
-            spark,
-            [
-                lambda: materialize(_one_per_id(lines, F.max).drop("file_name")),
-                lambda: warehouse.append(QUARANTINE, faulty_lines(lines, need_id=True)),
-            ],
-        )
-        replaced = loaded_ids(fact, latest).withColumn("action", F.lit("replaced"))
-        changed = latest.join(replaced, "trans_id", "left").fillna("inserted", "action")
-        kept = lookup(fact, latest.select("trans_id"), "trans_id", "anti")
+        latest = _one_per_id(warehouse, F.max).drop("file_name")
         set_watermark(warehouse, "transactions", greatest_value(latest, day_of("trans_date")))
-        return warehouse.replace(FACT, kept.withColumn("action", F.lit("kept")).union(changed))
+        stored = warehouse[FACT].select("trans_id", day_of("trans_date").alias("day"))
+        outdated = materialize(lookup(stored, latest[["trans_id"]], "trans_id", "semi").distinct())
+        replaced = outdated.select("trans_id").distinct().withColumn("action", F.lit("replaced"))
+        changed = latest.join(replaced, "trans_id", "left").fillna("inserted", "action")
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return _as_kept(lookup(rows, replaced, "trans_id", "anti")).unionByName(changed)
+
+        if not warehouse.is_split(FACT):
+            return warehouse.replace(FACT, merged(warehouse[FACT]))
+        days = {*distinct_days(outdated, "day"), *distinct_days(latest, "trans_date")}
+        untouched = _as_kept(warehouse.read_days(FACT, {None, *warehouse.days(FACT)} - days))
+        rewritten = merged(warehouse.read_days(FACT, days))
+        return warehouse.replace_days(FACT, rewritten, "trans_date", days).union(untouched)
+
+
+def _as_kept(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("action", F.lit("kept"))
 
 
 def quarantine_transaction_lines(

@@ -46,17 +46,22 @@ def _with_records(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     return rows.fillna(0, [name for name in rows.columns if name not in transactions.columns])
 
 
-def _features(overall_share: float, in_records: bool) -> list[Column]:
-    """A transaction that is itself in the records is taken out, or it would predict itself."""
-    own = int(in_records)
+def _without_themselves(rows: DataFrame) -> DataFrame:
+    """Take each past transaction out of its own records, or it would predict its own result."""
+    own = {"uses": F.lit(1), "rejects": F.col("rejected").cast("int"), "sizes": F.col("size")}
+    names = [(f"{key}_{total}", part) for key in RECORDS for total, part in own.items()]
+    return rows.withColumns({name: F.col(name) - part for name, part in names})
+
+
+def _features(warehouse: Warehouse) -> list[Column]:
     size = F.col("size")
 
     def log_odds(key: str) -> Column:
-        rejects = F.col(f"{key}_rejects") - own * F.col("rejected").cast("int")
-        share = (rejects + PRIOR_USES * overall_share) / (F.col(f"{key}_uses") - own + PRIOR_USES)
+        rejects = F.col(f"{key}_rejects") + PRIOR_USES * warehouse.state["rejected_share"]
+        share = rejects / (F.col(f"{key}_uses") + PRIOR_USES)
         return F.log(share / (1 - share))
 
-    usual_size = F.try_divide(F.col("card_num_sizes") - own * size, F.col("card_num_uses") - own)
+    usual_size = F.try_divide("card_num_sizes", "card_num_uses")
     return [
         size,
         size == 0,
@@ -69,9 +74,8 @@ def _features(overall_share: float, in_records: bool) -> list[Column]:
 
 def score_rejections(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Score transactions that came after the stored model's cutoff."""
-    features = _features(warehouse.state["rejected_share"], in_records=False)
     rows = _with_records(warehouse, _decided(transactions))
-    scored = with_chance(warehouse, MODEL, rows, features)
+    scored = with_chance(warehouse, MODEL, rows, _features(warehouse))
     return scored.select("trans_id", "card_num", "trans_date", "rejected", "score")
 
 
@@ -92,6 +96,6 @@ def reject_model(
         records = in_parallel(spark, (partial(_store_record, warehouse, past, k) for k in RECORDS))
         share = F.expr("(nvl(sum(terminal_rejects), 0) + 1) / (nvl(sum(terminal_uses), 0) + 2)")
         warehouse.state["rejected_share"] = records[-1].agg(share).first()[0]
-        features = _features(warehouse.state["rejected_share"], in_records=True)
-        learn_chance(warehouse, MODEL, _with_records(warehouse, past), features, "rejected")
+        examples = _without_themselves(_with_records(warehouse, past))
+        learn_chance(warehouse, MODEL, examples, _features(warehouse), "rejected")
     return score_rejections(warehouse, warehouse["fact_transactions"].where(~is_past))

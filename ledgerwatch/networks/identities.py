@@ -30,8 +30,8 @@ def _value(node: str) -> Column:
 
 def _shared_papers(versions: DataFrame) -> DataFrame:
     """The edges from each client to those of its passports and phones that another one has too."""
-    papers = F.array(_node(PASSPORT, "passport_num"), _node(PHONE, "phone"))
-    held = versions.select(_node(CLIENT, "client_id").alias("node"), F.explode(papers).alias("other"))
+    papers = F.explode(F.array(_node(PASSPORT, "passport_num"), _node(PHONE, "phone")))
+    held = versions.select(_node(CLIENT, "client_id").alias("node"), papers.alias("other"))
     edges = held.where(F.isnotnull("other")).distinct()
     shared = edges.groupBy("other").count().where(F.col("count") > 1).drop("count")
     return materialize(lookup(edges, measured(shared), "other", "semi", like=held))

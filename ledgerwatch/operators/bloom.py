@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.skew import hot_keys
 
 # A block is one of Spark's bitmaps, which have 2 ** 15 bits. With four of twelve bits per value
 # set, about 0.65% of the values that were never added are taken for known.
@@ -36,7 +37,11 @@ def bloom_filter(rows: DataFrame, column: str) -> DataFrame:
     values = rows.select(column).where(F.isnotnull(column))
     blocks = max(1, math.ceil(rows.count() * BITS_PER_VALUE / 2**PLACE_BITS))
     hashes = values.withColumns(_hashed(column, blocks)).drop(column)
-    hashes = hashes if blocks <= FEW_BLOCKS else hashes.hint("rebalance", "block")
+    if blocks > FEW_BLOCKS:
+        if hot := hot_keys(hashes, ["_bits"]):
+            is_hot = hot.contain(["_bits"])
+            hashes = hashes.where(~is_hot).union(hashes.where(is_hot).distinct())
+        hashes = hashes.repartition("block")
     return (
         hashes.select("block", F.explode(F.array(*_places())).alias("place"))
         .groupBy("block")

@@ -1,6 +1,6 @@
 """Connected components of a graph of any size and shape.
 
-Each pass contracts whatever a task can see into stars and keeps only the links between the stars'
+Each pass shrinks whatever a task can see into stars and keeps only the links between the stars'
 centres. Centres are picked by a hash that changes with every pass, so even one long chain shrinks
 by a constant share each time, and the number of passes grows with the logarithm of its length.
 """
@@ -19,7 +19,7 @@ from ledgerwatch.operators.joins import lookup
 from ledgerwatch.session import ship_with_tasks
 from ledgerwatch.sources.scratch import materialize
 
-# A task contracts this many Arrow batches at a time, which bounds its memory.
+# A task works on this many Arrow batches at a time, which bounds its memory.
 BATCHES_AT_ONCE = 200
 
 ship_with_tasks(__name__)

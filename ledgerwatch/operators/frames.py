@@ -48,6 +48,11 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def spread_evenly(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are about to multiply. Going by their size, they would share a task."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     """The inverse of :func:`count_copies`. The copies of a frequent row are made by many tasks."""
     columns = [name for name in rows.columns if name != copies]
@@ -55,7 +60,7 @@ def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:
     blocks = rows.where(F.col(copies) > 0).withColumn("_offset", F.explode(offsets))
     in_block = F.least(F.col(copies) - F.col("_offset"), F.lit(COPIES_PER_BLOCK))
     return (
-        blocks.repartition("_offset", *columns)
+        spread_evenly(blocks)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_block.cast("int"))))
         .select(*columns)
     )

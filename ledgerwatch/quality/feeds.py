@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.times import day_literal, day_of, microseconds_of
-from ledgerwatch.functions.values import labelled_rows, money_total
+from ledgerwatch.functions.times import day_literal, day_of, time_literal
+from ledgerwatch.functions.values import money_total
 from ledgerwatch.functions.versions import change_date, is_present
 from ledgerwatch.loads.transactions import loaded_ids, valid_transactions
 from ledgerwatch.loads.watermarks import watermarks
 from ledgerwatch.model import BANK_DIMENSIONS, DIMENSIONS, TERMINALS, TEXT, Dimension
-from ledgerwatch.operators.frames import latest_sheet, union_all
+from ledgerwatch.operators.frames import greatest_value, latest_sheet, union_all
 from ledgerwatch.operators.joins import flag_known, measured, without_rows
+from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
 # How many characters the warehouse allows in a text column, and in all those not listed.
@@ -73,16 +74,15 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Warehouse(spark, data_dir)
     fact = tables["fact_transactions"]
-    newest = fact.select(microseconds_of(F.max("trans_date"))).first()[0]
-    behind = microseconds_of("trans_date") <= F.lit(newest)
-    dated = (
+    behind = F.col("trans_date") <= time_literal(greatest_value(fact, "trans_date"))
+    dated = materialize(
         valid_transactions(tables["transaction_lines"], "file_dt")
         .where(F.isnotnull("trans_date"))
         .select("file_dt", "trans_id", "trans_date", "amt", behind.alias("behind"))
     )
     known = measured(loaded_ids(fact, dated.where("behind")))
     return (
-        flag_known(dated, known, "trans_id", "loaded", costly=True)
+        flag_known(dated, known, "trans_id", "loaded")
         .groupBy("file_dt", F.datediff("file_dt", day_of("trans_date")).alias("days_late"))
         .agg(
             F.count("*").alias("transactions"),

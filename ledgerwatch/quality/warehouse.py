@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import unpadded_card
+from ledgerwatch.functions.times import day_of
 from ledgerwatch.functions.values import MONEY_TOTAL, holds
 from ledgerwatch.functions.versions import changed_after, is_live
+from ledgerwatch.history.holders import unpadded_cards
 from ledgerwatch.loads.watermarks import watermark
-from ledgerwatch.model import CLIENTS
+from ledgerwatch.model import CARDS, CLIENTS, TERMINALS, Dimension
 from ledgerwatch.operators.frames import count_copies, union_all
 from ledgerwatch.operators.joins import lookup, measured
+from ledgerwatch.operators.timeline import DaySpan, in_period, periods_in_force
+from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
 
@@ -37,6 +41,30 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def uses_out_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the transactions on a known card or terminal that had no version in force that day.
+
+    Either a closed card or a removed terminal is still in use, or the history has a hole. The
+    point-in-time rules cannot see such a transaction's holder or city. ``dimension`` says which of
+    the two was out of service.
+    """
+    tables = Warehouse(spark, data_dir)
+    uses = tables["fact_transactions"].drop("oper_type", "oper_result")
+    span = DaySpan.of(uses)
+
+    def while_idle(history: DataFrame, dimension: Dimension, column: str) -> DataFrame:
+        known = history.select(dimension.key).distinct()
+        periods = known.join(periods_in_force(history, dimension, span), dimension.key, "left")
+        idle = periods.where(~holds(F.col("in_force"))).select(dimension.key, "start", "stop")
+        stored = materialize(idle.withColumnRenamed(dimension.key, column))
+        covered = F.isnotnull("trans_date") & (F.isnull("start") | in_period(day_of("trans_date")))
+        found = lookup(uses, stored, column, "semi", where=covered)
+        return found.withColumn("dimension", F.lit(dimension.name))
+
+    on_cards = while_idle(unpadded_cards(tables), CARDS, "card_num")
+    return on_cards.union(while_idle(tables["terminal_hist"], TERMINALS, "terminal"))
+
+
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that were loaded more than once, and the amount counted too often for each.
 

@@ -31,9 +31,9 @@ def approx_active_cards(
     so the weekly figure, or any other span, needs no second look at the transactions.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
-        uses = on_a_card(warehouse["fact_transactions"]).select("card_num", "trans_date", "terminal")
+        uses = warehouse["fact_transactions"].select("card_num", "trans_date", "terminal")
         daily = (
-            with_city(uses, terminal_cities(warehouse))
+            with_city(on_a_card(uses), terminal_cities(warehouse))
             .groupBy("city", day_of("trans_date").alias("trans_day"))
             .agg(
                 F.count("*").alias("transactions"),
@@ -77,7 +77,7 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.0015)
     transactions = Warehouse(spark, data_dir)["fact_transactions"]
 
     def heavy(column: str) -> DataFrame:
-        top = f"approx_top_k_estimate(sketch, {round(2 / share)})"
+        top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {round(2 / share)})"))
         return (
             transactions.where(F.isnotnull(column))
             .groupBy(F.spark_partition_id() % MERGE_GROUPS)
@@ -85,13 +85,13 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.0015)
                 F.expr(f"approx_top_k_accumulate({column}, {TRACKED_VALUES}) AS sketch"),
                 F.count("*").alias("total_rows"),
             )
-            .selectExpr(
-                f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch",
-                "sum(total_rows) AS total_rows",
+            .groupBy(F.lit(column).alias("column_name"))
+            .agg(
+                F.expr(f"approx_top_k_combine(sketch, {TRACKED_VALUES}) AS sketch"),
+                F.sum("total_rows").alias("total_rows"),
             )
-            .select(F.inline(F.expr(top)).alias("key_value", "estimated_rows"), "total_rows")
+            .select("column_name", top.alias("key_value", "estimated_rows"), "total_rows")
             .where(F.col("estimated_rows") > share * F.col("total_rows"))
-            .select(F.lit(column).alias("column_name"), "*")
         )
 
     return union_all(map(heavy, ("card_num", "terminal")))

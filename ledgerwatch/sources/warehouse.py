@@ -15,7 +15,7 @@ import json
 import re
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import chain
@@ -65,14 +65,18 @@ class Warehouse:
     lacks are taken from ``base`` without being copied; the base is never changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, base: Warehouse | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        base: Warehouse | None = None,
+        version: int | None = None,
+    ):
         self.spark = spark
         self._files = Files(spark)
         self.root = self._files.absolute(str(root))
         self._base = base
-        names = self._files.names(f"{self.root}/_versions")
-        numbers = [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
-        self.version = max(numbers, default=0)
+        self.version = version or max(self.versions(), default=0)
         self._tables: dict[str, _Table] = {}
         self.state: dict = deepcopy(base.state) if base else {}
         if self.version:
@@ -80,6 +84,11 @@ class Warehouse:
             self._tables = {name: _Table(**table) for name, table in stored["tables"].items()}
             self.state = stored["state"]
 
+    def versions(self) -> list[int]:
+        """The numbers of the published versions, oldest first. Any of them can be opened."""
+        names = self._files.names(f"{self.root}/_versions")
+        return [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
+
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
 
@@ -104,6 +113,22 @@ class Warehouse:
         partitions = self._require(name).folders.keys() - {ANY_DAY, NO_DAY}
         return sorted(date.fromisoformat(partition) for partition in partitions)
 
+    def is_split(self, name: str) -> bool:
+        """Whether all rows of a table are filed under their days."""
+        table = self._require(name)
+        return table.by_day is not None and ANY_DAY not in table.folders
+
+    def folders(self) -> set[str]:
+        """The full paths of everything that this version's tables are made of."""
+        lists = chain(*(table.folders.values() for table in self._tables.values()))
+        return {self._path(folder) for folder in chain(*lists)}
+
+    def snapshot(self) -> Warehouse:
+        """The tables as they are now, unaffected by later writes to this object."""
+        frozen = copy(self)
+        frozen._tables = deepcopy(self._tables)
+        return frozen
+
     def declare(self, name: str, schema: StructType, by_day: str | None = None) -> None:
         """Make a table part of the warehouse. It starts empty unless it is found already.
 
@@ -129,16 +154,17 @@ class Warehouse:
         self._tables[name].folders = written
         return self._scan(schema, written.values())
 
-    def replace_days(self, name: str, rows: DataFrame, by_day: str, days: Days) -> None:
-        """Put rows in the place of some whole days. The rows must all lie on those days."""
+    def replace_days(self, name: str, rows: DataFrame, by_day: str, days: Days) -> DataFrame:
+        """Put rows in the place of the whole days that they lie on. Returns them as stored."""
         self.declare(name, rows.schema, by_day)
         self.split_by_day(name, by_day)
         table, replaced = self._tables[name], {_partition(day) for day in days}
-        written, _ = self._write(name, rows, by_day, gather=len(replaced) > 1)
+        written, schema = self._write(name, rows, by_day, gather=len(replaced) > 1)
         if stray := written.keys() - replaced:
             raise ValueError(f"rows for {name} lie outside the replaced days: {sorted(stray)}")
         kept = {day: folders for day, folders in table.folders.items() if day not in replaced}
         table.folders = kept | written
+        return self._scan(schema, written.values())
 
     def split_by_day(self, name: str, by_day: str) -> None:
         """File those rows of a table under their days that are not filed by day yet."""

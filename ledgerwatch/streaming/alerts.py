@@ -8,17 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.fraud.incremental import revise_alerts
+from ledgerwatch.fraud.incremental import Neighbourhood
 from ledgerwatch.fraud.screening import Screening, report_rows
 from ledgerwatch.fraud.sequences import amount_probes, city_changes, on_a_card
 from ledgerwatch.history.terminals import terminal_cities
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.warehouse import Warehouse
-from ledgerwatch.streaming.batches import TableSink, arriving_rows, prepare_periods
+from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, prepare_periods
 
 Detector = Callable[[Warehouse, DataFrame], DataFrame]
 
@@ -27,15 +26,17 @@ def _alert_sink(target_dir: str, alerts: str, time: str, detect: Detector) -> Ta
     seen = f"{alerts}_transactions"
 
     def merge(warehouse: Warehouse, batch: DataFrame) -> None:
-        added = warehouse.append(seen, on_a_card(batch), by_day="trans_date")
-        revise_alerts(warehouse, seen, alerts, time, added, partial(detect, warehouse))
+        warehouse.declare(seen, batch.schema, by_day="trans_date")
+        before = warehouse.snapshot()
+        nearby = Neighbourhood.of(warehouse.append(seen, on_a_card(batch)), before, seen)
+        nearby.revise(warehouse, alerts, time, detect(warehouse, nearby.transactions))
 
     return TableSink(target_dir, alerts, merge)
 
 
 def stream_different_cities(
     spark: SparkSession,
-    arrivals_dir: str,
+    arrivals: Arrivals,
     data_dir: str,
     target_dir: str,
     every: timedelta | None = None,
@@ -45,22 +46,25 @@ def stream_different_cities(
     def detect(_: Warehouse, transactions: DataFrame) -> DataFrame:
         return city_changes(transactions, terminal_cities(Warehouse(spark, data_dir)))
 
-    stream = arriving_rows(spark, arrivals_dir, "fact_transactions")
+    stream = arriving_rows(spark, arrivals, "fact_transactions")
     return _alert_sink(target_dir, "city_alerts", "trans_date", detect).follow(stream, every)
 
 
 def stream_selection_amount(
-    spark: SparkSession, arrivals_dir: str, target_dir: str, every: timedelta | None = None
+    spark: SparkSession, arrivals: Arrivals, target_dir: str, every: timedelta | None = None
 ) -> DataFrame:
     """Keep ``probing_alerts``, the hits of the amount rule, current from a transaction stream."""
-    stream = arriving_rows(spark, arrivals_dir, "fact_transactions")
-    sink = _alert_sink(target_dir, "probing_alerts", "trans_date", lambda _, rows: amount_probes(rows))
-    return sink.follow(stream, every)
+
+    def detect(_: Warehouse, transactions: DataFrame) -> DataFrame:
+        return amount_probes(transactions)
+
+    stream = arriving_rows(spark, arrivals, "fact_transactions")
+    return _alert_sink(target_dir, "probing_alerts", "trans_date", detect).follow(stream, every)
 
 
 def stream_fraud_report(
     spark: SparkSession,
-    arrivals_dir: str,
+    arrivals: Arrivals,
     data_dir: str,
     target_dir: str,
     every: timedelta | None = None,
@@ -78,5 +82,5 @@ def stream_fraud_report(
         stored = Screening(warehouse["holder_periods"], warehouse["city_periods"])
         return report_rows(stored.alerts(transactions))
 
-    stream = arriving_rows(spark, arrivals_dir, "fact_transactions")
+    stream = arriving_rows(spark, arrivals, "fact_transactions")
     return _alert_sink(target_dir, "rep_fraud_streamed", "event_dt", detect).follow(stream, every)

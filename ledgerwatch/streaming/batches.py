@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -29,6 +30,9 @@ ANY_FILE_AGE = "36500d"
 # Periods are prepared for this many days around a batch, so that later batches can reuse them.
 PREPARED_DAYS = 60
 
+# A folder under which Parquet files arrive, or a stream from any source that can be replayed.
+Arrivals = str | DataFrame
+
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A reader for files that arrive in a folder, however old they are."""
@@ -36,10 +40,12 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.options(maxFileAge=ANY_FILE_AGE, maxBytesPerTrigger=batch_bytes)
 
 
-def arriving_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The rows of a table as a stream, from Parquet files that arrive anywhere under a folder."""
+def arriving_rows(spark: SparkSession, arrivals: Arrivals, table: str) -> DataFrame:
+    """The arrivals as a stream with the columns of a table."""
+    if isinstance(arrivals, DataFrame):
+        return arrivals.to(SCHEMAS[table])
     reader = file_stream(spark).schema(SCHEMAS[table])
-    return reader.parquet(str(folder), recursiveFileLookup=True)
+    return reader.parquet(str(arrivals), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -54,8 +60,8 @@ class TableSink:
     merge: Callable[[Warehouse, DataFrame], object]
     after: Callable[[Warehouse], object] | None = None
 
-    def __call__(self, batch: DataFrame, number: int) -> None:
-        warehouse = Warehouse(batch.sparkSession, self.target_dir)
+    def _take(self, spark: SparkSession, batch: DataFrame, number: int) -> None:
+        warehouse = Warehouse(spark, self.target_dir)
         merged = warehouse.state.setdefault("merged_batches", {})
         if self.table not in merged or number > merged[self.table]:
             with scratch_scope():
@@ -77,9 +83,9 @@ class TableSink:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        writer.foreachBatch(self).start().awaitTermination()
+        writer.foreachBatch(partial(self._take, spark)).start().awaitTermination()
         if self.table not in Warehouse(spark, root):
-            self(small_frame(spark, [], stream.schema), -1)
+            self._take(spark, small_frame(spark, [], stream.schema), -1)
         return Warehouse(spark, root)[self.table]
 
 

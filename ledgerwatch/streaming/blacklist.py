@@ -16,7 +16,7 @@ from ledgerwatch.operators.frames import union_all
 from ledgerwatch.operators.joins import lookup, without_rows
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.warehouse import Warehouse
-from ledgerwatch.streaming.batches import TableSink, arriving_rows, prepare_periods
+from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, prepare_periods
 
 MATCHES = "blacklist_matches"
 ENTRIES = "blacklist_entries_seen"
@@ -63,8 +63,8 @@ def _merge(data_dir: str, warehouse: Warehouse, batch: DataFrame) -> None:
 
 def stream_blacklist_matches(
     spark: SparkSession,
-    arrivals_dir: str,
-    sheets_dir: str,
+    arrivals: Arrivals,
+    sheets: Arrivals,
     data_dir: str,
     target_dir: str,
     every: timedelta | None = None,
@@ -74,6 +74,6 @@ def stream_blacklist_matches(
     ``blacklist_matches`` gets one row for each transaction and each entry that barred its holder's
     passport on or before its day, however many sheets repeat the entry.
     """
-    transactions = arriving_rows(spark, arrivals_dir, "fact_transactions")
-    both = union_all([transactions, arriving_rows(spark, sheets_dir, "blacklist_sheets")])
+    transactions = arriving_rows(spark, arrivals, "fact_transactions")
+    both = union_all([transactions, arriving_rows(spark, sheets, "blacklist_sheets")])
     return TableSink(target_dir, MATCHES, partial(_merge, data_dir)).follow(both, every)

@@ -18,7 +18,7 @@ from ledgerwatch.sources.inbox import TRANSACTION_FILES, Delivery, Inbox
 from ledgerwatch.sources.line_files import number_lines, scan_lines
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
-from ledgerwatch.streaming.batches import TableSink, arriving_rows, file_stream
+from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, file_stream
 
 DROPPED = "dropped_transactions"
 UNIQUE = "unique_transactions"
@@ -55,7 +55,8 @@ def stream_file_drop(
         warehouse.state["files_to_archive"] = loaded
 
     def archive(warehouse: Warehouse) -> None:
-        inbox.archive((Delivery(*file) for file in warehouse.state["files_to_archive"]), archive_dir)
+        loaded = [Delivery(*file) for file in warehouse.state["files_to_archive"]]
+        inbox.archive(loaded, archive_dir)
 
     files = scan_lines(file_stream(spark).option("pathGlobFilter", pattern), inbox.folder)
     return TableSink(target_dir, DROPPED, load, after=archive).follow(files, every)
@@ -68,20 +69,20 @@ def _append_unseen(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def stream_unique_transactions(
-    spark: SparkSession, arrivals_dir: str, target_dir: str, every: timedelta | None = None
+    spark: SparkSession, arrivals: Arrivals, target_dir: str, every: timedelta | None = None
 ) -> DataFrame:
     """Pass each transaction on to ``unique_transactions`` once, however late its copies come.
 
     A copy equals its original in every column and so lies on the same day. Only the days of a
     batch are searched for it.
     """
-    transactions = arriving_rows(spark, arrivals_dir, "fact_transactions")
+    transactions = arriving_rows(spark, arrivals, "fact_transactions")
     return TableSink(target_dir, UNIQUE, _append_unseen).follow(transactions, every)
 
 
 def stream_card_history(
     spark: SparkSession,
-    arrivals_dir: str,
+    arrivals: Arrivals,
     data_dir: str,
     target_dir: str,
     every: timedelta | None = None,
@@ -103,9 +104,10 @@ def stream_card_history(
         earlier = touched.where("streamed").selectExpr(
             "card_num", "account_num AS account", "effective_from AS update_dt"
         )
-        spliced = splice_changes(touched.where("NOT streamed"), union_all([changes, earlier]), CARDS)
+        starting = touched.where("NOT streamed")
+        spliced = splice_changes(starting, union_all([changes, earlier]), CARDS)
         untouched = unknown_to(history, changes, "card_num")
         warehouse.replace(CARD_HISTORY, untouched.unionByName(spliced.fillna(True, "streamed")))
 
-    stream = arriving_rows(spark, arrivals_dir, CARDS.source)
+    stream = arriving_rows(spark, arrivals, CARDS.source)
     return TableSink(target_dir, CARD_HISTORY, merge).follow(stream, every).drop("streamed")

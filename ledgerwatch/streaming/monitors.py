@@ -13,7 +13,7 @@ from ledgerwatch.functions.values import MONEY_TOTAL, all_present, is_rejected,
 from ledgerwatch.operators.frames import distinct_days, with_adjacent_days
 from ledgerwatch.operators.spans import merge_spans
 from ledgerwatch.sources.warehouse import Warehouse
-from ledgerwatch.streaming.batches import TableSink, arriving_rows
+from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows
 
 TERMINAL_HOURS = "terminal_hours"
 ALL_BURSTS = "card_bursts"
@@ -55,13 +55,13 @@ def _add_to_hours(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def stream_terminal_rejects(
-    spark: SparkSession, arrivals_dir: str, target_dir: str, every: timedelta | None = None
+    spark: SparkSession, arrivals: Arrivals, target_dir: str, every: timedelta | None = None
 ) -> DataFrame:
     """Keep each terminal's transactions, rejections and amount per hour in ``terminal_hours``.
 
     An hour is never closed: a late transaction is added to it whenever it comes.
     """
-    transactions = arriving_rows(spark, arrivals_dir, "fact_transactions")
+    transactions = arriving_rows(spark, arrivals, "fact_transactions")
     return TableSink(target_dir, TERMINAL_HOURS, _add_to_hours).follow(transactions, every)
 
 
@@ -92,13 +92,13 @@ def _add_to_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
 
 
 def stream_card_bursts(
-    spark: SparkSession, arrivals_dir: str, target_dir: str, every: timedelta | None = None
+    spark: SparkSession, arrivals: Arrivals, target_dir: str, every: timedelta | None = None
 ) -> DataFrame:
     """Report bursts of rapid use of one card with repeated rejections, whatever the amounts.
 
     All bursts are kept in ``card_bursts``, because a late transaction can extend one or bridge
     two. Those with enough rejections are in ``card_bursts_rejected``, even while they still run.
     """
-    transactions = arriving_rows(spark, arrivals_dir, "fact_transactions")
+    transactions = arriving_rows(spark, arrivals, "fact_transactions")
     sink = TableSink(target_dir, REJECTED_BURSTS, _add_to_bursts)
     return sink.follow(transactions, every).drop("filed_under")

@@ -46,31 +46,32 @@ class _Maker(Random):
         return LAST_LOADED + timedelta(self.randint(earliest, latest))
 
     def expiry(self) -> date | None:
-        return self.choice([None, None, None, OPEN_END, OPEN_END, self.day(-20, 32)])
+        return self.choice([None, None, OPEN_END, OPEN_END, self.day(-20, 0), self.day(-1, 32)])
 
     def passport(self) -> str | None:
         number = self.randrange(45)
-        return self.choice([f"00 {number}"] * 8 + [f"00{number}", "none", None])
+        return self.choice([f"00 {number}"] * 12 + [f"00{number}"] * 5 + ["none", None])
 
     def card(self) -> tuple:
-        number = self.key("K", 60, hot=59)
-        return number and number + " " * self.choice([0, 1, 1, 1, 2]), self.key("A", 50)
+        number = self.key("K", 22, hot=21)
+        return number and number + " " * self.choice([0, 1, 1, 1, 2]), self.key("A", 16)
 
     def account(self) -> tuple:
-        return self.key("A", 50, hot=49), self.expiry(), self.key("C", 45)
+        return self.key("A", 18, hot=15), self.expiry(), self.key("C", 18)
 
     def client(self) -> tuple:
         name = self.choice(["Ivanov"] * 6 + ["Ёлкин", "O'Neil ", "𝒜" * 100, "x" * 101, None])
         person = name, "Ann", self.choice(["B", "B", None]), date(1980, 1, 1)
         papers = self.passport(), self.expiry(), self.key("+0 ", 150)
-        return self.key("C", 45, hot=44), *person, *papers
+        return self.key("C", 24, hot=17), *person, *papers
 
     def terminal(self) -> tuple:
         address = self.choice(["Main St"] * 6 + [' "A" & <B>; _x0041_\t', None])
-        return self.key("T", 25, hot=24), self.choice(["POS", "POS", "ATM"]), self.city(), address
+        return self.key("T", 16, hot=15), self.choice(["POS", "ATM"]), self.choice(CITIES), address
 
-    def city(self) -> str | None:
-        return self.choice(CITIES)
+    def newcomer(self, entity) -> tuple:
+        key, *attributes = entity()
+        return key and f"new {key}", *attributes
 
     def history(self, entity, count: int, undated: bool = True) -> list[tuple]:
         versions = []
@@ -85,8 +86,8 @@ class _Maker(Random):
         return versions + self.sample(versions, count // 15)
 
     def source(self, entity, history: list[tuple]) -> list[tuple]:
-        rows = [version[:-3] for version in self.sample(history, len(history) // 2)]
-        rows += [entity() for _ in range(40)]
+        rows = [version[:-3] for version in self.sample(history, len(history) // 3)]
+        rows += [entity() for _ in range(15)] + [self.newcomer(entity) for _ in range(15)]
         dated = [
             (*row, self.choice([None, self.day(-99, 5)]), self.choice([None, self.day(-9, 9)]))
             for row in rows
@@ -96,7 +97,7 @@ class _Maker(Random):
     def transactions(self, episodes: int, earliest: int, latest: int) -> list[tuple]:
         rows = []
         for _ in range(episodes):
-            card, amount = self.key("K", 64, hot=1), Decimal(self.randrange(4000, 9000)) / 100
+            card, amount = self.key("K", 26, hot=1), Decimal(self.randrange(4000, 9000)) / 100
             time = datetime.combine(self.day(earliest, latest), datetime.min.time())
             time += timedelta(minutes=self.choice([0, 180, 720, 1380, 1430]))
             probing = self.random() < 0.4
@@ -107,7 +108,7 @@ class _Maker(Random):
                 result = self.choice([*results, "SUCCESS", "SUCCESS", "success", None])
                 kind = self.choice(["PAYMENT", "WITHDRAW", None])
                 when, paid = (None if self.random() < 0.03 else value for value in (time, amount))
-                terminal = self.key("T", 27, hot=2)
+                terminal = self.key("T", 17, hot=2)
                 rows.append((self.key("", 3000, hot=7), when, card, kind, paid, result, terminal))
         return rows + self.sample(rows, len(rows) // 25)
 
@@ -130,7 +131,7 @@ class _Maker(Random):
         sheets = []
         for day in days:
             rows = [*rows, *(entity() for _ in range(5))]
-            sheets += [(*row, day) for row in rows if self.random() < 0.75]
+            sheets += [(*row, day) for row in rows if self.random() < 0.6]
         return sheets
 
 
@@ -138,8 +139,13 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
     make = _Maker(seed)
     cards, accounts = make.history(make.card, 110), make.history(make.account, 90)
     clients = make.history(make.client, 90)
+    # Whatever chance brings, the busiest card changes hands to a client who is then barred.
+    since, soon = (date(2024, 3, 20), OPEN_END, 0), date(2024, 4, 30)
+    cards.append(("K1 ", "main", *since))
+    accounts.append(("main", LAST_LOADED, "main", *since))
+    clients.append(("main", "Roe", None, None, None, "11 1", soon, "+0 1", *since))
     terminals = make.history(make.terminal, 45, undated=False)
-    barred = [(make.passport(), make.day(-30, -2)) for _ in range(8)]
+    barred = [(make.passport(), make.day(-30, -2)) for _ in range(14)]
     transactions = make.transactions(260, -22, 0)
     copied = ("7", datetime(2024, 3, 30, 12), "K1", "PAYMENT", Decimal("9.99"), "REJECT", "T2")
     return write_tables(
@@ -154,10 +160,12 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
         bank_accounts=make.source(make.account, accounts),
         bank_clients=make.source(make.client, clients),
         transaction_lines=make.lines(),
-        terminal_sheets=make.sheets(make.terminal, [row[:-3] for row in terminals], SHEET_DAYS),
+        terminal_sheets=make.sheets(
+            lambda: make.newcomer(make.terminal), [row[:-3] for row in terminals], SHEET_DAYS
+        ),
         blacklist_sheets=make.sheets(
             lambda: (make.choice([None, make.day(-9, 7), make.day(-9, 7)]), make.passport()),
-            [entry[::-1] for entry in barred],
+            [entry[::-1] for entry in barred] + [(make.day(-9, 0), "11 1") for _ in range(3)],
             SHEET_DAYS[:3],
         ),
     )

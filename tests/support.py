@@ -39,6 +39,24 @@ def typed_rows(table: str, rows: Iterable[Sequence]) -> list[tuple]:
     return [tuple(typed(*pair) for pair in zip(parsers, row, strict=True)) for row in rows]
 
 
+def use(
+    trans_id: str | None,
+    time: str | None,
+    card: str | None = "K",
+    amount: object = 10,
+    result: str | None = "SUCCESS",
+    terminal: str | None = "A",
+) -> tuple:
+    """A payment. A time without a day lies on 1 March 2024."""
+    when = f"2024-03-01 {time}" if time and "-" not in time else time
+    return trans_id, when, card, "PAYMENT", amount, result, terminal
+
+
+def live(*values, since: str = "2020-01-01") -> tuple:
+    """An open version with the given key and attributes."""
+    return *values, since, OPEN, 0
+
+
 def write_table(path: Path, table: str, rows: Iterable[Sequence]) -> None:
     records = [dict(zip(SCHEMAS[table].names, row)) for row in typed_rows(table, rows)]
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -65,6 +83,10 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def assert_table(actual: DataFrame, table: str, expected: Iterable[Sequence]) -> None:
+    assert_rows(actual, typed_rows(table, expected))
+
+
 def _counted(rows: Iterable[Sequence]) -> Counter:
     return Counter(
         tuple(round(value, 9) if isinstance(value, float) else value for value in row)
