@@ -14,8 +14,21 @@ from pyspark.sql import SparkSession
 
 from ledgerwatch.catalog import JOBS
 from ledgerwatch.model import DIMENSIONS, Dimension
+from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.session import build_session
 
+MEANINGS = {
+    "data_dir": "the warehouse, or folder of exported tables, to read",
+    "target_dir": "the warehouse to write; a job that is given none makes a trial run",
+    "warehouse_dir": "the warehouse to work on",
+    "source": "a JDBC address, or a folder with the exported source tables",
+    "inbox_dir": "the folder in which delivered files wait",
+    "archive_dir": "where files go once they are loaded, on the inbox's file system",
+    "arrivals": "the folder under which the stream's Parquet files arrive",
+    "sheets": "the folder under which blacklist rows arrive as Parquet files",
+    "every": "keep running and look for input at this interval, such as 5m",
+    "ranges": "days such as 2024-03-01, or ranges such as 2024-03-01..2024-03-09",
+}
 DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -32,6 +45,14 @@ def _dimension(text: str) -> Dimension:
     return by_name[text]
 
 
+def _days(text: str) -> DaySpan:
+    first, _, last = text.partition("..")
+    try:
+        return DaySpan(date.fromisoformat(first), date.fromisoformat(last or first))
+    except ValueError as error:
+        raise ArgumentTypeError(f"{text!r} is not a day or a range FIRST..LAST") from error
+
+
 PARSERS: dict[type, Callable[[str], Any]] = {
     str: str,
     int: int,
@@ -39,6 +60,7 @@ PARSERS: dict[type, Callable[[str], Any]] = {
     date: date.fromisoformat,
     timedelta: _duration,
     Dimension: _dimension,
+    DaySpan: _days,
 }
 
 
@@ -46,8 +68,8 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     """Business dates never have a default here, so that a scheduled run cannot use a stale one."""
     kind = (get_args(parameter.annotation) or [parameter.annotation])[0]
     several = get_origin(parameter.annotation) is Sequence
-    required = parameter.default is parameter.empty or isinstance(parameter.default, date)
-    default = () if several and kind is date else parameter.default
+    default = parameter.default
+    required = default is parameter.empty or (kind in (date, DaySpan) and default is not None)
     shown = default.name if isinstance(default, Dimension) else default
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
@@ -55,7 +77,7 @@ def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
         nargs="+" if several else None,
         required=required,
         default=default,
-        help=f"default: {shown}" if default and not required else None,
+        help=f"default: {shown}" if default and not required else MEANINGS.get(parameter.name),
     )
 
 

@@ -17,6 +17,7 @@ from ledgerwatch.functions.values import labelled_rows, money_total
 from ledgerwatch.history.holders import (
     account_periods,
     holder_periods,
+    loaded_span,
     on_its_day,
     store_periods,
     with_barring,
@@ -37,7 +38,7 @@ def rule_invalid_passport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the transactions made while the card holder's passport was blacklisted or expired."""
     tables = Warehouse(spark, data_dir)
     transactions = tables["fact_transactions"].select("trans_id", "card_num", "trans_date")
-    holders = holder_periods(tables, DaySpan.of(transactions))
+    holders = holder_periods(tables, loaded_span(tables))
     at_last, day = last_day_of_period(), day_of("trans_date")
     invalid = with_barring(holders, tables["fact_blacklist"]).where(
         passport_barred(at_last) | passport_expired(at_last)
@@ -56,7 +57,7 @@ def rule_invalid_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the transactions made after the last valid day of the card's account."""
     tables = Warehouse(spark, data_dir)
     transactions = tables["fact_transactions"].select("trans_id", "card_num", "trans_date", "amt")
-    accounts = account_periods(tables, DaySpan.of(transactions))
+    accounts = account_periods(tables, loaded_span(tables))
     expired = accounts.where(account_expired(last_day_of_period()))
     day = day_of("trans_date")
     return (
@@ -81,7 +82,7 @@ def blacklist_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("entry_dt").alias("entry_dt"))
         .join(tables["fact_blacklist"].select("passport_num").distinct(), "passport_num", "anti")
     )
-    holders = holder_periods(tables, DaySpan.of(transactions))
+    holders = holder_periods(tables, loaded_span(tables))
     held = holders.select("card_num", "start", "stop", "passport_num")
     affected = lookup(held, newly_barred, "passport_num", "semi", costly=True)
     uses = (

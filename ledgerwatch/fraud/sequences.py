@@ -22,13 +22,13 @@ from ledgerwatch.functions.rules import (
 )
 from ledgerwatch.functions.times import day_of, seconds_between
 from ledgerwatch.functions.values import all_present, holds, is_rejected, labelled_rows
-from ledgerwatch.history.holders import holder_periods, store_periods
+from ledgerwatch.history.holders import holder_periods, loaded_span, store_periods
 from ledgerwatch.history.terminals import terminal_cities, with_city
 from ledgerwatch.model import SUCCESS, TRANSACTION_COLUMNS
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.sequence import with_neighbours, with_next_marked
 from ledgerwatch.operators.skew import SliceSample, sample_slices
-from ledgerwatch.operators.timeline import DaySpan, in_period
+from ledgerwatch.operators.timeline import in_period
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
@@ -216,7 +216,7 @@ def client_different_cities(
     """
     tables = Warehouse(spark, data_dir)
     transactions = tables["fact_transactions"]
-    periods = holder_periods(tables, DaySpan.of(transactions))
+    periods = holder_periods(tables, loaded_span(tables))
     clients = store_periods(periods.where(F.isnotnull("client_id")), "client_id")
     sample = sample_slices(transactions)
 

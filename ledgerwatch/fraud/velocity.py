@@ -7,12 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.fraud.sequences import on_a_card
+from ledgerwatch.fraud.sequences import card_sample, on_a_card
 from ledgerwatch.functions.rules import TRAVEL_LIMIT
 from ledgerwatch.functions.values import MONEY_TOTAL, is_rejected
 from ledgerwatch.history.terminals import terminal_cities
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.skew import sample_slices
 from ledgerwatch.operators.windows import Total, with_totals
 from ledgerwatch.sources.warehouse import Warehouse
 
@@ -25,14 +24,14 @@ def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     Each window ends at the transaction and holds it and all others at the same time. These are
     the usual inputs of further fraud rules and models.
     """
-    transactions = on_a_card(Warehouse(spark, data_dir)["fact_transactions"])
+    transactions = Warehouse(spark, data_dir)["fact_transactions"]
     totals = {
         "rejects_20m": Total(is_rejected().cast("int"), before=timedelta(minutes=20)),
         "uses_1h": Total(F.lit(1), before=timedelta(hours=1)),
         "amount_24h": Total(F.col("amt"), before=timedelta(hours=24)),
     }
-    rows = transactions.select(*IDENTITY, "amt", "oper_result")
-    return with_totals(rows, "card_num", "trans_date", totals).select(
+    rows = on_a_card(transactions).select(*IDENTITY, "amt", "oper_result")
+    return with_totals(rows, "card_num", "trans_date", totals, card_sample(transactions)).select(
         *IDENTITY, "rejects_20m", "uses_1h", F.col("amount_24h").cast(MONEY_TOTAL)
     )
 
@@ -46,15 +45,20 @@ def other_city_uses(
     city, so no pairs of transactions are ever formed.
     """
     tables = Warehouse(spark, data_dir)
-    transactions = on_a_card(tables["fact_transactions"]).select(*IDENTITY, "terminal")
-    sample = sample_slices(transactions)
-    placed = lookup(transactions, terminal_cities(tables), "terminal", "inner", like=sample)
+    transactions, cities = tables["fact_transactions"], terminal_cities(tables)
+    sample = card_sample(transactions)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        uses = on_a_card(rows).select(*IDENTITY, "terminal")
+        return lookup(uses, cities, "terminal", "inner", like=sample).drop("terminal")
+
     totals = {
         "anywhere": Total(F.lit(1), before=limit, after=limit),
         "same_city": Total(F.lit(1), before=limit, after=limit, within=("city",)),
     }
+    rows = placed(transactions)
     return (
-        with_totals(placed.drop("terminal"), "card_num", "trans_date", totals, sample)
+        with_totals(rows, "card_num", "trans_date", totals, sample.transform(placed))
         .select(*IDENTITY, "city", (F.col("anywhere") - F.col("same_city")).alias("conflicts"))
         .where(F.col("conflicts") > 0)
     )

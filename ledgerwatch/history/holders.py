@@ -21,6 +21,13 @@ from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
 
+def loaded_span(tables: Warehouse) -> DaySpan:
+    """The days of the loaded transactions. A table that is split by day need not be read."""
+    if tables.is_split("fact_transactions") and (days := tables.days("fact_transactions")):
+        return DaySpan(days[0], days[-1])
+    return DaySpan.of(tables["fact_transactions"])
+
+
 def unpadded_cards(tables: Warehouse) -> DataFrame:
     """The card history with its numbers written as transactions write them."""
     return tables["card_hist"].withColumn("card_num", unpadded_card())
@@ -70,7 +77,7 @@ def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     own = ("trans_id", "trans_date", "card_num", "amt")
     of_holder = ("account_num", "valid_to", "client_id", "passport_num", "passport_valid_to")
     transactions = tables["fact_transactions"].select(*own, "terminal")
-    span = DaySpan.of(transactions)
+    span = loaded_span(tables)
     held = on_its_day(transactions, store_periods(holder_periods(tables, span), *of_holder))
     covered = in_period(day_of("trans_date"))
     placed = lookup(held, city_periods(tables, span), "terminal", where=covered, like=transactions)

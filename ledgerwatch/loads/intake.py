@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import day_of
 from ledgerwatch.loads.transactions import checked_lines
-from ledgerwatch.model import TEXT, schema_of
+from ledgerwatch.model import SCHEMAS, TEXT, schema_of
 from ledgerwatch.operators.frames import union_all
 from ledgerwatch.session import in_parallel, small_frame
 from ledgerwatch.sources.inbox import TRANSACTION_FILES, Delivery, Inbox
 from ledgerwatch.sources.line_files import read_lines
+from ledgerwatch.sources.scratch import scratch_scope
 from ledgerwatch.sources.sheets import SHEET_FEEDS, SheetFeed
-from ledgerwatch.sources.warehouse import open_target, writing
+from ledgerwatch.sources.warehouse import Warehouse, writing
 
 
 def _file_totals(lines: DataFrame) -> DataFrame:
@@ -43,15 +44,16 @@ def file_intake_and_archive(
     counts and its business date, the day of its latest transaction.
     """
     inbox = Inbox(spark, inbox_dir)
-    warehouse = open_target(spark, warehouse_dir, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.declare("transaction_lines", SCHEMAS["transaction_lines"])
     waiting = inbox.waiting(TRANSACTION_FILES)
     staged = {Delivery(*file) for file in warehouse.state.get("staged_files", [])} & set(waiting)
-    if not staged and (waiting or "transaction_lines" not in warehouse):
-        with writing(spark, warehouse_dir, warehouse_dir) as warehouse:
+    if waiting and not staged:
+        with scratch_scope():
             warehouse.replace("transaction_lines", read_lines(inbox, waiting))
-            warehouse.state["staged_files"] = [astuple(file) for file in waiting]
-        staged = set(waiting)
-    moved = inbox.archive(staged, archive_dir)
+        warehouse.state["staged_files"] = [astuple(file) for file in waiting]
+        warehouse.publish()
+    moved = inbox.archive(staged or waiting, archive_dir)
     names = small_frame(spark, moved.items(), schema_of(file_name=TEXT, archived_name=TEXT))
     totals = _file_totals(warehouse["transaction_lines"])
     return names.join(totals, "file_name", "left").fillna(0, ["data_lines", "valid_lines"])

@@ -14,13 +14,15 @@ from ledgerwatch.fraud.sequences import amount_probes
 from ledgerwatch.functions.values import all_present
 from ledgerwatch.operators.frames import count_copies
 from ledgerwatch.operators.joins import flag_known
-from ledgerwatch.operators.skew import hot_keys
+from ledgerwatch.operators.skew import hot_keys, shuffle_partitions
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
 # The scores are stored after this many steps, so that a lost executor costs no more than these.
 STEPS_BETWEEN_STORES = 6
+# Spark cannot merge the small partitions of a cached table, so their number is chosen here.
+EDGES_PER_PARTITION = 1_000_000
 
 
 class _Outgoing:
@@ -30,9 +32,12 @@ class _Outgoing:
         self._origin, self._destination = origin, destination
         self._hot = hot_keys(edges, [origin])
         self._keys = [origin, "salt"] if self._hot else [origin]
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        wanted = max(cores, edges.count() // EDGES_PER_PARTITION)
+        self._partitions = min(wanted, shuffle_partitions(edges))
         if self._hot:
             edges = edges.withColumn("salt", self._hot.salt([origin], [destination]))
-        self.edges = edges.repartition(*self._keys).persist()
+        self.edges = edges.repartition(self._partitions, *self._keys).persist()
         self.edges.count()
 
     def spread(self, scores: DataFrame, damping: float) -> DataFrame:
@@ -40,6 +45,7 @@ class _Outgoing:
         shares = scores.selectExpr(self._origin, "even / degree AS even", "odd / degree AS odd")
         if self._hot:
             shares = shares.withColumn("salt", self._hot.every_salt([self._origin]))
+        shares = shares.repartition(self._partitions, *self._keys)
         base = "max(base)" if self._destination == "card_num" else "0"
         received = (
             F.expr(f"{1 - damping}D * {base} + {damping}D * sum(weight * {score}) AS {score}")

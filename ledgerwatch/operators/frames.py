@@ -50,7 +50,7 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
 
 def spread_evenly(rows: DataFrame) -> DataFrame:
     """Deal out rows that are about to multiply. Going by their size, they would share a task."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:

@@ -28,6 +28,10 @@ def min_slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class SliceSample:
     """Rows drawn so that ``per_slice`` of them stand for one slice of the table.
@@ -52,8 +56,7 @@ Likeness = DataFrame | SliceSample
 
 def sample_slices(rows: DataFrame) -> SliceSample:
     """Draw about ``SAMPLED_PER_SLICE`` rows for each slice of a table."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
     total = rows.count()
     slice_rows = max(min_slice_rows(rows), math.ceil(total / slices))
     if total <= slice_rows:

@@ -37,6 +37,10 @@ class DaySpan:
     first: date
     last: date
 
+    def __post_init__(self):
+        if self.last < self.first:
+            raise ValueError(f"the days from {self.first} to {self.last} run backwards")
+
     @classmethod
     def of(cls, rows: DataFrame, time: str = "trans_date") -> DaySpan:
         """The span of a table's times; a single day long ago if it has none."""

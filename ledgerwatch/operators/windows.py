@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import MICROSECOND, microseconds_of, slot_of
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.skew import Likeness, hot_keys
+from ledgerwatch.operators.skew import SliceSample, hot_keys, sample_slices
 
 
 @dataclass(frozen=True)
@@ -50,15 +50,21 @@ def _add_totals(
 
 
 def with_totals(
-    rows: DataFrame, key: str, time: str, totals: Mapping[str, Total], like: Likeness | None = None
+    rows: DataFrame,
+    key: str,
+    time: str,
+    totals: Mapping[str, Total],
+    sample: SliceSample | None = None,
 ) -> DataFrame:
     """Add one column per total; it is 0 where no value is present.
 
     Ordinary keys take one shuffle. The rows of a hot key are first summed per instant; those sums
     are totalled in blocks of time, each with the margin it needs, and joined back to the rows.
-    ``key``, ``time`` and the ``within`` columns must not be null.
+    ``key``, ``time`` and the ``within`` columns must not be null. ``sample`` is a sample of the
+    rows, if one can be had more cheaply than from ``rows``.
     """
-    hot = hot_keys(rows if like is None else like, [key])
+    sample = sample_slices(rows) if sample is None else sample
+    hot = hot_keys(sample, [key])
     if not hot:
         return _add_totals(rows, [key], time, totals)
     busy = rows.where(hot.contain([key]))
@@ -81,4 +87,4 @@ def with_totals(
         .drop("_block")
     )
     ordinary = _add_totals(rows.where(~hot.contain([key])), [key], time, totals)
-    return ordinary.unionByName(lookup(busy, per_instant, instant))
+    return ordinary.unionByName(lookup(busy, per_instant, instant, like=sample))

@@ -28,32 +28,44 @@ RUN_LOG_SCHEMA = schema_of(
 )
 
 
+def _load_lines(warehouse: Warehouse, lines: DataFrame, _: date) -> tuple[int, int]:
+    return append_lines(warehouse, lines).count(), 0
+
+
+def _load_blacklist(warehouse: Warehouse, sheet: DataFrame, _: date) -> tuple[int, int]:
+    return append_blacklist(warehouse, sheet).count(), 0
+
+
+def _load_terminals(warehouse: Warehouse, sheet: DataFrame, day: date) -> tuple[int, int]:
+    """A terminal's version is closed exactly when it gains a tombstone."""
+    before = warehouse["terminal_hist"].withColumn("sign", F.lit(-1))
+    after = merge_terminals(warehouse, sheet, day).withColumn("sign", F.lit(1))
+    tombstones = F.sum(F.when(is_present(), 0).otherwise(F.col("sign")))
+    return before.union(after).agg(F.sum("sign"), tombstones).first()
+
+
+# Each staged feed, its table, and the load, which returns the rows that it added and closed.
+LOADS = (
+    ("transaction_lines", "fact_transactions", _load_lines),
+    ("blacklist_sheets", "fact_blacklist", _load_blacklist),
+    ("terminal_sheets", "terminal_hist", _load_terminals),
+)
+
+
 class _Feed:
     """A staged feed and its table, whose size is followed so that it is counted only once."""
 
-    def __init__(self, warehouse: Warehouse, staged: str, table: str):
-        self.warehouse, self.table = warehouse, table
-        self.staged = warehouse[staged]
-        self.days = set(distinct_days(self.staged, "file_dt"))
-        self.size = warehouse[table].count()
+    def __init__(self, warehouse: Warehouse, staged: str, table: str, load: Callable):
+        self._staged, self._table, self._load = warehouse[staged], table, partial(load, warehouse)
+        self._size = warehouse[table].count()
+        self.days = set(distinct_days(self._staged, "file_dt"))
 
     def run(self, day: date) -> tuple:
         """Load one day's rows, if there are any, and return the entry for the log."""
-        rows = self.staged.where(F.col("file_dt") == day_literal(day))
+        rows = self._staged.where(F.col("file_dt") == day_literal(day))
         added, closed = self._load(rows, day) if day in self.days else (0, 0)
-        self.size += added
-        return day, self.table, added, closed, self.size
-
-    def _load(self, rows: DataFrame, day: date) -> tuple[int, int]:
-        if self.table == "fact_transactions":
-            return append_lines(self.warehouse, rows).count(), 0
-        if self.table == "fact_blacklist":
-            return append_blacklist(self.warehouse, rows).count(), 0
-        before = self.warehouse[self.table].withColumn("sign", F.lit(-1))
-        after = merge_terminals(self.warehouse, rows, day).withColumn("sign", F.lit(1))
-        # A terminal's version is closed exactly when it gains a tombstone.
-        closed = F.sum(F.when(is_present(), 0).otherwise(F.col("sign")))
-        return before.union(after).agg(F.sum("sign"), closed).first()
+        self._size += added
+        return day, self._table, added, closed, self._size
 
 
 def backlog_catch_up(
@@ -70,14 +82,7 @@ def backlog_catch_up(
     """
     warehouse = open_target(spark, data_dir, target_dir)
     warehouse.declare(RUN_LOG, RUN_LOG_SCHEMA)
-    feeds = in_parallel(
-        spark,
-        [
-            partial(_Feed, warehouse, "transaction_lines", "fact_transactions"),
-            partial(_Feed, warehouse, "blacklist_sheets", "fact_blacklist"),
-            partial(_Feed, warehouse, "terminal_sheets", "terminal_hist"),
-        ],
-    )
+    feeds = in_parallel(spark, (partial(_Feed, warehouse, *load) for load in LOADS))
     finished = warehouse.state.get("caught_up_to", "")
     for day in sorted({day for feed in feeds for day in feed.days if day.isoformat() > finished}):
         entries = in_parallel(spark, (partial(feed.run, day) for feed in feeds))

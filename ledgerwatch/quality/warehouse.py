@@ -9,12 +9,12 @@ from ledgerwatch.functions.text import unpadded_card
 from ledgerwatch.functions.times import day_of
 from ledgerwatch.functions.values import MONEY_TOTAL, holds
 from ledgerwatch.functions.versions import changed_after, is_live
-from ledgerwatch.history.holders import unpadded_cards
+from ledgerwatch.history.holders import loaded_span, unpadded_cards
 from ledgerwatch.loads.watermarks import watermark
 from ledgerwatch.model import CARDS, CLIENTS, TERMINALS, Dimension
 from ledgerwatch.operators.frames import count_copies, union_all
 from ledgerwatch.operators.joins import lookup, measured
-from ledgerwatch.operators.timeline import DaySpan, in_period, periods_in_force
+from ledgerwatch.operators.timeline import in_period, periods_in_force
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
@@ -50,7 +50,7 @@ def uses_out_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Warehouse(spark, data_dir)
     uses = tables["fact_transactions"].drop("oper_type", "oper_result")
-    span = DaySpan.of(uses)
+    span = loaded_span(tables)
 
     def while_idle(history: DataFrame, dimension: Dimension, column: str) -> DataFrame:
         known = history.select(dimension.key).distinct()

@@ -20,6 +20,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams and iterations run the same plans over and over, so compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # A task holds a sketch per city and day; beyond this many it would sort its rows instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

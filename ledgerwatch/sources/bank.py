@@ -104,14 +104,14 @@ class LiveBank:
         """Conditions that part a table into equal ranges, in the database's own order of keys."""
         total = int(self._read(f"(SELECT COUNT({key}) AS total FROM {source}) counted").first()[0])
         places = {total * part // self.connections for part in range(self.connections)} - {0}
-        if not places:
-            return ["1 = 1"]
         at_places = " UNION ALL ".join(
             f"SELECT {place} AS place, {key} FROM (SELECT {key} FROM {source} WHERE {key} IS NOT"
             f" NULL ORDER BY {key} OFFSET {place} ROWS FETCH NEXT 1 ROWS ONLY) found_key"
             for place in places
         )
-        found = sorted(self._read(f"({at_places}) borders").collect())
+        found = sorted(self._read(f"({at_places}) borders").collect()) if places else []
+        if not found:
+            return ["1 = 1"]
         borders = ["'" + border.replace("'", "''") + "'" for _, border in found]
         between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(borders)]
         return [f"{key} IS NULL", f"{key} < {borders[0]}", *between, f"{key} >= {borders[-1]}"]

@@ -22,8 +22,9 @@ def test_every_job_is_offered_with_its_purpose():
 
 
 def test_options_become_typed_arguments():
-    backfill = parse("report_backfill --data-dir d --first 2024-01-01 --last 2024-01-03")
-    assert (backfill["last"], backfill["redo"]) == (date(2024, 1, 3), ())
+    backfill = parse("report_backfill --data-dir d --ranges 2024-01-01..2024-01-03 2024-02-01")
+    assert [len(dates.days()) for dates in backfill["ranges"]] == [3, 1]
+    assert parse("load_cards --data-dir d --run-date 2024-01-03")["run_date"] == date(2024, 1, 3)
     assert parse("rule_different_cities --data-dir d --limit 90m")["limit"] == timedelta(hours=1.5)
     marking = parse("legacy_delete_marking --data-dir d --dimension terminals")
     assert marking["dimension"] is TERMINALS

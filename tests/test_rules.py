@@ -15,6 +15,7 @@ from ledgerwatch.fraud.reports import (
     report_backfill,
 )
 from ledgerwatch.fraud.sequences import amount_probing_runs, rule_different_cities
+from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.warehouse import Warehouse
 from tests.support import HEADER, assert_rows, live, use, write_table, write_tables
 
@@ -106,7 +107,8 @@ def test_a_backfilled_report_does_not_see_past_its_midnight(spark, tmp_path):
     trip = [use("1", "2024-03-01 23:50"), use("2", "2024-03-02 00:10", terminal="B")]
     data_dir = write_tables(tmp_path, fact_transactions=trip, terminal_hist=TWO_CITIES)
     first, second, third = (date(2024, 3, day) for day in (1, 2, 3))
-    reports = report_backfill(spark, data_dir, None, first, third, redo=[second])
+    ranges = [DaySpan(first, third), DaySpan(second, second)]
+    reports = report_backfill(spark, data_dir, ranges=ranges)
     assert_rows(reports.select("trans_id", "report_dt"), [("1", second), ("1", third)])
 
 
