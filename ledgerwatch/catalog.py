@@ -101,6 +101,7 @@ JOBS = {
         alerts.stream_selection_amount,
         alerts.stream_fraud_report,
         blacklist_stream.stream_blacklist_matches,
+        monitors.stream_city_traffic,
         monitors.stream_terminal_rejects,
         monitors.stream_card_bursts,
         identities.client_identity_rings,

@@ -26,7 +26,7 @@ from ledgerwatch.operators.frames import (
     union_all,
     with_adjacent_days,
 )
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import lookup, measured
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse, writing
@@ -58,13 +58,15 @@ class Neighbourhood:
         horizon = greatest_value(earlier, "trans_date")
         time, margin = F.col("trans_date"), F.lit(2 * REACH)
         days_reached = F.array_distinct(F.array(day_of(time - margin), day_of(time + margin)))
-        stretches = materialize(
+        stretches = measured(
             on_a_card(added)
             .where(time <= time_literal(horizon) + F.lit(REACH))
             .select("card_num", time, F.explode(days_reached).alias("_day"))
             .groupBy("card_num", "_day")
             .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
         )
+        if horizon is None:
+            return cls(days, horizon, stretches, added)
         context = materialize(_near(earlier, "trans_date", stretches, 2 * REACH, "semi"))
         return cls(days, horizon, stretches, added.unionByName(context))
 

@@ -1,4 +1,4 @@
-"""Watching the transaction stream for rejections that pile up at a terminal or on a card."""
+"""Watching the transaction stream for what piles up in a city, at a terminal or on a card."""
 
 from __future__ import annotations
 
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.functions.times import HOUR, slot_of, slot_start
 from ledgerwatch.functions.values import MONEY_TOTAL, all_present, is_rejected, money_total
+from ledgerwatch.history.terminals import terminal_cities, with_city
 from ledgerwatch.operators.frames import distinct_days, with_adjacent_days
 from ledgerwatch.operators.spans import merge_spans
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows
 
+CITY_HOURS = "city_hours"
 TERMINAL_HOURS = "terminal_hours"
 ALL_BURSTS = "card_bursts"
 REJECTED_BURSTS = "card_bursts_rejected"
@@ -31,6 +33,36 @@ def _counted(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(counts)
 
 
+def stream_city_traffic(
+    spark: SparkSession,
+    arrivals: Arrivals,
+    data_dir: str,
+    target_dir: str,
+    every: timedelta | None = None,
+) -> DataFrame:
+    """Keep each city's transactions, rejections and amount per hour in ``city_hours``.
+
+    An outage or a wave of rejections shows here long before the daily run. The totals grow with
+    the cities and the calendar but not with the traffic, so Spark's state store holds them.
+    """
+    static = Warehouse(spark, data_dir)
+    dated = arriving_rows(spark, arrivals, "fact_transactions").where(F.isnotnull("trans_date"))
+    hours = (
+        with_city(dated, terminal_cities(static), like=static["fact_transactions"])
+        .groupBy("city", F.window("trans_date", "1 hour")["start"].alias("hour_start"))
+        .agg(
+            F.count("*").alias("transactions"),
+            F.count_if(is_rejected()).alias("rejects"),
+            money_total("amt").alias("amount"),
+        )
+    )
+
+    def store(warehouse: Warehouse, totals: DataFrame) -> None:
+        warehouse.replace(CITY_HOURS, totals)
+
+    return TableSink(target_dir, CITY_HOURS, store, complete=True).follow(hours, every)
+
+
 def _add_to_hours(warehouse: Warehouse, batch: DataFrame) -> None:
     arrived = _counted(batch.where(all_present("terminal", "trans_date"))).select(
         "terminal",

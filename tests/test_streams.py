@@ -16,6 +16,7 @@ from ledgerwatch.definitions import definitions
 from ledgerwatch.loads.dimensions import load_terminal_changes
 from ledgerwatch.loads.transactions import FACT, QUARANTINE
 from ledgerwatch.model import SCHEMAS
+from ledgerwatch.sources.inbox import Inbox
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming import alerts, blacklist, loads, monitors
 from ledgerwatch.streaming.batches import TableSink, arriving_rows
@@ -39,6 +40,7 @@ EXPECTED = {
     "probes": STATEMENTS["rule_selection_amount"],
     "report": f"SELECT * EXCLUDE report_dt FROM ({STATEMENTS['fraud_report_point_in_time']})",
     "matches": STATEMENTS["blacklist_matches"],
+    "traffic": STATEMENTS["city_hours"],
     "hours": STATEMENTS["terminal_hours"],
     "bursts": STATEMENTS["rejected_bursts"],
 }
@@ -72,6 +74,7 @@ def shuffled_results(spark, strained, awkward_dir, tmp_path_factory):
             "matches": with_tables(
                 blacklist.stream_blacklist_matches, strained, FACT, "blacklist_sheets"
             ),
+            "traffic": with_tables(monitors.stream_city_traffic, strained, FACT),
             "hours": start(monitors.stream_terminal_rejects, strained, FACT),
             "bursts": start(monitors.stream_card_bursts, strained, FACT),
         }
@@ -151,6 +154,24 @@ def test_dropped_files_are_loaded_once_and_archived(spark, tmp_path):
     assert len(list(archive.glob("transactions ?.csv.backup"))) == 3
 
 
+def test_a_crash_after_archiving_neither_loses_nor_repeats_a_file(spark, tmp_path, monkeypatch):
+    inbox, target, archive = (tmp_path / name for name in ("inbox", "warehouse", "archive"))
+    inbox.mkdir()
+    (inbox / "transactions_1.csv").write_text(f"{HEADER}\n1;;;;;;")
+    move_files = Inbox.archive
+
+    def move_then_crash(*arguments):
+        move_files(*arguments)
+        raise RuntimeError("the machine is lost")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Inbox, "archive", move_then_crash)
+        loads.stream_file_drop(spark, inbox, target, archive)
+    (inbox / "transactions_2.csv").write_text(f"{HEADER}\n2;;;;;;")
+    stored = loads.stream_file_drop(spark, inbox, target, archive)
+    assert_rows(stored.select("trans_id"), [("1",), ("2",)])
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     session, target = spark.newSession(), tmp_path / "warehouse"
     (tmp_path / "in").mkdir()
