@@ -31,6 +31,7 @@ JOBS = {
         setup.first_load,
         daily.daily_run,
         backlog.backlog_catch_up,
+        upkeep.compact_days,
         upkeep.obsolete_folders,
         intake.file_intake_and_archive,
         intake.read_spreadsheet_feeds,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.values import holds
 from ledgerwatch.functions.versions import end_before, is_live
 from ledgerwatch.model import DAY, TERMINALS, schema_of
-from ledgerwatch.operators.frames import distinct_days, latest_sheet
-from ledgerwatch.operators.joins import lookup, measured, without_rows
+from ledgerwatch.operators.frames import distinct_days, latest_sheet, without_rows
+from ledgerwatch.operators.joins import lookup, measured
 from ledgerwatch.operators.skew import Likeness
 from ledgerwatch.operators.timeline import DaySpan, periods_in_force
 from ledgerwatch.session import small_frame
@@ -85,7 +85,7 @@ def terminal_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.bool_or(is_live()), "changed").otherwise("returned").alias("status"),
         F.max("terminal_city").alias("warehouse_city"),
     )
-    unlike = without_rows(listed.distinct(), live.distinct())
+    unlike = without_rows(listed, live)
     return lookup(unlike, known, "terminal_id", "inner", like=listed).withColumn(
         "city_differs", ~F.equal_null("warehouse_city", "terminal_city")
     )

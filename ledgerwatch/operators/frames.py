@@ -21,6 +21,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct rows that equal none of ``others``, where null equals null.
+
+    Unlike ``subtract``, this takes one shuffle, before which the copies of a row are reduced.
+    """
+    both = union_all([rows, others.withColumn("_other", F.lit(True))])
+    compared = both.groupBy(*rows.columns).agg(F.max("_other").alias("_other"))
+    return compared.where(F.isnull("_other")).drop("_other")
+
+
 def greatest_value(rows: DataFrame, value: Column | str) -> Any:
     """The greatest value of an expression over a table, None if there is none."""
     return rows.agg(F.max(value)).collect()[0][0]

@@ -96,14 +96,3 @@ def flag_known(
 def unknown_to(rows: DataFrame, known: DataFrame, on: str) -> DataFrame:
     """The rows whose key is null or in no row of ``known``."""
     return lookup(rows, known.select(on).distinct(), on, "anti")
-
-
-def without_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that equal none of ``others`` in its columns, where null equals null.
-
-    Neither side may repeat a row. No join key is then hot, so nothing needs salting.
-    """
-    names = others.columns
-    others = others.toDF(*(f"_other_{name}" for name in names))
-    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in names]
-    return rows.join(others, same, "anti")

@@ -1,4 +1,4 @@
-"""Keeping a warehouse from filling up with what no reader needs any more."""
+"""Keeping a warehouse from filling up with small files and with what no reader needs."""
 
 from __future__ import annotations
 
@@ -6,14 +6,31 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.model import TEXT, schema_of
+from ledgerwatch.model import DAY, TEXT, schema_of
 from ledgerwatch.session import small_frame
 from ledgerwatch.sources.files import Files
-from ledgerwatch.sources.warehouse import Warehouse
+from ledgerwatch.sources.warehouse import Warehouse, writing
 
 WRITTEN_FOLDER = re.compile("[0-9a-f]{32}")
 
 
+def compact_days(
+    spark: SparkSession,
+    warehouse_dir: str,
+    table: str = "fact_transactions",
+    least_folders: int = 8,
+) -> DataFrame:
+    """Rewrite the days of a table to which late arrivals have added many small files.
+
+    No row changes. Returns the days that were rewritten.
+    """
+    with writing(spark, warehouse_dir, warehouse_dir) as warehouse:
+        if days := warehouse.days(table, least_folders):
+            rows = warehouse.read_days(table, days).hint("rebalance")
+            warehouse.replace_days(table, rows, warehouse.day_column(table), days)
+    return small_frame(spark, zip(days), schema_of(day=DAY))
+
+
 def obsolete_folders(spark: SparkSession, warehouse_dir: str, keep_versions: int = 10) -> DataFrame:
     """List the folders that none of the latest versions uses: replaced rows and failed writes.
 

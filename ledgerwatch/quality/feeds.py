@@ -11,8 +11,8 @@ from ledgerwatch.functions.versions import change_date, is_present
 from ledgerwatch.loads.transactions import loaded_ids, valid_transactions
 from ledgerwatch.loads.watermarks import watermarks
 from ledgerwatch.model import BANK_DIMENSIONS, DIMENSIONS, TERMINALS, TEXT, Dimension
-from ledgerwatch.operators.frames import greatest_value, latest_sheet, union_all
-from ledgerwatch.operators.joins import flag_known, measured, without_rows
+from ledgerwatch.operators.frames import greatest_value, latest_sheet, union_all, without_rows
+from ledgerwatch.operators.joins import flag_known, measured
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
@@ -116,7 +116,7 @@ def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         offered, loaded = (side.toDF("entity_id", "change_dt") for side in sides[feed])
         mark, day = day_literal(marks[feed]), F.col("change_dt")
         passed = offered.where(F.isnotnull("entity_id") & (day.isNull() | (day <= mark)))
-        return without_rows(passed.distinct(), loaded.distinct()).select(
+        return without_rows(passed, loaded).select(
             F.lit(feed).alias("feed"), "*", F.datediff(mark, day).alias("days_behind")
         )
 

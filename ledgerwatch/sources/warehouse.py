@@ -16,7 +16,7 @@ import re
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import copy, deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from itertools import chain
 from uuid import uuid4
@@ -108,10 +108,17 @@ class Warehouse:
             rows = rows.union(self._scan(schema, [unsplit]).where(_falls_on(table.by_day, days)))
         return rows
 
-    def days(self, name: str) -> list[date]:
-        """The days that have folders of their own in a table."""
-        partitions = self._require(name).folders.keys() - {ANY_DAY, NO_DAY}
-        return sorted(date.fromisoformat(partition) for partition in partitions)
+    def days(self, name: str, least_folders: int = 1) -> list[date]:
+        """The days that have folders of their own in a table. Each append to a day adds one."""
+        return sorted(
+            date.fromisoformat(partition)
+            for partition, folders in self._require(name).folders.items()
+            if partition not in (ANY_DAY, NO_DAY) and len(folders) >= least_folders
+        )
+
+    def day_column(self, name: str) -> str | None:
+        """The column under whose day a table files its rows, if it does."""
+        return self._require(name).by_day
 
     def is_split(self, name: str) -> bool:
         """Whether all rows of a table are filed under their days."""
@@ -166,6 +173,10 @@ class Warehouse:
         table.folders = kept | written
         return self._scan(schema, written.values())
 
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        self._tables[name] = replace(self._require(name), folders={})
+
     def split_by_day(self, name: str, by_day: str) -> None:
         """File those rows of a table under their days that are not filed by day yet."""
         table = self._tables[name] = self._require(name)

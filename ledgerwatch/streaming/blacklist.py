@@ -12,8 +12,8 @@ from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.functions.times import day_of
 from ledgerwatch.functions.values import all_present
 from ledgerwatch.history.holders import holder_periods, on_its_day
-from ledgerwatch.operators.frames import union_all
-from ledgerwatch.operators.joins import lookup, without_rows
+from ledgerwatch.operators.frames import union_all, without_rows
+from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, prepare_periods
@@ -27,7 +27,7 @@ PERIODS = "passport_periods"
 def _new_entries(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Store and return the batch's entries that no earlier sheet has shown."""
     entry = ("passport_num", "entry_dt")
-    listed = batch.where(all_present(*entry)).select(*entry).distinct()
+    listed = batch.where(all_present(*entry)).select(*entry)
     warehouse.declare(ENTRIES, listed.schema)
     return warehouse.append(ENTRIES, without_rows(listed, warehouse[ENTRIES]))
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from dataclasses import astuple
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.loads.transactions import QUARANTINE, faulty_lines, valid_transactions
 from ledgerwatch.model import CARDS
-from ledgerwatch.operators.frames import distinct_days, union_all
-from ledgerwatch.operators.joins import lookup, unknown_to, without_rows
+from ledgerwatch.operators.frames import distinct_days, union_all, without_rows
+from ledgerwatch.operators.joins import lookup, unknown_to
 from ledgerwatch.operators.versioning import splice_changes
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.inbox import TRANSACTION_FILES, Delivery, Inbox
@@ -22,7 +23,10 @@ from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, fi
 
 DROPPED = "dropped_transactions"
 UNIQUE = "unique_transactions"
-CARD_HISTORY = "card_hist_streamed"
+SETTLED_CARDS = "card_hist_streamed"
+RECENT_CARDS = "card_hist_streamed_recent"
+# The recent cards are folded into the settled ones once they have this share of their rows.
+RECENT_SHARE = 0.1
 
 
 def stream_file_drop(
@@ -65,7 +69,7 @@ def stream_file_drop(
 def _append_unseen(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.declare(UNIQUE, batch.schema, by_day="trans_date")
     seen = warehouse.read_days(UNIQUE, distinct_days(batch, "trans_date"))
-    warehouse.append(UNIQUE, without_rows(batch.distinct(), seen))
+    warehouse.append(UNIQUE, without_rows(batch, seen))
 
 
 def stream_unique_transactions(
@@ -80,6 +84,38 @@ def stream_unique_transactions(
     return TableSink(target_dir, UNIQUE, _append_unseen).follow(transactions, every)
 
 
+def streamed_card_history(warehouse: Warehouse) -> DataFrame:
+    """The history that :func:`stream_card_history` keeps. A recent card hides its settled rows."""
+    recent = warehouse[RECENT_CARDS]
+    return unknown_to(warehouse[SETTLED_CARDS], recent, "card_num").unionByName(recent)
+
+
+def _spliced_cards(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """All versions of the changed cards, after the changes."""
+    touched = materialize(lookup(history, changes[["card_num"]].distinct(), "card_num", "semi"))
+    earlier = touched.where("streamed").selectExpr(
+        "card_num", "account_num AS account", "effective_from AS update_dt"
+    )
+    spliced = splice_changes(touched.where("NOT streamed"), union_all([changes, earlier]), CARDS)
+    return spliced.fillna(True, "streamed")
+
+
+def _merge_cards(data_dir: str, warehouse: Warehouse, changes: DataFrame) -> None:
+    if SETTLED_CARDS in warehouse:
+        history = streamed_card_history(warehouse)
+        unsettled = union_all([warehouse[RECENT_CARDS], changes]).count()
+        settle = unsettled >= RECENT_SHARE * warehouse[SETTLED_CARDS].count()
+    else:
+        start = Warehouse(warehouse.spark, data_dir)[CARDS.history]
+        history, settle = start.withColumn("streamed", F.lit(False)), True
+        warehouse.declare(RECENT_CARDS, history.schema)
+    table, rows = (SETTLED_CARDS, history) if settle else (RECENT_CARDS, warehouse[RECENT_CARDS])
+    unchanged = unknown_to(rows, changes, "card_num")
+    warehouse.replace(table, unchanged.unionByName(_spliced_cards(history, changes)))
+    if settle:
+        warehouse.clear(RECENT_CARDS)
+
+
 def stream_card_history(
     spark: SparkSession,
     arrivals: Arrivals,
@@ -89,25 +125,11 @@ def stream_card_history(
 ) -> DataFrame:
     """Keep the card history current from source changes that arrive in any order.
 
-    ``card_hist_streamed`` starts as the card history, and each change is spliced in at its own
-    date. Its column ``streamed`` marks the versions that a later change of the same day can still
-    outrank, which makes the outcome independent of the order of arrival.
+    The stream starts from the stored history and splices each change in at its own date. It marks
+    its own versions as ``streamed``, since another change of the same day can still outrank them;
+    that makes the outcome independent of the order of arrival. A batch usually rewrites only the
+    recently touched cards.
     """
-
-    def merge(warehouse: Warehouse, changes: DataFrame) -> None:
-        if CARD_HISTORY in warehouse:
-            history = warehouse[CARD_HISTORY]
-        else:
-            history = Warehouse(spark, data_dir)[CARDS.history].withColumn("streamed", F.lit(False))
-        cards = changes.select("card_num").distinct()
-        touched = materialize(lookup(history, cards, "card_num", "semi"))
-        earlier = touched.where("streamed").selectExpr(
-            "card_num", "account_num AS account", "effective_from AS update_dt"
-        )
-        starting = touched.where("NOT streamed")
-        spliced = splice_changes(starting, union_all([changes, earlier]), CARDS)
-        untouched = unknown_to(history, changes, "card_num")
-        warehouse.replace(CARD_HISTORY, untouched.unionByName(spliced.fillna(True, "streamed")))
-
-    stream = arriving_rows(spark, arrivals, CARDS.source)
-    return TableSink(target_dir, CARD_HISTORY, merge).follow(stream, every).drop("streamed")
+    changes = arriving_rows(spark, arrivals, CARDS.source)
+    TableSink(target_dir, SETTLED_CARDS, partial(_merge_cards, data_dir)).follow(changes, every)
+    return streamed_card_history(Warehouse(spark, target_dir)).drop("streamed")

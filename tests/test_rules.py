@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerwatch.definitions import definitions
 from ledgerwatch.fraud.classic_report import REPORT, fraud_report
 from ledgerwatch.fraud.incremental import ALERTS, fraud_report_delta
 from ledgerwatch.fraud.reports import (
@@ -17,7 +18,15 @@ from ledgerwatch.fraud.reports import (
 from ledgerwatch.fraud.sequences import amount_probing_runs, rule_different_cities
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.warehouse import Warehouse
-from tests.support import HEADER, assert_rows, live, use, write_table, write_tables
+from tests.support import (
+    HEADER,
+    assert_matches_sql,
+    assert_rows,
+    live,
+    use,
+    write_table,
+    write_tables,
+)
 
 TWO_CITIES = [live("A", "POS", "Omsk", "1 Main St"), live("B", "POS", "Perm", "2 Main St")]
 R, S = "REJECT", "SUCCESS"
@@ -92,6 +101,12 @@ def test_the_daily_report_keeps_other_dates_and_lists_unused_papers(spark, cases
     assert_rows(stored, [(date(2024, 3, 1), 10), (date(2024, 3, 2), 10)])
 
 
+def test_the_daily_report_is_the_same_for_crowded_cards(strained, awkward_dir, monkeypatch):
+    monkeypatch.setattr("ledgerwatch.fraud.classic_report.MANY_HOLDER_ROWS", 1)
+    report = fraud_report(strained, awkward_dir)
+    assert_matches_sql(report, definitions()["fraud_report"], awkward_dir)
+
+
 def test_a_probing_run_reaches_back_as_far_as_the_limit(spark, cases_dir):
     runs = amount_probing_runs(spark, cases_dir).select("trans_id", "rejects", "first_amt")
     assert_rows(runs, [("probe 3", 2, Decimal(300)), ("long 5", 3, Decimal(400))])

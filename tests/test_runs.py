@@ -45,7 +45,7 @@ class Crash(Exception):
 
 def crash_at(point: str):
     def progress(event: str) -> None:
-        if event == point:
+        if event.startswith(point):
             raise Crash
 
     return progress
@@ -128,6 +128,16 @@ def test_a_new_warehouse_follows_the_bank_day_by_day(spark, tmp_path):
         run(date(2024, 4, 1))
 
 
+def test_a_date_in_the_future_does_not_become_the_business_date(spark, tmp_path):
+    texts = [HEADER, "1;2024-04-01 10:00:00;;;;;", "2;2099-01-01 00:00:00;;;;;", "3;;;;;;"]
+    folder = write_tables(
+        tmp_path, transaction_lines=[("f", "2024-04-02", *line) for line in enumerate(texts, 1)]
+    )
+    lines = Warehouse(spark, folder)["transaction_lines"]
+    assert daily.business_date(lines) == date(2024, 4, 2)
+    assert daily.business_date(lines.where("line_no != 3")) == date(2024, 4, 1)
+
+
 def test_a_backlog_is_loaded_day_by_day_and_resumes_after_a_crash(spark, tmp_path):
     first, second, third = (date(2024, 4, day) for day in (1, 2, 4))
     texts = [HEADER, "1;;;;;;", "made-up noise"]

@@ -125,6 +125,24 @@ def test_a_late_transaction_bridges_two_bursts_of_several_days(spark, tmp_path):
     assert_rows(run().select("transactions", "rejects"), [(len(results), 2)])
 
 
+def test_small_batches_of_card_changes_leave_the_settled_history_alone(spark, tmp_path):
+    history = [live(f"K{number}", "old") for number in range(100)]
+    batches = [
+        [("K1", "b", "2024-03-05", None), ("K2", "a", "2024-03-05", None)],
+        [("K1", "c", "2024-03-05", None), ("K1", "a", "2024-03-01", None)],
+        [(f"K{number}", "z", "2024-03-03", None) for number in range(2, 30)],
+    ]
+    arrived, settled_files = [], []
+    for number, batch in enumerate(batches):
+        arrived += batch
+        static = write_tables(tmp_path / str(number), card_hist=history, bank_cards=arrived)
+        write_table(tmp_path / "in" / f"{number}.parquet", "bank_cards", batch)
+        stored = loads.stream_card_history(spark, tmp_path / "in", static, tmp_path / "out")
+        assert_matches_sql(stored, EXPECTED["history"], static)
+        settled_files.append(Warehouse(spark, tmp_path / "out")[loads.SETTLED_CARDS].inputFiles())
+    assert settled_files[0] == settled_files[1] != settled_files[2]
+
+
 def test_the_streamed_report_takes_up_newly_loaded_histories(spark, tmp_path):
     known, new = ("A", "POS", "Omsk", "x"), ("B", "POS", "Perm", "y")
     sheets = [(*terminal, "2024-04-07") for terminal in (known, new)]

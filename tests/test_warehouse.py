@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from ledgerwatch.model import DAY, TEXT, schema_of
-from ledgerwatch.plans.upkeep import obsolete_folders
+from ledgerwatch.plans.upkeep import compact_days, obsolete_folders
 from ledgerwatch.session import small_frame
 from ledgerwatch.sources.scratch import materialize, scratch_scope
 from ledgerwatch.sources.warehouse import Warehouse, writing
@@ -65,6 +65,17 @@ def test_replacing_days_leaves_the_other_days(spark, notes, tmp_path):
         warehouse.replace_days("notes", notes(("f", MONDAY)), "noted", [TUESDAY])
 
 
+def test_compacting_merges_the_files_of_crowded_days_only(spark, notes, tmp_path):
+    rows = [("a", MONDAY), ("a", MONDAY), ("b", MONDAY), ("c", TUESDAY), ("d", TUESDAY)]
+    with writing(spark, tmp_path, tmp_path) as warehouse:
+        for row in rows:
+            warehouse.append("notes", notes(row), by_day="noted")
+    assert_rows(compact_days(spark, tmp_path, "notes", least_folders=3), [(MONDAY,)])
+    compacted = Warehouse(spark, tmp_path)["notes"]
+    assert_rows(compacted, rows)
+    assert len(compacted.inputFiles()) == 3
+
+
 def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, notes, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.replace("notes", notes(("old", MONDAY)))
