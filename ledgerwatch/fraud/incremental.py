@@ -96,25 +96,28 @@ def fraud_report_delta(
     """Load the staged transactions and give only the point-in-time alerts that change with them.
 
     A new transaction can raise, relabel or remove the alert of one loaded long before. The table
-    ``fraud_alerts`` is filled on the first run and revised from then on. Returns, and stores as
-    ``fraud_alert_changes``, each alert whose count differs, with the counts before and after.
+    ``fraud_alerts`` is filled on the first run, or after another job has written transactions, and
+    is otherwise only revised. Returns, and stores as ``fraud_alert_changes``, each alert whose
+    count differs, with the counts before and after.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
         warehouse.declare(FACT, SCHEMAS[FACT], by_day="trans_date")
         loaded = warehouse.snapshot()
+        is_current = warehouse.state.get("alerts_of") == loaded.fingerprint(FACT)
         added = append_lines(warehouse, warehouse["transaction_lines"])
         nearby = Neighbourhood.of(added, loaded, FACT)
-        screened = nearby.transactions if ALERTS in warehouse else warehouse[FACT]
+        screened = nearby.transactions if is_current else warehouse[FACT]
         screening = Screening.over(warehouse, DaySpan.of(screened), contacts=False)
 
         def alerts_in(transactions: DataFrame) -> DataFrame:
             found = screening.alerts(transactions)
             return found.selectExpr("trans_id", "card_num", "trans_date AS event_dt", "event_type")
 
-        if ALERTS not in warehouse:
+        if not is_current:
             warehouse.replace(ALERTS, alerts_in(loaded[FACT]), by_day="event_dt")
         before = warehouse.read_days(ALERTS, nearby.days)
         nearby.revise(warehouse, ALERTS, "event_dt", alerts_in(nearby.transactions))
+        warehouse.state["alerts_of"] = warehouse.fingerprint(FACT)
         after = warehouse.read_days(ALERTS, nearby.days)
         changes = (
             union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])

@@ -20,6 +20,8 @@ from ledgerwatch.operators.timeline import DaySpan, in_period, periods_in_force,
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
+HOLDER_HISTORIES = ("card_hist", "account_hist", "client_hist")
+
 
 def loaded_span(tables: Warehouse) -> DaySpan:
     """The days of the loaded transactions. A table that is split by day need not be read."""

@@ -109,7 +109,8 @@ def load_transactions(
     """Append every valid line of the waiting transaction files to the fact table.
 
     Fields are taken by position. Late, repeated and already loaded transactions are appended like
-    any other. Returns the whole fact table after the load.
+    any other. The files stay in the inbox; ``daily_run`` is the job that also archives them.
+    Returns the whole fact table after the load.
     """
     inbox = Inbox(spark, inbox_dir)
     with writing(spark, data_dir, target_dir) as warehouse:

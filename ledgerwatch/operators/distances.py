@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.components import both_ways, connected_components
 from ledgerwatch.operators.frames import union_all
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.skew import min_slice_rows, sample_slices
+from ledgerwatch.operators.skew import min_hot_rows, sample_slices
 from ledgerwatch.session import ship_with_tasks
 from ledgerwatch.sources.scratch import materialize
 
-# A component of up to this many slices of arcs, a million by default, is searched within a task.
-SLICES_PER_TASK = 20
+# A task searches a component of up to this many times ``min_hot_rows`` arcs: a million by default.
+IN_TASK_FACTOR = 20
 # The steps taken before the large components are sized again; the number doubles each time.
 FIRST_STEPS = 2
 ROWS_PER_BATCH = 10_000
@@ -94,7 +94,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     distance, steps = 0, FIRST_STEPS
     while True:
         arcs = _sized_arcs(edges, frontier)
-        is_small = F.col("size") <= SLICES_PER_TASK * min_slice_rows(edges)
+        is_small = F.col("size") <= IN_TASK_FACTOR * min_hot_rows(edges)
         small = arcs.where(is_small).repartition("component").sortWithinPartitions("component")
         searched = small.mapInArrow(_search_each, "node string, source string, hops long")
         found.append(searched.withColumn("hops", F.col("hops") + distance))

@@ -35,7 +35,7 @@ class _Cuts:
     """Where the hot keys of a table are cut.
 
     ``by_key`` has one row per hot key: the ``_marks`` next to its cuts, the ``_routes`` of the rows
-    from each of those marks on, and its ``_repeated`` rows, which fill a slice with their copies.
+    from each of those marks on, and its ``_repeated`` rows, whose copies alone would be hot.
     There are a few entries per slice and no more than ``skew.MAX_SLICES`` slices, whatever the
     size of the table, so the frame can be broadcast.
     """
@@ -85,10 +85,10 @@ class _Cuts:
         return others.unionByName(repeat_rows(kept, "_copies")), repeat_rows(surplus, "_copies")
 
 
-def _routes(drawn: Sequence[int], per_slice: int, behind: int, ahead: int) -> list[list[int]]:
+def _routes(drawn: Sequence[int], sample: SliceSample, behind: int, ahead: int) -> list[list[int]]:
     """For each mark, the first slice that needs its cell, the cell's own slice, and the last."""
-    weights = (1 if times >= per_slice else times for times in drawn)
-    own = [so_far // per_slice for so_far in accumulate(weights)]
+    weights = (1 if times >= sample.hot_from else times for times in drawn)
+    own = [so_far // sample.per_slice for so_far in accumulate(weights)]
     end = len(own) - 1
     return [[own[max(at - ahead, 0)], own[at], own[min(at + behind, end)]] for at in range(end + 1)]
 
@@ -105,10 +105,10 @@ def _find_cuts(
     for value, of_key in groupby(sorted(drawn), itemgetter(0)):
         marks = list(of_key)
         times = [drawn[mark] for mark in marks]
-        if sum(times) >= sample.per_slice:
-            routes = _routes(times, sample.per_slice, behind, ahead)
+        if sum(times) >= sample.hot_from:
+            routes = _routes(times, sample, behind, ahead)
             turns = [at for at, route in enumerate(routes) if at == 0 or route != routes[at - 1]]
-            repeated = [mark.at.asDict() for mark in marks if drawn[mark] >= sample.per_slice]
+            repeated = [mark.at.asDict() for mark in marks if drawn[mark] >= sample.hot_from]
             at_turns = [marks[at].at.asDict() for at in turns]
             hot.append((value, at_turns, [routes[at] for at in turns], repeated))
     if not hot:

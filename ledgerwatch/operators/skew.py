@@ -1,31 +1,31 @@
 """Finding the keys that are too large for one task.
 
 A table is thought of as a number of equal *slices*, a few per shuffle partition. A key is *hot* if
-it fills a slice by itself. Hot keys are found in a sample whose size follows from the number of
-slices and not from the table. The sample only decides where rows are processed; every row is
-processed, and no result depends on which rows were drawn.
+it fills a slice by itself and is large enough to be worth splitting. Hot keys are found in a sample
+whose size follows from the number of slices and not from the table. The sample only decides where
+rows are processed; every row is processed, and no result depends on which rows were drawn.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The session setting for the number of rows below which a key is never split.
-MIN_SLICE_SETTING = "spark.ledgerwatch.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_HOT_SETTING = "spark.ledgerwatch.minHotRows"
+MIN_HOT_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 SAMPLED_PER_SLICE = 32
 
 
-def min_slice_rows(rows: DataFrame) -> int:
+def min_hot_rows(rows: DataFrame) -> int:
     """The number of rows of one key that a single task may always be given."""
-    return int(rows.sparkSession.conf.get(MIN_SLICE_SETTING, str(MIN_SLICE_ROWS)))
+    return int(rows.sparkSession.conf.get(MIN_HOT_SETTING, str(MIN_HOT_ROWS)))
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -36,18 +36,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
 class SliceSample:
     """Rows drawn so that ``per_slice`` of them stand for one slice of the table.
 
-    The sample of a table that is a single slice has no rows and counts as false.
+    A key is hot if it was drawn ``hot_from`` times. The sample of a table that is too small to
+    have a hot key has no rows and counts as false.
     """
 
     rows: DataFrame | None = None
     per_slice: int = 1
+    hot_from: float = 1
 
     def __bool__(self) -> bool:
         return self.rows is not None
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> SliceSample:
         """The sample of the table after a row-by-row step, without running it on the table."""
-        return SliceSample(step(self.rows), self.per_slice) if self else self
+        return replace(self, rows=step(self.rows)) if self else self
 
 
 # Where to look for a table's hot keys: in a frame with the same keys, or in a sample.
@@ -57,12 +59,13 @@ Likeness = DataFrame | SliceSample
 def sample_slices(rows: DataFrame) -> SliceSample:
     """Draw about ``SAMPLED_PER_SLICE`` rows for each slice of a table."""
     slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
-    total = rows.count()
-    slice_rows = max(min_slice_rows(rows), math.ceil(total / slices))
-    if total <= slice_rows:
+    total, least = rows.count(), min_hot_rows(rows)
+    if total <= least:
         return SliceSample()
+    slice_rows = math.ceil(max(total / slices, least / SLICES_PER_PARTITION))
     per_slice = min(SAMPLED_PER_SLICE, slice_rows)
-    return SliceSample(rows.sample(per_slice / slice_rows, seed=0), per_slice)
+    share = per_slice / slice_rows
+    return SliceSample(rows.sample(share, seed=0), per_slice, max(per_slice, least * share))
 
 
 @dataclass(frozen=True)
@@ -95,10 +98,10 @@ class HotKeys:
 
 
 def hot_keys(rows: Likeness, keys: Sequence[str]) -> HotKeys:
-    """The keys, null included, that fill a slice or more of a table, given it or its sample."""
+    """The hot keys of a table, null included, given the table or its sample."""
     sample = rows if isinstance(rows, SliceSample) else sample_slices(rows.select(*keys))
     if not sample:
         return HotKeys()
     sizes = sample.rows.groupBy(F.xxhash64(*keys)).count()
-    hot = dict(sizes.where(F.col("count") >= sample.per_slice).collect())
+    hot = dict(sizes.where(F.col("count") >= sample.hot_from).collect())
     return HotKeys(tuple(sorted(hot)), math.ceil(max(hot.values(), default=1) / sample.per_slice))

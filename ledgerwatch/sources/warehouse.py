@@ -16,8 +16,9 @@ import re
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from copy import copy, deepcopy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
+from hashlib import sha256
 from itertools import chain
 from uuid import uuid4
 
@@ -130,6 +131,11 @@ class Warehouse:
         lists = chain(*(table.folders.values() for table in self._tables.values()))
         return {self._path(folder) for folder in chain(*lists)}
 
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes whenever one of the tables is written."""
+        lists = chain(*(self._require(name).folders.values() for name in names))
+        return sha256(" ".join(sorted(map(self._path, chain(*lists)))).encode()).hexdigest()
+
     def snapshot(self) -> Warehouse:
         """The tables as they are now, unaffected by later writes to this object."""
         frozen = copy(self)
@@ -175,7 +181,8 @@ class Warehouse:
 
     def clear(self, name: str) -> None:
         """Leave a table without rows."""
-        self._tables[name] = replace(self._require(name), folders={})
+        table = self._tables[name] = self._require(name)
+        table.folders = {}
 
     def split_by_day(self, name: str, by_day: str) -> None:
         """File those rows of a table under their days that are not filed by day yet."""

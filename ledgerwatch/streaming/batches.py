@@ -97,17 +97,20 @@ class TableSink:
 def prepare_periods(
     warehouse: Warehouse,
     name: str,
-    static: Warehouse,
+    fingerprint: str,
     needed: DaySpan,
     build: Callable[[DaySpan], Mapping[str, DataFrame]],
 ) -> None:
-    """Keep tables of periods stored that cover the needed days and match the static tables."""
+    """Keep tables of periods stored that cover the needed days.
+
+    They are built again only for other days, or if the fingerprint of their sources changes.
+    """
     prepared = warehouse.state.setdefault("prepared_periods", {})
     if name in prepared:
-        version, *days = prepared[name]
-        if version == static.version and DaySpan(*map(date.fromisoformat, days)).covers(needed):
+        built_from, *days = prepared[name]
+        if built_from == fingerprint and DaySpan(*map(date.fromisoformat, days)).covers(needed):
             return
     span = needed.widened(PREPARED_DAYS)
     for table, periods in build(span).items():
         warehouse.replace(table, periods)
-    prepared[name] = [static.version, span.first.isoformat(), span.last.isoformat()]
+    prepared[name] = [fingerprint, span.first.isoformat(), span.last.isoformat()]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.functions.times import day_of
 from ledgerwatch.functions.values import all_present
-from ledgerwatch.history.holders import holder_periods, on_its_day
+from ledgerwatch.history.holders import HOLDER_HISTORIES, holder_periods, on_its_day
 from ledgerwatch.operators.frames import union_all, without_rows
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.timeline import DaySpan
@@ -40,7 +40,8 @@ def _passport_uses(warehouse: Warehouse, static: Warehouse, batch: DataFrame) ->
         return {PERIODS: holders.select("card_num", "start", "stop", "client_id", "passport_num")}
 
     transactions = on_a_card(batch).select("trans_id", "card_num", "trans_date", "amt")
-    prepare_periods(warehouse, PERIODS, static, DaySpan.of(transactions), periods)
+    sources = static.fingerprint(*HOLDER_HISTORIES)
+    prepare_periods(warehouse, PERIODS, sources, DaySpan.of(transactions), periods)
     return on_its_day(transactions, warehouse[PERIODS], "inner")
 
 

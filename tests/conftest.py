@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerwatch.operators.skew import MIN_SLICE_SETTING
+from ledgerwatch.operators.skew import MIN_HOT_SETTING
 from ledgerwatch.session import build_session
 from tests.awkward_bank import write_awkward_bank
 from tests.support import write_tables
@@ -35,7 +35,7 @@ def strained(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "4")
-    session.conf.set(MIN_SLICE_SETTING, "8")
+    session.conf.set(MIN_HOT_SETTING, "8")
     return session
 
 

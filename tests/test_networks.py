@@ -12,8 +12,8 @@ from ledgerwatch.definitions import definitions
 from ledgerwatch.model import TEXT, schema_of
 from ledgerwatch.networks.risk import card_terminal_risk_spread
 from ledgerwatch.operators.components import connected_components
-from ledgerwatch.operators.distances import SLICES_PER_TASK, nearest_sources
-from ledgerwatch.operators.skew import MIN_SLICE_SETTING
+from ledgerwatch.operators.distances import IN_TASK_FACTOR, nearest_sources
+from ledgerwatch.operators.skew import MIN_HOT_SETTING
 from ledgerwatch.session import small_frame
 from tests.support import assert_rows, rows_of, run_sql, sample_dir
 
@@ -52,7 +52,7 @@ def test_components_are_found_when_no_task_sees_a_whole_one(spark):
 
 def test_distances_are_exact_in_small_and_in_large_components(spark):
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_SETTING, str(100 // SLICES_PER_TASK))
+    session.conf.set(MIN_HOT_SETTING, str(100 // IN_TASK_FACTOR))
     edges = [("hub", f"spoke{number}") for number in range(80)]
     for arm in "abc":
         edges += [("hub", f"{arm}0000"), *chain_of(arm, 30)]

@@ -16,8 +16,9 @@ from ledgerwatch.fraud.reports import (
     report_backfill,
 )
 from ledgerwatch.fraud.sequences import amount_probing_runs, rule_different_cities
+from ledgerwatch.loads.transactions import FACT
 from ledgerwatch.operators.timeline import DaySpan
-from ledgerwatch.sources.warehouse import Warehouse
+from ledgerwatch.sources.warehouse import Warehouse, writing
 from tests.support import (
     HEADER,
     assert_matches_sql,
@@ -139,3 +140,7 @@ def test_late_transactions_withdraw_and_raise_stored_alerts(spark, tmp_path):
     assert_rows(deliver("3;2024-03-02 00:00:00;1;K;;;A"), [("1", 1, 0), ("3", 0, 1)])
     assert_rows(deliver("4;2024-03-02 01:09:59;1;K;;;A"), [("2", 0, 1)])
     assert_rows(Warehouse(spark, folder)[ALERTS].select("trans_id"), [("2",), ("3",)])
+    with writing(spark, folder, folder) as warehouse:
+        warehouse.replace(FACT, warehouse[FACT].where("trans_id != '2'"))
+    assert deliver("5;2024-03-09 00:00:00;1;K;;;A").isEmpty()
+    assert Warehouse(spark, folder)[ALERTS].isEmpty()
