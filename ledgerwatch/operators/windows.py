@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import MICROSECOND, microseconds_of, slot_of
-from ledgerwatch.operators.joins import lookup
+from ledgerwatch.operators.joins import lookup, measured
 from ledgerwatch.operators.skew import SliceSample, hot_keys, sample_slices
 
 
@@ -87,4 +87,4 @@ def with_totals(
         .drop("_block")
     )
     ordinary = _add_totals(rows.where(~hot.contain([key])), [key], time, totals)
-    return ordinary.unionByName(lookup(busy, per_instant, instant, like=sample))
+    return ordinary.unionByName(lookup(busy, measured(per_instant), instant, like=sample))

@@ -172,13 +172,22 @@ class Warehouse:
         self.declare(name, rows.schema, by_day)
         self.split_by_day(name, by_day)
         table, replaced = self._tables[name], {_partition(day) for day in days}
-        written, schema = self._write(name, rows, by_day, gather=len(replaced) > 1)
+        written, schema = self._write(name, rows, by_day)
         if stray := written.keys() - replaced:
             raise ValueError(f"rows for {name} lie outside the replaced days: {sorted(stray)}")
         kept = {day: folders for day, folders in table.folders.items() if day not in replaced}
         table.folders = kept | written
         return self._scan(schema, written.values())
 
+    def file_under(self, name: str, rows: DataFrame, by_day: str, day: date) -> DataFrame:
+        """Give all rows one day in ``by_day`` and put them in that day's place, with no shuffle."""
+        stamped = rows.withColumn(by_day, day_literal(day))
+        self.declare(name, stamped.schema, by_day)
+        self.split_by_day(name, by_day)
+        written, schema = self._write(name, stamped, by_day, day)
+        self._tables[name].folders |= written
+        return self._scan(schema, written.values())
+
     def clear(self, name: str) -> None:
         """Leave a table without rows."""
         table = self._tables[name] = self._require(name)
@@ -229,21 +238,20 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, name: str, rows: DataFrame, by_day: str | None, gather: bool = True
+        self, name: str, rows: DataFrame, by_day: str | None, day: date | None = None
     ) -> tuple[Folders, StructType]:
         self.declare(name, SCHEMAS.get(name, rows.schema), by_day)
         table = self._tables[name]
         declared = StructType.fromJson(table.schema)
         further = [column for column in rows.schema if column.name not in declared.names]
         schema = StructType([*declared, *further]).toNullable()
-        folder = f"{name}/{uuid4().hex}"
-        if table.by_day is None:
+        folder = f"{name}/{uuid4().hex}" + (f"/day={day}" if day else "")
+        if day or table.by_day is None:
             rows.to(schema).write.parquet(self._path(folder))
-            return {ANY_DAY: [folder]}, schema
+            return {_partition(day) if day else ANY_DAY: [folder]}, schema
         dated = rows.to(schema).withColumn("day", day_of(table.by_day))
         # Rebalancing gives small days one file each and spreads a large day over many tasks.
-        dated = dated.hint("rebalance", "day") if gather else dated
-        dated.write.partitionBy("day").parquet(self._path(folder))
+        dated.hint("rebalance", "day").write.partitionBy("day").parquet(self._path(folder))
         parts = [part for part in self._files.names(self._path(folder)) if part.startswith("day=")]
         return {part.removeprefix("day="): [f"{folder}/{part}"] for part in parts}, schema
 
