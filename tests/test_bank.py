@@ -73,3 +73,11 @@ def test_a_source_that_never_holds_still_is_an_error(spark, database, monkeypatc
     edit_after_each_reading(monkeypatch, execute, ["INSERT INTO bank.cards (card_num) VALUES 'N'"])
     with pytest.raises(SourceKeptChanging):
         LiveBank(spark, url, connections=1, attempts=1).extract(MARKS)
+
+
+def test_a_reading_as_of_a_fixed_moment_is_not_checked_again(spark, database, monkeypatch):
+    url, execute = database
+    edit_after_each_reading(monkeypatch, execute, ["DELETE FROM bank.cards"])
+    # This database cannot read the past. A table alias stands where such a clause would.
+    extract = LiveBank(spark, url, as_of="AS moment", attempts=1).extract(MARKS)[CARDS]
+    assert_rows(extract.keys, zip(KEYS))
