@@ -31,7 +31,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr(f"inline(array({pair}))")
 
 
-def _least_connected(ends: np.ndarray, size: int) -> np.ndarray:
+def least_connected(ends: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the least number that the edges connect each one to."""
     least = np.arange(size)
     while ((joined := least[ends])[0] != joined[1]).any():
@@ -51,7 +51,7 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank[codes] = np.concatenate([arcs["node_rank"], arcs["other_rank"]])
         by_rank = np.argsort(rank)
         nodes = coded.dictionary.take(by_rank)
-        centres = _least_connected(np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
+        centres = least_connected(np.argsort(by_rank)[codes].reshape(2, -1), len(nodes))
         yield pa.record_batch({"node": nodes, "centre": nodes.take(centres)})
 
 
