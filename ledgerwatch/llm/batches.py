@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import Any
 
 import numpy as np
@@ -65,6 +65,21 @@ def row_portions(batches: Iterable[pa.RecordBatch], by: str | int) -> Iterator[p
         yield from (batch[start:end] for start, end in _portion_borders(batch[by]))
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Sorted rows in batches that cut no group, with each group's place. Groups must be bounded."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        codes = [rows[key].dictionary_encode(null_encoding="encode").indices for key in keys]
+        starts = [0, *(np.flatnonzero(np.diff(codes).any(axis=0)) + 1).tolist()]
+        if starts[-1]:
+            yield rows[: starts[-1]], list(starmap(slice, pairwise(starts)))
+        held = [rows[starts[-1] :]]
+    yield from ((rows, [slice(0, len(rows))]) for rows in held if len(rows))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values in a row, and the borders between the values."""
     values = values.cast(pa.large_binary())

@@ -2,17 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import whole_text
 from ledgerwatch.llm.byte_bpe import encode_and_decode
+from ledgerwatch.llm.chat_windows import format_conversations, read_back
+from ledgerwatch.llm.embedding_duplicates import near_duplicate_vectors
+from ledgerwatch.llm.jaccard_join import jaccard_groups
+from ledgerwatch.llm.mixing import Mixture, plan_mix
 from ledgerwatch.llm.pair_merging import tokenizer_file
+from ledgerwatch.llm.parity_sketches import Similarity
+from ledgerwatch.llm.personal_data import default_detector, find_personal_data
+from ledgerwatch.llm.quality import QualityModel, fit_quality, score_quality
+from ledgerwatch.llm.span_generators import BASE, KINDS
 from ledgerwatch.llm.token_counts import count_tokens
+from ledgerwatch.llm.top_k import Forest, quantize
+from ledgerwatch.llm.url_filters import ALLOW, BLOCK, judge_urls, url_rules
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 TOKEN_LIMIT = 2048
+MIXTURE = Mixture(weights=(5, 2, 1), share=1.5, max_epochs=2)
+URL_RULES = (
+    (ALLOW, "org/"),
+    (BLOCK, "example.org/es/"),
+    (BLOCK, "example.org/en/1"),
+    (ALLOW, "com/fr/"),
+    (BLOCK, "com/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +61,80 @@ def bpe_round_trip(
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.85 on shingles of four words."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), Similarity(4, 0.85))
+
+
+def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of each conversation's turns and loss text, read back from its training windows."""
+    return read_back(format_conversations(turns, tokenizer_file(BYTE_RANKS, tokenizer_dir)))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by its own rule or as an alias."""
+    return judge_urls(read_table(spark, data_dir, "pages"), url_rules(spark, URL_RULES))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products with all other vectors, for each id divisible by 100."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return Forest.build(vectors).search(vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and digest of base spans, and a list of all its spans."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span.kind == kind)
+
+    def listed(kinds: Sequence[str]) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    base = [generator.kind for generator in BASE]
+    docs = read_table(spark, data_dir, "documents")
+    return find_personal_data(docs, default_detector(spark)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(KINDS).alias("spans"),
+    )
+
+
+def is_held_out() -> Column:
+    """The third of the ids whose labels are kept back for measuring."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """A model of the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and prediction, and whether its label was held out."""
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes from each document, and into which shards."""
+    plan = plan_mix(read_table(spark, data_dir, "documents"), MIXTURE)
+    return (
+        plan.groupBy("key", "lot", "doc_id", "size", "source_size", "target")
+        .agg(
+            (F.count("shard") * F.col("size")).alias("taken"),
+            F.array_join(F.sort_array(F.collect_list("shard")).cast("array<string>"), ",").alias("shards"),
+        )
+        .drop("key", "lot")
+    )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgerwatch.definitions import definitions
 from ledgerwatch.session import small_frame
+from tests.support import assert_rows, sample_dir
 
 TEXTS = "doc_id long, text string"
 VECTORS = "vec_id long, embedding array<float>"
@@ -32,3 +35,13 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
             groups[one] |= groups[other]
             groups.update(dict.fromkeys(groups[other], groups[one]))
     return {node: min(group) for node, group in groups.items()}
+
+
+def assert_matches_statement(spark: SparkSession, query: Callable, scale: str = "sf0.01") -> None:
+    """The query gives on a sample corpus what the SQL statement of its name gives."""
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings"):
+            database.read_parquet(f"{sample_dir(scale)}/{name}.parquet").create_view(name)
+        expected = database.sql(definitions()[query.__name__]).fetchall()
+    assert expected
+    assert_rows(query(spark, sample_dir(scale)), expected)
