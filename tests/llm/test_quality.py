@@ -71,5 +71,4 @@ def test_held_out_labels_of_both_classes_are_predicted(spark):
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     for label in (0, 1):
         right = [row.predicted == label for row in rows if row.held_out and row.quality == label]
-        print(label, np.mean(right))
-        assert np.mean(right) > 0.8
+        assert np.mean(right) > 0.98
