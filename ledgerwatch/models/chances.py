@@ -14,14 +14,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.frames import count_copies
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
 RIDGE = 0.001
 TOLERANCE = 1e-4
-# Examples whose features agree to this precision are learned from together.
-FEATURE_STEP = 0.2
 
 
 def _as_vector(features: Sequence[Column]) -> Column:
@@ -31,20 +28,13 @@ def _as_vector(features: Sequence[Column]) -> Column:
 def learn_chance(
     warehouse: Warehouse, name: str, rows: DataFrame, features: Sequence[Column], outcome: str
 ) -> None:
-    """Fit a model to all rows and make it part of the warehouse's next version.
-
-    The features must be flags or logarithms. Like rows are counted and not kept, so the passes of
-    the fit run over a grid of bounded size instead of the whole table.
-    """
-    steps = (F.floor(feature.cast("double") / FEATURE_STEP + 0.5) for feature in features)
-    names = [f"steps_{number}" for number in range(len(features))]
-    examples = rows.select(*steps, F.col(outcome).cast("long")).toDF(*names, "label")
+    """Fit a model to all rows and make it part of the warehouse's next version."""
+    values = F.array(*(feature.cast("double") for feature in features))
+    examples = rows.select(values.alias("values"), F.col(outcome).cast("long").alias("label"))
     # One blank example of either outcome keeps the model defined where the history shows none.
-    blanks = warehouse.spark.range(2, numPartitions=1).select(*(F.lit(0) for _ in names), "id")
-    counted = materialize(count_copies(examples.union(blanks)))
-    on_grid = _as_vector([F.col(name) * FEATURE_STEP for name in names])
-    learner = LogisticRegression(weightCol="copies", regParam=RIDGE, tol=TOLERANCE)
-    model = learner.fit(counted.withColumn("features", on_grid))
+    blanks = warehouse.spark.range(2, numPartitions=1).select(F.lit([0.0] * len(features)), "id")
+    stored = materialize(examples.union(blanks)).withColumn("features", array_to_vector("values"))
+    model = LogisticRegression(regParam=RIDGE, tol=TOLERANCE).fit(stored)
     path = f"{warehouse.root}/{name}/{uuid4().hex}"
     model.save(path)
     warehouse.state.setdefault("models", {})[name] = path

@@ -47,10 +47,18 @@ def _with_records(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
 
 
 def _without_themselves(rows: DataFrame) -> DataFrame:
-    """Take each past transaction out of its own records, or it would predict its own result."""
+    """Take each past transaction out of its own records, or it would predict its own result.
+
+    A transaction without a card or a terminal is in no record of that kind.
+    """
     own = {"uses": F.lit(1), "rejects": F.col("rejected").cast("int"), "sizes": F.col("size")}
-    names = [(f"{key}_{total}", part) for key in RECORDS for total, part in own.items()]
-    return rows.withColumns({name: F.col(name) - part for name, part in names})
+    return rows.withColumns(
+        {
+            f"{key}_{total}": F.col(f"{key}_{total}") - F.when(F.isnull(key), 0).otherwise(part)
+            for key in RECORDS
+            for total, part in own.items()
+        }
+    )
 
 
 def _features(warehouse: Warehouse) -> list[Column]:

@@ -6,9 +6,10 @@ once, from all cities together, and each city contributes only its share of the
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping
 from datetime import date, timedelta
-from statistics import median
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,17 @@ from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
 WEEK = 7
-# How many past weeks shape the forecast, and after how many days a count weighs half in a share.
-RECENT_WEEKS = 8
+# Every past day counts, and one that is this many days older than another counts half as much.
 HALF_LIFE_DAYS = 28
+# Each further week carries on this share of the growth of the one before, so no trend runs away.
+DAMPING = 0.95
+
+
+def _recent_median(by_day: Mapping[int, float], default: float) -> float:
+    """The median of values that weigh the more, the later their day is."""
+    latest, days = max(by_day, default=0), sorted(by_day, key=by_day.get)
+    weights = list(accumulate(2 ** ((day - latest) / HALF_LIFE_DAYS) for day in days))
+    return float(by_day[days[bisect_left(weights, weights[-1] / 2)]]) if days else default
 
 
 def overall_forecast(totals: Mapping[int, int]) -> list[float]:
@@ -31,13 +40,17 @@ def overall_forecast(totals: Mapping[int, int]) -> list[float]:
     Each is the median of the same weekday in past weeks, grown at the median weekly rate. Medians
     keep the very faults that the forecast is meant to reveal from distorting it.
     """
-    ratios = [totals[day] / totals[day - WEEK] for day in totals if day - WEEK in totals]
-    growth = median(ratios or [1.0])
+    ratios = {day: totals[day] / totals[day - WEEK] for day in totals if day - WEEK in totals}
+    growth = _recent_median(ratios, 1.0)
+
+    def grown(total: int, weeks: int) -> float:
+        return total * growth ** ((1 - DAMPING**weeks) / (1 - DAMPING))
+
     forecast = []
     for ahead in range(WEEK):
-        same_weekday = [day for day in totals if (ahead - day) % WEEK == 0]
-        grown = [totals[day] * growth ** ((ahead - day) // WEEK) for day in same_weekday]
-        forecast.append(float(median(grown or [0])))
+        same_weekday = (day for day in totals if (ahead - day) % WEEK == 0)
+        guesses = {day: grown(totals[day], (ahead - day) // WEEK) for day in same_weekday}
+        forecast.append(_recent_median(guesses, 0.0))
     return forecast
 
 
@@ -59,10 +72,10 @@ def city_volume_forecast(
         .groupBy("city", "day")
         .agg(F.sum(count).alias("count"))
     )
-    is_recent = day.between(-RECENT_WEEKS * WEEK, -1)
-    totals = dict(daily.where(is_recent).groupBy("day").agg(F.sum(count)).collect())
-    all_weight = sum(total * 2 ** (past / HALF_LIFE_DAYS) for past, total in totals.items())
-    weight = F.sum(F.when(is_recent, count * F.pow(2, day / HALF_LIFE_DAYS)).otherwise(0))
+    totals = dict(daily.where(day < 0).groupBy("day").agg(F.sum(count)).collect())
+    latest = max(totals, default=0)
+    all_weight = sum(n * 2 ** ((past - latest) / HALF_LIFE_DAYS) for past, n in totals.items())
+    weight = F.sum(F.when(day < 0, count * F.pow(2, (day - latest) / HALF_LIFE_DAYS)).otherwise(0))
     week = [
         F.struct(
             day_literal(cutoff + timedelta(ahead)).alias("trans_day"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -12,12 +13,22 @@ import pytest
 from ledgerwatch.definitions import definitions
 from ledgerwatch.models.anomalies import transaction_anomaly_scores
 from ledgerwatch.models.card_alerts import card_alert_model
+from ledgerwatch.models.chances import learn_chance, with_chance
 from ledgerwatch.models.rejections import reject_model, score_rejections
 from ledgerwatch.models.segments import card_segments
 from ledgerwatch.models.volumes import city_volume_forecast, overall_forecast
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, live, rows_of, run_sql, sample_dir, use, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    live,
+    rows_of,
+    run_sql,
+    sample_dir,
+    use,
+    write_tables,
+)
 
 STATEMENTS = definitions()
 CUTOFF = datetime(2024, 3, 18)
@@ -131,6 +142,31 @@ def test_a_doubled_and_a_missing_day_leave_the_forecast_alone():
     assert overall_forecast(totals) == [100, 101, 102, 103, 104, 105, 106]
 
 
+def test_a_forecast_rests_on_old_traffic_if_there_is_no_other(spark, tmp_path):
+    days = [date(2023, 10, 1) + timedelta(day) for day in range(50)]
+    uses = [use("1", f"{day} 10:00") for day in [date.min, *days * 3]]
+    terminals = [live("A", "POS", "Omsk", "x")]
+    folder = write_tables(tmp_path, fact_transactions=uses, terminal_hist=terminals)
+    assert_rows(city_volume_forecast(spark, folder).select("forecast"), [(3.0,)] * 7)
+
+
+def test_rare_rejections_without_card_or_terminal_are_learned_from_and_scored(spark, tmp_path):
+    results = (["REJECT"] + ["SUCCESS"] * 49) * 20
+    uses = [use("", "10:00", f"K{n % 9}", result=result) for n, result in enumerate(results)]
+    for time, card, at in product(("10:00", "2024-03-20 10:00"), ("K1", None), ("A", None)):
+        uses.append(use("", time, card, 5, "REJECT", at))
+    scores = reject_model(spark, write_tables(tmp_path, fact_transactions=uses)).toPandas().score
+    assert len(scores) == 4 and scores.between(0, 1).all()
+
+
+def test_a_model_learns_from_fine_differences(spark, tmp_path):
+    rows = spark.range(400).selectExpr("id % 2 / 100 AS feature", "id % 2 = 1 AS outcome")
+    warehouse = Warehouse(spark, tmp_path)
+    learn_chance(warehouse, "model", rows, [rows.feature], "outcome")
+    scored = with_chance(warehouse, "model", rows, [rows.feature]).toPandas()
+    assert (scored.score - scored.outcome).abs().max() < 0.1
+
+
 def test_planted_anomalies_score_highest_for_the_right_reasons(strained, tmp_path):
     random, start = Random(2), date(2024, 2, 1)
     habits = {"early": (3, 20, "A"), "rich": (14, 5000, "B"), "plain": (14, 20, "A")}
