@@ -27,7 +27,7 @@ from ledgerwatch.history.terminals import terminal_cities, with_city
 from ledgerwatch.model import SUCCESS, TRANSACTION_COLUMNS
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.sequence import with_neighbours, with_next_marked
-from ledgerwatch.operators.skew import SliceSample, sample_slices
+from ledgerwatch.operators.skew import SliceSample, sample_table
 from ledgerwatch.operators.timeline import in_period
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
@@ -61,8 +61,8 @@ def on_a_card(transactions: DataFrame) -> DataFrame:
 
 
 def card_sample(transactions: DataFrame) -> SliceSample:
-    """A sample of :func:`on_a_card`. Filtering last lets Parquet count from its footers alone."""
-    return sample_slices(transactions).transform(on_a_card)
+    """A sample of :func:`on_a_card` of stored transactions."""
+    return sample_table(transactions).transform(on_a_card)
 
 
 def along_card(
@@ -218,7 +218,7 @@ def client_different_cities(
     transactions = tables["fact_transactions"]
     periods = holder_periods(tables, loaded_span(tables))
     clients = store_periods(periods.where(F.isnotnull("client_id")), "client_id")
-    sample = sample_slices(transactions)
+    sample = sample_table(transactions)
 
     def with_client(rows: DataFrame) -> DataFrame:
         covered = in_period(day_of("trans_date"))

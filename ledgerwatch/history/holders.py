@@ -16,7 +16,9 @@ from ledgerwatch.functions.versions import is_live, is_present
 from ledgerwatch.history.terminals import city_periods
 from ledgerwatch.model import ACCOUNTS, CARDS, CLIENTS, Dimension
 from ledgerwatch.operators.joins import flag_known, lookup
+from ledgerwatch.operators.skew import Likeness, sample_table
 from ledgerwatch.operators.timeline import DaySpan, in_period, periods_in_force, refine_periods
+from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
@@ -64,10 +66,13 @@ def store_periods(periods: DataFrame, *columns: str) -> DataFrame:
     return materialize(periods.select("card_num", "start", "stop", *columns))
 
 
-def on_its_day(transactions: DataFrame, periods: DataFrame, how: str = "left") -> DataFrame:
+def on_its_day(
+    transactions: DataFrame, periods: DataFrame, how: str = "left", like: Likeness | None = None
+) -> DataFrame:
     """Give each transaction the columns of its card's stored period that covers its day."""
     covered = in_period(day_of("trans_date"))
-    return lookup(transactions, periods, "card_num", how, where=covered).drop("start", "stop")
+    held = lookup(transactions, periods, "card_num", how, where=covered, like=like)
+    return held.drop("start", "stop")
 
 
 def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +85,16 @@ def transactions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     of_holder = ("account_num", "valid_to", "client_id", "passport_num", "passport_valid_to")
     transactions = tables["fact_transactions"].select(*own, "terminal")
     span = loaded_span(tables)
-    held = on_its_day(transactions, store_periods(holder_periods(tables, span), *of_holder))
-    covered = in_period(day_of("trans_date"))
-    placed = lookup(held, city_periods(tables, span), "terminal", where=covered, like=transactions)
+    holders, cities, sample = in_parallel(
+        spark,
+        [
+            lambda: store_periods(holder_periods(tables, span), *of_holder),
+            lambda: city_periods(tables, span),
+            lambda: sample_table(transactions, "card_num", "terminal"),
+        ],
+    )
+    held = on_its_day(transactions, holders, like=sample)
+    placed = lookup(held, cities, "terminal", where=in_period(day_of("trans_date")), like=sample)
     return placed.select(*own, *of_holder, F.col("city").alias("terminal_city"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.history.terminals import terminal_cities, with_city
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.skew import sample_slices
+from ledgerwatch.operators.skew import sample_table
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
@@ -68,7 +68,7 @@ def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Warehouse(spark, data_dir)
     transactions = on_a_card(tables["fact_transactions"]).drop("oper_type", "oper_result")
-    cities, sample = terminal_cities(tables), sample_slices(transactions)
+    cities, sample = terminal_cities(tables), sample_table(transactions)
 
     def described(rows: DataFrame) -> DataFrame:
         part = (F.hour("trans_date") / HOURS_PER_PART).cast("int")

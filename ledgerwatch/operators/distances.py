@@ -1,86 +1,85 @@
 """The nearest source of every node in a graph, however far away it is.
 
-A breadth-first search over a cluster pays a shuffle for every step. But most components of a
-sparse graph are small, and one whose size has been checked is searched within a task in one go.
-Only the larger ones are searched step by step. Once the search has passed their hubs they fall
-apart, and the pieces are sized again.
+A breadth-first search over a cluster pays a shuffle for every step. Here the graph is parted into
+connected pieces, and in each pass a task searches its pieces as far as their arcs lead. A pass is
+therefore needed for each piece along a path, and not for each step. Most components are one piece.
+The pieces decide only how many passes there are, never what is found.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from collections.abc import Iterator
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.components import both_ways, connected_components
+from ledgerwatch.operators.components import BATCHES_AT_ONCE, both_ways, connected_components
 from ledgerwatch.operators.frames import union_all
 from ledgerwatch.operators.joins import lookup
-from ledgerwatch.operators.skew import min_hot_rows, sample_slices
+from ledgerwatch.operators.skew import min_hot_rows, sample_table
 from ledgerwatch.session import ship_with_tasks
 from ledgerwatch.sources.scratch import materialize
 
-# A task searches a component of up to this many times ``min_hot_rows`` arcs: a million by default.
+# A piece should have at most this many times ``min_hot_rows`` nodes: a million by default.
 IN_TASK_FACTOR = 20
-# The steps taken before the large components are sized again; the number doubles each time.
-FIRST_STEPS = 2
-ROWS_PER_BATCH = 10_000
+# A larger one loses this many of its edges per piece that it should give, and if that does not
+# part it, this many times as many.
+CUTS = 16
 
 ship_with_tasks(__name__)
 
 
-def _search(arcs: Iterable[dict]) -> Iterator[dict]:
-    """Search one small component, and give every reached node that is not a source."""
-    neighbours, frontier = defaultdict(list), {}
-    for arc in arcs:
-        neighbours[arc["node"]].append(arc["other"])
-        if arc["source"] is not None:
-            frontier[arc["node"]] = arc["source"]
-    # The queue stays sorted by distance and then by source, so the first visit is the best.
-    queue = [(node, source, 0) for node, source in sorted(frontier.items(), key=itemgetter(1))]
-    seen = set(frontier)
-    for node, source, hops in queue:
-        for other in neighbours[node]:
-            if other not in seen:
-                seen.add(other)
-                queue.append((other, source, hops + 1))
-                yield {"node": other, "source": source, "hops": hops + 1}
-
-
-def _search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    arcs = chain.from_iterable(batch.to_pylist() for batch in batches)
-    found = chain.from_iterable(_search(own) for _, own in groupby(arcs, itemgetter("component")))
-    while some := list(islice(found, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
-
-
-def _sized_arcs(edges: DataFrame, frontier: DataFrame) -> DataFrame:
-    """The arcs of the components that the frontier touches, with their component's ``size``."""
-    nodes = materialize(connected_components(edges).join(frontier, "node", "left"))
-    arcs = materialize(lookup(both_ways(edges), nodes, "node", "inner"))
-    touched = (
-        arcs.groupBy("component")
-        .agg(F.count("*").alias("size"), F.count("source").alias("sources"))
-        .where(F.col("sources") > 0)
-    )
-    return lookup(arcs, touched.drop("sources"), "component", "inner")
-
-
-def _next_levels(arcs: DataFrame, frontier: DataFrame, steps: int) -> list[DataFrame]:
-    """The frontier and the levels after it. An arc cannot lead further back than one level."""
-    levels, sample = [frontier], sample_slices(arcs)
-    for _ in range(steps):
-        reached = (
-            lookup(arcs, levels[-1], "node", "inner", like=sample)
-            .groupBy(F.col("other").alias("node"))
-            .agg(F.min("source").alias("source"))
+def _pieces(edges: DataFrame) -> DataFrame:
+    """A ``piece`` for each ``node``, except for those that the cuts have left without an edge."""
+    most = IN_TASK_FACTOR * min_hot_rows(edges)
+    found, cuts = [], CUTS
+    while True:
+        nodes = connected_components(edges).toDF("node", "piece")
+        large = materialize(nodes.groupBy("piece").count().where(F.col("count") > most))
+        if large.isEmpty() or cuts > most / 4:
+            return union_all([*found, nodes])
+        found.append(lookup(nodes, large, "piece", "anti"))
+        uncut = edges.where(F.pmod(F.xxhash64("node", "other"), F.lit(most)) >= cuts)
+        edges = materialize(lookup(uncut, lookup(nodes, large, "piece", "semi"), "node", "semi"))
+        cuts *= CUTS
+
+
+def _relax(tails: np.ndarray, heads: np.ndarray, labels: np.ndarray, step: int) -> None:
+    """Lower the labels along the arcs, by frontiers, until no arc offers a lower one."""
+    heads, degrees = heads[np.argsort(tails)], np.bincount(tails, minlength=len(labels))
+    ends, frontier = np.cumsum(degrees), np.flatnonzero(labels < np.iinfo(np.int64).max)
+    while len(frontier):
+        counts = degrees[frontier]
+        shifts = (ends[frontier] - counts.cumsum()).repeat(counts)
+        reached = heads[np.arange(len(shifts)) + shifts]
+        offers = labels[frontier].repeat(counts) + step
+        frontier = np.unique(reached[offers < labels[reached]])
+        np.minimum.at(labels, reached, offers)
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node that the arcs lead to from a node with ``hops``, with the best way found."""
+    while some := list(islice(batches, BATCHES_AT_ONCE)):
+        arcs = pa.concat_batches(some)
+        nodes = pa.concat_arrays([arcs["node"], arcs["other"]]).dictionary_encode()
+        tails, heads = nodes.indices.to_numpy().reshape(2, -1)
+        is_start = arcs["hops"].is_valid().to_numpy(zero_copy_only=False)
+        starts = arcs.filter(is_start)
+        sources = starts["source"].unique().sort()
+        # A label orders ways by their hops, and then by their source.
+        step, labels = len(sources) + 1, np.full(len(nodes.dictionary), np.iinfo(np.int64).max)
+        ranks = pc.index_in(starts["source"], sources).to_numpy()
+        labels[tails[is_start]] = starts["hops"].to_numpy() * step + ranks
+        _relax(tails, heads, labels, step)
+        reached = np.flatnonzero(labels < np.iinfo(np.int64).max)
+        hops, ranks = np.divmod(labels[reached], step)
+        yield pa.record_batch(
+            {"node": nodes.dictionary.take(reached), "hops": hops, "source": sources.take(ranks)}
         )
-        levels.append(materialize(reached.join(union_all(levels[-2:]), "node", "anti")))
-    return levels
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -89,24 +88,20 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     ``edges`` has the text columns ``node`` and ``other``, and ``sources`` distinct values of
     ``node``. Both should be cheap to read more than once.
     """
-    frontier = sources.select("node", F.col("node").alias("source"))
-    found = [frontier.withColumn("hops", F.lit(0))]
-    distance, steps = 0, FIRST_STEPS
-    while True:
-        arcs = _sized_arcs(edges, frontier)
-        is_small = F.col("size") <= IN_TASK_FACTOR * min_hot_rows(edges)
-        small = arcs.where(is_small).repartition("component").sortWithinPartitions("component")
-        searched = small.mapInArrow(_search_each, "node string, source string, hops long")
-        found.append(searched.withColumn("hops", F.col("hops") + distance))
-        large = arcs.where(~is_small).select("node", "other")
-        if large.isEmpty():
-            return union_all(found)
-        large = materialize(large)
-        *passed, frontier = _next_levels(large, frontier, steps)
-        for level in [*passed[1:], frontier]:
-            distance += 1
-            found.append(level.withColumn("hops", F.lit(distance)))
-        done = union_all(passed).select("node")
-        ahead = lookup(large.where("node < other"), done, "node", "anti")
-        edges = materialize(lookup(ahead, done.toDF("other"), "other", "anti", like=large))
-        steps *= 2
+    arcs = lookup(both_ways(edges), _pieces(edges), "node")
+    arcs = materialize(arcs.withColumn("piece", F.coalesce("piece", "node")))
+    sample = sample_table(arcs)
+    best = sources.selectExpr("node", "0L AS hops", "node AS source", "true AS is_new")
+    while not (frontier := best.where("is_new").drop("is_new")).isEmpty():
+        marked = lookup(arcs, frontier, "node", like=sample)
+        active = materialize(marked.where(F.isnotnull("hops")).select("piece").distinct())
+        found = (
+            lookup(marked, active, "piece", "semi", like=sample)
+            .hint("rebalance", "piece")
+            .sortWithinPartitions("piece")
+            .mapInArrow(_search, "node string, hops long, source string")
+        )
+        ways = union_all([best.withColumn("is_new", F.lit(False)), found]).fillna(True, "is_new")
+        shortest = ways.groupBy("node").agg(F.expr("min(struct(hops, source, is_new)) AS way"))
+        best = materialize(shortest.select("node", "way.*"))
+    return best.select("node", "source", "hops")

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.times import day_literal, day_of
+from ledgerwatch.operators.skew import shuffle_partitions
 
 # The most copies of one row that are made in one place.
 COPIES_PER_BLOCK = 20_000
+ROWS_PER_TASK = 5_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -58,9 +60,9 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
-def spread_evenly(rows: DataFrame) -> DataFrame:
+def spread_evenly(rows: DataFrame, expected_rows: float = 0) -> DataFrame:
     """Deal out rows that are about to multiply. Going by their size, they would share a task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(max(shuffle_partitions(rows), int(expected_rows / ROWS_PER_TASK)))
 
 
 def repeat_rows(rows: DataFrame, copies: str = "copies") -> DataFrame:

@@ -8,6 +8,7 @@ here broadcast a table whose size has been checked, and salt the hot keys otherw
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import and_
 
@@ -15,15 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.values import all_present
-from ledgerwatch.operators.skew import Likeness, hot_keys
+from ledgerwatch.operators.skew import Likeness, estimated_bytes, hot_keys
 from ledgerwatch.sources.scratch import materialize
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size for a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -41,6 +41,7 @@ def lookup(
     like: Likeness | None = None,
     costly: bool = False,
     fan_out: bool = False,
+    table_like: Likeness | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equal, non-null values of the columns ``on``.
 
@@ -51,6 +52,7 @@ def lookup(
             which to look for hot keys.
         costly: store ``rows`` before looking for hot keys, instead of computing it again.
         fan_out: ``table`` may have hot keys too. A left join then cannot take ``where``.
+        table_like: what ``like`` is to ``rows``, for a ``table`` that fans out.
     """
     if fan_out and not (how == "inner" or (how == "left" and where is None)):
         raise ValueError("fan_out needs an inner join, or a left join without a further condition")
@@ -60,6 +62,7 @@ def lookup(
     conditions = [F.col(own) == F.col(other) for own, other in zip(keys, table_keys)]
     conditions += [] if where is None else [where]
     small = fits_broadcast(table)
+    table_like = table if table_like is None else table_like
     table = table.withColumnsRenamed(dict(zip(keys, table_keys)))
     if small:
         return rows.join(F.broadcast(table), reduce(and_, conditions), how).drop(*helpers)
@@ -67,7 +70,7 @@ def lookup(
     rows = materialize(rows) if costly else rows
     table = table.where(all_present(*table_keys))
     hot_in_rows = hot_keys(rows if like is None else like, keys)
-    hot_in_table = fan_out and hot_keys(table, table_keys)
+    hot_in_table = fan_out and replace(hot_keys(table_like, keys), with_nulls=False)
     if hot_in_rows:
         rows = rows.withColumn("_row_salt", hot_in_rows.salt(keys, rows.columns))
         table = table.withColumn("_for_row_salt", hot_in_rows.every_salt(table_keys))
@@ -93,6 +96,8 @@ def flag_known(
     return lookup(rows, keys, on, costly=costly).withColumn(flag, F.isnotnull(flag))
 
 
-def unknown_to(rows: DataFrame, known: DataFrame, on: str) -> DataFrame:
+def unknown_to(
+    rows: DataFrame, known: DataFrame, on: str, like: Likeness | None = None
+) -> DataFrame:
     """The rows whose key is null or in no row of ``known``."""
-    return lookup(rows, known.select(on).distinct(), on, "anti")
+    return lookup(rows, known.select(on).distinct(), on, "anti", like=like)

@@ -11,7 +11,6 @@ both sides of it, where they serve as context. Rows find their cell by binary se
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -100,17 +99,17 @@ def _find_cuts(
     if not sample:
         return None
     positions = sample.rows.select(key, sort_key(order).alias("at"))
-    drawn = Counter(positions.collect())
+    sized = positions.withColumn("of_key", F.count("*").over(Window.partitionBy(key)))
+    of_hot_keys = sized.where(F.col("of_key") >= sample.hot_from)
+    drawn = count_copies(of_hot_keys, "times").sortWithinPartitions(key, "at")
     hot = []
-    for value, of_key in groupby(sorted(drawn), itemgetter(0)):
+    for value, of_key in groupby(drawn.collect(), itemgetter(0)):
         marks = list(of_key)
-        times = [drawn[mark] for mark in marks]
-        if sum(times) >= sample.hot_from:
-            routes = _routes(times, sample, behind, ahead)
-            turns = [at for at, route in enumerate(routes) if at == 0 or route != routes[at - 1]]
-            repeated = [mark.at.asDict() for mark in marks if drawn[mark] >= sample.hot_from]
-            at_turns = [marks[at].at.asDict() for at in turns]
-            hot.append((value, at_turns, [routes[at] for at in turns], repeated))
+        routes = _routes([mark.times for mark in marks], sample, behind, ahead)
+        turns = [at for at, route in enumerate(routes) if at == 0 or route != routes[at - 1]]
+        repeated = [mark.at.asDict() for mark in marks if mark.times >= sample.hot_from]
+        at_turns = [marks[at].at.asDict() for at in turns]
+        hot.append((value, at_turns, [routes[at] for at in turns], repeated))
     if not hot:
         return None
     key_type, position_type = (column.dataType for column in positions.schema)

@@ -9,18 +9,22 @@ rows are processed; every row is processed, and no result depends on which rows
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.values import all_present
+from ledgerwatch.sources.scratch import materialize
+
 # The session setting for the number of rows below which a key is never split.
 MIN_HOT_SETTING = "spark.ledgerwatch.minHotRows"
 MIN_HOT_ROWS = 50_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 SAMPLED_PER_SLICE = 32
+GUESSED_ROW_BYTES = 32
 
 
 def min_hot_rows(rows: DataFrame) -> int:
@@ -32,9 +36,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size for a frame. For a stored table it is that of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @dataclass(frozen=True)
 class SliceSample:
-    """Rows drawn so that ``per_slice`` of them stand for one slice of the table.
+    """A ``share`` of a table's rows, drawn so that ``per_slice`` of them stand for one slice.
 
     A key is hot if it was drawn ``hot_from`` times. The sample of a table that is too small to
     have a hot key has no rows and counts as false.
@@ -43,6 +52,8 @@ class SliceSample:
     rows: DataFrame | None = None
     per_slice: int = 1
     hot_from: float = 1
+    share: float = 1
+    found: dict[tuple[str, ...], HotKeys] = field(default_factory=dict, init=False)
 
     def __bool__(self) -> bool:
         return self.rows is not None
@@ -56,16 +67,45 @@ class SliceSample:
 Likeness = DataFrame | SliceSample
 
 
-def sample_slices(rows: DataFrame) -> SliceSample:
-    """Draw about ``SAMPLED_PER_SLICE`` rows for each slice of a table."""
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
-    total, least = rows.count(), min_hot_rows(rows)
-    if total <= least:
+def _slices(rows: DataFrame) -> int:
+    return min(SLICES_PER_PARTITION * shuffle_partitions(rows), MAX_SLICES)
+
+
+def _draw(rows: DataFrame, total: float, present: float = 1) -> SliceSample:
+    """Sample a table of ``total`` rows, of which ``rows`` holds the share ``present``."""
+    if total <= (least := min_hot_rows(rows)):
         return SliceSample()
-    slice_rows = math.ceil(max(total / slices, least / SLICES_PER_PARTITION))
-    per_slice = min(SAMPLED_PER_SLICE, slice_rows)
-    share = per_slice / slice_rows
-    return SliceSample(rows.sample(share, seed=0), per_slice, max(per_slice, least * share))
+    slice_rows = math.ceil(max(total / _slices(rows), least / SLICES_PER_PARTITION))
+    share = min(present, SAMPLED_PER_SLICE / slice_rows)
+    per_slice = max(1, round(share * slice_rows))
+    drawn = rows.sample(share / present, seed=0)
+    return SliceSample(drawn, per_slice, max(per_slice, least * share), share)
+
+
+def sample_slices(rows: DataFrame) -> SliceSample:
+    """Draw about ``SAMPLED_PER_SLICE`` rows for each slice of a frame, for one use."""
+    return _draw(rows, rows.count())
+
+
+def sample_table(table: DataFrame, *keys: str) -> SliceSample:
+    """Sample a stored table in one pass, and keep the sample for any number of uses.
+
+    A large table is not counted. Its size gives a guess that errs on the side of drawing too much.
+    One look at what was drawn then tells the number of rows and the hot values of each of ``keys``.
+    """
+    guess = estimated_bytes(table) / GUESSED_ROW_BYTES
+    if not (first := _draw(table, guess) or sample_slices(table)):
+        return first
+    # The sample is small, and in a single partition it is grouped without a shuffle.
+    stored = materialize(first.rows).coalesce(1)
+    values = stored.select(F.posexplode(F.array(*map(F.xxhash64, keys), F.lit(0))))
+    counted = values.groupBy("pos", "col").count().orderBy(F.desc("count"))
+    commonest = counted.take(len(keys) * _slices(table) + 1)
+    sample = _draw(stored, (commonest[0]["count"] if commonest else 0) / first.share, first.share)
+    for place, key in enumerate(keys):
+        sizes = {code: n * sample.share / first.share for at, code, n in commonest if at == place}
+        sample.found[(key,)] = HotKeys.among(sizes, sample)
+    return sample
 
 
 @dataclass(frozen=True)
@@ -74,13 +114,21 @@ class HotKeys:
 
     hashes: tuple[int, ...] = ()
     salts: int = 1
+    with_nulls: bool = True
+
+    @classmethod
+    def among(cls, drawn: Mapping[int, float], sample: SliceSample) -> HotKeys:
+        """From how often each hash is in a sample."""
+        hot = sorted(code for code, times in drawn.items() if times >= sample.hot_from)
+        return cls(tuple(hot), math.ceil(max(drawn.values(), default=1) / sample.per_slice))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
     def contain(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+        listed = F.xxhash64(*keys).isin(*self.hashes)
+        return listed if self.with_nulls else listed & all_present(*keys)
 
     def salt(self, keys: Sequence[str], columns: Sequence[str]) -> Column:
         """One of the salts for a row of a hot key, else 0.
@@ -102,6 +150,8 @@ def hot_keys(rows: Likeness, keys: Sequence[str]) -> HotKeys:
     sample = rows if isinstance(rows, SliceSample) else sample_slices(rows.select(*keys))
     if not sample:
         return HotKeys()
-    sizes = sample.rows.groupBy(F.xxhash64(*keys)).count()
-    hot = dict(sizes.where(F.col("count") >= sample.hot_from).collect())
-    return HotKeys(tuple(sorted(hot)), math.ceil(max(hot.values(), default=1) / sample.per_slice))
+    if tuple(keys) not in sample.found:
+        sizes = sample.rows.groupBy(F.xxhash64(*keys)).count()
+        hot = dict(sizes.where(F.col("count") >= sample.hot_from).collect())
+        sample.found[tuple(keys)] = HotKeys.among(hot, sample)
+    return sample.found[tuple(keys)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.times import MICROSECOND, microseconds_of, slot_of
 from ledgerwatch.operators.joins import lookup, measured
 from ledgerwatch.operators.skew import SliceSample, hot_keys, sample_slices
+from ledgerwatch.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def with_totals(
     hot = hot_keys(sample, [key])
     if not hot:
         return _add_totals(rows, [key], time, totals)
-    busy = rows.where(hot.contain([key]))
+    busy = materialize(rows.where(hot.contain([key])))
     instant = [key, time, *sorted({name for total in totals.values() for name in total.within})]
     before = max(total.before for total in totals.values())
     after = max(total.after for total in totals.values())

@@ -11,10 +11,12 @@ import pytest
 from ledgerwatch.definitions import definitions
 from ledgerwatch.model import TEXT, schema_of
 from ledgerwatch.networks.risk import card_terminal_risk_spread
+from ledgerwatch.operators import distances
 from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.distances import IN_TASK_FACTOR, nearest_sources
 from ledgerwatch.operators.skew import MIN_HOT_SETTING
 from ledgerwatch.session import small_frame
+from ledgerwatch.sources.scratch import materialize
 from tests.support import assert_rows, rows_of, run_sql, sample_dir
 
 EDGES = schema_of(node=TEXT, other=TEXT)
@@ -64,6 +66,23 @@ def test_distances_are_exact_in_small_and_in_large_components(spark):
     assert_rows(found, [(node, *best) for node, best in search(edges, sources).items()])
 
 
+def test_a_long_chain_in_a_large_component_needs_far_fewer_passes_than_hops(spark, monkeypatch):
+    session, passes = spark.newSession(), []
+    session.conf.set(MIN_HOT_SETTING, str(2000 // IN_TASK_FACTOR))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+
+    def counted(rows):
+        passes.append("is_new" in rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(distances, "materialize", counted)
+    edges = small_frame(session, chain_of("n", 2400), EDGES)
+    found = nearest_sources(edges, small_frame(session, [("n1200",)], schema_of(node=TEXT)))
+    assert_rows(found, [(f"n{n:04d}", "n1200", abs(n - 1200)) for n in range(2400)])
+    assert 2 < sum(passes) < 20
+
+
 def walk(data_dir: str, steps: int) -> dict[tuple[str, str], float]:
     uses = "SELECT card_num, terminal FROM fact_transactions"
     weights, degree = Counter(), Counter()
