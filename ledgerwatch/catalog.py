@@ -12,11 +12,11 @@ from ledgerwatch.fraud import (
     sequences,
     velocity,
 )
-from ledgerwatch.history import audits, holders, repairs, terminals
+from ledgerwatch.history import audits, holders, repairs, terminals, turnover
 from ledgerwatch.loads import blacklist, dimensions, extracts, intake, layout, transactions
 from ledgerwatch.models import anomalies, card_alerts, rejections, segments, volumes
 from ledgerwatch.networks import identities, risk
-from ledgerwatch.plans import backlog, daily, setup, upkeep
+from ledgerwatch.plans import backlog, daily, rebuild, retirement, setup, upkeep
 from ledgerwatch.quality import blacklist as blacklist_checks
 from ledgerwatch.quality import feeds as feed_checks
 from ledgerwatch.quality import warehouse as warehouse_checks
@@ -31,12 +31,15 @@ JOBS = {
         setup.first_load,
         daily.daily_run,
         backlog.backlog_catch_up,
+        rebuild.rebuild_from_archive,
+        retirement.retire_old_rows,
         upkeep.compact_days,
         upkeep.obsolete_folders,
         intake.file_intake_and_archive,
         intake.read_spreadsheet_feeds,
         extracts.extract_source_changes,
         extracts.extract_from_live_database,
+        extracts.merge_staged_dimensions,
         extracts.detect_deleted_keys,
         extracts.advance_watermarks,
         transactions.load_transactions,
@@ -56,6 +59,7 @@ JOBS = {
         holders.transactions_as_of,
         holders.current_card_holders,
         holders.card_ownership_timeline,
+        turnover.account_turnover,
         terminals.terminal_history_from_snapshots,
         terminals.terminal_drift,
         audits.audit_history,

@@ -21,6 +21,7 @@ MEANINGS = {
     "data_dir": "the warehouse, or folder of exported tables, to read",
     "target_dir": "the warehouse to write; a job that is given none makes a trial run",
     "warehouse_dir": "the warehouse to work on",
+    "cold_dir": "the cold storage that belongs to the warehouse",
     "source": "a JDBC address, or a folder with the exported source tables",
     "inbox_dir": "the folder in which delivered files wait",
     "archive_dir": "where files go once they are loaded, on the inbox's file system",

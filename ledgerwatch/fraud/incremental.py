@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.fraud.screening import Screening
+from ledgerwatch.fraud.screening import SCREENED_AGAINST, Screening
 from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.functions.rules import PROBING_LIMIT, TRAVEL_LIMIT
 from ledgerwatch.functions.times import day_of, time_literal
@@ -35,6 +35,7 @@ REACH = max(TRAVEL_LIMIT, PROBING_LIMIT)
 
 ALERTS = "fraud_alerts"
 ALERT_CHANGES = "fraud_alert_changes"
+ALERT_SOURCES = (FACT, *SCREENED_AGAINST)
 
 
 @dataclass(frozen=True)
@@ -96,14 +97,14 @@ def fraud_report_delta(
     """Load the staged transactions and give only the point-in-time alerts that change with them.
 
     A new transaction can raise, relabel or remove the alert of one loaded long before. The table
-    ``fraud_alerts`` is filled on the first run, or after another job has written transactions, and
-    is otherwise only revised. Returns, and stores as ``fraud_alert_changes``, each alert whose
-    count differs, with the counts before and after.
+    ``fraud_alerts`` is filled on the first run, or after another job has written transactions, a
+    history or the blacklist, and is otherwise only revised. Returns, and stores as
+    ``fraud_alert_changes``, each alert whose count differs, with the counts before and after.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
         warehouse.declare(FACT, SCHEMAS[FACT], by_day="trans_date")
         loaded = warehouse.snapshot()
-        is_current = warehouse.state.get("alerts_of") == loaded.fingerprint(FACT)
+        is_current = warehouse.state.get("alerts_of") == loaded.fingerprint(*ALERT_SOURCES)
         added = append_lines(warehouse, warehouse["transaction_lines"])
         nearby = Neighbourhood.of(added, loaded, FACT)
         screened = nearby.transactions if is_current else warehouse[FACT]
@@ -117,7 +118,7 @@ def fraud_report_delta(
             warehouse.replace(ALERTS, alerts_in(loaded[FACT]), by_day="event_dt")
         before = warehouse.read_days(ALERTS, nearby.days)
         nearby.revise(warehouse, ALERTS, "event_dt", alerts_in(nearby.transactions))
-        warehouse.state["alerts_of"] = warehouse.fingerprint(FACT)
+        warehouse.state["alerts_of"] = warehouse.fingerprint(*ALERT_SOURCES)
         after = warehouse.read_days(ALERTS, nearby.days)
         changes = (
             union_all([before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1))])

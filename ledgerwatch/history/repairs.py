@@ -12,6 +12,7 @@ from ledgerwatch.functions.versions import end_before
 from ledgerwatch.loads.watermarks import watermark
 from ledgerwatch.model import CARDS, CLIENTS, DEFAULT_RUN_DATE, NEVER_LOADED, OPEN_END
 from ledgerwatch.operators.spans import merge_periods
+from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import writing
 
 
@@ -48,7 +49,8 @@ def repair_card_history(
                 "original",
             )
         )
-        repaired = warehouse.replace(CARDS.history, chained)
+        repaired = materialize(chained)
+        warehouse.replace(CARDS.history, repaired)
         kept = repaired.select("card_num", "original.*", F.lit(-1).alias("copies"))
         set_aside = (
             history.withColumn("copies", F.lit(1))
@@ -77,4 +79,6 @@ def compact_client_history(
         sound = F.isnotnull(CLIENTS.key) & (F.col("effective_from") <= F.col("effective_to"))
         merged = merge_periods(history.where(sound), [*CLIENTS.columns, "deleted_flg"])
         unsound = history.where(~holds(sound)).withColumn("merged_rows", F.lit(1))
-        return warehouse.replace(CLIENTS.history, merged.unionByName(unsound))
+        compacted = materialize(unsound.unionByName(merged), lasting=True)
+        warehouse.replace(CLIENTS.history, compacted)
+        return compacted

@@ -129,7 +129,9 @@ def load_new_transactions_only(
     with writing(spark, data_dir, target_dir) as warehouse:
         first = _one_per_id(warehouse, F.min)
         loaded = measured(loaded_ids(warehouse[FACT], first))
-        return append_transactions(warehouse, first.join(loaded, "trans_id", "anti"))
+        new = materialize(first.join(loaded, "trans_id", "anti"), lasting=True)
+        append_transactions(warehouse, new)
+        return new
 
 
 def upsert_transactions(
@@ -148,20 +150,20 @@ def upsert_transactions(
         outdated = materialize(lookup(stored, latest[["trans_id"]], "trans_id", "semi").distinct())
         replaced = outdated.select("trans_id").distinct().withColumn("action", F.lit("replaced"))
         changed = latest.join(replaced, "trans_id", "left").fillna("inserted", "action")
+        changed = materialize(changed, lasting=True)
 
         def merged(rows: DataFrame) -> DataFrame:
-            return _as_kept(lookup(rows, replaced, "trans_id", "anti")).unionByName(changed)
-
-        if not warehouse.is_split(FACT):
-            return warehouse.replace(FACT, merged(warehouse[FACT]))
-        days = {*distinct_days(outdated, "day"), *distinct_days(latest, "trans_date")}
-        untouched = _as_kept(warehouse.read_days(FACT, {None, *warehouse.days(FACT)} - days))
-        rewritten = merged(warehouse.read_days(FACT, days))
-        return warehouse.replace_days(FACT, rewritten, "trans_date", days).union(untouched)
-
-
-def _as_kept(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("action", F.lit("kept"))
+            kept = lookup(rows, changed[["trans_id"]], "trans_id", "anti")
+            return kept.withColumn("action", F.lit("kept")).unionByName(changed)
+
+        if warehouse.is_split(FACT):
+            days = {*distinct_days(outdated, "day"), *distinct_days(latest, "trans_date")}
+            rewritten = merged(warehouse.read_days(FACT, days))
+            warehouse.replace_days(FACT, rewritten, "trans_date", days)
+        else:
+            warehouse.replace(FACT, merged(warehouse[FACT]))
+        actions = lookup(warehouse[FACT], changed[["trans_id", "action"]], "trans_id")
+        return actions.fillna("kept", "action")
 
 
 def quarantine_transaction_lines(

@@ -20,7 +20,8 @@ DEFAULT_REPORT_DATE = date(2024, 3, 31)
 SUCCESS = "SUCCESS"
 REJECT = "REJECT"
 WITHDRAW = "WITHDRAW"
-OPERATION_TYPES = ("PAYMENT", WITHDRAW, "DEPOSIT", "TRANSFER")
+DEPOSIT = "DEPOSIT"
+OPERATION_TYPES = ("PAYMENT", WITHDRAW, DEPOSIT, "TRANSFER")
 
 TEXT = T.StringType()
 DAY = T.DateType()

@@ -16,7 +16,6 @@ from ledgerwatch.loads.blacklist import append_blacklist
 from ledgerwatch.loads.dimensions import merge_terminals
 from ledgerwatch.loads.transactions import append_lines
 from ledgerwatch.model import COUNT, DAY, TEXT, schema_of
-from ledgerwatch.operators.frames import distinct_days
 from ledgerwatch.session import in_parallel, small_frame
 from ledgerwatch.sources.warehouse import Warehouse, open_target
 
@@ -53,17 +52,30 @@ LOADS = (
 
 
 class _Feed:
-    """A staged feed and its table, whose size is followed so that it is counted only once."""
+    """A staged feed and its table, whose size is followed so that it is counted only once.
+
+    A file, or a day's sheet, is known by a digest of its rows. The warehouse remembers the digests
+    that it has loaded, and ``pending`` has the others by day, each with its file's name.
+    """
 
     def __init__(self, warehouse: Warehouse, staged: str, table: str, load: Callable):
         self._staged, self._table, self._load = warehouse[staged], table, partial(load, warehouse)
         self._size = warehouse[table].count()
-        self.days = set(distinct_days(self._staged, "file_dt"))
+        self._name = F.col("file_name") if "file_name" in self._staged.columns else F.lit("")
+        self.loaded = warehouse.state.setdefault("caught_up", {}).setdefault(staged, {})
+        self.pending: dict[date, dict[str, str]] = {}
+        digest = F.sum(F.xxhash64(*self._staged.columns).cast("decimal(38,0)")).cast("string")
+        for day, name, found in self._staged.groupBy("file_dt", self._name).agg(digest).collect():
+            if found not in self.loaded.get(day.isoformat(), []):
+                self.pending.setdefault(day, {})[found] = name
 
     def run(self, day: date) -> tuple:
-        """Load one day's rows, if there are any, and return the entry for the log."""
-        rows = self._staged.where(F.col("file_dt") == day_literal(day))
-        added, closed = self._load(rows, day) if day in self.days else (0, 0)
+        """Load what is pending of one day, if anything, and return the entry for the log."""
+        added = closed = 0
+        if files := self.pending.get(day):
+            is_pending = (F.col("file_dt") == day_literal(day)) & self._name.isin(*files.values())
+            added, closed = self._load(self._staged.where(is_pending), day)
+            self.loaded.setdefault(day.isoformat(), []).extend(files)
         self._size += added
         return day, self._table, added, closed, self._size
 
@@ -77,17 +89,20 @@ def backlog_catch_up(
 ) -> DataFrame:
     """Load the staged transactions, blacklists and terminal lists one day after another.
 
-    Tables, watermarks and a log are published after each day, and a restart goes on with the first
-    unfinished day. Returns the log: the rows that each day added to and closed in each table.
+    Tables, watermarks and a log are published after each day. A later call loads whatever has not
+    been loaded yet, however old its day is. Only a terminal list cannot follow a newer one; the job
+    then names its day and loads nothing. Returns the log: the rows that each day added to and
+    closed in each table.
     """
     warehouse = open_target(spark, data_dir, target_dir)
     warehouse.declare(RUN_LOG, RUN_LOG_SCHEMA)
-    feeds = in_parallel(spark, (partial(_Feed, warehouse, *load) for load in LOADS))
-    finished = warehouse.state.get("caught_up_to", "")
-    for day in sorted({day for feed in feeds for day in feed.days if day.isoformat() > finished}):
+    *_, terminals = feeds = in_parallel(spark, (partial(_Feed, warehouse, *load) for load in LOADS))
+    applied = max(terminals.loaded, default="")
+    if overtaken := sorted(str(day) for day in terminals.pending if str(day) < applied):
+        raise ValueError(f"the terminal lists of {overtaken} cannot follow that of {applied}")
+    for day in sorted({day for feed in feeds for day in feed.pending}):
         entries = in_parallel(spark, (partial(feed.run, day) for feed in feeds))
         warehouse.append(RUN_LOG, small_frame(spark, entries, RUN_LOG_SCHEMA))
-        warehouse.state["caught_up_to"] = day.isoformat()
         warehouse.publish()
         progress(f"{day} published")
     return warehouse[RUN_LOG]

@@ -12,6 +12,7 @@ from ledgerwatch.sources.files import Files
 from ledgerwatch.sources.warehouse import Warehouse, writing
 
 WRITTEN_FOLDER = re.compile("[0-9a-f]{32}")
+WITHIN_FOLDER = re.compile("(/day=[^/]+)?(/part-[^/]+)?$")
 
 
 def compact_days(
@@ -22,12 +23,16 @@ def compact_days(
 ) -> DataFrame:
     """Rewrite the days of a table to which late arrivals have added many small files.
 
-    No row changes. Returns the days that were rewritten.
+    A table that is not split by day is rewritten whole. No row changes. Returns the days that were
+    rewritten, with null for such a table.
     """
     with writing(spark, warehouse_dir, warehouse_dir) as warehouse:
         if days := warehouse.days(table, least_folders):
             rows = warehouse.read_days(table, days).hint("rebalance")
             warehouse.replace_days(table, rows, warehouse.day_column(table), days)
+        elif not warehouse.day_column(table) and len(warehouse.folders(table)) >= least_folders:
+            warehouse.replace(table, warehouse[table].hint("rebalance"))
+            days = [None]
     return small_frame(spark, zip(days), schema_of(day=DAY))
 
 
@@ -43,7 +48,7 @@ def obsolete_folders(spark: SparkSession, warehouse_dir: str, keep_versions: int
     used = set()
     for number in latest.versions()[-keep_versions:]:
         kept = Warehouse(spark, warehouse_dir, version=number)
-        used |= {re.sub("/day=[^/]+$", "", folder) for folder in kept.folders()}
+        used |= {WITHIN_FOLDER.sub("", path) for path in kept.folders()}
         used |= set(kept.state.get("models", {}).values())
     written = {
         f"{latest.root}/{table}/{name}"

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.loads.transactions import FACT, valid_transactions
 from ledgerwatch.operators.bloom import bloom_filter, flag_maybe_known
 from ledgerwatch.operators.frames import count_copies
+from ledgerwatch.sketches.summaries import current_summary
 from ledgerwatch.sources.warehouse import writing
 
 ID_FILTER = "loaded_id_filter"
@@ -28,5 +31,6 @@ def approx_seen_transactions(
     is missed, so only those marked ``maybe_loaded`` need an exact check.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
-        stored = warehouse.replace(ID_FILTER, bloom_filter(warehouse[FACT], "trans_id"))
+        build = partial(bloom_filter, warehouse[FACT], "trans_id")
+        stored = current_summary(warehouse, ID_FILTER, [FACT], build)
     return screen_ids(warehouse["transaction_lines"], stored)

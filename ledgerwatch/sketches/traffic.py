@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.functions.times import day_of
 from ledgerwatch.history.terminals import terminal_cities, with_city
 from ledgerwatch.operators.frames import union_all
+from ledgerwatch.sketches.summaries import current_summary
 from ledgerwatch.sources.warehouse import Warehouse, writing
 
 # 2 ** 13 registers take four kilobytes and count with a standard error of about 1.2%.
@@ -22,6 +25,18 @@ TRACKED_VALUES = 10_000
 MERGE_GROUPS = 256
 
 
+def _daily_cards(tables: Warehouse) -> DataFrame:
+    uses = tables["fact_transactions"].select("card_num", "trans_date", "terminal")
+    return (
+        with_city(on_a_card(uses), terminal_cities(tables))
+        .groupBy("city", day_of("trans_date").alias("trans_day"))
+        .agg(
+            F.count("*").alias("transactions"),
+            F.hll_sketch_agg(F.xxhash64("card_num"), REGISTER_BITS).alias("cards"),
+        )
+    )
+
+
 def approx_active_cards(
     spark: SparkSession, data_dir: str, target_dir: str | None = None
 ) -> DataFrame:
@@ -31,16 +46,8 @@ def approx_active_cards(
     so the weekly figure, or any other span, needs no second look at the transactions.
     """
     with writing(spark, data_dir, target_dir) as warehouse:
-        uses = warehouse["fact_transactions"].select("card_num", "trans_date", "terminal")
-        daily = (
-            with_city(on_a_card(uses), terminal_cities(warehouse))
-            .groupBy("city", day_of("trans_date").alias("trans_day"))
-            .agg(
-                F.count("*").alias("transactions"),
-                F.hll_sketch_agg(F.xxhash64("card_num"), REGISTER_BITS).alias("cards"),
-            )
-        )
-        stored = warehouse.replace("card_sketches", daily)
+        sources, build = ["fact_transactions", "terminal_hist"], partial(_daily_cards, warehouse)
+        stored = current_summary(warehouse, "card_sketches", sources, build)
     week = Window.partitionBy("city").orderBy(F.unix_date("trans_day")).rangeBetween(-6, 0)
     return stored.select(
         "city",

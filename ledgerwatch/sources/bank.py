@@ -24,6 +24,13 @@ from ledgerwatch.sources.warehouse import Warehouse
 
 # Session settings under this prefix, such as user and password, go to the JDBC connection.
 JDBC_SETTINGS = "spark.ledgerwatch.jdbc."
+# The session settings for the fields of a ``LiveBank`` that is opened by its address alone.
+BANK_SETTINGS = {
+    "table_name": "spark.ledgerwatch.bank.tableName",
+    "connections": "spark.ledgerwatch.bank.connections",
+    "as_of": "spark.ledgerwatch.bank.asOf",
+    "attempts": "spark.ledgerwatch.bank.attempts",
+}
 FETCH_SIZE = 10_000
 
 # The watermark of each wanted table; None asks for all of its rows.
@@ -104,12 +111,14 @@ class LiveBank:
         """Conditions that part a table into equal ranges, in the database's own order of keys."""
         total = int(self._read(f"(SELECT COUNT({key}) AS total FROM {source}) counted").first()[0])
         places = {total * part // self.connections for part in range(self.connections)} - {0}
-        at_places = " UNION ALL ".join(
-            f"SELECT {place} AS place, {key} FROM (SELECT {key} FROM {source} WHERE {key} IS NOT"
-            f" NULL ORDER BY {key} OFFSET {place} ROWS FETCH NEXT 1 ROWS ONLY) found_key"
-            for place in places
-        )
-        found = sorted(self._read(f"({at_places}) borders").collect()) if places else []
+        keys, order = f"SELECT {key} FROM {source} WHERE {key} IS NOT NULL", f"ORDER BY {key}"
+        if self.url.startswith("jdbc:derby"):
+            # Derby orders no window, but numbers rows in the order of their subquery.
+            keys, order = f"{keys} {order}", ""
+        numbered = f"SELECT ROW_NUMBER() OVER ({order}) - 1 AS place, {key} FROM ({keys}) listed"
+        at_places = ", ".join(map(str, places))
+        wanted = f"SELECT * FROM ({numbered}) numbered WHERE place IN ({at_places})"
+        found = sorted(self._read(f"({wanted}) borders").collect()) if places else []
         if not found:
             return ["1 = 1"]
         borders = ["'" + border.replace("'", "''") + "'" for _, border in found]
@@ -139,4 +148,11 @@ def open_bank(spark: SparkSession, source: str | Bank) -> Bank:
     """The source system at a JDBC address or in a folder. One that is open already is kept."""
     if isinstance(source, Bank):
         return source
-    return (LiveBank if str(source).startswith("jdbc:") else ExportedBank)(spark, str(source))
+    if not str(source).startswith("jdbc:"):
+        return ExportedBank(spark, str(source))
+    options = {
+        field: type(getattr(LiveBank, field))(value)
+        for field, setting in BANK_SETTINGS.items()
+        if (value := spark.conf.get(setting, None))
+    }
+    return LiveBank(spark, source, **options)

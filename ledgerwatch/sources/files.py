@@ -44,6 +44,10 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def make_folder(self, path: str) -> None:
+        system, located = self._locate(path)
+        system.mkdirs(located)
+
     def _statuses(self, folder: str):
         system, located = self._locate(folder)
         return system.listStatus(located) if system.exists(located) else []

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from fnmatch import fnmatchcase
 from itertools import chain, count
+from secrets import token_hex
+from time import time_ns
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,10 @@ TERMINAL_FILES = "terminals*"
 BLACKLIST_FILES = "passport_blacklist*"
 ARCHIVE_SUFFIX = ".backup"
 
-DAY_IN_NAME = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# The session setting for how a file's name holds its day, written with yyyy, MM and dd.
+DAY_FORMAT_SETTING = "spark.ledgerwatch.fileDateFormat"
+DAY_FORMAT = "yyyy-MM-dd"
+DAY_PARTS = ("yyyy", "MM", "dd")
 SECONDS_PER_DAY = 86_400
 
 
@@ -33,45 +38,69 @@ class Delivery:
     size: int
     modified: int
 
-    @property
-    def day(self) -> date:
-        """The day of delivery: the one in the name, or else the day the file was written."""
-        if found := re.search(DAY_IN_NAME, self.name):
+
+class FileDays:
+    """The day of a delivery: the one in the file's name, or else the day it was written."""
+
+    def __init__(self, spark: SparkSession):
+        self.format = spark.conf.get(DAY_FORMAT_SETTING, DAY_FORMAT)
+        any_part = "|".join(DAY_PARTS)
+        parts = re.findall(any_part, self.format)
+        if sorted(parts) != sorted(DAY_PARTS):
+            raise ValueError(f"{DAY_FORMAT_SETTING} must hold each of {DAY_PARTS} once")
+        self._groups = [parts.index(part) + 1 for part in DAY_PARTS]
+        escaped = re.escape(self.format)
+        self._pattern = re.sub(any_part, lambda part: f"([0-9]{{{len(part[0])}}})", escaped)
+
+    def in_name(self, delivery: Delivery) -> date | None:
+        if found := re.search(self._pattern, delivery.name):
             with suppress(ValueError):
-                return date.fromisoformat(found[0])
-        return datetime.fromtimestamp(self.modified / 1000, timezone.utc).date()
+                return date(*map(int, found.group(*self._groups)))
+        return None
 
+    def of(self, delivery: Delivery) -> date:
+        written = datetime.fromtimestamp(delivery.modified / 1000, timezone.utc)
+        return self.in_name(delivery) or written.date()
 
-def delivery_day(name: Column, modified: Column) -> Column:
-    """:attr:`Delivery.day` for a scanned row, from its file's name and time."""
-    named = F.regexp_extract(name, DAY_IN_NAME, 0).try_cast("date")
-    written = F.date_from_unix_date(F.floor(F.unix_seconds(modified) / SECONDS_PER_DAY).cast("int"))
-    return F.coalesce(named, written)
+    def of_row(self, name: Column, modified: Column) -> Column:
+        """:meth:`of` for a scanned row, from its file's name and time."""
+        parts = (F.regexp_extract(name, self._pattern, group) for group in self._groups)
+        days = F.floor(F.unix_seconds(modified) / SECONDS_PER_DAY).cast("int")
+        return F.coalesce(F.concat_ws("-", *parts).try_cast("date"), F.date_from_unix_date(days))
 
+    def latest(self, deliveries: Sequence[Delivery]) -> list[Delivery]:
+        """The files of the most recent day. A full list makes those of earlier days obsolete."""
+        latest = max(map(self.of, deliveries), default=None)
+        return [delivery for delivery in deliveries if self.of(delivery) == latest]
 
-def of_latest_day(deliveries: Sequence[Delivery]) -> list[Delivery]:
-    """The files of the most recent day. A full list makes those of earlier days obsolete."""
-    latest = max((delivery.day for delivery in deliveries), default=None)
-    return [delivery for delivery in deliveries if delivery.day == latest]
+
+def plain_name(scanned_name: str) -> Column:
+    """A file's name without the percent signs that a scan puts into it."""
+    return F.url_decode(F.replace(scanned_name, F.lit("+"), F.lit("%2B")))
 
 
 class Inbox:
     """A folder of waiting files. Senders must rename a file into it once it is complete."""
 
+    # A pattern for what this kind of folder adds to the name under which a file was delivered.
+    ADDED_TO_NAMES = "^"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
+        self.days = FileDays(spark)
         self._files = Files(spark)
         self.folder = self._files.absolute(str(folder))
         if not self._files.exists(self.folder):
-            raise FileNotFoundError(f"there is no inbox at {self.folder}")
+            raise FileNotFoundError(f"there is no folder {self.folder}")
+
+    def delivered_name(self, delivery: Delivery) -> str:
+        return re.sub(self.ADDED_TO_NAMES, "", delivery.name)
 
     def waiting(self, pattern: str = "*") -> list[Delivery]:
         """The files whose name matches a case-sensitive wildcard pattern, sorted by name."""
-        return sorted(
-            Delivery(entry.name, entry.size, entry.modified)
-            for entry in self._files.entries(self.folder)
-            if not entry.is_folder and fnmatchcase(entry.name, pattern)
-        )
+        entries = self._files.entries(self.folder)
+        files = (Delivery(one.name, one.size, one.modified) for one in entries if not one.is_folder)
+        return sorted(file for file in files if fnmatchcase(self.delivered_name(file), pattern))
 
     def paths(self, deliveries: Iterable[Delivery]) -> list[str]:
         """The paths by which Spark's readers find exactly these files."""
@@ -85,7 +114,7 @@ class Inbox:
         """
         archived = {}
         for delivery in sorted(set(deliveries) & set(self.waiting())):
-            new_name = self._unused_name(delivery.name, archive_dir)
+            new_name = self._unused_name(self.delivered_name(delivery), archive_dir)
             self._files.move(f"{self.folder}/{delivery.name}", f"{archive_dir}/{new_name}")
             archived[delivery.name] = new_name
         return archived
@@ -94,3 +123,38 @@ class Inbox:
         stems = chain([name], (f"{name}.{number}" for number in count(1)))
         names = (f"{stem}{ARCHIVE_SUFFIX}" for stem in stems)
         return next(name for name in names if not self._files.exists(f"{archive_dir}/{name}"))
+
+
+class Claims(Inbox):
+    """Files taken out of an inbox, each under a name that no other delivery will ever have.
+
+    A stream knows its files by their paths, and would pass over a new file under an old name.
+    """
+
+    ADDED_TO_NAMES = "^[0-9a-f]{32}_"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        Files(spark).make_folder(folder)
+        super().__init__(spark, folder)
+
+    def take_from(self, inbox: Inbox, pattern: str) -> None:
+        for delivery in inbox.waiting(pattern):
+            claim = f"{time_ns():016x}{token_hex(8)}_{delivery.name}"
+            self._files.move(f"{inbox.folder}/{delivery.name}", f"{self.folder}/{claim}")
+
+
+class ArchivedDay(Inbox):
+    """The archived files of one day, or of all days, as if they were waiting. None is moved."""
+
+    ADDED_TO_NAMES = rf"(\.[0-9]+)?{re.escape(ARCHIVE_SUFFIX)}$"
+
+    def __init__(self, spark: SparkSession, folder: str, day: date | None = None):
+        super().__init__(spark, folder)
+        self._day = day
+
+    def waiting(self, pattern: str = "*") -> list[Delivery]:
+        files = (file for file in super().waiting(pattern) if file.name.endswith(ARCHIVE_SUFFIX))
+        return [file for file in files if self._day in (None, self.days.of(file))]
+
+    def archive(self, deliveries: Iterable[Delivery], archive_dir: str) -> dict[str, str]:
+        return {}

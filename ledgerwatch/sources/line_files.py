@@ -16,9 +16,12 @@ from pyspark.sql.streaming import DataStreamReader
 from ledgerwatch.model import SCHEMAS, TEXT, schema_of
 from ledgerwatch.operators.joins import lookup, measured
 from ledgerwatch.session import small_frame
-from ledgerwatch.sources.inbox import Delivery, Inbox, delivery_day
+from ledgerwatch.sources.inbox import Delivery, FileDays, Inbox, plain_name
 from ledgerwatch.sources.scratch import materialize
 
+# The session setting that takes a carriage return off the end of each line. It is off by default.
+WINDOWS_LINES_SETTING = "spark.ledgerwatch.windowsLineEnds"
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The lines of text files, as a table or a stream, each with the block it was read from."""
@@ -34,36 +37,29 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Turn the unshuffled result of :func:`scan_lines` into rows of ``transaction_lines``.
 
-    The lines are stored first, so their numbers are fixed and their files may then be moved. A
-    file whose header ends in a carriage return has Windows line ends, which are taken off.
+    The lines are stored first, so their numbers are fixed and their files may then be moved.
     """
+    spark = scanned.sparkSession
     stored = materialize(scanned.withColumn("place", F.monotonically_increasing_id()))
-    block = ["file_name", "file_block_start"]
+    block, name = ["file_name", "file_block_start"], plain_name("file_name")
     in_file = Window.partitionBy("file_name").orderBy("file_block_start")
-    ends_in_return = F.col("line_text").endswith("\r")
-    plain_name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
     blocks = (
         stored.groupBy(*block, "file_modification_time")
-        .agg(
-            F.count("*").alias("lines"),
-            F.max("place").alias("last_place"),
-            F.min_by(ends_in_return, "place").alias("windows"),
-        )
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(
             *block,
-            plain_name.alias("plain_name"),
-            delivery_day(plain_name, F.col("file_modification_time")).alias("file_dt"),
+            name.alias("plain_name"),
+            FileDays(spark).of_row(name, F.col("file_modification_time")).alias("file_dt"),
             (F.sum("lines").over(in_file) - F.col("last_place")).alias("offset"),
-            F.first("windows").over(in_file).alias("windows"),
         )
     )
-    text = F.col("line_text")
-    without_return = F.when(F.col("windows") & ends_in_return, F.left(text, F.length(text) - 1))
+    if spark.conf.get(WINDOWS_LINES_SETTING, "false").lower() == "true":
+        stored = stored.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
     return lookup(stored, measured(blocks), block, "inner").select(
         F.col("plain_name").alias("file_name"),
         "file_dt",
         (F.col("place") + F.col("offset")).alias("line_no"),
-        without_return.otherwise(text).alias("line_text"),
+        "line_text",
     )
 
 

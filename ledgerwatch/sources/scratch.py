@@ -37,14 +37,15 @@ def temporary_path(spark: SparkSession) -> str:
     return Files(spark).temporary_folder(shared_folder(spark)).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute a frame once and read it back from the shared folder.
 
-    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    The table lasts until the enclosing :func:`scratch_scope` ends. A ``lasting`` one, on which a
+    job's result may rest, and one outside any scope last as long as the application.
     """
     spark = rows.sparkSession
     folder = Files(spark).temporary_folder(shared_folder(spark))
-    if (scope := _scope.get()) is not None:
+    if (scope := _scope.get()) is not None and not lasting:
         scope.append(folder)
     path = f"{folder.path}/rows"
     rows.write.parquet(path)

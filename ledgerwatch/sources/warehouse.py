@@ -2,8 +2,8 @@
 
 Plain Parquet has no transactions, and a daily load touches six tables and five watermarks. So
 Spark writes all rows to new folders, and one small numbered file under ``_versions`` then says
-which folders make up each table. Readers follow the highest number. Nothing is overwritten or
-deleted, so a run that dies before it publishes leaves the warehouse as it was.
+which folders, or single files, make up each table. Readers follow the highest number. Nothing is
+overwritten or deleted, so a run that dies before it publishes leaves the warehouse as it was.
 
 A declared table that no version names is read from ``<folder>/<table>.parquet``. Any folder of
 exported tables can therefore be opened as a warehouse.
@@ -12,14 +12,14 @@ exported tables can therefore be opened as a warehouse.
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Collection, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, count
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,7 +77,7 @@ class Warehouse:
         self._files = Files(spark)
         self.root = self._files.absolute(str(root))
         self._base = base
-        self.version = version or max(self.versions(), default=0)
+        self.version = len(self.versions()) if version is None else version
         self._tables: dict[str, _Table] = {}
         self.state: dict = deepcopy(base.state) if base else {}
         if self.version:
@@ -85,10 +85,14 @@ class Warehouse:
             self._tables = {name: _Table(**table) for name, table in stored["tables"].items()}
             self.state = stored["state"]
 
-    def versions(self) -> list[int]:
-        """The numbers of the published versions, oldest first. Any of them can be opened."""
-        names = self._files.names(f"{self.root}/_versions")
-        return [int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)]
+    def versions(self) -> range:
+        """The published versions, any of which can be opened. They are searched and not listed."""
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(number))
+
+        beyond = next(2**power for power in count() if is_missing(2**power))
+        return range(1, bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing))
 
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
@@ -126,15 +130,14 @@ class Warehouse:
         table = self._require(name)
         return table.by_day is not None and ANY_DAY not in table.folders
 
-    def folders(self) -> set[str]:
-        """The full paths of everything that this version's tables are made of."""
-        lists = chain(*(table.folders.values() for table in self._tables.values()))
+    def folders(self, *names: str) -> set[str]:
+        """The full paths of everything that the named tables, or all of them, are made of."""
+        lists = chain(*(self._require(name).folders.values() for name in names or self._tables))
         return {self._path(folder) for folder in chain(*lists)}
 
     def fingerprint(self, *names: str) -> str:
         """A short text that changes whenever one of the tables is written."""
-        lists = chain(*(self._require(name).folders.values() for name in names))
-        return sha256(" ".join(sorted(map(self._path, chain(*lists)))).encode()).hexdigest()
+        return sha256(" ".join(sorted(self.folders(*names))).encode()).hexdigest()
 
     def snapshot(self) -> Warehouse:
         """The tables as they are now, unaffected by later writes to this object."""
@@ -151,12 +154,11 @@ class Warehouse:
         table.by_day = table.by_day or by_day
         self._tables[name] = table
 
-    def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
-        """Add rows without touching the stored ones. Returns the added rows as stored.
-
-        Columns that the table lacks, such as a row's origin, show only in the returned rows.
-        """
-        written, schema = self._write(name, rows, by_day)
+    def append(
+        self, name: str, rows: DataFrame, by_day: str | None = None, order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows, in files sorted by ``order``. Returns the added rows as stored."""
+        written, schema = self._write(name, rows, by_day, order=order)
         for partition, folders in written.items():
             self._tables[name].folders.setdefault(partition, []).extend(folders)
         return self._scan(schema, written.values())
@@ -188,10 +190,16 @@ class Warehouse:
         self._tables[name].folders |= written
         return self._scan(schema, written.values())
 
-    def clear(self, name: str) -> None:
-        """Leave a table without rows."""
-        table = self._tables[name] = self._require(name)
-        table.folders = {}
+    def take_out(self, name: str, files: Collection[str]) -> DataFrame:
+        """Leave a table without some files, named by their path in the root. Returns their rows."""
+        table, parents = self._tables[name], {file.rpartition("/")[0] for file in files}
+        for paths in table.folders.values():
+            for folder in parents & set(paths):
+                paths.remove(folder)
+                names = self._files.names(self._path(folder))
+                paths.extend(f"{folder}/{file}" for file in names if file.endswith(".parquet"))
+            paths[:] = [path for path in paths if path not in files]
+        return self._scan(StructType.fromJson(table.schema), [list(files)])
 
     def split_by_day(self, name: str, by_day: str) -> None:
         """File those rows of a table under their days that are not filed by day yet."""
@@ -238,20 +246,24 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self, name: str, rows: DataFrame, by_day: str | None, day: date | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        by_day: str | None,
+        day: date | None = None,
+        order: Sequence[str] = (),
     ) -> tuple[Folders, StructType]:
+        """Write the table's declared columns, and no others, to a new folder."""
         self.declare(name, SCHEMAS.get(name, rows.schema), by_day)
         table = self._tables[name]
-        declared = StructType.fromJson(table.schema)
-        further = [column for column in rows.schema if column.name not in declared.names]
-        schema = StructType([*declared, *further]).toNullable()
-        folder = f"{name}/{uuid4().hex}" + (f"/day={day}" if day else "")
+        schema = StructType.fromJson(table.schema)
+        rows, folder = rows.to(schema), f"{name}/{uuid4().hex}" + (f"/day={day}" if day else "")
         if day or table.by_day is None:
-            rows.to(schema).write.parquet(self._path(folder))
+            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(self._path(folder))
             return {_partition(day) if day else ANY_DAY: [folder]}, schema
-        dated = rows.to(schema).withColumn("day", day_of(table.by_day))
         # Rebalancing gives small days one file each and spreads a large day over many tasks.
-        dated.hint("rebalance", "day").write.partitionBy("day").parquet(self._path(folder))
+        dated = rows.withColumn("day", day_of(table.by_day)).hint("rebalance", "day")
+        dated.sortWithinPartitions("day", *order).write.parquet(self._path(folder), None, "day")
         parts = [part for part in self._files.names(self._path(folder)) if part.startswith("day=")]
         return {part.removeprefix("day="): [f"{folder}/{part}"] for part in parts}, schema
 

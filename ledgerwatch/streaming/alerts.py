@@ -12,9 +12,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.fraud.incremental import Neighbourhood
-from ledgerwatch.fraud.screening import Screening, report_rows
+from ledgerwatch.fraud.screening import SCREENED_AGAINST, Screening, report_rows
 from ledgerwatch.fraud.sequences import amount_probes, city_changes, on_a_card
-from ledgerwatch.history.holders import HOLDER_HISTORIES
 from ledgerwatch.history.terminals import terminal_cities
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.warehouse import Warehouse
@@ -79,7 +78,7 @@ def stream_fraud_report(
             screening = Screening.over(static, span)
             return {"holder_periods": screening.holders, "city_periods": screening.cities}
 
-        sources = static.fingerprint(*HOLDER_HISTORIES, "terminal_hist", "fact_blacklist")
+        sources = static.fingerprint(*SCREENED_AGAINST)
         prepare_periods(warehouse, "screening", sources, DaySpan.of(transactions), periods)
         stored = Screening(warehouse["holder_periods"], warehouse["city_periods"])
         return report_rows(stored.alerts(transactions))

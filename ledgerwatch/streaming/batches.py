@@ -2,7 +2,7 @@
 
 Transactions arrive up to weeks late and none may be lost. A watermark would drop them, and Spark's
 state store never shrinks without one. So state that grows with the transactions is kept in
-warehouse tables that are split by day, and a batch reads and rewrites only the days it touches.
+warehouse tables that are split by day, and a batch opens only the days that it touches.
 Those tables and the batch's number are published together, and a batch that comes again after a
 crash is skipped.
 """
@@ -53,21 +53,20 @@ def arriving_rows(spark: SparkSession, arrivals: Arrivals, table: str) -> DataFr
 class TableSink:
     """Merges a stream's batches into the warehouse table ``table`` and whatever it rests on.
 
-    ``after`` runs once a batch is published, and again if that batch is replayed. ``complete``
-    says that each batch is the whole result of an aggregation. Such a batch is never skipped,
-    because Spark advances its state only when the batch is read.
+    ``before`` runs whenever the stream is about to look for input. ``after`` runs once a batch is
+    published, and again if that batch is replayed.
     """
 
     target_dir: str
     table: str
     merge: Callable[[Warehouse, DataFrame], object]
     after: Callable[[Warehouse], object] | None = None
-    complete: bool = False
+    before: Callable[[], object] = lambda: None
 
     def _take(self, spark: SparkSession, batch: DataFrame, number: int) -> None:
         warehouse = Warehouse(spark, self.target_dir)
         merged = warehouse.state.setdefault("merged_batches", {})
-        if self.complete or self.table not in merged or number > merged[self.table]:
+        if self.table not in merged or number > merged[self.table]:
             with scratch_scope():
                 self.merge(warehouse, batch)
             merged[self.table] = number
@@ -83,12 +82,18 @@ class TableSink:
         spark = stream.sparkSession
         root = Warehouse(spark, self.target_dir).root
         writer = stream.writeStream.option("checkpointLocation", f"{root}/_streams/{self.table}")
-        writer = writer.outputMode("complete" if self.complete else "append")
         if every:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        writer.foreachBatch(partial(self._take, spark)).start().awaitTermination()
+        self.before()
+        query = writer.foreachBatch(partial(self._take, spark)).start()
+        try:
+            while every and not query.awaitTermination(every.total_seconds()):
+                self.before()
+            query.awaitTermination()
+        finally:
+            query.stop()
         if self.table not in Warehouse(spark, root):
             self._take(spark, small_frame(spark, [], stream.schema), -1)
         return Warehouse(spark, root)[self.table]

@@ -15,8 +15,10 @@ from ledgerwatch.history.holders import HOLDER_HISTORIES, holder_periods, on_its
 from ledgerwatch.operators.frames import union_all, without_rows
 from ledgerwatch.operators.joins import lookup
 from ledgerwatch.operators.timeline import DaySpan
+from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, prepare_periods
+from ledgerwatch.streaming.touched import Touched
 
 MATCHES = "blacklist_matches"
 ENTRIES = "blacklist_entries_seen"
@@ -57,9 +59,10 @@ def _merge(data_dir: str, warehouse: Warehouse, batch: DataFrame) -> None:
     new_entries = _new_entries(warehouse, batch)
     earliest = new_entries.agg(F.min("entry_dt")).first()[0]
     barred_days = [day for day in warehouse.days(USES) if earliest and day >= earliest]
-    of_old_uses = _matches(warehouse.read_days(USES, barred_days), new_entries)
-    of_new_uses = _matches(warehouse.append(USES, uses), warehouse[ENTRIES])
-    warehouse.append(MATCHES, of_old_uses.union(of_new_uses))
+    old_uses = Touched(new_entries, "passport_num").among(warehouse.read_days(USES, barred_days))
+    new_uses = warehouse.append(USES, uses, order=["passport_num"])
+    of_old_uses = _matches(materialize(old_uses), new_entries)
+    warehouse.append(MATCHES, of_old_uses.union(_matches(new_uses, warehouse[ENTRIES])))
 
 
 def stream_blacklist_matches(

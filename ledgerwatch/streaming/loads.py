@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from ledgerwatch.loads.transactions import QUARANTINE, faulty_lines, valid_transactions
 from ledgerwatch.model import CARDS
 from ledgerwatch.operators.frames import distinct_days, union_all, without_rows
-from ledgerwatch.operators.joins import lookup, unknown_to
+from ledgerwatch.operators.joins import measured
 from ledgerwatch.operators.versioning import splice_changes
 from ledgerwatch.session import in_parallel
-from ledgerwatch.sources.inbox import TRANSACTION_FILES, Delivery, Inbox
+from ledgerwatch.sources.inbox import TRANSACTION_FILES, Claims, Delivery, Inbox
 from ledgerwatch.sources.line_files import number_lines, scan_lines
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, file_stream
+from ledgerwatch.streaming.touched import Touched
 
 DROPPED = "dropped_transactions"
 UNIQUE = "unique_transactions"
-SETTLED_CARDS = "card_hist_streamed"
-RECENT_CARDS = "card_hist_streamed_recent"
-# The recent cards are folded into the settled ones once they have this share of their rows.
-RECENT_SHARE = 0.1
+STREAMED_CARDS = "card_hist_streamed"
+# The folder in the archive that holds files from when they are taken until they are loaded.
+CLAIMED = "claimed"
 
 
 def stream_file_drop(
@@ -40,36 +40,41 @@ def stream_file_drop(
     """Watch an inbox and load each transaction file exactly once, across restarts.
 
     Valid lines go to ``dropped_transactions`` with their file's name, and the others to the
-    quarantine. A file is archived once its lines are published. Each name is taken only once.
+    quarantine. A file is archived once its lines are published. A name may be used again: every
+    delivery is first claimed under a path of its own.
     """
-    inbox = Inbox(spark, inbox_dir)
+    inbox, claims = Inbox(spark, inbox_dir), Claims(spark, f"{archive_dir}/{CLAIMED}")
 
     def load(warehouse: Warehouse, scanned: DataFrame) -> None:
-        lines = number_lines(scanned)
+        claimed = number_lines(scanned)
+        delivered_name = F.regexp_replace("file_name", Claims.ADDED_TO_NAMES, "")
+        lines = claimed.withColumn("file_name", delivered_name)
         valid = valid_transactions(lines, "file_name")
         names, _, _ = in_parallel(
             spark,
             [
-                lambda: {name for name, in lines.select("file_name").distinct().collect()},
+                lambda: {name for name, in claimed.select("file_name").distinct().collect()},
                 lambda: warehouse.append(DROPPED, valid, by_day="trans_date"),
                 lambda: warehouse.append(QUARANTINE, faulty_lines(lines)),
             ],
         )
-        loaded = [astuple(file) for file in inbox.waiting() if file.name in names]
-        warehouse.state["files_to_archive"] = loaded
+        loaded = [file for file in claims.waiting() if file.name in names or not file.size]
+        warehouse.state["files_to_archive"] = list(map(astuple, loaded))
 
     def archive(warehouse: Warehouse) -> None:
         loaded = [Delivery(*file) for file in warehouse.state["files_to_archive"]]
-        inbox.archive(loaded, archive_dir)
+        claims.archive(loaded, archive_dir)
 
-    files = scan_lines(file_stream(spark).option("pathGlobFilter", pattern), inbox.folder)
-    return TableSink(target_dir, DROPPED, load, after=archive).follow(files, every)
+    sink = TableSink(target_dir, DROPPED, load, archive, partial(claims.take_from, inbox, pattern))
+    return sink.follow(scan_lines(file_stream(spark), claims.folder), every)
 
 
 def _append_unseen(warehouse: Warehouse, batch: DataFrame) -> None:
     warehouse.declare(UNIQUE, batch.schema, by_day="trans_date")
-    seen = warehouse.read_days(UNIQUE, distinct_days(batch, "trans_date"))
-    warehouse.append(UNIQUE, without_rows(batch, seen))
+    content = F.xxhash64(*batch.columns).alias("content")
+    stored = warehouse.read_days(UNIQUE, distinct_days(batch, "trans_date")).select("*", content)
+    alike = stored.join(measured(batch.select(content).distinct()), "content", "semi")
+    warehouse.append(UNIQUE, without_rows(batch, alike.drop("content")))
 
 
 def stream_unique_transactions(
@@ -78,42 +83,29 @@ def stream_unique_transactions(
     """Pass each transaction on to ``unique_transactions`` once, however late its copies come.
 
     A copy equals its original in every column and so lies on the same day. Only the days of a
-    batch are searched for it.
+    batch are searched for it, and only rows with one of the batch's hashes are compared.
     """
     transactions = arriving_rows(spark, arrivals, "fact_transactions")
     return TableSink(target_dir, UNIQUE, _append_unseen).follow(transactions, every)
 
 
-def streamed_card_history(warehouse: Warehouse) -> DataFrame:
-    """The history that :func:`stream_card_history` keeps. A recent card hides its settled rows."""
-    recent = warehouse[RECENT_CARDS]
-    return unknown_to(warehouse[SETTLED_CARDS], recent, "card_num").unionByName(recent)
-
-
-def _spliced_cards(history: DataFrame, changes: DataFrame) -> DataFrame:
+def _spliced_cards(changes: DataFrame, versions: DataFrame) -> DataFrame:
     """All versions of the changed cards, after the changes."""
-    touched = materialize(lookup(history, changes[["card_num"]].distinct(), "card_num", "semi"))
-    earlier = touched.where("streamed").selectExpr(
+    earlier = versions.where("streamed").selectExpr(
         "card_num", "account_num AS account", "effective_from AS update_dt"
     )
-    spliced = splice_changes(touched.where("NOT streamed"), union_all([changes, earlier]), CARDS)
+    spliced = splice_changes(versions.where("NOT streamed"), union_all([changes, earlier]), CARDS)
     return spliced.fillna(True, "streamed")
 
 
 def _merge_cards(data_dir: str, warehouse: Warehouse, changes: DataFrame) -> None:
-    if SETTLED_CARDS in warehouse:
-        history = streamed_card_history(warehouse)
-        unsettled = union_all([warehouse[RECENT_CARDS], changes]).count()
-        settle = unsettled >= RECENT_SHARE * warehouse[SETTLED_CARDS].count()
-    else:
-        start = Warehouse(warehouse.spark, data_dir)[CARDS.history]
-        history, settle = start.withColumn("streamed", F.lit(False)), True
-        warehouse.declare(RECENT_CARDS, history.schema)
-    table, rows = (SETTLED_CARDS, history) if settle else (RECENT_CARDS, warehouse[RECENT_CARDS])
-    unchanged = unknown_to(rows, changes, "card_num")
-    warehouse.replace(table, unchanged.unionByName(_spliced_cards(history, changes)))
-    if settle:
-        warehouse.clear(RECENT_CARDS)
+    if STREAMED_CARDS not in warehouse:
+        start = Warehouse(warehouse.spark, data_dir)[CARDS.history].hint("rebalance", "card_num")
+        start = start.withColumn("streamed", F.lit(False))
+        warehouse.append(STREAMED_CARDS, start, order=["card_num"])
+    Touched(changes, "card_num").revise(
+        warehouse, STREAMED_CARDS, lambda versions: _spliced_cards(changes, materialize(versions))
+    )
 
 
 def stream_card_history(
@@ -127,9 +119,10 @@ def stream_card_history(
 
     The stream starts from the stored history and splices each change in at its own date. It marks
     its own versions as ``streamed``, since another change of the same day can still outrank them;
-    that makes the outcome independent of the order of arrival. A batch usually rewrites only the
-    recently touched cards.
+    that makes the outcome independent of the order of arrival. ``card_hist_streamed`` is whole and
+    current after every batch. Its files are split by a hash of the card, and a batch rewrites only
+    those that hold one of its cards.
     """
     changes = arriving_rows(spark, arrivals, CARDS.source)
-    TableSink(target_dir, SETTLED_CARDS, partial(_merge_cards, data_dir)).follow(changes, every)
-    return streamed_card_history(Warehouse(spark, target_dir)).drop("streamed")
+    sink = TableSink(target_dir, STREAMED_CARDS, partial(_merge_cards, data_dir))
+    return sink.follow(changes, every).drop("streamed")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.fraud.sequences import on_a_card
 from ledgerwatch.functions.times import HOUR, slot_of, slot_start
-from ledgerwatch.functions.values import MONEY_TOTAL, all_present, is_rejected, money_total
+from ledgerwatch.functions.values import is_rejected, money_total
 from ledgerwatch.history.terminals import terminal_cities, with_city
 from ledgerwatch.operators.frames import distinct_days, with_adjacent_days
 from ledgerwatch.operators.spans import merge_spans
+from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows
+from ledgerwatch.streaming.touched import Touched
 
 CITY_HOURS = "city_hours"
 TERMINAL_HOURS = "terminal_hours"
@@ -33,6 +35,28 @@ def _counted(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(counts)
 
 
+def _add_to_hours(warehouse: Warehouse, table: str, key: str, batch: DataFrame) -> None:
+    """Add dated transactions to the totals of their key, which may be null, and their hour."""
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, "hour_start").agg(
+            F.sum("transactions").alias("transactions"),
+            F.sum("rejects").alias("rejects"),
+            money_total("amount").alias("amount"),
+        )
+
+    hour = slot_start(slot_of("trans_date", HOUR), HOUR)
+    dated = _counted(batch.where(F.isnotnull("trans_date")))
+    arrived = materialize(totals(dated.withColumns({"hour_start": hour, "amount": F.col("amt")})))
+    warehouse.declare(table, arrived.schema, by_day="hour_start")
+    Touched(arrived, key, "hour_start").revise(
+        warehouse,
+        table,
+        lambda stored: totals(stored.unionByName(arrived)),
+        distinct_days(arrived, "hour_start"),
+    )
+
+
 def stream_city_traffic(
     spark: SparkSession,
     arrivals: Arrivals,
@@ -42,48 +66,16 @@ def stream_city_traffic(
 ) -> DataFrame:
     """Keep each city's transactions, rejections and amount per hour in ``city_hours``.
 
-    An outage or a wave of rejections shows here long before the daily run. The totals grow with
-    the cities and the calendar but not with the traffic, so Spark's state store holds them.
+    An outage or a wave of rejections shows here long before the daily run. A batch changes only the
+    hours in which it has transactions.
     """
-    static = Warehouse(spark, data_dir)
-    dated = arriving_rows(spark, arrivals, "fact_transactions").where(F.isnotnull("trans_date"))
-    hours = (
-        with_city(dated, terminal_cities(static), like=static["fact_transactions"])
-        .groupBy("city", F.window("trans_date", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count("*").alias("transactions"),
-            F.count_if(is_rejected()).alias("rejects"),
-            money_total("amt").alias("amount"),
-        )
-    )
-
-    def store(warehouse: Warehouse, totals: DataFrame) -> None:
-        warehouse.replace(CITY_HOURS, totals)
-
-    return TableSink(target_dir, CITY_HOURS, store, complete=True).follow(hours, every)
 
+    def merge(warehouse: Warehouse, batch: DataFrame) -> None:
+        placed = with_city(batch, terminal_cities(Warehouse(spark, data_dir)))
+        _add_to_hours(warehouse, CITY_HOURS, "city", placed)
 
-def _add_to_hours(warehouse: Warehouse, batch: DataFrame) -> None:
-    arrived = _counted(batch.where(all_present("terminal", "trans_date"))).select(
-        "terminal",
-        slot_start(slot_of("trans_date", HOUR), HOUR).alias("hour_start"),
-        "transactions",
-        "rejects",
-        F.col("amt").cast(MONEY_TOTAL).alias("amount"),
-    )
-    warehouse.declare(TERMINAL_HOURS, arrived.schema, by_day="hour_start")
-    days = distinct_days(arrived, "hour_start")
-    totals = (
-        warehouse.read_days(TERMINAL_HOURS, days)
-        .unionByName(arrived)
-        .groupBy("terminal", "hour_start")
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            F.sum("rejects").alias("rejects"),
-            money_total("amount").alias("amount"),
-        )
-    )
-    warehouse.replace_days(TERMINAL_HOURS, totals, "hour_start", days)
+    transactions = arriving_rows(spark, arrivals, "fact_transactions")
+    return TableSink(target_dir, CITY_HOURS, merge).follow(transactions, every)
 
 
 def stream_terminal_rejects(
@@ -93,8 +85,12 @@ def stream_terminal_rejects(
 
     An hour is never closed: a late transaction is added to it whenever it comes.
     """
+
+    def merge(warehouse: Warehouse, batch: DataFrame) -> None:
+        _add_to_hours(warehouse, TERMINAL_HOURS, "terminal", batch.where(F.isnotnull("terminal")))
+
     transactions = arriving_rows(spark, arrivals, "fact_transactions")
-    return TableSink(target_dir, TERMINAL_HOURS, _add_to_hours).follow(transactions, every)
+    return TableSink(target_dir, TERMINAL_HOURS, merge).follow(transactions, every)
 
 
 def _add_to_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -106,21 +102,26 @@ def _add_to_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
         "rejects",
         "trans_date AS filed_under",
     )
-    warehouse.declare(ALL_BURSTS, arrived.schema, by_day="filed_under")
+    for table in (ALL_BURSTS, REJECTED_BURSTS):
+        warehouse.declare(table, arrived.schema, by_day="filed_under")
     days = {None, *with_adjacent_days(distinct_days(arrived, "first_date"))}
     is_short = F.col("last_date") - F.col("first_date") < F.lit(LONG_BURST)
-    bursts = merge_spans(
-        warehouse.read_days(ALL_BURSTS, days).unionByName(arrived),
-        ["card_num"],
-        "first_date",
-        "last_date",
-        continues=lambda start, reach: start - reach < F.lit(BURST_PAUSE),
-        totals={"transactions": F.sum, "rejects": F.sum},
-        slot=slot_of("first_date", BURST_PAUSE),
-    ).withColumn("filed_under", F.when(is_short, F.col("first_date")))
-    warehouse.replace_days(ALL_BURSTS, bursts, "filed_under", days)
-    rejected = warehouse.read_days(ALL_BURSTS, days).where(F.col("rejects") >= LEAST_REJECTS)
-    warehouse.replace_days(REJECTED_BURSTS, rejected, "filed_under", days)
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return merge_spans(
+            stored.unionByName(arrived),
+            ["card_num"],
+            "first_date",
+            "last_date",
+            continues=lambda start, reach: start - reach < F.lit(BURST_PAUSE),
+            totals={"transactions": F.sum, "rejects": F.sum},
+            slot=slot_of("first_date", BURST_PAUSE),
+        ).withColumn("filed_under", F.when(is_short, F.col("first_date")))
+
+    cards = Touched(arrived, "card_num")
+    bursts = cards.revise(warehouse, ALL_BURSTS, merge, days)
+    rejected = cards.among(bursts.where(F.col("rejects") >= LEAST_REJECTS))
+    cards.revise(warehouse, REJECTED_BURSTS, lambda _: rejected, days)
 
 
 def stream_card_bursts(

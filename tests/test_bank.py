@@ -79,5 +79,9 @@ def test_a_reading_as_of_a_fixed_moment_is_not_checked_again(spark, database, mo
     url, execute = database
     edit_after_each_reading(monkeypatch, execute, ["DELETE FROM bank.cards"])
     # This database cannot read the past. A table alias stands where such a clause would.
-    extract = LiveBank(spark, url, as_of="AS moment", attempts=1).extract(MARKS)[CARDS]
-    assert_rows(extract.keys, zip(KEYS))
+    session = spark.newSession()
+    for field, value in {"as_of": "AS moment", "attempts": "1", "connections": "3"}.items():
+        session.conf.set(bank.BANK_SETTINGS[field], value)
+    source = open_bank(session, url)
+    assert source == LiveBank(session, url, connections=3, as_of="AS moment", attempts=1)
+    assert_rows(source.extract(MARKS)[CARDS].keys, zip(KEYS))

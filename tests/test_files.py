@@ -13,7 +13,7 @@ from pyspark.errors import PythonException
 from ledgerwatch.loads.intake import file_intake_and_archive, read_spreadsheet_feeds
 from ledgerwatch.loads.transactions import FACT, QUARANTINE, load_transactions
 from ledgerwatch.sources.inbox import Inbox
-from ledgerwatch.sources.line_files import read_lines
+from ledgerwatch.sources.line_files import WINDOWS_LINES_SETTING, read_lines
 from ledgerwatch.sources.sheets import BLACKLIST_SHEETS, TERMINAL_SHEETS
 from ledgerwatch.sources.warehouse import Warehouse
 from tests.support import HEADER, assert_rows, assert_table, write_table
@@ -84,12 +84,17 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, inbo
     (inbox / "windows").write_bytes("\r\n".join([*texts, ""]).encode())
     written = datetime(2024, 4, 2, 1, tzinfo=timezone.utc).timestamp()
     os.utime(inbox / "windows", (written, written))
-    waiting = Inbox(session, inbox).waiting()
-    assert [file.day for file in waiting] == [date(2024, 4, 1), date(2024, 4, 2)]
-    assert_rows(
-        read_lines(Inbox(session, inbox), waiting),
-        [(file.name, file.day, *line) for file in waiting for line in enumerate(texts, 1)],
-    )
+    files = Inbox(session, inbox)
+    unix, windows = waiting = files.waiting()
+    assert list(map(files.days.of, waiting)) == [date(2024, 4, 1), date(2024, 4, 2)]
+
+    def lines(file, end: str = "") -> list[tuple]:
+        day = files.days.of(file)
+        return [(file.name, day, number, text + end) for number, text in enumerate(texts, 1)]
+
+    assert_rows(read_lines(files, waiting), lines(unix) + lines(windows, "\r"))
+    session.conf.set(WINDOWS_LINES_SETTING, "true")
+    assert_rows(read_lines(files, waiting), lines(unix) + lines(windows))
 
 
 def test_intake_takes_each_matching_file_once_and_keeps_its_content(spark, inbox, tmp_path):

@@ -10,11 +10,15 @@ from pathlib import Path
 import pytest
 
 from ledgerwatch.definitions import definitions
+from ledgerwatch.loads.watermarks import watermarks
 from ledgerwatch.model import NEVER_LOADED, WAREHOUSE_SCHEMAS
 from ledgerwatch.plans import daily
 from ledgerwatch.plans.backlog import RUN_LOG, backlog_catch_up
+from ledgerwatch.plans.rebuild import rebuild_from_archive
+from ledgerwatch.plans.retirement import COLD_PUBLISHED, retire_old_rows
 from ledgerwatch.plans.setup import adopt_tables, first_load
-from ledgerwatch.sources.warehouse import Warehouse
+from ledgerwatch.sources.inbox import DAY_FORMAT_SETTING
+from ledgerwatch.sources.warehouse import Warehouse, writing
 from tests.support import (
     HEADER,
     OPEN,
@@ -27,6 +31,7 @@ from tests.support import (
     write_table,
     write_tables,
 )
+from tests.test_files import write_workbook
 
 STATEMENTS = definitions()
 LOADED_TABLES = {
@@ -200,3 +205,98 @@ def test_a_backlog_equals_its_days_loaded_one_at_a_time(spark, awkward_dir, tmp_
     assert_rows(backlog_catch_up(spark, awkward_dir, tmp_path / "warehouse"), expected)
     for table in tables:
         assert_rows(Warehouse(spark, tmp_path / "warehouse")[table], rows[table])
+
+
+def test_a_backlog_takes_up_late_days_and_files_and_names_an_overtaken_list(spark, tmp_path):
+    def catch_up(files: list[tuple[str, int]], sheet_day: int):
+        lines = [(name, date(2024, 4, day), 2, f"{name};;;;;;") for name, day in files]
+        sheet = [("A", "POS", "Omsk", "x", date(2024, 4, sheet_day))]
+        staged = write_tables(tmp_path / "staged", transaction_lines=lines, terminal_sheets=sheet)
+        backlog_catch_up(spark, staged, tmp_path / "warehouse")
+        return Warehouse(spark, tmp_path / "warehouse")["fact_transactions"][["trans_id"]]
+
+    catch_up([("a", 1), ("c", 3)], sheet_day=3)
+    assert_rows(catch_up([("a", 1), ("b", 2), ("c", 3), ("d", 3)], sheet_day=3), zip("abcd"))
+    with pytest.raises(ValueError, match="2024-04-02.* cannot follow that of 2024-04-03"):
+        catch_up([], sheet_day=2)
+
+
+def write_sheet(path: Path, rows: list[tuple]) -> None:
+    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'.format
+    write_workbook(path, ["".join(map(cell, row)) for row in rows])
+
+
+@pytest.fixture
+def one_client(tmp_path) -> str:
+    """A source system with one made-up client."""
+    return write_tables(
+        tmp_path / "bank",
+        bank_cards=[("K", "a", "2024-01-01", None)],
+        bank_accounts=[("a", None, "c", "2024-01-01", None)],
+        bank_clients=[("c", "Roe", "Jo", None, None, "00 1", None, "+0", "2024-01-01", None)],
+    )
+
+
+def test_a_run_over_workbooks_never_reads_two_days_as_one(spark, one_client, tmp_path):
+    session = spark.newSession()
+    inbox, folder, archive = (tmp_path / name for name in ("inbox", "warehouse", "archive"))
+    inbox.mkdir()
+    first_load(session, one_client, folder)
+    for day, terminals in (("06042024", "AB"), ("07042024", "BC")):
+        write_sheet(inbox / f"terminals_{day}.xlsx", [(name, "POS") for name in terminals])
+        write_sheet(inbox / f"passport_blacklist_{day}.xlsx", [("2024-04-06", "00 1")])
+    run = partial(daily.daily_run, session, inbox, one_client, folder, archive, date(2024, 4, 7))
+    with pytest.raises(ValueError, match="terminals_06042024.xlsx.* name no day"):
+        run()
+    session.conf.set(DAY_FORMAT_SETTING, "ddMMyyyy")
+    assert_rows(run().select("passport", "event_type"), [("00 1", "invalid passport")])
+    assert_rows(Warehouse(spark, folder)["terminal_hist"][["terminal_id"]], zip("BC"))
+    assert len(list(archive.iterdir())) == 4
+
+
+def test_a_rebuild_replays_the_archive_day_by_day_across_a_crash(spark, one_client, tmp_path):
+    archive, folder = tmp_path / "archive", tmp_path / "warehouse"
+    archive.mkdir()
+    omsk, perm = ("A", "POS", "Omsk", "x"), ("B", "POS", "Perm", "y")
+    write_sheet(archive / "terminals_2024-04-01.xlsx.backup", [omsk])
+    write_sheet(archive / "terminals_2024-04-02.xlsx.backup", [perm])
+    write_sheet(archive / "passport_blacklist_2024-04-01.xlsx.backup", [("2024-04-01", "00 1")])
+    texts = {
+        "transactions_2024-04-01.csv.backup": "1;2024-04-01 23:50:00;5;K;;SUCCESS;A",
+        "transactions_2024-04-02.csv.backup": "2;2024-04-02 00:10:00;5;K;;SUCCESS;B",
+        "transactions_2024-04-02.csv.1.backup": "made-up noise",
+    }
+    for name, line in texts.items():
+        (archive / name).write_text(f"{HEADER}\n{line}")
+    kept = sorted(archive.iterdir())
+
+    with pytest.raises(Crash):
+        rebuild_from_archive(spark, archive, one_client, folder, progress=crash_at(daily.LOADED))
+    report = rebuild_from_archive(spark, archive, one_client, folder)
+    expected = [(1, "invalid passport"), (2, "invalid passport"), (2, "different cities")]
+    assert_rows(report.selectExpr("day(report_dt)", "event_type"), expected)
+    history = [(*omsk, "2024-04-01", "2024-04-01", 0), (*omsk, "2024-04-02", OPEN, 1)]
+    history.append(live(*perm, since="2024-04-02"))
+    rebuilt = Warehouse(spark, folder)
+    assert_table(rebuilt["terminal_hist"], "terminal_hist", history)
+    assert rebuilt["quarantined_lines"].count() == 1 and sorted(archive.iterdir()) == kept
+    with pytest.raises(FileExistsError):
+        rebuild_from_archive(spark, tmp_path, one_client, folder)
+
+
+def test_old_rows_end_in_exactly_one_place_across_a_crash(spark, awkward_dir, tmp_path):
+    folder, cold = tmp_path / "warehouse", tmp_path / "cold"
+    with writing(spark, awkward_dir, folder) as warehouse:
+        warehouse.split_by_day("fact_transactions", "trans_date")
+        marks = watermarks(warehouse)
+    retire = partial(retire_old_rows, spark, awkward_dir, folder, cold)
+    with pytest.raises(Crash):
+        retire(date(2024, 3, 20), progress=crash_at(COLD_PUBLISHED))
+    for _ in range(2):
+        assert_matches_sql(retire(), STATEMENTS["retire_old_rows"], awkward_dir)
+    for table in ("fact_transactions", "client_hist"):
+        both = Warehouse(spark, folder)[table].union(Warehouse(spark, cold)[table])
+        assert_matches_sql(both, f"FROM {table}", awkward_dir)
+    assert watermarks(Warehouse(spark, folder)) == marks
+    with pytest.raises(ValueError, match="not the cold storage of"):
+        retire_old_rows(spark, awkward_dir, tmp_path / "another", cold)

@@ -16,10 +16,13 @@ from ledgerwatch.definitions import definitions
 from ledgerwatch.loads.dimensions import load_terminal_changes
 from ledgerwatch.loads.transactions import FACT, QUARANTINE
 from ledgerwatch.model import SCHEMAS
+from ledgerwatch.operators.frames import without_rows
+from ledgerwatch.plans.upkeep import obsolete_folders
 from ledgerwatch.sources.inbox import Inbox
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming import alerts, blacklist, loads, monitors
 from ledgerwatch.streaming.batches import TableSink, arriving_rows
+from ledgerwatch.streaming.touched import Touched
 from tests.support import (
     HEADER,
     assert_matches_sql,
@@ -125,22 +128,82 @@ def test_a_late_transaction_bridges_two_bursts_of_several_days(spark, tmp_path):
     assert_rows(run().select("transactions", "rejects"), [(len(results), 2)])
 
 
-def test_small_batches_of_card_changes_leave_the_settled_history_alone(spark, tmp_path):
+@pytest.fixture
+def many_files(spark):
+    """A session that writes small tables as it writes large ones: in many files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "20")
+    return session
+
+
+def files_of(spark, folder, table: str) -> set[str]:
+    return set(Warehouse(spark, folder)[table].inputFiles())
+
+
+def test_the_stored_card_history_is_current_after_every_batch(many_files, tmp_path):
     history = [live(f"K{number}", "old") for number in range(100)]
     batches = [
         [("K1", "b", "2024-03-05", None), ("K2", "a", "2024-03-05", None)],
         [("K1", "c", "2024-03-05", None), ("K1", "a", "2024-03-01", None)],
         [(f"K{number}", "z", "2024-03-03", None) for number in range(2, 30)],
     ]
-    arrived, settled_files = [], []
+    arrived, files, target = [], [], tmp_path / "out"
     for number, batch in enumerate(batches):
         arrived += batch
         static = write_tables(tmp_path / str(number), card_hist=history, bank_cards=arrived)
         write_table(tmp_path / "in" / f"{number}.parquet", "bank_cards", batch)
-        stored = loads.stream_card_history(spark, tmp_path / "in", static, tmp_path / "out")
-        assert_matches_sql(stored, EXPECTED["history"], static)
-        settled_files.append(Warehouse(spark, tmp_path / "out")[loads.SETTLED_CARDS].inputFiles())
-    assert settled_files[0] == settled_files[1] != settled_files[2]
+        returned = loads.stream_card_history(many_files, tmp_path / "in", static, target)
+        stored = Warehouse(many_files, target)[loads.STREAMED_CARDS]
+        for rows in (returned, stored.drop("streamed")):
+            assert_matches_sql(rows, EXPECTED["history"], static)
+        files.append(files_of(many_files, target, loads.STREAMED_CARDS))
+    assert len(files[0]) >= 5 and len(files[0] - files[1]) == 1
+
+
+def busy_day() -> list[tuple]:
+    return [use(str(n), "10:00", f"K{n}", result="REJECT", terminal=f"T{n}") for n in range(200)]
+
+
+@pytest.mark.parametrize(
+    ("name", "job", "table"),
+    [
+        ("bursts", monitors.stream_card_bursts, monitors.ALL_BURSTS),
+        ("hours", monitors.stream_terminal_rejects, monitors.TERMINAL_HOURS),
+        ("traffic", monitors.stream_city_traffic, monitors.CITY_HOURS),
+    ],
+)
+def test_one_late_row_rewrites_one_file_of_its_day(many_files, tmp_path, name, job, table):
+    late, target = use("late", "10:05", "K7", result="REJECT", terminal="T7"), tmp_path / "out"
+    terminals = [live(f"T{n}", "POS", f"City {n}", "x") for n in range(200)]
+    static = write_tables(tmp_path, fact_transactions=[*busy_day(), late], terminal_hist=terminals)
+    options, files = {"data_dir": static} if name == "traffic" else {}, []
+    for number, batch in enumerate([busy_day(), [late]]):
+        write_table(tmp_path / "in" / f"{number}.parquet", FACT, batch)
+        stored = job(many_files, tmp_path / "in", target_dir=target, **options)
+        files.append(files_of(many_files, target, table))
+    assert len(files[0]) == 10 and len(files[0] - files[1]) == len(files[1] - files[0]) == 1
+    assert_matches_sql(stored, EXPECTED[name], static)
+    assert obsolete_folders(many_files, target, 1).where(f"folder LIKE '%/{table}/%'").isEmpty()
+
+
+def test_a_late_row_is_compared_only_with_stored_rows_like_it(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def compare(batch, stored):
+        compared.append(stored.count())
+        return without_rows(batch, stored)
+
+    monkeypatch.setattr(loads, "without_rows", compare)
+    for number, batch in enumerate([busy_day(), [busy_day()[7], use("late", "10:05")]]):
+        write_table(tmp_path / "in" / f"{number}.parquet", FACT, batch)
+        stored = loads.stream_unique_transactions(spark, tmp_path / "in", tmp_path / "out")
+    assert compared == [0, 1] and stored.count() == 201
+
+
+def test_a_few_touched_keys_reach_the_scan(spark, awkward_dir, capsys):
+    uses = Warehouse(spark, awkward_dir)[FACT]
+    Touched(uses.where("card_num IN ('K1', 'K2')"), "card_num").among(uses).explain("formatted")
+    assert "PushedFilters: [In(card_num, [K1,K2])" in capsys.readouterr().out
 
 
 def test_the_streamed_report_takes_up_newly_loaded_histories(spark, tmp_path):
@@ -172,22 +235,29 @@ def test_dropped_files_are_loaded_once_and_archived(spark, tmp_path):
     assert len(list(archive.glob("transactions ?.csv.backup"))) == 3
 
 
-def test_a_crash_after_archiving_neither_loses_nor_repeats_a_file(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("moved", [False, True])
+def test_a_name_used_again_across_a_crash_is_loaded_and_archived_once(
+    spark, tmp_path, monkeypatch, moved
+):
     inbox, target, archive = (tmp_path / name for name in ("inbox", "warehouse", "archive"))
     inbox.mkdir()
-    (inbox / "transactions_1.csv").write_text(f"{HEADER}\n1;;;;;;")
+    (inbox / "transactions.csv").write_text(f"{HEADER}\n1;;;;;;")
     move_files = Inbox.archive
 
-    def move_then_crash(*arguments):
-        move_files(*arguments)
+    def crash(*arguments):
+        if moved:
+            move_files(*arguments)
         raise RuntimeError("the machine is lost")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Inbox, "archive", move_then_crash)
+        patch.setattr(Inbox, "archive", crash)
         loads.stream_file_drop(spark, inbox, target, archive)
-    (inbox / "transactions_2.csv").write_text(f"{HEADER}\n2;;;;;;")
+    (inbox / "transactions.csv").write_text(f"{HEADER}\n2;;;;;;")
     stored = loads.stream_file_drop(spark, inbox, target, archive)
-    assert_rows(stored.select("trans_id"), [("1",), ("2",)])
+    assert_rows(stored[["file_name", "trans_id"]], [("transactions.csv", key) for key in "12"])
+    archived = {file.name: file.read_text()[-7] for file in archive.rglob("*.*")}
+    assert archived == {"transactions.csv.backup": "1", "transactions.csv.1.backup": "2"}
+    assert not list(inbox.iterdir())
 
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):

@@ -76,6 +76,16 @@ def test_compacting_merges_the_files_of_crowded_days_only(spark, notes, tmp_path
     assert len(compacted.inputFiles()) == 3
 
 
+def test_a_table_without_days_is_compacted_whole_and_every_version_is_found(spark, notes, tmp_path):
+    for number in range(1, 6):
+        with writing(spark, tmp_path, tmp_path) as warehouse:
+            warehouse.append("notes", notes(("a", MONDAY)))
+        assert Warehouse(spark, tmp_path).version == number
+    assert_rows(compact_days(spark, tmp_path, "notes", least_folders=5), [(None,)])
+    compacted = Warehouse(spark, tmp_path)["notes"]
+    assert compacted.count() == 5 and len(compacted.inputFiles()) == 1
+
+
 def test_only_folders_that_no_kept_version_uses_are_obsolete(spark, notes, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.replace("notes", notes(("old", MONDAY)))
