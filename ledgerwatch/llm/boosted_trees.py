@@ -46,7 +46,8 @@ def _grow(features: np.ndarray, slopes: np.ndarray, curves: np.ndarray, depth: i
     best = LEAST_GAIN + slope**2 / (curve + RIDGE), None, None
     for feature in range(features.shape[1] if depth else 0):
         values, codes = np.unique(features[:, feature], return_inverse=True)
-        low_slopes, low_curves = (np.bincount(codes, sums).cumsum()[:-1] for sums in (slopes, curves))
+        low_slopes = np.bincount(codes, slopes).cumsum()[:-1]
+        low_curves = np.bincount(codes, curves).cumsum()[:-1]
         gains = low_slopes**2 / (low_curves + RIDGE)
         gains += (slope - low_slopes) ** 2 / (curve - low_curves + RIDGE)
         if gains.max(initial=0) > best[0]:

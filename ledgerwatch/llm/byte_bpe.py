@@ -73,7 +73,8 @@ class Codec:
         store(self._pairs, *np.array(pairs, np.int64).reshape(-1, 2).T)
         # A piece that is a token is taken whole, also where merging would not arrive at it.
         ids = np.flatnonzero(self._sizes).astype(ID)
-        ids = ids[pc.binary_length(self._merge_short(self._tokens.take(ids))).to_numpy() > ID.itemsize]
+        merged = self._merge_short(self._tokens.take(ids))
+        ids = ids[pc.binary_length(merged).to_numpy() > ID.itemsize]
         self._whole = self._tokens.take(ids), cut_bytes(ids, np.arange(len(ids) + 1) * ID.itemsize)
         self._cached_pieces, self._cached_ids = self._whole
 
@@ -89,7 +90,8 @@ class Codec:
         def make_offers(firsts: np.ndarray) -> None:
             seconds = firsts + self._sizes[ids[firsts]]
             ranks = look_up(self._pairs, ids[firsts] << 32 | ids[seconds])
-            offers[firsts] = (np.where(opens[seconds], ABSENT, ranks) << 32 | firsts).view(np.uint64)
+            ranks[opens[seconds]] = ABSENT
+            offers[firsts] = (ranks << 32 | firsts).view(np.uint64)
 
         places = np.arange(len(data))
         make_offers(places)
@@ -121,7 +123,8 @@ class Codec:
         long = (found == ABSENT) & (pc.binary_length(pieces).to_numpy() > SHORT_PIECE_BYTES)
         short = (found == ABSENT) & ~long
         long_ids = pa.array(map(self._merge_long, as_objects(pieces.filter(long))), pieces.type)
-        ids = pa.concat_arrays([self._cached_ids, self._merge_short(pieces.filter(short)), long_ids])
+        short_ids = self._merge_short(pieces.filter(short))
+        ids = pa.concat_arrays([self._cached_ids, short_ids, long_ids])
         merged = np.concatenate([np.flatnonzero(short), np.flatnonzero(long)])
         found[merged] = np.arange(len(self._cached_ids), len(ids))
         worth_it = short & recurring

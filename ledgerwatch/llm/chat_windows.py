@@ -38,7 +38,7 @@ DIGESTS = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, l
 
 @dataclass(frozen=True)
 class Budget:
-    """The tokens of a window and the limits of its history. A new window starts with each section."""
+    """The tokens of a window and the limits of its history. Each section starts a new window."""
 
     tokens: int = 2048
     history_tokens: int = 512
@@ -91,7 +91,7 @@ def _numbered(turns: DataFrame) -> DataFrame:
 
 
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Each turn in its own ``section``, and in the later ones that repeat it, with the ``reason``."""
+    """Each turn in its own ``section`` and in later ones that repeat it, with the ``reason``."""
     size = budget.section_turns
     lengths = turns.groupBy("conversation").agg(F.count("*").alias("length"))
     long = materialize(lengths.where(F.col("length") > size))
@@ -100,7 +100,8 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         array(struct(position DIV {size} AS section, {OWN} AS reason)),
         CASE
             WHEN position = 0 AND role = '{SYSTEM}' THEN transform(
-                sequence(1L, (length - 1) DIV {size}), n -> struct(n AS section, {OPENING} AS reason))
+                sequence(1L, (length - 1) DIV {size}),
+                n -> struct(n AS section, {OPENING} AS reason))
             WHEN position % {size} >= {size - budget.history_turns}
                 THEN array(struct(position DIV {size} + 1 AS section, {HISTORY} AS reason))
             ELSE array() END)"""
@@ -156,16 +157,18 @@ def format_conversations(
         for batch, sections in whole_groups(row_portions(batches, "text"), ["conv_id", "section"]):
             rows = batch.to_pylist()
             rendered = [template.render(row["role"], row["text"]) for row in rows]
-            tokens = codec.value.encode(pa.array(own[0] for own in rendered))["n_tokens"].to_pylist()
+            encoded = codec.value.encode(pa.array(text for text, _, _ in rendered))
+            tokens = encoded["n_tokens"].to_pylist()
             made = (_windows(rows[own], rendered[own], tokens[own], budget) for own in sections)
             yield pa.RecordBatch.from_pylist([row for windows in made for row in windows], schema)
 
     conv_id = F.col("conv_id").cast("long").alias("conv_id")
     texts = [whole_text(name).alias(name) for name in ("role", "text")]
     # Within a struct, null ids equal each other in joins.
-    sections = _sections(turns.select(F.struct(conv_id).alias("conversation"), "turn", *texts), budget)
+    turns = turns.select(F.struct(conv_id).alias("conversation"), "turn", *texts)
     return (
-        sections.select("conversation.conv_id", "section", "reason", "turn", "role", "text")
+        _sections(turns, budget)
+        .select("conversation.conv_id", "section", "reason", "turn", "role", "text")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "reason", *_turn_order())
         .mapInArrow(format_sections, WINDOWS)

@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import as_matrix, rows_as_lists, whole_groups
-from ledgerwatch.llm.grouping import least_in_group, sorted_tiles
+from ledgerwatch.llm.grouping import (
+    drawn_by_hash,
+    in_all_tiles,
+    least_in_group,
+    sorted_tiles,
+    with_link_counts,
+)
 from ledgerwatch.operators.components import least_connected
 from ledgerwatch.sources.scratch import materialize
 
@@ -57,8 +63,7 @@ def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> n
     """Sampled vectors that lie well apart. Several within one family would tear it to pieces."""
     rows = vectors.count()
     wanted = min(index.max_pivots, math.ceil(4 * math.sqrt(rows)))
-    drawn = vectors.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(rows, 1))) < 2 * wanted)
-    sample = _directions(drawn.orderBy("fingerprint").limit(wanted).toArrow()["vector"])
+    sample = _directions(drawn_by_hash(vectors, "fingerprint", wanted, rows).toArrow()["vector"])
     sample, apart = sample.astype(np.float32), np.ones(len(sample), bool)
     for place, pivot in enumerate(sample):
         if apart[place]:
@@ -110,7 +115,7 @@ def _link_tiles(batches: Batches, threshold: float, posted: int, shared: int) ->
             close = directions[left] @ directions[right].T >= threshold
             ones, others = np.nonzero(close & candidates[in_left][:, in_right])
             ends = np.stack([left[ones], right[others]])
-            links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(rows)).astype(np.int64)
+            links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(rows)).astype(int)
             roots = rows["fingerprint"].take(least_connected(ends, len(rows)))
             found = {"fingerprint": rows["fingerprint"], "root": roots, "links": links}
             if ends.size:
@@ -125,13 +130,7 @@ def _links(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFram
     postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted)))
     # One row per pivot, so this is as bounded as the pivots are.
     lists = postings.groupBy("pivot").agg(F.ceil(F.count("*") / index.chunk_rows).alias("chunks"))
-    tiles = (
-        postings.join(F.broadcast(lists), "pivot")
-        .withColumn("chunk", F.pmod(F.xxhash64("fingerprint", "pivot"), "chunks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-        .drop("chunks", "partner")
-    )
+    tiles = in_all_tiles(postings.join(F.broadcast(lists), "pivot"), F.xxhash64("fingerprint"))
     return sorted_tiles(tiles, TILE, "fingerprint").mapInArrow(
         lambda batches: _link_tiles(batches, threshold, index.posted, shared),
         "fingerprint string, root string, links long",
@@ -164,12 +163,5 @@ def near_duplicate_vectors(
         .agg(F.count("*").alias("copies"))
     )
     links = materialize(_links(distinct, threshold, index))
-    copies = distinct.where("copies > 1").selectExpr("fingerprint", "copies - 1 AS links")
-    degrees = copies.union(links.select("fingerprint", "links")).groupBy("fingerprint")
-    rows = rows.join(materialize(degrees.agg(F.sum("links").alias("links"))), "fingerprint", "left")
-    return least_in_group(rows, links, "vec_id", "component_id").selectExpr(
-        "vec_id",
-        "nvl(links, 0) AS n_links",
-        "component_id",
-        "nvl(vec_id = component_id, false) AS kept",
-    )
+    rows = least_in_group(with_link_counts(rows, distinct, links), links, "vec_id", "component_id")
+    return rows.withColumn("kept", F.expr("nvl(vec_id = component_id, false)"))

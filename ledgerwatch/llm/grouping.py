@@ -1,4 +1,4 @@
-"""Steps that the duplicate finders share: from links to groups, tiles, and picking rows by key."""
+"""Steps that several operators share: from links to groups, tiles, and picking rows by key."""
 
 from __future__ import annotations
 
@@ -29,12 +29,36 @@ def least_in_group(rows: DataFrame, links: DataFrame, value: Column | str, name:
     return grouped.join(least, "group").drop("group")
 
 
+def with_link_counts(rows: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``: a row's other ``copies``, and the ``links`` counted for its fingerprint."""
+    copies = distinct.where("copies > 1").selectExpr("fingerprint", "copies - 1 AS links")
+    counted = copies.union(links.select("fingerprint", "links"))
+    totals = materialize(counted.groupBy("fingerprint").agg(F.sum("links").alias("n_links")))
+    return rows.join(totals, "fingerprint", "left").fillna(0, "n_links")
+
+
+def in_all_tiles(rows: DataFrame, lot: Column) -> DataFrame:
+    """Deal a group's rows to its ``chunks``, and each chunk to every tile (low, high) it is in."""
+    return (
+        rows.withColumn("chunk", F.pmod(lot, "chunks"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+        .drop("chunks", "partner")
+    )
+
+
 def sorted_tiles(rows: DataFrame, tile: list[str], *order: Column | str) -> DataFrame:
     """Bring the rows of each tile together. Tiles are costly for their size, so none are merged."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *tile).sortWithinPartitions(*tile, *order)
 
 
+def drawn_by_hash(rows: DataFrame, key: str, wanted: int, total: int) -> DataFrame:
+    """At most ``wanted`` of ``total`` rows with distinct keys, the same ones on every run."""
+    lot = F.pmod(F.xxhash64(key), F.lit(max(total, 1)))
+    return rows.where(lot < 2 * wanted + 32).orderBy(lot, key).limit(wanted)
+
+
 def maybe_listed(rows: DataFrame, listed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be in ``listed``, and those whose key is not, without a shuffle.
 

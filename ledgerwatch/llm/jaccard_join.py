@@ -23,8 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.batches import row_portions, whole_groups, whole_text
-from ledgerwatch.llm.grouping import least_in_group, maybe_listed, sorted_tiles
-from ledgerwatch.llm.parity_sketches import ShingleSets, Similarity
+from ledgerwatch.llm.grouping import (
+    in_all_tiles,
+    least_in_group,
+    maybe_listed,
+    sorted_tiles,
+    with_link_counts,
+)
+from ledgerwatch.llm.parity_sketches import Comparison, ShingleSets, Similarity, unite
 from ledgerwatch.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -73,14 +79,15 @@ def _sketches(texts: DataFrame, key: str, similarity: Similarity) -> DataFrame:
         for batch in row_portions(batches, "text"):
             sets = ShingleSets.of(batch["text"], similarity.width)
             owners, shared, blocks = similarity.sketch(sets)
-            yield pa.record_batch({key: batch[key].take(owners), "shared": shared, "blocks": blocks})
+            keys = batch[key].take(owners)
+            yield pa.record_batch({key: keys, "shared": shared, "blocks": blocks})
 
     schema = f"{key} long, shared long, blocks array<long>"
     return texts.select(key, "text").mapInArrow(sketch, schema)
 
 
 def _suspects(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """One text for each distinct set that shares enough blocks with the corpus to have a partner."""
+    """One text for each distinct set that shares enough blocks with others to have a partner."""
     lone_blocks = (
         _sketches(texts, "owner", similarity)
         .select("owner", F.explode("blocks").alias("block"))
@@ -96,13 +103,13 @@ def _suspects(texts: DataFrame, profiles: DataFrame, similarity: Similarity) ->
     chosen = materialize(
         filled.join(owners, "owner", "semi")
         .groupBy("fingerprint")
-        .agg(F.min(F.struct("owner", "text_hash")).alias("first"))
-        .select("fingerprint", "first.*")
+        .agg(F.min(F.struct("owner", "text_hash")).alias("first"), F.count("*").alias("copies"))
+        .select("fingerprint", "copies", "first.*")
     )
     candidates, _ = maybe_listed(texts, chosen, "owner")
     return (
         candidates.join(chosen, ["owner", "text_hash"])
-        .select("fingerprint", "text")
+        .select("fingerprint", "copies", "text")
         .distinct()
         .withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)))
         .withColumn("node", F.monotonically_increasing_id())
@@ -127,7 +134,7 @@ def _cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
         .where("size(blocks) >= shared")
         .selectExpr("node", "slice(blocks.leader, 1, int(size(blocks) - shared + 1)) AS rarest")
         .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list(F.array_distinct("rarest")))).alias("leaders"))
+        .agg(F.expr("array_distinct(flatten(collect_list(array_distinct(rarest)))) AS leaders"))
     )
     homes = leaders.selectExpr("node AS leader", "array_min(leaders) AS home")
     return (
@@ -150,7 +157,7 @@ def _verify(members: DataFrame, similarity: Similarity, *order: str) -> DataFram
             for tile in tiles:
                 _, first, inverse = np.unique(codes[tile], return_index=True, return_inverse=True)
                 firsts[tile] = tile.start + first[inverse]
-                similarity.merge_classes(sets[tile], firsts[tile])
+                Comparison(sets[tile], similarity).merge_classes(firsts[tile])
             kept = rows.select(["cell", "node", "bytes", "fingerprint"])
             yield kept.append_column("root", rows["root"].take(firsts))
 
@@ -200,20 +207,54 @@ def _leftover_tiles(classes: DataFrame, chunk_bytes: int) -> DataFrame:
     )
 
 
+def _count_links(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each set with links in a tile: how many rows it links to, and its ``root`` there."""
+    tile_key = ["cell", "low", "high"]
+
+    def count(batches: Batches) -> Batches:
+        for batch, tiles in whole_groups(row_portions(batches, "text"), tile_key):
+            sets = ShingleSets.of(batch["text"], similarity.width)
+            roots, links = np.arange(len(batch)), np.zeros(len(batch), np.int64)
+            for tile in tiles:
+                rows, comparison = batch[tile], Comparison(sets[tile], similarity)
+                chunks, copies = rows["chunk"].to_numpy(), rows["copies"].to_numpy()
+                earlier = rows["earlier"].flatten().to_numpy()
+                holders = rows["earlier"].value_parent_indices().to_numpy()
+                for one in range(len(rows) - 1):
+                    due = (chunks != chunks[one]) | rows["low"][0].equals(rows["high"][0])
+                    due[: one + 1] = False
+                    # A pair that meets in several cells is counted in the first of them.
+                    due[holders[np.isin(earlier, earlier[holders == one])]] = False
+                    partners = comparison.partners(one, np.flatnonzero(due))
+                    links[tile][partners] += copies[one]
+                    links[tile][one] += copies[partners].sum()
+                    unite(roots[tile], one, partners)
+            found = {"fingerprint": batch["fingerprint"], "root": batch["fingerprint"].take(roots)}
+            yield pa.record_batch(found | {"links": links}).filter(links > 0)
+
+    tiles = sorted_tiles(members, tile_key, "node")
+    return tiles.mapInArrow(count, "fingerprint string, root string, links long")
+
+
+def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of a narrow row for each document, of the suspects, and of their cells."""
+    profiles = materialize(_profiles(texts, similarity))
+    suspects = materialize(_suspects(texts, profiles, similarity))
+    alone = F.concat(F.lit("empty "), F.col("owner"))
+    fingerprint = F.when(F.col("n_shingles") > 0, F.col("fingerprint")).otherwise(alone)
+    rows = profiles.drop("blocks", "spare").withColumn("fingerprint", fingerprint)
+    return rows, suspects, materialize(_cells(suspects, similarity))
+
+
 def _linked_rows(
     texts: DataFrame, similarity: Similarity, chunk_bytes: int
 ) -> tuple[DataFrame, DataFrame]:
     """A narrow row for each document, and links between fingerprints that span every group."""
-    profiles = materialize(_profiles(texts, similarity))
-    suspects = materialize(_suspects(texts, profiles, similarity))
-    chunks = _anchored_chunks(materialize(_cells(suspects, similarity)), chunk_bytes)
-    members = chunks.join(suspects, "node").withColumn("root", F.col("fingerprint"))
+    rows, suspects, cells = _candidates(texts, similarity)
+    members = _anchored_chunks(cells, chunk_bytes).join(suspects, "node")
+    members = members.withColumn("root", F.col("fingerprint"))
     classes = materialize(_verify(members, similarity, "ordinary"))
     leftovers = _leftover_tiles(classes, chunk_bytes).join(suspects, "node")
-
-    alone = F.concat(F.lit("empty "), F.col("owner"))
-    fingerprint = F.when(F.col("n_shingles") > 0, F.col("fingerprint")).otherwise(alone)
-    rows = profiles.drop("blocks", "spare").withColumn("fingerprint", fingerprint)
     return rows, classes.union(_verify(leftovers, similarity))
 
 
@@ -232,6 +273,28 @@ def jaccard_groups(
     return least_in_group(rows, links, "doc_id", "component_id")
 
 
+def jaccard_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """The result of :func:`jaccard_groups` with ``n_links``: how many other rows a row links with.
+
+    No pair is ever written out, but every link between different texts has to be verified. The
+    time therefore grows with the square of a family of near copies, spread over many tiles.
+    """
+    rows, suspects, cells = _candidates(_texts(docs), similarity)
+    chunks = F.ceil(F.sum("bytes") / (chunk_bytes * LEFTOVER_FACTOR)).alias("chunks")
+    homes = cells.groupBy("node").agg(F.collect_list("cell").alias("cells"))
+    members = (
+        homes.withColumn("cell", F.explode("cells"))
+        .selectExpr("cell", "node", "filter(cells, other -> other < cell) AS earlier")
+        .join(materialize(cells.groupBy("cell").agg(chunks)), "cell")
+    )
+    tiles = in_all_tiles(members, F.xxhash64("node")).join(suspects, "node")
+    links = materialize(_count_links(tiles, similarity))
+    rows = with_link_counts(rows.select("doc_id", "n_shingles", "fingerprint"), suspects, links)
+    return least_in_group(rows, links, "doc_id", "component_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:

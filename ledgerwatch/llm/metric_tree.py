@@ -100,8 +100,9 @@ class TreeSearch:
         if self._children[entries[0]] == NO_CHILD:
             self._offer(askers, self._ids[entries], scores)
         else:
-            below, distances = np.ix_(askers, self._children[entries]), self._distances(askers, scores)
-            self._to_routing[below], self._queue[below] = distances, distances - self._radii[entries]
+            below = np.ix_(askers, self._children[entries])
+            self._to_routing[below] = self._distances(askers, scores)
+            self._queue[below] = self._to_routing[below] - self._radii[entries]
 
     def _offer(self, askers: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         scores[self._query_ids[askers, None] == ids] = NO_SCORE

@@ -52,7 +52,7 @@ class Mixture:
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if min(weights, default=-1) < 0 or self.share < 0:
-            raise ValueError("there must be weights, and neither they nor the share may be negative")
+            raise ValueError("weights are needed, and neither they nor the share may be negative")
         if min(self.max_epochs, self.block_words, self.shard_blocks) < 1:
             raise ValueError("epochs, blocks and shards must not be empty")
 
@@ -76,10 +76,11 @@ def _sized_rows(docs: DataFrame, seed: int) -> DataFrame:
     distinct = docs.groupBy(
         _row_key(docs).alias("key"), "doc_id", "source", size.cast("long").alias("size")
     ).agg(F.count("*").alias("copies"))
+    last = f"least(first + {COPIES_AT_ONCE}, copies) - 1"
     return (
         distinct.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_AT_ONCE})) AS first")
         .repartition("key", "first")
-        .selectExpr("*", f"explode(sequence(first, least(first + {COPIES_AT_ONCE}, copies) - 1)) copy")
+        .selectExpr("*", f"explode(sequence(first, {last})) AS copy")
         .withColumn("lot", F.xxhash64(F.lit(seed), "key", "copy"))
         .drop("copies", "first", "copy")
     )
@@ -159,10 +160,10 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """
     listed = F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"]
     nodes = quotas.agg(listed.alias("quotas"), F.sum("quota").alias("blocks")).selectExpr(
-        "blocks", "0L AS low", f"{shards}L AS high", "transform(quotas, q -> 0L) AS firsts", "quotas"
+        "*", "0L AS low", f"{shards}L AS high", "transform(quotas, quota -> 0L) AS firsts"
     )
     draw = let(
-        "named_struct('pool', pool - own, 'wanted', wanted - got, 'got', array_append(urn.got, got))",
+        "struct(pool - own AS pool, wanted - got AS wanted, array_append(urn.got, got) AS got)",
         pool="urn.pool",
         wanted="urn.wanted",
         got=_hypergeometric(f"{seed}, low, high, size(urn.got)"),
@@ -228,7 +229,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """The rows that :func:`plan_mix` uses, with all their columns: a shuffled shard per partition."""
+    """The rows that :func:`plan_mix` uses, with all columns: one shuffled shard per partition."""
     plan, shards = _plan(docs, mixture)
     uses = plan.where("shard IS NOT NULL").select(
         "key", F.struct("shard", F.xxhash64("lot", "epoch").alias("place")).alias("use")

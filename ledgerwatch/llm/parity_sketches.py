@@ -118,26 +118,42 @@ class Similarity:
         shared = blocks - (whole - part) * sizes // (whole + part)
         return owners, shared, as_lists(values.view(np.int64), ends)
 
-    def merge_classes(self, sets: ShingleSets, classes: np.ndarray) -> None:
-        """Give linked sets the same, least number in ``classes``.
 
-        Sets of one class are not compared. Others are intersected only if the Hamming distance of
-        their folded sketches allows a link.
-        """
-        (part, whole), sizes = self.ratio, sets.sizes
-        blocks = np.full(len(sizes), sizes.max() * FOLDED_BITS_PER_SHINGLE // 64 + 1)
-        folded = sets.parities(blocks, np.uint64(1) << (sets.hashes & 63)).reshape(len(sizes), -1)
-        for one in np.flatnonzero(sizes):
+class Comparison:
+    """Verifies links among a bounded number of sets.
+
+    Two sets are intersected only if the Hamming distance of their folded sketches allows a link.
+    """
+
+    def __init__(self, sets: ShingleSets, similarity: Similarity):
+        self._sets, self._sizes, self._ratio = sets, sets.sizes, similarity.ratio
+        blocks = np.full(len(self._sizes), self._sizes.max() * FOLDED_BITS_PER_SHINGLE // 64 + 1)
+        bits = np.uint64(1) << (sets.hashes & 63)
+        self._folded = sets.parities(blocks, bits).reshape(len(blocks), -1)
+
+    def partners(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the other sets that one set links with."""
+        (part, whole), sizes = self._ratio, self._sizes[others] + self._sizes[one]
+        distances = np.bitwise_count(self._folded[others] ^ self._folded[one]).sum(1, np.int64)
+        hopeful = (whole + part) * distances <= (whole - part) * sizes
+        if not (self._sizes[one] and hopeful.any()):
+            return others[:0]
+        own, theirs = self._sets[one : one + 1].hashes, self._sets.take(others[hopeful])
+        found = own.take(own.searchsorted(theirs.hashes), mode="clip") == theirs.hashes
+        common = np.diff(borders(found)[theirs.ends])
+        return others[hopeful][whole * common >= part * (sizes[hopeful] - common)]
+
+    def merge_classes(self, classes: np.ndarray) -> None:
+        """Give linked sets the same number in ``classes``. Sets of one class are not compared."""
+        for one in range(len(classes)):
             others = one + np.flatnonzero(classes[one:] != classes[one])
             if not len(others):
                 break
-            distances = np.bitwise_count(folded[others] ^ folded[one]).sum(axis=1, dtype=np.int64)
-            others = others[(whole + part) * distances <= (whole - part) * (sizes[others] + sizes[one])]
-            if not len(others):
-                continue
-            own, theirs = sets[one : one + 1].hashes, sets.take(others)
-            found = own.take(own.searchsorted(theirs.hashes), mode="clip") == theirs.hashes
-            common = np.diff(borders(found)[theirs.ends])
-            linked = others[whole * common >= part * (sizes[others] + sizes[one] - common)]
-            joined = classes[np.append(linked, one)]
-            classes[np.isin(classes, joined)] = joined.min()
+            unite(classes, one, self.partners(one, others))
+
+
+def unite(classes: np.ndarray, one: int, others: np.ndarray) -> None:
+    """Give the classes of some members the least of their numbers."""
+    if len(others):
+        joined = classes[np.append(others, one)]
+        classes[np.isin(classes, joined)] = joined.min()

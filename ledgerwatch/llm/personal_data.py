@@ -59,7 +59,8 @@ class Detector:
         # A learned span that lies within an earlier span adds nothing.
         return let(
             """transform(
-                filter(ordered, (span, at) -> at = 0 OR NOT span.learned OR span.end > reach[at - 1]),
+                filter(ordered, (span, at) ->
+                    at = 0 OR NOT span.learned OR span.end > reach[at - 1]),
                 span -> struct(span.kind AS kind, span.start AS start, span.end AS end,
                                1 - span.doubt AS probability))""",
             ordered=f"sort_array(concat({sortable(BASE_SPANS, True, '1D')}, {accepted}))",
@@ -71,7 +72,8 @@ class Detector:
 def _threshold(chances: np.ndarray, labels: np.ndarray, counts: np.ndarray, least: float) -> float:
     """The lowest cut from one half up at which the accepted examples are precise enough."""
     for cut in np.arange(50, 100) / 100:
-        if (accepted := counts * (chances >= cut)).any() and accepted @ labels >= least * accepted.sum():
+        accepted = counts * (chances >= cut)
+        if accepted.any() and accepted @ labels >= least * accepted.sum():
             return float(cut)
     return NEVER
 
@@ -86,10 +88,9 @@ def fit_detector(
     equal features are counted first, and ``max_examples`` bounds the counted rows that are fitted.
     """
     overlaps = "known.kind = span.kind AND known.start < span.end AND span.start < known.end"
+    candidates = on_text(CANDIDATES, "text")
     examples = (
-        labelled.selectExpr(
-            "spans", "pmod(xxhash64(text), 3) = 0 AS held", f"explode({on_text(CANDIDATES, 'text')}) span"
-        )
+        labelled.selectExpr("spans", "xxhash64(text) % 3 = 0 held", f"explode({candidates}) span")
         .selectExpr(
             f"{FEATURE_ARRAY} AS features",
             f"coalesce(exists(spans, known -> {overlaps}), false) AS label",
@@ -150,5 +151,5 @@ def redact(docs: DataFrame, detector: Detector, text: str = "text") -> DataFrame
         limits="array_prepend(found.end, 0)",
         done=running("limits", "greatest({}, {})"),
     )
-    changed = on_text(let(f"IF(size(found) > 0, {rebuilt}, NULL)", found=detector.spans()), quoted(text))
-    return docs.withColumn(text, F.coalesce(F.expr(changed), F.col(quoted(text))))
+    changed = let(f"IF(size(found) > 0, {rebuilt}, NULL)", found=detector.spans())
+    return docs.withColumn(text, F.coalesce(F.expr(on_text(changed, quoted(text))), quoted(text)))

@@ -19,12 +19,13 @@ LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>
 # In a layout, # is a digit, % a hexadecimal digit, ^ a capital, ~ a word and ! a Luhn check digit.
 _ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_uppercase}
 _PHONES = ["(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####"]
-_NUMBERS = ["0## #######", "0# ## ## ## ##", "### ### ###", "##########", "###-####", "0####/######"]
+_NUMBERS = ["0## #######", "0# ## ## ## ##", "### ### ###", "##########", "###-####", "0###/#####"]
 _LONG_NUMBERS = ["################", "#### #### #### ####", "####-####-####-####", "############"]
 _PAPERS = ["#########", "^########", "^^#######", "#### ######", "### ## ####"]
 _DATES = ["19##-0#-1#", "1#.0#.19##", "#/2#/20##"]
 _KEYS = ["%" * 40, "%" * 32, "~##^~#^", "^~_~####"]
 _IBANS = ["^^## #### #### #### #### ##", "^^####################", "^^## ^^^^ #### #### #### ##"]
+_DEVICES = ["2001:db8::%%%:%%%%", "%%:" * 5 + "%%", "%%%%:" * 7 + "%"]
 _UNANNOUNCED = [""]
 
 # The kind (None for a look-alike), what may stand before the value, and the value's layouts.
@@ -46,7 +47,7 @@ RECIPES = (
     ("identity", ["passport no. ", "social security number ", "tax id: ", "Ausweis "], _PAPERS),
     ("birthdate", ["born on ", "date of birth: ", "DOB ", "geboren am "], _DATES),
     (None, ["", "published ", "due on ", "updated: "], _DATES),
-    ("device", ["", "from IP ", "MAC "], ["2001:db8::%%%:%%%%", "%%:" * 5 + "%%", "%%%%:" * 7 + "%"]),
+    ("device", ["", "from IP ", "MAC "], _DEVICES),
     (None, ["", "at ", "host log "], ["1#:3#:0#", "#:#:#", "0#:1#:2#:##"]),
     ("secret", ['token = "', "password: ", "api_key=", "SECRET = '", "Passwort: "], _KEYS),
     ("secret", ["value: ", "auth="], ["AKIA" + "^" * 16, "ghp_" + "%" * 36, "sk-" + "%" * 32]),

@@ -26,6 +26,7 @@ from ledgerwatch.llm.batches import (
     text_portions,
     whole_text,
 )
+from ledgerwatch.llm.grouping import drawn_by_hash
 from ledgerwatch.sources.scratch import materialize
 
 # The buckets of each family of terms.
@@ -121,15 +122,14 @@ def fit_quality(
     a document or with a wordless one are ignored. Several labels of an id count as their mean, and
     of several texts the greatest is used.
     """
-    drawn = materialize(
+    labelled = materialize(
         labels.select("doc_id", "quality")
         .dropna()
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_labelled)
     )
+    drawn = drawn_by_hash(labelled, "doc_id", max_labelled, labelled.count())
 
     @F.arrow_udf("array<float>")
     def terms_of(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -92,7 +92,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(kinds: Sequence[str]) -> Column:
         spans = F.concat(*map(of_kind, kinds))
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     base = [generator.kind for generator in BASE]
     docs = read_table(spark, data_dir, "documents")
@@ -130,11 +131,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, and into which shards."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), MIXTURE)
+    shards = F.array_join(F.sort_array(F.collect_list("shard")).cast("array<string>"), ",")
     return (
         plan.groupBy("key", "lot", "doc_id", "size", "source_size", "target")
-        .agg(
-            (F.count("shard") * F.col("size")).alias("taken"),
-            F.array_join(F.sort_array(F.collect_list("shard")).cast("array<string>"), ",").alias("shards"),
-        )
+        .agg((F.count("shard") * F.col("size")).alias("taken"), shards.alias("shards"))
         .drop("key", "lot")
     )

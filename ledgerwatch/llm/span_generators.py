@@ -114,14 +114,15 @@ LEARNED = (
     ),
     Generator(
         "identity",
-        r"[A-Z0-9](?<![\w-].)(?:[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}|[0-9]{3} [0-9]{6}|[A-Z]?[0-9]{6,10})"
-        r"(?![\w-])",
+        r"[A-Z0-9](?<![\w-].)(?:[0-9]{2}[ -][0-9]{2}[ -][0-9]{4}|[0-9]{3} [0-9]{6}"
+        r"|[A-Z]?[0-9]{6,10})(?![\w-])",
         typical=r"^\d{3}-\d{2}-\d{4}$",
         cues="ssn|social security|passport|tax id|driver|ausweis|passeport|pasaporte",
     ),
     Generator(
         "birthdate",
-        r"[0-9](?<![0-9./-].)(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./][0-9]{1,2}[./][0-9]{4})(?![0-9])",
+        r"[0-9](?<![0-9./-].)(?:[0-9]{3}-[0-9]{2}-[0-9]{2}|[0-9]?[./][0-9]{1,2}[./][0-9]{4})"
+        r"(?![0-9])",
         cues="born|birth|dob|geboren|naissance|nacimiento",
     ),
     Generator(
@@ -159,7 +160,7 @@ FEATURES = (
     r"least(regexp_count(span.value, r'[^\p{L}\p{N}]'), 8)",
     _is_card_number("span.value"),
     _own_pattern("span.value", [own.typical for own in LEARNED]),
-    _own_pattern("span.before", [rf"(?iu)(?<!\p{{L}})(?:{own.cues})(?!\p{{L}})" for own in LEARNED]),
+    _own_pattern("span.before", [rf"(?iu)(?<!\pL)(?:{own.cues})(?!\pL)" for own in LEARNED]),
     rf"span.before RLIKE r'(?i)\b(?:{IMPERSONAL_CUES})\b'",
     rf"span.after RLIKE r'(?i)^ ?(?:{UNITS})\b'",
     r"span.before RLIKE r'[\p{L}\p{N}/#$]\z' OR span.after RLIKE r'^[\p{L}/]'",

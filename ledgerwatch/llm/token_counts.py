@@ -77,7 +77,7 @@ def read_tokenizer(path: str) -> tuple[dict[tuple[str, str], int], list[str]]:
         inner = token.removesuffix(suffix).translate(table)
         return inner[:-1] + chr(LAST + ord(inner[-1])) if token.endswith(suffix) else inner
 
-    merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"])
+    merges = (pair.split() if isinstance(pair, str) else pair for pair in file["model"]["merges"])
     ranks = {(symbols(first), symbols(second)): rank for rank, (first, second) in enumerate(merges)}
     return ranks, [token["content"] for token in file["added_tokens"]]
 

@@ -37,7 +37,7 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 @dataclass(frozen=True)
 class Forest:
-    """An index: the table of the entries of all trees, with their ``shard``, and how many there are."""
+    """An index: the entries of all trees, each with its ``shard``, and the number of shards."""
 
     entries: DataFrame
     shards: int

@@ -70,7 +70,8 @@ def test_long_conversations_are_cut_into_sections_without_a_seam(strained):
         turns, first = talks[window.conv_id], window.first_turn
         system = turns[: window.conv_id % 2 * bool(first)]
         history = window.repeated_turns - len(system)
-        assert TEMPLATE.parse(window.text) == system + turns[first - history : first + window.new_turns]
+        spanned = turns[first - history : first + window.new_turns]
+        assert TEMPLATE.parse(window.text) == system + spanned
         assert bool(first) <= history <= budget.history_turns
         assert len(library.encode_ordinary(window.text)) == window.n_tokens <= budget.tokens
     found = read_back(windows).drop("formatted_chars", "n_windows")

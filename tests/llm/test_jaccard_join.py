@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ledgerwatch.llm import queries
-from ledgerwatch.llm.jaccard_join import drop_near_duplicates, jaccard_groups
-from ledgerwatch.llm.parity_sketches import ShingleSets, Similarity
+from ledgerwatch.llm.jaccard_join import drop_near_duplicates, jaccard_groups, jaccard_links
+from ledgerwatch.llm.parity_sketches import Comparison, ShingleSets, Similarity
 from tests.llm.support import TEXTS, assert_matches_statement, least_reachable, made_up_words, table
 from tests.support import assert_rows
 
@@ -42,7 +43,8 @@ def families() -> list[str]:
         return words
 
     for seed, length in enumerate([1, 3, 5, 9, 14, 22, 31, 45, 66, 97, 144, 400]):
-        texts += [edited(made_up_words(seed, length), rng.randrange(2 + length // 20)) for _ in range(8)]
+        original = made_up_words(seed, length)
+        texts += [edited(original, rng.randrange(2 + length // 20)) for _ in range(8)]
     texts += [edited(made_up_words(50, 90), rng.randrange(1, 6)) for _ in range(120)]
     texts += [made_up_words(51, 400)[at : at + 100] for at in range(0, 300, 6)]
     texts += [made_up_words(52, 60) + made_up_words(100 + n, n % 30) for n in range(60)]
@@ -64,7 +66,7 @@ def test_linked_sets_share_the_promised_blocks_and_end_in_one_class(similarity):
         assert any(len(a[1] & b[1]) >= max(a[0], b[0], 1) for a, b in pairs)
 
     classes = np.arange(len(texts))
-    similarity.merge_classes(sets, classes)
+    Comparison(sets, similarity).merge_classes(classes)
     assert dict(enumerate(classes)) == least_reachable(range(len(texts)), links)
 
 
@@ -75,6 +77,14 @@ def test_groups_are_exact_when_families_are_cut_into_many_tiles(strained):
     assert_rows(groups, [(n, len(shingles(text, 5)), least[n]) for n, text in enumerate(texts)])
 
 
+def test_every_link_is_counted_once(spark):
+    texts, similarity = [*families(), "", ""], Similarity(3, 0.7)
+    links = all_links(texts, similarity)
+    counts, least = Counter(chain(*links)), least_reachable(range(len(texts)), links)
+    found = jaccard_links(table(spark, TEXTS, enumerate(texts)), similarity, chunk_bytes=20_000)
+    assert_rows(found.drop("n_shingles"), [(n, counts[n], least[n]) for n in least])
+
+
 WORDS = [f"w{number}" for number in range(200_000)]
 ODD_ROWS = [
     (1, None, "a"),

@@ -24,7 +24,7 @@ def plain_targets(sizes: dict) -> dict:
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in full}
         level = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(rest.values())
-        over = {source: 2 * sizes[source] for source in rest if level * rest[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name in rest if level * rest[name] > 2 * sizes[name]}
         if not over:
             return full | {source: level * weight for source, weight in rest.items()}
         full |= over
@@ -48,7 +48,8 @@ def test_the_sample_corpus_meets_its_targets(spark):
     sizes = Counter()
     for doc in docs:
         row = mixed[doc.doc_id]
-        assert row.size == len(doc.text.encode().split()) and row.taken in (0, row.size, 2 * row.size)
+        assert row.size == len(doc.text.encode().split())
+        assert row.taken in (0, row.size, 2 * row.size)
         sizes[doc.source] += row.size
     for source, target in plain_targets(sizes).items():
         own = [mixed[doc.doc_id] for doc in docs if doc.source == source]

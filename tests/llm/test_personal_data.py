@@ -50,7 +50,8 @@ def detector(spark):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, detector):
     rng = random.Random(0)
-    parts = [*"..@@ -+_()0😀é\n", "a", "b.c", "255", "256", "1.2.", "0007", "4111111111111111", "+49 30 "]
+    parts = [*"..@@ -+_()0😀é\n", "a", "b.c", "255", "256", "1.2.", "0007"]
+    parts += ["4111111111111111", "+49 30 "]
     texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3.4 " * 70]
     found = find_personal_data(table(spark, TEXTS, enumerate(texts)), detector).collect()
@@ -63,7 +64,8 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, detector):
 def test_the_model_is_accurate_and_calibrated_on_unseen_examples(spark, detector):
     unseen = made_up_examples(spark, 1500, seed=1).withColumnRenamed("spans", "truth")
     rows = find_personal_data(unseen, detector).collect()
-    learned = [(bool(row.truth), s.probability) for row in rows for s in row.spans if s.probability < 1]
+    spans = [(bool(row.truth), span) for row in rows for span in row.spans]
+    learned = [(right, span.probability) for right, span in spans if span.kind not in PLAIN_RULES]
     precision, promised = (sum(column) / len(learned) for column in zip(*learned))
     covered = [
         any(span.start <= true.start and span.end >= true.end for span in row.spans)

@@ -37,7 +37,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         after[name] = docs.collect()
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in after.items()}
     assert ids["quality"] == Counter([*range(1, 44, 2), 1, 47, 49, None])
-    assert ids["near_duplicates"] == ids["personal_data"] == Counter([*range(1, 40, 2), 47, 49, None])
+    assert ids["near_duplicates"] == Counter([*range(1, 40, 2), 47, 49, None])
+    assert ids["personal_data"] == ids["near_duplicates"]
     assert ids["mix"] == ids["tokens"] and max(ids["mix"].values()) == 2
 
     redacted, library = dict(texts) | {47: prose(47) + " [EMAIL]"}, library_encoder()

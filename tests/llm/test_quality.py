@@ -27,7 +27,8 @@ def junk(seed: int, count: int = 200) -> str:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = [(n, (junk, prose)[n % 2](n)) for n in range(60)] + [(0, junk(0)), (60, None), (None, "x")]
+    docs = [(n, (junk, prose)[n % 2](n)) for n in range(60)]
+    docs += [(0, junk(0)), (60, None), (None, "x")]
     labels = [(n, n % 2) for n in range(62)] + [(0, 0), (None, 1), (1, None)]
     return fit_quality(table(spark, TEXTS, docs), table(spark, LABELS, labels), max_labelled=50)
 

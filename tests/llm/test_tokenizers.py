@@ -104,7 +104,7 @@ def test_odd_rows_are_encoded_with_offsets_and_decoded_again(spark):
     for (_, text, _), row in zip(ODD_ROWS, encoded.toArrow().to_pylist(), strict=True):
         ids = library.encode_ordinary(text or "")
         ends = list(accumulate(map(len, library.decode_tokens_bytes(ids))))
-        assert (row["n_tokens"], row["token_ids"], row["token_ends"]) == (len(ids), packed(ids), ends)
+        assert list(row.values())[2:] == [len(ids), packed(ids), ends]
     expected = [(doc_id, (text or "").encode()) for doc_id, text, _ in ODD_ROWS]
     assert_rows(byte_bpe.decode(encoded, RANKS), expected)
 
@@ -140,11 +140,12 @@ def test_the_reports_on_the_sample_corpus(spark):
     counts = library_counts([text for _, text in docs])
     assert_rows(
         queries.token_counts(spark, folder),
-        [(key, len(text.encode()), count, count > 2048) for (key, text), count in zip(docs, counts)],
+        [(key, len(text.encode()), n, n > 2048) for (key, text), n in zip(docs, counts)],
     )
 
-    def digests(text: str) -> tuple:
+    def digests(key: int, text: str) -> tuple:
         ids = library.encode_ordinary(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
+        hashes = (hashlib.sha256(data).hexdigest() for data in (packed(ids), text.encode()))
+        return key, len(ids), *hashes
 
-    assert_rows(queries.bpe_round_trip(spark, folder), [(key, *digests(text)) for key, text in docs])
+    assert_rows(queries.bpe_round_trip(spark, folder), [digests(*doc) for doc in docs])

@@ -35,7 +35,8 @@ def test_the_longest_fitting_rule_wins_and_odd_rows_have_a_verdict(spark):
 
 
 def test_blocks_reach_aliases_but_not_explicitly_allowed_ones(strained):
-    rules = [("block", "bad.test/x/"), ("allow", "good.test/"), ("block", "tie.test"), ("allow", "tie.test")]
+    rules = [("block", "bad.test/x/"), ("allow", "good.test/")]
+    rules += [("block", "tie.test"), ("allow", "tie.test")]
     cases = [
         ("http://bad.test/x/1", canonical("https://named.test"), "block"),
         ("http://NAMED.test/#top", "", "block"),
@@ -46,7 +47,7 @@ def test_blocks_reach_aliases_but_not_explicitly_allowed_ones(strained):
         ("http://a.test/4", canonical("?a=1&amp;b=2"), "block"),
         ("http://good.test/1", canonical("http://bad.test/x/3"), "allow"),
         ("http://b.test/1", canonical("http://good.test/1"), "block"),
-        ("http://b.test/2", f"<!-- {canonical('/1')} --><script>{canonical('/1')}</script>", "allow"),
+        ("http://b.test/2", "<!-- {0} --><script>{0}</script>".format(canonical("/1")), "allow"),
         ("http://b.test/3", '<link rel="stylesheet" href="/1"><a href="/1">', "allow"),
         ("http://c.test/1", canonical("/2"), "allow"),
         ("http://c.test/2", canonical("/1"), "allow"),

@@ -19,7 +19,8 @@ UNUSABLE = [(20, None), (21, [1.0, None]), (22, [float("nan"), 1.0]), (23, [floa
 def clustered(count: int, scale: int) -> np.ndarray:
     """Integer vectors of uneven length in clusters. A third are copies of one."""
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(40, 8))[rng.integers(40, size=count)] + rng.normal(0, 0.05, (count, 8))
+    vectors = rng.normal(size=(40, 8))[rng.integers(40, size=count)]
+    vectors += rng.normal(0, 0.05, (count, 8))
     vectors[::3] = vectors[0]
     return (vectors * scale).astype(np.int64)
 
@@ -49,7 +50,8 @@ def test_many_shards_and_blocks_give_the_same_hits(strained):
 
 
 def test_search_with_odd_rows(spark):
-    rows = [(0, [1.0, 1.0])] * 2 + [(1, [0.5, -0.0001])] * 2 + [(2, [0.0, 0.0]), (3, []), (4, [-1.0])]
+    rows = [(0, [1.0, 1.0])] * 2 + [(1, [0.5, -0.0001])] * 2
+    rows += [(2, [0.0, 0.0]), (3, []), (4, [-1.0])]
     rows += [*UNUSABLE, (None, [9.0, 9.0]), (24, [1e30, 0.0]), (5, [1.0] * 5000)]
     vectors = quantize(table(spark, f"{VECTORS}, vector int", [(*row, 1) for row in rows]))
     hits = [(5, 2 << 20), (1, 511 << 10), (1, 511 << 10), (2, 0), (3, 0), (4, -1 << 20)]
@@ -77,14 +79,16 @@ def turned(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.n
 def test_links_are_never_false_and_recall_holds_at_the_threshold_and_in_a_large_family(strained):
     rng = np.random.default_rng(0)
     originals = unit(rng.normal(size=(1500, 64)))
-    barely, barely_not = turned(originals[:500], 0.9501, rng), turned(originals[500:700], 0.9499, rng)
+    barely = turned(originals[:500], 0.9501, rng)
+    barely_not = turned(originals[500:700], 0.9499, rng)
     family = turned(originals[[1000] * 1000], 0.976, rng)
     vectors = np.vstack([originals, barely, barely_not, family, family[:50]]).astype(np.float32)
     directions = unit(vectors.astype(np.float64))
     close = (directions @ directions.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
     rows = table(strained, VECTORS, enumerate(vectors.tolist()))
-    found = near_duplicate_vectors(rows, index=PivotIndex(chunk_rows=200)).toArrow().sort_by("vec_id")
+    found = near_duplicate_vectors(rows, index=PivotIndex(chunk_rows=200)).toArrow()
+    found = found.sort_by("vec_id")
     links, components = found["n_links"].to_numpy(), found["component_id"].to_numpy()
     assert (links <= close.sum(axis=1)).all()
     for part in (slice(1500, 2000), slice(2200, None)):
@@ -94,7 +98,8 @@ def test_links_are_never_false_and_recall_holds_at_the_threshold_and_in_a_large_
 
 
 def test_near_duplicates_with_odd_rows(spark):
-    rows = [(1, [1.0, 0.0])] * 2 + [(2, [3e38]), (None, [1.0, 0.01]), (3, [0.0, 1.0] + [0.0] * 5000)]
+    rows = [(1, [1.0, 0.0])] * 2 + [(2, [3e38]), (None, [1.0, 0.01])]
+    rows.append((3, [0.0, 1.0] + [0.0] * 5000))
     alone = [*UNUSABLE, (24, [0.0, 0.0]), (25, [0.0, 0.0]), (26, [])]
     embeddings = table(spark, f"{VECTORS}, fingerprint int", [(*row, 1) for row in rows + alone])
     linked = [(1, 3, 1, True)] * 2 + [(2, 3, 1, False), (None, 3, 1, False), (3, 0, 3, True)]
