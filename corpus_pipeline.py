@@ -19,7 +19,7 @@ from ledgerwatch.llm.parity_sketches import Similarity
 from ledgerwatch.llm.personal_data import default_detector, redact
 from ledgerwatch.llm.quality import keep_good
 from ledgerwatch.llm.queries import BYTE_RANKS, MIXTURE, quality_model, read_table
-from ledgerwatch.sources.scratch import materialize
+from ledgerwatch.sources.scratch import materialize, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +61,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the one before wrote to the shared folder."""
+    """Apply all stages to ``documents``. Each writes Parquet to the shared folder for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
     return docs
