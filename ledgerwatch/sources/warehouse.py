@@ -42,11 +42,12 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass
 class _Table:
-    """A table's schema, the column whose day splits it, and its folders by day."""
+    """A table's schema, the column whose day splits it, its folders by day, its files' order."""
 
     schema: dict
     by_day: str | None = None
     folders: Folders = field(default_factory=dict)
+    order: Sequence[str] = ()
 
 
 def _partition(day: date | None) -> str:
@@ -145,20 +146,20 @@ class Warehouse:
         frozen._tables = deepcopy(self._tables)
         return frozen
 
-    def declare(self, name: str, schema: StructType, by_day: str | None = None) -> None:
+    def declare(
+        self, name: str, schema: StructType, by_day: str | None = None, order: Sequence[str] = ()
+    ) -> None:
         """Make a table part of the warehouse. It starts empty unless it is found already.
 
-        ``by_day`` names the column under whose day rows are filed from now on.
+        From now on rows are filed under the day of ``by_day``, in files sorted by ``order``.
         """
         table = self._find(name) or _Table(schema.toNullable().jsonValue())
-        table.by_day = table.by_day or by_day
+        table.by_day, table.order = table.by_day or by_day, table.order or order
         self._tables[name] = table
 
-    def append(
-        self, name: str, rows: DataFrame, by_day: str | None = None, order: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add rows, in files sorted by ``order``. Returns the added rows as stored."""
-        written, schema = self._write(name, rows, by_day, order=order)
+    def append(self, name: str, rows: DataFrame, by_day: str | None = None) -> DataFrame:
+        """Add rows without touching the stored ones. Returns the added rows as stored."""
+        written, schema = self._write(name, rows, by_day)
         for partition, folders in written.items():
             self._tables[name].folders.setdefault(partition, []).extend(folders)
         return self._scan(schema, written.values())
@@ -231,7 +232,7 @@ class Warehouse:
             return _Table(SCHEMAS[name].jsonValue(), folders={ANY_DAY: [export]})
         if self._base and (table := self._base._find(name)):
             paths = {day: [*map(self._base._path, own)] for day, own in table.folders.items()}
-            return _Table(table.schema, table.by_day, paths)
+            return _Table(table.schema, table.by_day, paths, table.order)
         return None
 
     def _require(self, name: str) -> _Table:
@@ -246,12 +247,7 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(
-        self,
-        name: str,
-        rows: DataFrame,
-        by_day: str | None,
-        day: date | None = None,
-        order: Sequence[str] = (),
+        self, name: str, rows: DataFrame, by_day: str | None, day: date | None = None
     ) -> tuple[Folders, StructType]:
         """Write the table's declared columns, and no others, to a new folder."""
         self.declare(name, SCHEMAS.get(name, rows.schema), by_day)
@@ -259,11 +255,13 @@ class Warehouse:
         schema = StructType.fromJson(table.schema)
         rows, folder = rows.to(schema), f"{name}/{uuid4().hex}" + (f"/day={day}" if day else "")
         if day or table.by_day is None:
-            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(self._path(folder))
+            rows = rows.sortWithinPartitions(*table.order) if table.order else rows
+            rows.write.parquet(self._path(folder))
             return {_partition(day) if day else ANY_DAY: [folder]}, schema
         # Rebalancing gives small days one file each and spreads a large day over many tasks.
         dated = rows.withColumn("day", day_of(table.by_day)).hint("rebalance", "day")
-        dated.sortWithinPartitions("day", *order).write.parquet(self._path(folder), None, "day")
+        writer = dated.sortWithinPartitions("day", *table.order).write
+        writer.partitionBy("day").parquet(self._path(folder))
         parts = [part for part in self._files.names(self._path(folder)) if part.startswith("day=")]
         return {part.removeprefix("day="): [f"{folder}/{part}"] for part in parts}, schema
 

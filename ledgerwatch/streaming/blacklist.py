@@ -55,14 +55,14 @@ def _matches(uses: DataFrame, entries: DataFrame) -> DataFrame:
 def _merge(data_dir: str, warehouse: Warehouse, batch: DataFrame) -> None:
     """Add the matches of old uses with new entries, and of new uses with all entries."""
     uses = _passport_uses(warehouse, Warehouse(warehouse.spark, data_dir), batch)
-    warehouse.declare(USES, uses.schema, by_day="trans_date")
+    warehouse.declare(USES, uses.schema, by_day="trans_date", order=["passport_num"])
     new_entries = _new_entries(warehouse, batch)
     earliest = new_entries.agg(F.min("entry_dt")).first()[0]
     barred_days = [day for day in warehouse.days(USES) if earliest and day >= earliest]
     old_uses = Touched(new_entries, "passport_num").among(warehouse.read_days(USES, barred_days))
-    new_uses = warehouse.append(USES, uses, order=["passport_num"])
     of_old_uses = _matches(materialize(old_uses), new_entries)
-    warehouse.append(MATCHES, of_old_uses.union(_matches(new_uses, warehouse[ENTRIES])))
+    of_new_uses = _matches(warehouse.append(USES, uses), warehouse[ENTRIES])
+    warehouse.append(MATCHES, of_old_uses.union(of_new_uses))
 
 
 def stream_blacklist_matches(

@@ -102,7 +102,8 @@ def _merge_cards(data_dir: str, warehouse: Warehouse, changes: DataFrame) -> Non
     if STREAMED_CARDS not in warehouse:
         start = Warehouse(warehouse.spark, data_dir)[CARDS.history].hint("rebalance", "card_num")
         start = start.withColumn("streamed", F.lit(False))
-        warehouse.append(STREAMED_CARDS, start, order=["card_num"])
+        warehouse.declare(STREAMED_CARDS, start.schema, order=["card_num"])
+        warehouse.append(STREAMED_CARDS, start)
     Touched(changes, "card_num").revise(
         warehouse, STREAMED_CARDS, lambda versions: _spliced_cards(changes, materialize(versions))
     )

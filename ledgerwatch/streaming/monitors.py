@@ -48,7 +48,7 @@ def _add_to_hours(warehouse: Warehouse, table: str, key: str, batch: DataFrame)
     hour = slot_start(slot_of("trans_date", HOUR), HOUR)
     dated = _counted(batch.where(F.isnotnull("trans_date")))
     arrived = materialize(totals(dated.withColumns({"hour_start": hour, "amount": F.col("amt")})))
-    warehouse.declare(table, arrived.schema, by_day="hour_start")
+    warehouse.declare(table, arrived.schema, by_day="hour_start", order=[key])
     Touched(arrived, key, "hour_start").revise(
         warehouse,
         table,
@@ -103,7 +103,7 @@ def _add_to_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
         "trans_date AS filed_under",
     )
     for table in (ALL_BURSTS, REJECTED_BURSTS):
-        warehouse.declare(table, arrived.schema, by_day="filed_under")
+        warehouse.declare(table, arrived.schema, by_day="filed_under", order=["card_num"])
     days = {None, *with_adjacent_days(distinct_days(arrived, "first_date"))}
     is_short = F.col("last_date") - F.col("first_date") < F.lit(LONG_BURST)
 

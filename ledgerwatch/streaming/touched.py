@@ -57,4 +57,4 @@ class Touched:
         revised = self._matched(rows, "anti").unionByName(merge(self.among(rows)))
         if days is None:
             revised = revised.hint("rebalance", *self._columns)
-        return warehouse.append(table, revised, order=self._columns)
+        return warehouse.append(table, revised)
