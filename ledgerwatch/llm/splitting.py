@@ -10,7 +10,6 @@ from __future__ import annotations
 import sys
 import unicodedata
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 from tokenizers import Regex
@@ -56,22 +55,18 @@ _SUFFIX_STEPS = {
 }
 
 
-@cache
-def _categories() -> np.ndarray:
-    return np.array([unicodedata.category(chr(point)) for point in range(SCRIPT_PLANES_END)])
-
-
 def unknown_characters() -> str:
     """What Python's Unicode tables lack. They lag behind those of the tokenizer libraries."""
-    return "".join(map(chr, np.flatnonzero(_categories() == "Cn").tolist()))
+    characters = map(chr, range(SCRIPT_PLANES_END))
+    return "".join(own for own in characters if unicodedata.category(own) == "Cn")
 
 
-@cache
 def character_classes() -> np.ndarray:
     """The class of every code point."""
     classes, unknown = np.full(sys.maxunicode + 1, SIGN, np.uint8), unknown_characters()
+    categories = np.array(list(map(unicodedata.category, map(chr, range(SCRIPT_PLANES_END)))), "U1")
     for kind, name in ((LETTER, "L"), (DIGIT, "N"), (WHITE, "Z")):
-        classes[np.flatnonzero(np.char.startswith(_categories(), name))] = kind
+        classes[np.flatnonzero(categories == name)] = kind
         members = Split(Regex(rf"\p{{{name}}}+"), "removed", invert=True)
         for run, _ in members.pre_tokenize_str(unknown):
             classes[list(map(ord, run))] = kind

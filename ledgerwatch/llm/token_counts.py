@@ -135,7 +135,7 @@ class CountingTransducer:
 
     def count(self, words: pa.Array) -> np.ndarray:
         """Run the words side by side, a byte at a time, and then the few longest one by one."""
-        if not self._room:
+        if not self._room or len(self._pending) > KEPT_TRANSITIONS:
             self._start_afresh(KEPT_TRANSITIONS)
         data, ends = flat_bytes(words)
         symbols = data.astype(np.int64)

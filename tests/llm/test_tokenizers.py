@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import json
 import random
+import subprocess
+import sys
 from itertools import accumulate
 
 import numpy as np
@@ -12,6 +14,7 @@ import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from ledgerwatch.llm import byte_bpe, queries, token_counts
@@ -127,6 +130,12 @@ def test_an_empty_table_gives_no_rows(spark):
     assert_rows(token_counts.count_tokens(table(spark, TEXTS), WORD_TOKENIZER), [])
 
 
+def test_a_worker_needs_no_installed_copy_of_the_library():
+    tools = byte_bpe.load_codec(RANKS), token_counts.load_counter(WORD_TOKENIZER)
+    code = "import pickle, sys; sys.modules['ledgerwatch'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", code], input=cloudpickle.dumps(tools), check=True)
+
+
 def test_a_tokenizer_of_another_kind_is_refused(tmp_path):
     path = tmp_path / "other.json"
     path.write_text(json.dumps({"model": {}, "normalizer": None, "pre_tokenizer": None}))
