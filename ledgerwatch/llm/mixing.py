@@ -7,7 +7,8 @@ global shuffle of all blocks would fall, without making one. A shard draws its b
 permutation, so no two shards get the same block, and shuffles its documents locally.
 
 Everything is SQL, and all planning works on narrow rows. Randomness comes from hashes of the seed
-and the data alone, so reruns and retried tasks agree.
+and the data alone, so reruns and retried tasks agree. The sources are meant to be the parts of a
+recipe, thousands at most: one task weighs them, and a node of the tree has a number for each.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ COPIES_AT_ONCE = 10_000
 # A prime above any quota, so that multiplying by it permutes a source's blocks.
 STRIDE = 2**31 - 1
 LEVELS_PER_STAGE = 8
+# Beyond this many shards, a partition holds several, one after another.
+MOST_PARTITIONS = 100_000
 
 
 @dataclass(frozen=True)
@@ -237,7 +240,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
     rows = docs.select(_row_key(docs).alias("key"), F.struct("*").alias("row"))
     return (
         lookup(materialize(uses), rows.dropDuplicates(["key"]), "key", "inner")
-        .repartitionById(shards, F.col("use.shard"))
-        .sortWithinPartitions("use.place")
+        .repartitionById(min(shards, MOST_PARTITIONS), F.col("use.shard"))
+        .sortWithinPartitions("use.shard", "use.place")
         .select("row.*")
     )
