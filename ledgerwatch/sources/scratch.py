@@ -32,9 +32,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return Files(spark).temporary_folder(shared_folder(spark))
+
+
+def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+
+
 def temporary_path(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder that lasts as long as the application."""
-    return Files(spark).temporary_folder(shared_folder(spark)).path
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
@@ -43,13 +53,20 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     The table lasts until the enclosing :func:`scratch_scope` ends. A ``lasting`` one, on which a
     job's result may rest, and one outside any scope last as long as the application.
     """
-    spark = rows.sparkSession
-    folder = Files(spark).temporary_folder(shared_folder(spark))
+    folder = _new_folder(rows.sparkSession)
     if (scope := _scope.get()) is not None and not lasting:
         scope.append(folder)
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    return _stored_in(folder, rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for a large table that is of no use after the block."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _stored_in(folder, rows)
+    finally:
+        folder.remove()
 
 
 @contextmanager

@@ -11,7 +11,7 @@ import pytest
 from ledgerwatch.model import DAY, TEXT, schema_of
 from ledgerwatch.plans.upkeep import compact_days, obsolete_folders
 from ledgerwatch.session import small_frame
-from ledgerwatch.sources.scratch import materialize, scratch_scope
+from ledgerwatch.sources.scratch import materialize, materialized, scratch_scope
 from ledgerwatch.sources.warehouse import Warehouse, writing
 from tests.support import assert_rows
 
@@ -105,3 +105,9 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, n
         file = Path(urlparse(materialize(notes(("a", MONDAY))).inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_a_table_for_one_block_goes_while_what_was_made_from_it_stays(spark, notes):
+    with materialized(notes(("a", MONDAY))) as brief:
+        file, derived = Path(urlparse(brief.inputFiles()[0]).path), materialize(brief)
+    assert not file.exists() and derived.count() == 1
