@@ -255,7 +255,8 @@ class Warehouse:
         schema = StructType.fromJson(table.schema)
         rows, folder = rows.to(schema), f"{name}/{uuid4().hex}" + (f"/day={day}" if day else "")
         if day or table.by_day is None:
-            rows = rows.sortWithinPartitions(*table.order) if table.order else rows
+            if table.order:
+                rows = rows.hint("rebalance", *table.order).sortWithinPartitions(*table.order)
             rows.write.parquet(self._path(folder))
             return {_partition(day) if day else ANY_DAY: [folder]}, schema
         # Rebalancing gives small days one file each and spreads a large day over many tasks.

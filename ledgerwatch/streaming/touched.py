@@ -24,7 +24,7 @@ class Touched:
     """The distinct values that a batch has in some columns, the first a text. Null equals null."""
 
     def __init__(self, batch: DataFrame, *columns: str):
-        self._columns, self._key = columns, F.struct(*columns).alias("_key")
+        self._key = F.struct(*columns).alias("_key")
         self._keys = materialize(batch.select(*columns).distinct()).select(self._key)
         some = [key[0] for key, in self._keys.take(FEW_KEYS + 1)]
         first = F.col(columns[0])
@@ -55,6 +55,4 @@ class Touched:
         paths = files.select(F.regexp_extract("file", FILE_IN_TABLE, 0)).collect()
         rows = warehouse.take_out(table, {f"{table}/{path}" for path, in paths})
         revised = self._matched(rows, "anti").unionByName(merge(self.among(rows)))
-        if days is None:
-            revised = revised.hint("rebalance", *self._columns)
         return warehouse.append(table, revised)
