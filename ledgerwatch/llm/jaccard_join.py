@@ -31,10 +31,12 @@ from ledgerwatch.llm.grouping import (
     with_link_counts,
 )
 from ledgerwatch.llm.parity_sketches import Comparison, ShingleSets, Similarity, unite
-from ledgerwatch.sources.scratch import materialize
+from ledgerwatch.sources.scratch import materialize, materialized
 
 Batches = Iterator[pa.RecordBatch]
 
+SKETCH = """n_shingles long, fingerprint string, guest boolean, shared long, n_blocks int,
+    blocks array<long>"""
 # A cell is cut into chunks of about this many bytes of text. Short texts count as longer ones, so
 # that a chunk's rows are bounded too.
 CHUNK_BYTES = 512 << 10
@@ -55,72 +57,63 @@ def _texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's set size and fingerprint, and how many blocks it may have that no other has."""
+def _sketches(texts: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
+    """A row for each text in its own size band, and one where it is a ``guest``."""
 
-    def describe(batches: Batches) -> Batches:
-        for batch in row_portions(batches, "text"):
-            sets = ShingleSets.of(batch["text"], similarity.width)
-            owners, shared, blocks = similarity.sketch(sets)
-            total = np.bincount(owners, blocks.value_lengths(), len(batch)).astype(np.int64)
-            spare = np.full(len(batch), -1)
-            np.maximum.at(spare, owners, total[owners] - shared)
-            columns = {name: batch[name] for name in ("doc_id", "text_hash", "owner")}
-            made = {"n_shingles": sets.sizes, "fingerprint": sets.fingerprints()}
-            yield pa.record_batch(columns | made | {"blocks": total, "spare": spare})
-
-    schema = """doc_id long, text_hash long, owner long, n_shingles long, fingerprint string,
-        blocks long, spare long"""
-    return texts.drop("row").mapInArrow(describe, schema)
-
-
-def _sketches(texts: DataFrame, key: str, similarity: Similarity) -> DataFrame:
     def sketch(batches: Batches) -> Batches:
         for batch in row_portions(batches, "text"):
             sets = ShingleSets.of(batch["text"], similarity.width)
             owners, shared, blocks = similarity.sketch(sets)
-            keys = batch[key].take(owners)
-            yield pa.record_batch({key: keys, "shared": shared, "blocks": blocks})
-
-    schema = f"{key} long, shared long, blocks array<long>"
-    return texts.select(key, "text").mapInArrow(sketch, schema)
-
-
-def _suspects(texts: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """One text for each distinct set that shares enough blocks with others to have a partner."""
+            made = {
+                "n_shingles": sets.sizes[owners],
+                "fingerprint": pa.array(sets.fingerprints()).take(owners),
+                "guest": np.arange(len(owners)) >= len(batch),
+                "shared": shared,
+                "n_blocks": blocks.value_lengths(),
+                "blocks": blocks,
+            }
+            yield pa.record_batch({key: batch[key].take(owners) for key in keys} | made)
+
+    schema = ", ".join([*(f"{key} long" for key in keys), SKETCH])
+    return texts.select(*keys, "text").mapInArrow(sketch, schema)
+
+
+def _suspects(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """One text for each distinct set that shares enough blocks of a band to have a partner."""
+    sketches = sketches.where("n_shingles > 0")
+    sketches = sketches.withColumn("sketch", F.expr("shiftleft(owner, 1) | int(guest)"))
     lone_blocks = (
-        _sketches(texts, "owner", similarity)
-        .select("owner", F.explode("blocks").alias("block"))
+        sketches.select("sketch", F.explode("blocks").alias("block"))
         .groupBy("block")
-        .agg(F.min("owner").alias("owner"), F.count("*").alias("holders"))
+        .agg(F.min("sketch").alias("sketch"), F.count("*").alias("holders"))
         .where("holders = 1")
-        .groupBy("owner")
+        .groupBy("sketch")
         .agg(F.count("*").alias("lone"))
     )
-    filled = profiles.where("n_shingles > 0")
-    spare = filled.groupBy("owner").agg(F.expr("sum(blocks) - min(blocks - spare) AS spare"))
-    owners = spare.join(lone_blocks, "owner", "left").where("nvl(lone, 0) <= spare")
+    spare = sketches.groupBy("sketch").agg(F.expr("sum(n_blocks) - min(shared) AS spare"))
+    hopeful = spare.join(lone_blocks, "sketch", "left").where("nvl(lone, 0) <= spare")
+    first = F.min(F.struct("owner", "text_hash")).alias("first")
     chosen = materialize(
-        filled.join(owners, "owner", "semi")
+        sketches.groupBy("sketch", "guest", "owner", "text_hash", "fingerprint")
+        .count()
+        .join(hopeful, "sketch", "semi")
         .groupBy("fingerprint")
-        .agg(F.min(F.struct("owner", "text_hash")).alias("first"), F.count("*").alias("copies"))
+        .agg(first, F.expr("greatest(1, sum(IF(guest, 0, count))) AS copies"))
         .select("fingerprint", "copies", "first.*")
     )
-    candidates, _ = maybe_listed(texts, chosen, "owner")
+    candidates, _ = maybe_listed(texts.select("owner", "text_hash", "text"), chosen, "owner")
     return (
-        candidates.join(chosen, ["owner", "text_hash"])
+        candidates.dropDuplicates(["owner", "text_hash"])
+        .join(chosen, ["owner", "text_hash"])
         .select("fingerprint", "copies", "text")
-        .distinct()
         .withColumn("bytes", F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
 
-def _cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _cells(suspects: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pigeonhole join: each ``node`` with the ``cell`` of each of its rarest shared blocks."""
-    blocks = materialize(_sketches(suspects, "node", similarity)).select(
-        "node", "shared", F.col("blocks")[0].alias("sketch"), F.explode("blocks").alias("block")
-    )
+    blocks = sketches.select("node", "guest", "shared", F.explode("blocks").alias("block"))
     holders = materialize(
         blocks.groupBy("block")
         .agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
@@ -129,7 +122,7 @@ def _cells(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     # Partners have `shared` blocks in common, so one is left without the `shared` - 1 commonest.
     leaders = materialize(
         blocks.join(holders, "block")
-        .groupBy("node", "sketch", "shared")
+        .groupBy("node", "guest", "shared")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "block", "leader"))).alias("blocks"))
         .where("size(blocks) >= shared")
         .selectExpr("node", "slice(blocks.leader, 1, int(size(blocks) - shared + 1)) AS rarest")
@@ -238,12 +231,13 @@ def _count_links(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _candidates(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Stored tables of a narrow row for each document, of the suspects, and of their cells."""
-    profiles = materialize(_profiles(texts, similarity))
-    suspects = materialize(_suspects(texts, profiles, similarity))
-    alone = F.concat(F.lit("empty "), F.col("owner"))
-    fingerprint = F.when(F.col("n_shingles") > 0, F.col("fingerprint")).otherwise(alone)
-    rows = profiles.drop("blocks", "spare").withColumn("fingerprint", fingerprint)
-    return rows, suspects, materialize(_cells(suspects, similarity))
+    keys = ["doc_id", "text_hash", "owner"]
+    fingerprint = "IF(n_shingles > 0, fingerprint, concat('empty ', owner)) AS fingerprint"
+    with materialized(_sketches(texts, keys, similarity)) as sketches:
+        rows = materialize(sketches.where("NOT guest").selectExpr(*keys, "n_shingles", fingerprint))
+        suspects = materialize(_suspects(texts, sketches))
+    with materialized(_sketches(suspects, ["node"], similarity)) as sketches:
+        return rows, suspects, materialize(_cells(suspects, sketches))
 
 
 def _linked_rows(

@@ -97,8 +97,9 @@ class Similarity:
         """One sketch per set and size band: its set, how many blocks a partner shares, the blocks.
 
         A pair meets in the band of its larger set, so a set also joins the next band if that may
-        hold a partner. There are more blocks than a linked pair has differences, and by the
-        pigeonhole principle the surplus is equal. A block's value tells its band and place too.
+        hold a partner; those sketches come last. There are more blocks than a linked pair has
+        differences, and by the pigeonhole principle the surplus is equal. A block's value tells
+        its band and place too.
         """
         part, whole = self.ratio
         tops = [8]
@@ -106,7 +107,7 @@ class Similarity:
             tops.append(math.ceil(tops[-1] * max(BAND_GROWTH, whole / part)))
         tops, largest = np.array(tops), sets.sizes * whole // part
         own, upper = tops.searchsorted(sets.sizes), tops.searchsorted(largest)
-        hosts, guests = np.flatnonzero(sets.sizes), np.flatnonzero(upper > own)
+        hosts, guests = np.arange(len(own)), np.flatnonzero(upper > own)
         owners, top = np.append(hosts, guests), tops[np.append(own[hosts], upper[guests])]
 
         most = (whole - part) * 2 * top // (whole + part)
