@@ -47,10 +47,13 @@ def borders(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
 
-def _portion_borders(texts: pa.Array) -> Iterable[tuple[int, int]]:
+def _portion_borders(texts: pa.Array) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().clip(PORTION_BYTES // PORTION_ROWS)
     starts = np.flatnonzero(np.diff(borders(sizes)[:-1] // PORTION_BYTES, prepend=-1))
-    return pairwise([*starts.tolist(), len(texts)])
+    yield from pairwise([*starts.tolist(), len(texts)])
+    # A worker outlives its task, and would keep what it has freed while the JVM needs it.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_portions(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:

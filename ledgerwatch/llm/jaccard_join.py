@@ -31,12 +31,15 @@ from ledgerwatch.llm.grouping import (
     with_link_counts,
 )
 from ledgerwatch.llm.parity_sketches import Comparison, ShingleSets, Similarity, unite
+from ledgerwatch.operators.frames import union_all
 from ledgerwatch.sources.scratch import materialize, materialized
 
 Batches = Iterator[pa.RecordBatch]
 
 SKETCH = """n_shingles long, fingerprint string, guest boolean, shared long, n_blocks int,
     blocks array<long>"""
+# A block takes over ten times its stored size while it is counted, so a task counts only a part.
+COUNTING_PARTS = 3
 # A cell is cut into chunks of about this many bytes of text. Short texts count as longer ones, so
 # that a chunk's rows are bounded too.
 CHUNK_BYTES = 512 << 10
@@ -82,14 +85,14 @@ def _suspects(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """One text for each distinct set that shares enough blocks of a band to have a partner."""
     sketches = sketches.where("n_shingles > 0")
     sketches = sketches.withColumn("sketch", F.expr("shiftleft(owner, 1) | int(guest)"))
-    lone_blocks = (
-        sketches.select("sketch", F.explode("blocks").alias("block"))
+    blocks = sketches.select("sketch", F.explode("blocks").alias("block"))
+    counted = union_all(
+        blocks.where(F.pmod("block", F.lit(COUNTING_PARTS)) == part)
         .groupBy("block")
         .agg(F.min("sketch").alias("sketch"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("sketch")
-        .agg(F.count("*").alias("lone"))
+        for part in range(COUNTING_PARTS)
     )
+    lone_blocks = counted.where("holders = 1").groupBy("sketch").agg(F.count("*").alias("lone"))
     spare = sketches.groupBy("sketch").agg(F.expr("sum(n_blocks) - min(shared) AS spare"))
     hopeful = spare.join(lone_blocks, "sketch", "left").where("nvl(lone, 0) <= spare")
     first = F.min(F.struct("owner", "text_hash")).alias("first")
