@@ -16,8 +16,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Work arrays are some twenty times as large as the text that they describe.
-PORTION_BYTES = 2 << 20
-PORTION_ROWS = 1024
+PORTION_BYTES = 1 << 20
+PORTION_ROWS = 512
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a few portions at a time, unless the session says otherwise.
+
+    A batch is held several times outside the JVM's heap, and that memory is rarely given back.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(2 * PORTION_BYTES))
 
 
 class PerWorker:
@@ -27,6 +37,7 @@ class PerWorker:
     """
 
     def __init__(self, spark: SparkSession, value: Any):
+        use_small_batches(spark)
         self._shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
 
     @property
@@ -57,13 +68,13 @@ def _portion_borders(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def text_portions(arrays: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """All texts in order, a few megabytes at a time. A text is never cut."""
+    """All texts in order, about a megabyte at a time. A text is never cut."""
     for texts in arrays:
         yield from (texts[start:end] for start, end in _portion_borders(texts))
 
 
 def row_portions(batches: Iterable[pa.RecordBatch], by: str | int) -> Iterator[pa.RecordBatch]:
-    """All rows in order, with a few megabytes of the column ``by`` at a time."""
+    """All rows in order, with about a megabyte of the column ``by`` at a time."""
     for batch in batches:
         yield from (batch[start:end] for start, end in _portion_borders(batch[by]))
 

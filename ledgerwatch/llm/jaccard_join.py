@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.batches import row_portions, whole_groups, whole_text
+from ledgerwatch.llm.batches import row_portions, use_small_batches, whole_groups, whole_text
 from ledgerwatch.llm.grouping import (
     in_all_tiles,
     least_in_group,
@@ -77,6 +77,7 @@ def _sketches(texts: DataFrame, keys: list[str], similarity: Similarity) -> Data
             }
             yield pa.record_batch({key: batch[key].take(owners) for key in keys} | made)
 
+    use_small_batches(texts.sparkSession)
     schema = ", ".join([*(f"{key} long" for key in keys), SKETCH])
     return texts.select(*keys, "text").mapInArrow(sketch, schema)
 

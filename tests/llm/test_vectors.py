@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerwatch.llm import queries
+from ledgerwatch.llm.batches import BATCH_BYTES_SETTING
 from ledgerwatch.llm.embedding_duplicates import PivotIndex, near_duplicate_vectors
 from ledgerwatch.llm.metric_tree import TreeSearch, build_tree
 from ledgerwatch.llm.top_k import Forest, quantize
@@ -41,9 +42,11 @@ def test_a_tree_finds_the_best_hits_and_avoids_most_products(scale):
     assert search.products < len(vectors) * len(asked) / 2
 
 
-def test_many_shards_and_blocks_give_the_same_hits(strained):
-    vectors = clustered(1500, 1000)
-    rows = table(strained, "vec_id long, vector array<long>", enumerate(vectors.tolist()))
+def test_many_shards_blocks_and_batches_give_the_same_hits(spark):
+    session, vectors = spark.newSession(), clustered(1500, 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(BATCH_BYTES_SETTING, "4000")
+    rows = table(session, "vec_id long, vector array<long>", enumerate(vectors.tolist()))
     found = Forest.build(rows, shard_rows=400).search(rows.where("vec_id % 20 = 0"), 5, 30)
     hits = {query: best_hits(vectors, query, 5) for query in range(0, 1500, 20)}
     assert_rows(found, [(q, rank, *hit) for q in hits for rank, hit in enumerate(hits[q], 1)])
