@@ -19,13 +19,33 @@ from ledgerwatch.functions.versions import is_present
 from ledgerwatch.model import NEVER_LOADED, Dimension
 from ledgerwatch.operators.joins import lookup
 
-# From a key's versions, best first, and the days on which one starts or stops: the stretches
-# between those days, each with the best version that covers it.
-_PERIODS = """
+# For runs of 1, 2, 4 and so on of a key's versions, longest first: the latest stop in the run that
+# begins at each place.
+_RUNS = """
+    aggregate(
+        sequence(0, int(log2(size(versions)))),
+        array(struct(1 AS length, versions.stop AS stops)),
+        (runs, level) -> array_prepend(runs, struct(
+            2 * runs[0].length AS length,
+            transform(runs[0].stops, (stop, at) ->
+                greatest(stop, get(runs[0].stops, at + runs[0].length))) AS stops)))
+"""
+# Versions stand best first, so their starts fall. One binary search passes over those that start
+# after a day, and a second one over those that have stopped by then.
+_BEST_PLACE = """
+    aggregate(
+        runs,
+        aggregate(runs, 0, (at, run) ->
+            IF(get(versions, at + run.length - 1).start > day, at + run.length, at)),
+        (at, run) -> IF(get(run.stops, at) <= day, at + run.length, at))
+"""
+# The stretches between the days on which a version starts or stops, each with the best version that
+# covers it.
+_PERIODS = f"""
     inline(transform(slice(borders, 1, size(borders) - 1), (day, place) -> struct(
         day AS start,
         borders[place + 1] AS stop,
-        get(filter(versions, one -> one.start <= day AND day < one.stop), 0).version AS version
+        get(versions, {_BEST_PLACE}).version AS version
     )))
 """
 
@@ -65,8 +85,8 @@ def periods_in_force(history: DataFrame, dimension: Dimension, span: DaySpan) ->
 
     Gives the key, the attributes, ``in_force``, and the period from the day ``start`` up to but
     not including ``stop``. Versions are clipped to the span, and those with equal periods are
-    reduced to one on the map side. The list that is then gathered for a key is bounded by the
-    days in the span, however many rows the key has.
+    reduced to one on the map side. A key's list then holds its distinct periods, however many rows
+    it has, and n of them are resolved in time proportional to n log n.
     """
     key = dimension.key
     first, beyond = day_literal(span.first), F.date_add(day_literal(span.last), 1)
@@ -83,7 +103,7 @@ def periods_in_force(history: DataFrame, dimension: Dimension, span: DaySpan) ->
         .agg(F.max(F.struct("effective_from", *dimension.attributes)).alias("version"))
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(version, start, stop)), false) AS versions"))
-        .withColumn("borders", F.sort_array(F.array_distinct(borders)))
+        .withColumns({"borders": F.sort_array(F.array_distinct(borders)), "runs": F.expr(_RUNS)})
         .selectExpr(key, _PERIODS)
         .selectExpr(
             key,
