@@ -132,15 +132,20 @@ class Codec:
         self._cached_ids = pa.concat_arrays([self._cached_ids, ids.take(found[worth_it])])
         return ids.take(found)
 
-    def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
+    def _packed_ids(self, texts: pa.Array) -> pa.Array:
         data, text_ends = flat_bytes(texts)
         piece_ends, _ = self._splitter.split(data, text_ends)
         pieces = cut_bytes(data, piece_ends).dictionary_encode()
         merged = self._merge(pieces.dictionary, np.bincount(pieces.indices.to_numpy()) > 1)
         packed, packed_ends = flat_bytes(merged.take(pieces.indices))
-        packed_ends = packed_ends[np.searchsorted(piece_ends, text_ends)]
+        return cut_bytes(packed, packed_ends[np.searchsorted(piece_ends, text_ends)])
+
+    def encode(self, texts: pa.Array) -> dict[str, pa.Array]:
+        stretches, firsts = self._splitter.stretches(texts)
+        packed, packed_ends = flat_bytes(pa.concat_arrays(map(self._packed_ids, stretches)))
+        packed_ends, (_, text_ends) = packed_ends[firsts], flat_bytes(texts)
         counts = np.diff(packed_ends) // ID.itemsize
-        token_ends = np.cumsum(self._sizes.take(packed.view(ID)), dtype=np.int32)
+        token_ends = np.cumsum(self._sizes[packed.view(ID)], dtype=np.int32)
         token_ends -= np.repeat(text_ends[:-1].astype(np.int32), counts)
         return {
             "n_tokens": pa.array(counts),

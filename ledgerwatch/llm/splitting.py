@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
+from ledgerwatch.llm.batches import PORTION_BYTES, cut_bytes, flat_bytes
+
 # Classes of characters. The last four are the letters of 's 't 'm 'd, 're 've and 'll.
 SPACE, WHITE, DIGIT, SIGN, APOSTROPHE, LETTER, STMD, RV, E, L = CLASSES = range(10)
 
@@ -36,6 +40,8 @@ SPACE, WHITE, DIGIT, SIGN, APOSTROPHE, LETTER, STMD, RV, E, L = CLASSES = range(
 
 # Beyond this lie only tags, selectors and private use.
 SCRIPT_PLANES_END = 0x34000
+# A longer text is worked on in stretches of one to two times this size.
+STRETCH_BYTES = PORTION_BYTES // 2
 
 _NAMED_CHARACTERS = {
     SPACE: " ",
@@ -141,6 +147,32 @@ class Splitter:
         prefixes[2::2] = self._compose(prefixes[1:-1:2], maps[2::2])
         return prefixes
 
+    def _word_ends(self, text: np.ndarray) -> Iterator[int]:
+        """For each step into a text, the first space or line break after a visible character."""
+        for start in range(STRETCH_BYTES, len(text), STRETCH_BYTES):
+            near = text[start - 1 : start + STRETCH_BYTES]
+            gaps = np.isin(near[1:], list(b" \n")) & (near[:-1] > ord(" "))
+            for place in start + np.flatnonzero(gaps):
+                before = str(text[max(place - 4, 0) : place], "utf-8", "ignore")[-1]
+                if self.classes[ord(before)] > WHITE:
+                    yield place
+                    break
+
+    def stretches(self, texts: pa.Array) -> tuple[list[pa.Array], np.ndarray]:
+        """Short arrays of the texts' stretches, and the borders between the texts among them all.
+
+        A long text is cut only at the end of a word, where a piece ends whatever stands around it.
+        Its stretches therefore give the pieces of the whole text, with work arrays of their size.
+        """
+        data, ends = flat_bytes(texts)
+        long = np.flatnonzero(np.diff(ends) > STRETCH_BYTES)
+        cuts = [ends[n] + at for n in long for at in self._word_ends(data[ends[n] : ends[n + 1]])]
+        all_ends = np.insert(ends, ends.searchsorted(cuts), cuts)
+        stretches = cut_bytes(data, all_ends).view(pa.large_string())
+        breaks = all_ends.searchsorted(cuts).tolist()
+        arrays = [stretches[start:end] for start, end in zip([0, *breaks], [*breaks, None])]
+        return arrays, np.arange(len(ends)) + np.searchsorted(cuts, ends)
+
     def split(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The byte borders of the pieces of UTF-8 texts, and which pieces start with white space.
 

@@ -66,6 +66,9 @@ def read_tokenizer(path: str) -> tuple[dict[tuple[str, str], int], list[str]]:
     file = json.loads(Path(path).read_text("utf-8"))
     suffix, table = file["model"].get("end_of_word_suffix"), _bytes_by_letter()
     steps = (file["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    specials = [token["content"] for token in file.get("added_tokens", [])]
+    if any(set(special) & set(" \n") for special in specials):
+        raise ValueError(f"{path} has special strings of several words")
     if not (
         suffix
         and (file["normalizer"] or {}).get("normalizers") == NORMALIZERS
@@ -79,7 +82,7 @@ def read_tokenizer(path: str) -> tuple[dict[tuple[str, str], int], list[str]]:
 
     merges = (pair.split() if isinstance(pair, str) else pair for pair in file["model"]["merges"])
     ranks = {(symbols(first), symbols(second)): rank for rank, (first, second) in enumerate(merges)}
-    return ranks, [token["content"] for token in file["added_tokens"]]
+    return ranks, specials
 
 
 class CountingTransducer:
@@ -178,6 +181,11 @@ class TokenCounter:
         return plain.lower(), specials
 
     def count(self, texts: pa.Array) -> np.ndarray:
+        stretches, firsts = self._splitter.stretches(texts)
+        counts = np.concatenate([self._count_short(some) for some in stretches])
+        return np.diff(borders(counts)[firsts])
+
+    def _count_short(self, texts: pa.Array) -> np.ndarray:
         plain, specials = zip(*map(self._normalised, as_objects(texts)))
         data, text_ends = flat_bytes(pa.array(plain, pa.large_string()))
         piece_ends, white = self._splitter.split(data, text_ends)

@@ -7,6 +7,7 @@ import json
 import random
 import subprocess
 import sys
+import tracemalloc
 from itertools import accumulate
 
 import numpy as np
@@ -17,7 +18,7 @@ import tiktoken
 from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm import byte_bpe, queries, token_counts
+from ledgerwatch.llm import byte_bpe, queries, splitting, token_counts
 from ledgerwatch.llm.batches import cut_bytes, flat_bytes
 from ledgerwatch.llm.pair_merging import tokenizer_file
 from ledgerwatch.llm.splitting import Splitter
@@ -100,6 +101,31 @@ def test_counter_agrees_with_the_library_however_many_transitions_it_keeps(capac
     assert [counter.count(pa.array([text]))[0] for text in texts[:300]] == expected[:300]
 
 
+@pytest.mark.parametrize("size", [1, 7])
+def test_cutting_texts_into_stretches_changes_no_token(size, monkeypatch):
+    monkeypatch.setattr(splitting, "STRETCH_BYTES", size)
+    short, library = tricky_texts()[:1000], library_encoder()
+    texts = [*short, "".join(short[:300]), "a\xa0 \n b\u3000\n\nc\x85  d", "中文。\n中文", ""]
+    encoded = byte_bpe.load_codec(RANKS).encode(pa.array(texts))
+    expected = [library.encode_ordinary(text) for text in texts]
+    ends = [list(accumulate(map(len, library.decode_tokens_bytes(ids)))) for ids in expected]
+    assert encoded["token_ids"].to_pylist() == list(map(packed, expected))
+    assert encoded["token_ends"].to_pylist() == ends
+    counts = token_counts.load_counter(WORD_TOKENIZER).count(pa.array(texts))
+    assert counts.tolist() == library_counts(texts)
+
+
+def test_counting_a_long_text_needs_work_arrays_smaller_than_the_text():
+    counter, phrase = token_counts.load_counter(WORD_TOKENIZER), "a very long text, "
+    (each,), texts = counter.count(pa.array([phrase])), pa.array([phrase * 2_000_000])
+    tracemalloc.start()
+    try:
+        assert counter.count(texts).tolist() == [each * 2_000_000]
+        assert tracemalloc.get_traced_memory()[1] < texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_odd_rows_are_encoded_with_offsets_and_decoded_again(spark):
     library = library_encoder()
     docs = table(spark, f"{TEXTS}, token_ids string", ODD_ROWS)
