@@ -1,62 +1,88 @@
-"""Near-duplicate embeddings, found with a pivot-permutation index.
+"""Near-duplicate embeddings, found with inverted lists of pivots. No link is false or missed.
 
-Each distinct vector is described by its nearest pivots, in order, and is posted to the inverted
-lists of the first few. Two vectors on one list are candidates if their descriptions share enough
-pivots, and are linked if their cosine, in double precision, is high enough. So no link is false,
-and few are missed. Long lists are cut into tiles, which return counts and classes, never pairs.
+Each distinct vector is at home on the list of its nearest pivot. If two linked vectors have
+different homes, the border between the two pivots runs between them, so one of them lies within
+half a link's length of it. A vector therefore visits its own list and every list whose border is
+that near, however many they are, and is compared in double precision with the vectors at home
+there. Lists are packed into chunks and cut into tiles, which return counts and classes, not pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.batches import as_matrix, rows_as_lists, whole_groups
-from ledgerwatch.llm.grouping import (
-    drawn_by_hash,
-    in_all_tiles,
-    least_in_group,
-    sorted_tiles,
-    with_link_counts,
-)
+from ledgerwatch.llm.batches import PerWorker, as_lists, as_matrix, borders, whole_groups
+from ledgerwatch.llm.grouping import drawn_by_hash, least_in_group, sorted_tiles, with_link_counts
 from ledgerwatch.operators.components import least_connected
 from ledgerwatch.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
-TILE = ["pivot", "low", "high"]
-DESCRIBED_AT_ONCE = 256
+TILE = ["chunk", "part"]
+DESCRIBED_AT_ONCE = 128
+HOSTS_AT_ONCE = 256
+GUESTS_AT_ONCE = 4096
+# A chunk holds about this many components at most, and a tile this many guests for each host.
+CHUNK_VALUES = 1 << 21
+GUESTS_PER_HOST = 4
+# Inner products of directions on this grid are exact, so all tasks agree on who visits which list.
+GRID = 2.0**-24
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index. The defaults suit thresholds from 0.95; lower ones need more lists.
+    """The shape of the index. It decides the cost of the search, and never the result.
 
     Attributes:
         max_pivots: the bound on the sample from which pivots are chosen, about 4 √n of n rows.
-        nearest: how many pivots describe a vector.
-        posted: on the lists of how many of them it stands.
-        shared: how many of them a candidate pair has in common.
-        chunk_rows: about how many vectors of a list are compared with as many others at a time.
+        chunk_rows: the bound on the size of a chunk of lists, about 32 √n of n rows.
     """
 
     max_pivots: int = 16_384
-    nearest: int = 16
-    posted: int = 4
-    shared: int = 6
-    chunk_rows: int = 1024
+    chunk_rows: int = 32_768
+
+
+class _Lists:
+    """Says where a vector is at home and which lists it visits."""
+
+    def __init__(self, pivots: np.ndarray, threshold: float):
+        self._width = pivots.shape[1]
+        self._pivots = self._on_grid(pivots)
+        self._squares = np.square(self._pivots).sum(axis=1)
+        # Half the length of the longest link, and more than the grid can add to it.
+        self._reach = math.sqrt(max(1 - threshold, 0) / 2) + math.sqrt(self._width) * GRID
+
+    def _on_grid(self, directions: np.ndarray) -> np.ndarray:
+        points = np.zeros((len(directions), self._width))
+        points[:, : directions.shape[1]] = directions[:, : self._width]
+        return np.rint(points / GRID) * GRID
+
+    def homes(self, directions: np.ndarray) -> np.ndarray:
+        return (self._on_grid(directions) @ self._pivots.T).argmax(axis=1)
+
+    def visits(
+        self, directions: np.ndarray, homes: np.ndarray, lists: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """For each vector and each of the ``lists``, whether their border is within its reach."""
+        points, own, others = self._on_grid(directions), self._pivots[homes], self._pivots[lists]
+        leads = (points * own).sum(axis=1, keepdims=True) - points @ others.T
+        gaps = np.sqrt(self._squares[homes, None] + self._squares[lists] - 2 * own @ others.T)
+        return leads <= self._reach * gaps
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = as_matrix(vectors).astype(np.float64)
     matrix /= np.abs(matrix).max(axis=1, keepdims=True, initial=0)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    # Summed in order, so that the zeros that fill up a short vector cannot change its rounding.
+    return matrix / np.sqrt(np.square(matrix).cumsum(axis=1)[:, -1:])
 
 
 def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
@@ -71,68 +97,127 @@ def _choose_pivots(vectors: DataFrame, threshold: float, index: PivotIndex) -> n
     return sample[apart]
 
 
-def _described(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
-    """Add ``pivots``: the numbers of the nearest ones, nearest first."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+def _with_homes(vectors: DataFrame, lists: PerWorker) -> DataFrame:
+    """Add ``home``: the number of the nearest pivot."""
 
-    @F.arrow_udf("array<int>")
-    def describe(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("long")
+    def home(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
             for start in range(0, len(array), DESCRIBED_AT_ONCE):
-                own = _directions(array[start : start + DESCRIBED_AT_ONCE]).astype(np.float32)
-                width = min(own.shape[1], shared.value.shape[1])
-                distances = -own[:, :width] @ shared.value[:, :width].T
-                best = np.argpartition(distances, nearest - 1, axis=1)[:, :nearest]
-                order = np.take_along_axis(distances, best, axis=1).argsort(axis=1)
-                yield rows_as_lists(np.take_along_axis(best, order, axis=1).astype(np.int32))
-
-    return vectors.withColumn("pivots", describe("vector"))
-
-
-def _shared_pivots(left: np.ndarray, right: np.ndarray, below: float = math.inf) -> np.ndarray:
-    """How many pivots with numbers ``below`` each pair shares, from the right side's lists."""
-    pivots, codes = np.unique(np.vstack([left, right]), return_inverse=True)
-    lists = np.zeros((len(pivots), len(right)), np.uint8)
-    lists[codes[len(left) :], np.arange(len(right))[:, None]] = right < below
-    return sum(lists[column] for column in codes[: len(left)].T)
+                own = _directions(array[start : start + DESCRIBED_AT_ONCE])
+                yield pa.array(lists.value.homes(own))
+
+    return vectors.withColumn("home", home("vector"))
+
+
+def _with_chunks(homed: DataFrame, lists: PerWorker, sizes: np.ndarray, rows: int) -> DataFrame:
+    """Cut the lists, laid end to end, every ``rows``. Add the own ``chunk`` and the ``visited``."""
+    ends = borders(sizes)
+    starts = np.arange(0, ends[-1], rows)
+    first = np.searchsorted(ends, starts, "right") - 1
+    last = np.searchsorted(ends, np.minimum(starts + rows, ends[-1])) - 1
+
+    @F.arrow_udf("array<long>")
+    def visited(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for vectors, homes in columns:
+            for start in range(0, len(vectors), DESCRIBED_AT_ONCE):
+                some = slice(start, start + DESCRIBED_AT_ONCE)
+                visits = lists.value.visits(_directions(vectors[some]), homes[some].to_numpy())
+                chunks = np.logical_or.reduceat(visits, first, axis=1) | visits[:, last]
+                yield as_lists(np.nonzero(chunks)[1], borders(chunks.sum(axis=1)))
+
+    places = pa.table({"home": np.arange(len(sizes)), "start": ends[:-1], "size": sizes})
+    placed = homed.join(F.broadcast(homed.sparkSession.createDataFrame(places)), "home")
+    chunk = F.expr(f"(start + pmod(xxhash64(fingerprint), size)) div {rows}")
+    added = {"chunk": chunk, "visited": visited("vector", "home")}
+    return placed.withColumns(added).drop("start", "size")
+
+
+def _in_tiles(placed: DataFrame, guests_per_tile: int) -> DataFrame:
+    """Deal each chunk's guests to as many tiles as they need, and its hosts to all of these."""
+    guests = placed.withColumn("chunk", F.explode("visited")).withColumn("guest", F.lit(True))
+    parts = guests.groupBy("chunk").agg(F.ceil(F.count("*") / guests_per_tile).alias("parts"))
+    own = "if(guest, array(pmod(xxhash64(chunk, fingerprint), parts)), sequence(0, parts - 1))"
+    return (
+        guests.unionByName(placed.withColumn("guest", F.lit(False)))
+        .join(F.broadcast(parts), "chunk")
+        .withColumn("part", F.explode(F.expr(own)))
+        .drop("visited", "parts")
+    )
 
 
-def _link_tiles(batches: Batches, threshold: float, posted: int, shared: int) -> Batches:
+def _close_pairs(rows: pa.RecordBatch, lists: _Lists, threshold: float) -> Iterator[np.ndarray]:
+    """The ends of the links that belong to a tile, whose hosts come first and list by list."""
+    homes, hosts = rows["home"].to_numpy(), rows["guest"].false_count
+    ranks = pc.rank(rows["fingerprint"], tiebreaker="dense").to_numpy()
+    at_home = _directions(rows["vector"][:hosts])
+    hosting, starts, sizes = np.unique(homes[:hosts], return_index=True, return_counts=True)
+    runs = [
+        (column, np.arange(at, min(at + HOSTS_AT_ONCE, end)))
+        for column, (start, end) in enumerate(zip(starts, starts + sizes))
+        for at in range(start, end, HOSTS_AT_ONCE)
+    ]
+    for start in range(hosts, len(rows), GUESTS_AT_ONCE):
+        guests = _directions(rows["vector"][start : start + GUESTS_AT_ONCE])
+        visits = lists.visits(guests, homes[start : start + GUESTS_AT_ONCE], hosting)
+        width = min(guests.shape[1], at_home.shape[1])
+        for column, right in runs:
+            left = np.flatnonzero(visits[:, column])
+            close = guests[left, :width] @ at_home[right, :width].T >= threshold
+            if not close.any():
+                continue
+            in_left, in_right = close.any(axis=1), close.any(axis=0)
+            left, right = start + left[in_left], right[in_right]
+            # Two vectors that visit each other's lists meet twice. The lesser one's visit counts.
+            origins, codes = np.unique(homes[left], return_inverse=True)
+            returned = lists.visits(at_home[right], homes[right], origins).T[codes]
+            counted = ~returned | (ranks[left, None] < ranks[right])
+            ones, others = np.nonzero(close[in_left][:, in_right] & counted)
+            yield np.stack([left[ones], right[others]])
+
+
+def _bundled(pairs: Iterable[np.ndarray], least: int) -> Iterator[np.ndarray]:
+    """All pairs, in arrays of ``least`` or more but for the last."""
+    held, count = [], 0
+    for ends in pairs:
+        held.append(ends)
+        count += ends.shape[1]
+        if count >= least:
+            yield np.hstack(held)
+            held, count = [], 0
+    if count:
+        yield np.hstack(held)
+
+
+def _link_tiles(batches: Batches, lists: PerWorker, threshold: float) -> Batches:
     """For each vector with links in a tile: how many rows it links to, and its class there."""
     for batch, tiles in whole_groups(batches, TILE):
         for rows in (batch[tile] for tile in tiles):
-            pivot, low, high = (rows[name][0].as_py() for name in TILE)
-            chunks, copies = rows["chunk"].to_numpy(), rows["copies"].to_numpy()
-            left, right = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
-            pivots = as_matrix(rows["pivots"])
-            candidates = _shared_pivots(pivots[left], pivots[right]) >= shared
-            # A pair that stands on several lists belongs to the first of them.
-            candidates &= _shared_pivots(pivots[left, :posted], pivots[right, :posted], pivot) == 0
-            candidates = np.triu(candidates, 1) if low == high else candidates
-            in_left, in_right = candidates.any(axis=1), candidates.any(axis=0)
-
-            left, right, directions = left[in_left], right[in_right], _directions(rows["vector"])
-            close = directions[left] @ directions[right].T >= threshold
-            ones, others = np.nonzero(close & candidates[in_left][:, in_right])
-            ends = np.stack([left[ones], right[others]])
-            links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(rows)).astype(int)
-            roots = rows["fingerprint"].take(least_connected(ends, len(rows)))
+            copies = rows["copies"].to_numpy()
+            links, least = np.zeros(len(rows), int), np.arange(len(rows))
+            for ends in _bundled(_close_pairs(rows, lists.value, threshold), len(rows)):
+                np.add.at(links, ends.ravel(), copies[ends[::-1].ravel()])
+                least = least_connected(least[ends], len(rows))[least]
+            roots = rows["fingerprint"].take(least)
             found = {"fingerprint": rows["fingerprint"], "root": roots, "links": links}
-            if ends.size:
+            if links.any():
                 yield pa.record_batch(found).filter(links > 0)
 
 
 def _links(distinct: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     pivots = _choose_pivots(distinct, threshold, index)
-    nearest = min(index.nearest, len(pivots))
-    shared = index.shared * nearest // index.nearest
-    described = materialize(_described(distinct, pivots, nearest))
-    postings = described.withColumn("pivot", F.explode(F.slice("pivots", 1, index.posted)))
+    lists = PerWorker(distinct.sparkSession, _Lists(pivots, threshold))
+    homed = materialize(_with_homes(distinct, lists))
     # One row per pivot, so this is as bounded as the pivots are.
-    lists = postings.groupBy("pivot").agg(F.ceil(F.count("*") / index.chunk_rows).alias("chunks"))
-    tiles = in_all_tiles(postings.join(F.broadcast(lists), "pivot"), F.xxhash64("fingerprint"))
-    return sorted_tiles(tiles, TILE, "fingerprint").mapInArrow(
-        lambda batches: _link_tiles(batches, threshold, index.posted, shared),
+    counted = homed.groupBy("home").agg(F.count("*"), F.max(F.size("vector"))).collect()
+    sizes, widest = np.zeros(len(pivots), np.int64), 1
+    for home, size, width in counted:
+        sizes[home], widest = size, max(widest, width)
+    rows = max(1, min(index.chunk_rows, CHUNK_VALUES // widest, 32 * math.isqrt(sizes.sum())))
+    placed = materialize(_with_chunks(homed, lists, sizes, rows))
+    tiles = _in_tiles(placed, GUESTS_PER_HOST * rows)
+    return sorted_tiles(tiles, TILE, "guest", "home").mapInArrow(
+        lambda batches: _link_tiles(batches, lists, threshold),
         "fingerprint string, root string, links long",
     )
 

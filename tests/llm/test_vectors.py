@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerwatch.llm import queries
+from ledgerwatch.llm import embedding_duplicates, queries
 from ledgerwatch.llm.batches import BATCH_BYTES_SETTING
 from ledgerwatch.llm.embedding_duplicates import PivotIndex, near_duplicate_vectors
 from ledgerwatch.llm.metric_tree import TreeSearch, build_tree
@@ -100,6 +100,36 @@ def test_links_are_never_false_and_recall_holds_at_the_threshold_and_in_a_large_
     assert components.tolist() == [least[n] if links[n] else n for n in least]
 
 
+def assert_all_links_are_found(spark, vectors: np.ndarray, threshold: float, chunk_rows: int):
+    vectors = vectors.astype(np.float32)
+    directions = unit(vectors.astype(np.float64))
+    close = (directions @ directions.T >= threshold) & ~np.eye(len(vectors), dtype=bool)
+    least = least_reachable(range(len(vectors)), zip(*np.nonzero(np.triu(close))))
+
+    rows = table(spark, VECTORS, enumerate(np.trim_zeros(row, "b").tolist() for row in vectors))
+    found = near_duplicate_vectors(rows, threshold, PivotIndex(chunk_rows=chunk_rows)).toArrow()
+    found = found.sort_by("vec_id")
+    assert found["n_links"].to_numpy().sum() == close.sum() > 0
+    assert found["n_links"].to_pylist() == close.sum(axis=1).tolist()
+    assert found["component_id"].to_pylist() == list(least.values())
+
+
+def test_no_link_is_missed_in_a_dense_cluster_with_thousands_of_pivots(strained, monkeypatch):
+    rng = np.random.default_rng(0)
+    cluster = turned(unit(rng.normal(size=(1, 64)))[[0] * 6000], np.sqrt(0.6), rng)
+    # As many pivots as the cluster would hold in a table of millions of rows.
+    originals, pivots = cluster[:1000], cluster[1000:].astype(np.float32)
+    monkeypatch.setattr(embedding_duplicates, "_choose_pivots", lambda *_: pivots)
+    near = [turned(originals, cosine, rng) for cosine in (0.9501, 0.9499)]
+    assert_all_links_are_found(strained, np.vstack([originals, *near]), 0.95, 200)
+
+
+@pytest.mark.parametrize("threshold", [0.61, 0.95])
+def test_each_link_counts_once_with_ties_and_lists_that_span_chunks(strained, threshold):
+    lattice = np.random.default_rng(0).integers(-3, 4, (1500, 4))
+    assert_all_links_are_found(strained, lattice[lattice.any(axis=1)], threshold + 1e-9, 20)
+
+
 def test_near_duplicates_with_odd_rows(spark):
     rows = [(1, [1.0, 0.0])] * 2 + [(2, [3e38]), (None, [1.0, 0.01])]
     rows.append((3, [0.0, 1.0] + [0.0] * 5000))
