@@ -7,6 +7,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.sources.scratch import materialize
+
+# A task sorts its spans and holds their totals twice over, in many times their shuffled size.
+SPANS_PER_TASK = 200_000
+
 
 def merge_spans(
     spans: DataFrame,
@@ -16,24 +21,32 @@ def merge_spans(
     continues: Callable[[Column, Column], Column],
     totals: Mapping[str, Callable[[str], Column]],
     slot: Column | None = None,
+    expected_rows: int | None = None,
 ) -> DataFrame:
     """Merge spans transitively, giving the keys, ``start``, ``end`` and totals of each result.
 
     Spans are first added up per slot, on the map side. The window that chains them then sees one
     row per key and slot, a number that the calendar bounds however many rows the key has.
+    The number of tasks that chain grows with the spans, so that their memory does not.
 
     Args:
         continues: given a span's start and the furthest end before it, whether the two merge.
         totals: for each column to carry, an aggregate that can be applied to its own results.
         slot: a value that only spans which are certain to merge share; by default the start.
+        expected_rows: about how many spans there are. Without it they are stored and counted.
     """
     merged = [F.min(start).alias(start), F.max(end).alias(end)]
     merged += [combine(name).alias(name) for name, combine in totals.items()]
     in_order = Window.partitionBy(*keys).orderBy(start)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    slot = F.col(start) if slot is None else slot
+    slots = spans.groupBy(*keys, slot.alias("_slot")).agg(*merged).drop("_slot")
+    if expected_rows is None:
+        slots = materialize(slots)
+        expected_rows = slots.count()
+    cores = spans.sparkSession.sparkContext.defaultParallelism
     return (
-        spans.groupBy(*keys, (F.col(start) if slot is None else slot).alias("_slot"))
-        .agg(*merged)
+        slots.repartition(max(cores, expected_rows // SPANS_PER_TASK), *keys)
         .withColumn("_opens", F.when(continues(F.col(start), reach), 0).otherwise(1))
         .withColumn("_span", F.sum("_opens").over(in_order))
         .groupBy(*keys, "_span")

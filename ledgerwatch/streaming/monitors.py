@@ -106,6 +106,7 @@ def _add_to_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
         warehouse.declare(table, arrived.schema, by_day="filed_under", order=["card_num"])
     days = {None, *with_adjacent_days(distinct_days(arrived, "first_date"))}
     is_short = F.col("last_date") - F.col("first_date") < F.lit(LONG_BURST)
+    at_most = warehouse.read_days(ALL_BURSTS, days).unionByName(arrived).count()
 
     def merge(stored: DataFrame) -> DataFrame:
         return merge_spans(
@@ -116,6 +117,7 @@ def _add_to_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
             continues=lambda start, reach: start - reach < F.lit(BURST_PAUSE),
             totals={"transactions": F.sum, "rejects": F.sum},
             slot=slot_of("first_date", BURST_PAUSE),
+            expected_rows=at_most,
         ).withColumn("filed_under", F.when(is_short, F.col("first_date")))
 
     cards = Touched(arrived, "card_num")
