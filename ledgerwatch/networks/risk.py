@@ -2,73 +2,87 @@
 
 Every edge joins a card to a terminal, so the scores after an even and after an odd number of steps
 never mix. They are carried side by side, and each step then runs over the edges in one direction
-only. The edges are shuffled once and stay where they are; only the scores move.
+only. The nodes of each side are dealt into blocks, whose edges are packed once and stay where they
+are. A step moves nothing but one array of sums for each pair of blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.fraud.sequences import amount_probes
 from ledgerwatch.functions.values import all_present
+from ledgerwatch.networks.blocks import BLOCK, MAIL, SCORES, named_scores, pack, pass_on
 from ledgerwatch.operators.frames import count_copies
 from ledgerwatch.operators.joins import flag_known
-from ledgerwatch.operators.skew import hot_keys, shuffle_partitions
+from ledgerwatch.operators.skew import SLICES_PER_PARTITION, hot_keys, min_hot_rows
 from ledgerwatch.session import in_parallel
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse
 
-# The scores are stored after this many steps, so that a lost executor costs no more than these.
+# The sums are stored after this many steps, so that a lost executor costs no more than these.
 STEPS_BETWEEN_STORES = 6
 # Spark cannot merge the small partitions of a cached table, so their number is chosen here.
 EDGES_PER_PARTITION = 1_000_000
+ENDS = ("card_num", "terminal")
+
+
+def _hubs(edges: DataFrame, end: str) -> dict[str, int]:
+    """The few nodes that have too many edges for one block, each with its total weight."""
+    if not (hot := hot_keys(edges, [end])):
+        return {}
+    return dict(edges.where(hot.contain([end])).groupBy(end).sum("weight").collect())
 
 
-class _Outgoing:
-    """The edges, kept partitioned by one of their ends. Those of a hub are salted."""
+class _Side:
+    """The nodes at one end of the edges, in blocks. A hub has a part of its edges in each."""
 
-    def __init__(self, edges: DataFrame, origin: str, destination: str):
-        self._origin, self._destination = origin, destination
-        self._hot = hot_keys(edges, [origin])
-        self._keys = [origin, "salt"] if self._hot else [origin]
+    def __init__(self, edges: DataFrame, size: int, hubs: dict[str, dict], end: str, other: str):
+        blocks = size // (SLICES_PER_PARTITION * max(min_hot_rows(edges), 1)) + 1
         cores = edges.sparkSession.sparkContext.defaultParallelism
-        wanted = max(cores, edges.count() // EDGES_PER_PARTITION)
-        self._partitions = min(wanted, shuffle_partitions(edges))
-        if self._hot:
-            edges = edges.withColumn("salt", self._hot.salt([origin], [destination]))
-        self.edges = edges.repartition(self._partitions, *self._keys).persist()
-        self.edges.count()
-
-    def spread(self, scores: DataFrame, damping: float) -> DataFrame:
-        """Split each node's two scores among its neighbours, and add up what those receive."""
-        shares = scores.selectExpr(self._origin, "even / degree AS even", "odd / degree AS odd")
-        if self._hot:
-            shares = shares.withColumn("salt", self._hot.every_salt([self._origin]))
-        shares = shares.repartition(self._partitions, *self._keys)
-        base = "max(base)" if self._destination == "card_num" else "0"
-        received = (
-            F.expr(f"{1 - damping}D * {base} + {damping}D * sum(weight * {score}) AS {score}")
-            for score in ("even", "odd")
+        self._partitions = min(blocks, max(cores, size // EDGES_PER_PARTITION))
+
+        def block_of(name: str) -> Column:
+            spread = F.when(F.col(name).isin(list(hubs[name])), F.xxhash64(*ENDS))
+            return F.pmod(F.coalesce(spread, F.xxhash64(name)), F.lit(blocks))
+
+        placed = edges.select(
+            block_of(end).alias("block"),
+            block_of(other).alias("other_block"),
+            F.col(end).alias("node"),
+            F.col(other).alias("other"),
+            "weight",
+            "base",
         )
-        return (
-            self.edges.join(shares.hint("shuffle_hash"), self._keys)
-            .groupBy(self._destination)
-            .agg(F.sum("weight").alias("degree"), *received)
+        packed = self._dealt(placed).groupBy("block").applyInArrow(
+            lambda rows: pack(rows, blocks, hubs[end], hubs[other]), BLOCK
         )
+        self.blocks = self._dealt(materialize(packed)).persist()
+        self.blocks.count()
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self._partitions, "block")
 
-def _weighted_edges(transactions: DataFrame) -> DataFrame:
-    """Each card and terminal with their number of uses, and a ``base`` of 1 for a probed card."""
-    uses = transactions.where(all_present("card_num", "terminal")).select("card_num", "terminal")
-    edges, probed = in_parallel(
-        transactions.sparkSession,
-        [
-            lambda: materialize(count_copies(uses, "weight")),
-            lambda: materialize(amount_probes(transactions).select("card_num").distinct()),
-        ],
-    )
-    return flag_known(edges, probed, "card_num", "base").withColumn("base", F.expr("int(base)"))
+    def _with_mail(self, blocks: DataFrame, mail: DataFrame):
+        return blocks.groupBy("block").cogroup(self._dealt(mail).groupBy("block"))
+
+    def spread(self, mail: DataFrame | None, damping: float) -> DataFrame:
+        """Add up what the nodes receive, if anything yet, and split it among their neighbours."""
+        blocks = self.blocks.drop("names")
+        if mail is None:
+            alone = blocks.groupBy("block")
+            return alone.applyInArrow(lambda own: pass_on(own, None, damping), MAIL)
+        paired = self._with_mail(blocks, mail)
+        return paired.applyInArrow(lambda own, got: pass_on(own, got, damping), MAIL)
+
+    def scores(self, mail: DataFrame, damping: float) -> DataFrame:
+        """Each node with the two scores that the mail gives it. A hub's blocks all agree."""
+        paired = self._with_mail(self.blocks, mail)
+        named = paired.applyInArrow(lambda own, got: named_scores(own, got, damping), SCORES)
+        return named.dropDuplicates(["node"])
 
 
 def card_terminal_risk_spread(
@@ -81,33 +95,38 @@ def card_terminal_risk_spread(
     """
     if steps < 2 or steps % 2:
         raise ValueError("the number of steps must be even and positive")
-    edges = materialize(_weighted_edges(Warehouse(spark, data_dir)["fact_transactions"]))
-    from_cards, from_terminals, suspects = in_parallel(
+    transactions = Warehouse(spark, data_dir)["fact_transactions"]
+    uses = transactions.where(all_present(*ENDS)).select(*ENDS)
+    edges, probed = in_parallel(
         spark,
         [
-            lambda: _Outgoing(edges, "card_num", "terminal"),
-            lambda: _Outgoing(edges, "terminal", "card_num"),
-            lambda: edges.where("base = 1").select("card_num").distinct().count(),
+            lambda: materialize(count_copies(uses, "weight")),
+            lambda: materialize(amount_probes(transactions).select("card_num").distinct()),
         ],
     )
-    # The cards at the start and after the first step, in which terminals have nothing to pass on.
-    cards = from_cards.edges.groupBy("card_num").agg(
-        F.sum("weight").alias("degree"),
-        F.max("base").alias("even"),
-        (F.max("base") * (1 - damping)).alias("odd"),
+    size = edges.count()
+    hubs = dict(zip(ENDS, in_parallel(spark, (partial(_hubs, edges, end) for end in ENDS))))
+    of_cards = flag_known(edges, probed, "card_num", "base")
+    cards, terminals, suspects = in_parallel(
+        spark,
+        [
+            lambda: _Side(of_cards, size, hubs, *ENDS),
+            lambda: _Side(edges.withColumn("base", F.lit(False)), size, hubs, *reversed(ENDS)),
+            lambda: of_cards.where("base").select("card_num").distinct().count(),
+        ],
     )
     try:
+        mail = None
         for step in range(2, steps, 2):
-            cards = from_terminals.spread(from_cards.spread(cards, damping), damping)
-            cards = materialize(cards) if step % STEPS_BETWEEN_STORES == 0 else cards
-        terminals = materialize(from_cards.spread(cards, damping))
-        cards = materialize(from_terminals.spread(terminals, damping))
+            mail = terminals.spread(cards.spread(mail, damping), damping)
+            mail = materialize(mail) if step % STEPS_BETWEEN_STORES == 0 else mail
+        mail = materialize(cards.spread(mail, damping))
+        at_cards = cards.scores(terminals.spread(mail, damping), damping)
+        # The terminals' last scores are those that came from the cards' last odd ones.
+        at_terminals = terminals.scores(mail, damping).select(F.lit("terminal"), "node", "odd")
+        scores = materialize(at_cards.select(F.lit("card"), "node", "even").union(at_terminals))
     finally:
-        from_cards.edges.unpersist()
-        from_terminals.edges.unpersist()
-    # The terminals' last scores are those that came from the cards' last odd ones.
-    scores = cards.select(F.lit("card"), "card_num", "even").union(
-        terminals.select(F.lit("terminal"), "terminal", "odd")
-    )
+        cards.blocks.unpersist()
+        terminals.blocks.unpersist()
     named = scores.toDF("node_kind", "node_id", "score")
     return named.withColumn("score", F.col("score") / max(suspects, 1))

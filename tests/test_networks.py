@@ -10,6 +10,7 @@ import pytest
 
 from ledgerwatch.definitions import definitions
 from ledgerwatch.model import TEXT, schema_of
+from ledgerwatch.networks import risk
 from ledgerwatch.networks.risk import card_terminal_risk_spread
 from ledgerwatch.operators import distances
 from ledgerwatch.operators.components import connected_components
@@ -17,7 +18,7 @@ from ledgerwatch.operators.distances import IN_TASK_FACTOR, nearest_sources
 from ledgerwatch.operators.skew import MIN_HOT_SETTING
 from ledgerwatch.session import small_frame
 from ledgerwatch.sources.scratch import materialize
-from tests.support import assert_rows, rows_of, run_sql, sample_dir
+from tests.support import assert_rows, rows_of, run_sql, sample_dir, use, write_tables
 
 EDGES = schema_of(node=TEXT, other=TEXT)
 
@@ -109,3 +110,24 @@ def test_risk_spreads_as_in_a_plain_walk(spark, strained, awkward_dir, empty_dir
         expected = walk(data_dir, steps)
         assert len(rows) == len(expected)
         assert {row[:2]: row[2] for row in rows} == pytest.approx(expected, rel=1e-10)
+
+
+def test_risk_moves_between_blocks_and_not_node_by_node(spark, tmp_path, monkeypatch):
+    session, stored = spark.newSession(), []
+    session.conf.set(MIN_HOT_SETTING, "50")
+    pairs = [(f"K{n}", terminal) for n in range(200) for terminal in ("online", f"T{n}")]
+    pairs += [("pooled", f"T{n}") for n in range(150)] + [("pooled", "online")] * 3
+    uses = [use("1", "09:00", card, terminal=terminal) for card, terminal in pairs]
+    tries = enumerate(["REJECT", "REJECT", "SUCCESS"])
+    uses += [use("2", f"10:0{n}", "K0", 9 - n, result) for n, result in tries]
+    data_dir = write_tables(tmp_path, fact_transactions=uses)
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(risk, "materialize", store)
+    rows = rows_of(card_terminal_risk_spread(session, data_dir, 8))
+    assert len(rows) == 403
+    assert {row[:2]: row[2] for row in rows} == pytest.approx(walk(data_dir, 8), rel=1e-10)
+    assert stored[-2].count() == 3 * 3
