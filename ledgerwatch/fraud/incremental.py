@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.fraud.screening import SCREENED_AGAINST, Screening
 from ledgerwatch.fraud.sequences import on_a_card
-from ledgerwatch.functions.rules import PROBING_LIMIT, TRAVEL_LIMIT
+from ledgerwatch.functions.rules import REACH
 from ledgerwatch.functions.times import day_of, time_literal
 from ledgerwatch.functions.values import holds
 from ledgerwatch.loads.transactions import FACT, append_lines
@@ -26,13 +26,12 @@ from ledgerwatch.operators.frames import (
     union_all,
     with_adjacent_days,
 )
-from ledgerwatch.operators.joins import lookup, measured
+from ledgerwatch.operators.joins import fits_broadcast, lookup, measured
+from ledgerwatch.operators.sieve import flag_maybe_among, worth_sifting
 from ledgerwatch.operators.timeline import DaySpan
 from ledgerwatch.sources.scratch import materialize
 from ledgerwatch.sources.warehouse import Warehouse, writing
 
-REACH = max(TRAVEL_LIMIT, PROBING_LIMIT)
-
 ALERTS = "fraud_alerts"
 ALERT_CHANGES = "fraud_alert_changes"
 ALERT_SOURCES = (FACT, *SCREENED_AGAINST)
@@ -68,8 +67,14 @@ class Neighbourhood:
         )
         if horizon is None:
             return cls(days, horizon, stretches, added)
-        context = materialize(_near(earlier, "trans_date", stretches, 2 * REACH, "semi"))
-        return cls(days, horizon, stretches, added.unionByName(context))
+        if worth_sifting(earlier) and not fits_broadcast(stretches):
+            # Rows that are out of reach do no harm here, since ``revise`` ignores their alerts.
+            dated = earlier.withColumn("_day", day_of(time))
+            flagged = flag_maybe_among(dated, stretches, ["card_num", "_day"], "_touched")
+            context = flagged.where("_touched").select(earlier.columns)
+        else:
+            context = _near(earlier, "trans_date", stretches, 2 * REACH, "semi")
+        return cls(days, horizon, stretches, added.unionByName(materialize(context)))
 
     def revise(self, warehouse: Warehouse, table: str, time: str, alerts: DataFrame) -> None:
         """Put the alerts found in ``transactions`` in the place of the stored ones within reach.

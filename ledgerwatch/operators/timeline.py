@@ -42,11 +42,18 @@ _BEST_PLACE = """
 # The stretches between the days on which a version starts or stops, each with the best version that
 # covers it.
 _PERIODS = f"""
-    inline(transform(slice(borders, 1, size(borders) - 1), (day, place) -> struct(
+    transform(slice(borders, 1, size(borders) - 1), (day, place) -> struct(
         day AS start,
         borders[place + 1] AS stop,
         get(versions, {_BEST_PLACE}).version AS version
-    )))
+    ))
+"""
+# Most keys have a single version. Their stretches, some of them empty, need no search.
+_AROUND_ONE = """
+    array(
+        struct(first AS start, best.start AS stop, NULL AS version),
+        struct(best.start AS start, best.stop AS stop, best.version AS version),
+        struct(best.stop AS start, beyond AS stop, NULL AS version))
 """
 
 
@@ -80,34 +87,49 @@ class DaySpan:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
 
-def periods_in_force(history: DataFrame, dimension: Dimension, span: DaySpan) -> DataFrame:
+def periods_in_force(
+    history: DataFrame, dimension: Dimension, span: DaySpan, *derived: str
+) -> DataFrame:
     """Cut the span, for each key, into periods during which one version or none is in force.
 
     Gives the key, the attributes, ``in_force``, and the period from the day ``start`` up to but
     not including ``stop``. Versions are clipped to the span, and those with equal periods are
     reduced to one on the map side. A key's list then holds its distinct periods, however many rows
-    it has, and n of them are resolved in time proportional to n log n.
+    it has, and n of them are resolved in time proportional to n log n. The ``derived`` columns,
+    whose values must follow from the attributes, are kept with them.
     """
-    key = dimension.key
+    key, attributes = dimension.key, [*dimension.attributes, *derived]
     first, beyond = day_literal(span.first), F.date_add(day_literal(span.last), 1)
     clipped = {
         "start": F.greatest("effective_from", first),
         "stop": F.least(F.date_add("effective_to", 1), beyond),
     }
     borders = F.concat(F.array(first, beyond), "versions.start", "versions.stop")
+    several = F.size("versions") > 1
     return (
         history.where(is_present() & all_present(key, "effective_from", "effective_to"))
         .withColumns(clipped)
         .where("start < stop")
         .groupBy(key, "start", "stop")
-        .agg(F.max(F.struct("effective_from", *dimension.attributes)).alias("version"))
+        .agg(F.max(F.struct("effective_from", *attributes)).alias("version"))
         .groupBy(key)
         .agg(F.expr("sort_array(collect_list(struct(version, start, stop)), false) AS versions"))
-        .withColumns({"borders": F.sort_array(F.array_distinct(borders)), "runs": F.expr(_RUNS)})
-        .selectExpr(key, _PERIODS)
+        .withColumns(
+            {
+                "first": first,
+                "beyond": beyond,
+                "best": F.col("versions")[0],
+                "borders": F.when(several, F.sort_array(F.array_distinct(borders))),
+                "runs": F.when(several, F.expr(_RUNS)),
+            }
+        )
+        .select(key, F.when(several, F.expr(_PERIODS)).otherwise(F.expr(_AROUND_ONE)).alias("cut"))
+        # No list is empty, and a plain ``inline`` would work each out twice to make sure of that.
+        .select(key, F.inline_outer("cut"))
+        .where("start < stop")
         .selectExpr(
             key,
-            *(f"version.{name}" for name in dimension.attributes),
+            *(f"version.{name}" for name in attributes),
             "version IS NOT NULL AS in_force",
             "start",
             "stop",
@@ -120,6 +142,13 @@ def in_period(day: Column) -> Column:
     return (F.col("start") <= day) & (day < F.col("stop"))
 
 
+def periods_during(periods: DataFrame, span: DaySpan) -> DataFrame:
+    """The parts of periods that lie in a span."""
+    start = F.greatest("start", day_literal(span.first))
+    stop = F.least("stop", F.date_add(day_literal(span.last), 1))
+    return periods.withColumns({"start": start, "stop": stop}).where("start < stop")
+
+
 def refine_periods(periods: DataFrame, details: DataFrame, on: str) -> DataFrame:
     """Add the columns of ``details`` to periods, splitting a period wherever they change.
 

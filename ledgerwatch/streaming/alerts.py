@@ -15,7 +15,7 @@ from ledgerwatch.fraud.incremental import Neighbourhood
 from ledgerwatch.fraud.screening import SCREENED_AGAINST, Screening, report_rows
 from ledgerwatch.fraud.sequences import amount_probes, city_changes, on_a_card
 from ledgerwatch.history.terminals import terminal_cities
-from ledgerwatch.operators.timeline import DaySpan
+from ledgerwatch.operators.timeline import DaySpan, periods_during
 from ledgerwatch.sources.warehouse import Warehouse
 from ledgerwatch.streaming.batches import Arrivals, TableSink, arriving_rows, prepare_periods
 
@@ -78,9 +78,10 @@ def stream_fraud_report(
             screening = Screening.over(static, span)
             return {"holder_periods": screening.holders, "city_periods": screening.cities}
 
-        sources = static.fingerprint(*SCREENED_AGAINST)
-        prepare_periods(warehouse, "screening", sources, DaySpan.of(transactions), periods)
-        stored = Screening(warehouse["holder_periods"], warehouse["city_periods"])
+        sources, needed = static.fingerprint(*SCREENED_AGAINST), DaySpan.of(transactions)
+        prepare_periods(warehouse, "screening", sources, needed, periods)
+        holders = periods_during(warehouse["holder_periods"], needed)
+        stored = Screening(holders, warehouse["city_periods"])
         return report_rows(stored.alerts(transactions))
 
     stream = arriving_rows(spark, arrivals, "fact_transactions")
